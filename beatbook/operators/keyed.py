@@ -1,0 +1,177 @@
+"""Merging into stored tables that have keys, and refusing to publish them when a key is broken."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from beatbook.operators.constraints import incomplete_rows, refuse, repeated_keys
+from beatbook.operators.keys import with_dense_keys, with_sparse_keys
+from beatbook.operators.merge import ACTION, CHANGED, INSERTED, STALE, UNCHANGED, absent_rows, merge_upsert
+from beatbook.sources.schemas import INT, TEXT, schema
+from beatbook.sources.scratch import Scratch
+from beatbook.sources.tables import Version, Warehouse, fit_to
+
+log = logging.getLogger(__name__)
+
+CHANGED_IN = "changed_in_version"
+_MERGE_COLUMNS = schema(**{ACTION: TEXT, CHANGED_IN: INT})
+
+Checks = Callable[[DataFrame], Mapping[str, DataFrame]]
+"""Further constraints on a table: from its rows to the violations of each, by name."""
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The declaration of a table with keys."""
+
+    name: str
+    schema: StructType
+    natural_key: Sequence[str]
+    """The columns that identify a row. In those that are not mandatory, null matches null."""
+    surrogate_key: str | None = None
+    gapless: bool = False
+    """Whether surrogate keys run from 1 without gaps, which costs one more write of the inserted rows."""
+    mandatory: Sequence[str] = ()
+    partition_by: str | None = None
+
+    @property
+    def nullable_key(self) -> list[str]:
+        return [name for name in self.natural_key if name not in self.mandatory]
+
+
+class KeyedTable:
+    """A stored table that is only ever published with sound keys.
+
+    Writing methods pass ``notes`` on to the published version, and return it. Its metrics hold the number of
+    rows ``inserted`` and, after an upsert, ``updated`` and ``stale``.
+    """
+
+    def __init__(self, warehouse: Warehouse, layout: Layout, checks: Checks | None = None):
+        self.layout = layout
+        self.table = warehouse.table(layout.name, partition_by=layout.partition_by)
+        self._checks = checks
+
+    def read(self) -> DataFrame:
+        """The stored rows, with the declared columns."""
+        return self.table.read().select(*self.layout.schema.names)
+
+    def read_with_actions(self, renamed: Mapping[str, str]) -> DataFrame:
+        """The stored rows with what the last upsert did to each as ``action``, in the caller's words."""
+        rows = self.table.read().select(*self.layout.schema.names, F.col(ACTION).alias("action"))
+        return rows.replace(dict(renamed), subset=["action"])
+
+    def changed_since(self, version: int) -> DataFrame:
+        """The rows that upserts have inserted or changed after that version of the table."""
+        return self.table.read().where(F.col(CHANGED_IN) > version).select(*self.layout.schema.names)
+
+    def last_key(self) -> int:
+        """The greatest surrogate key given out so far."""
+        version = self.table.current()
+        if version is None:
+            return 0
+        if "last_key" in version.metrics:
+            return version.metrics["last_key"]
+        return self.table.read(version).agg(F.max(self.layout.surrogate_key)).first()[0] or 0
+
+    def upsert(
+        self, source: DataFrame, *, newer_by: Sequence[str] = (), drop_unmatched: bool = False, notes: Mapping | None = None
+    ) -> Version:
+        """Update the rows whose natural key is in ``source`` and insert the others; see :func:`merge_upsert`.
+
+        Stored rows keep their surrogate keys, and inserted rows get greater ones. A source with two rows for
+        one key is refused.
+        """
+        layout, stored = self.layout, self.table.current()
+        has_rows = bool(stored and stored.folders)
+        with Scratch(self.table.spark) as scratch:
+            if has_rows:
+                source = scratch.materialise(source)
+                refuse(f"The merge into {layout.name}", {"repeated key": repeated_keys(source, layout.natural_key)})
+                merged = merge_upsert(
+                    self.table.read(stored),
+                    source,
+                    layout.natural_key,
+                    nullable=layout.nullable_key,
+                    newer_by=newer_by,
+                    drop_unmatched=drop_unmatched,
+                    on_insert=lambda rows: self._with_keys(rows, scratch),
+                )
+            else:
+                merged = self._with_keys(source, scratch).withColumn(ACTION, F.lit(INSERTED))
+
+            action = F.col(ACTION)
+            changed_in = F.when(action.isin(INSERTED, CHANGED), self.table.next_number())
+            merged = fit_to(merged, StructType([*layout.schema, *_MERGE_COLUMNS]))
+            counts = {
+                "inserted": F.count_if(action == INSERTED),
+                "updated": F.count_if(action.isin(CHANGED, UNCHANGED)),
+                "stale": F.count_if(action == STALE),
+            }
+            version = self.table.replace(
+                merged.withColumn(CHANGED_IN, changed_in.otherwise(F.col(CHANGED_IN))),
+                **self._guards(counts, natural_key_proven=has_rows),
+                notes=notes,
+            )
+        log.info("Merged %d rows into %s", rows_merged(version), layout.name)
+        return version
+
+    def insert_absent(self, candidates: DataFrame, *, notes: Mapping | None = None) -> Version:
+        """Add each distinct candidate whose natural key is not stored yet. Stored rows are not rewritten."""
+        new, stored = candidates.distinct(), self.table.current()
+        if stored and stored.folders:
+            new = absent_rows(self.table.read(stored), new, self.layout.natural_key, nullable=self.layout.nullable_key)
+        return self.insert(new, notes=notes)
+
+    def insert(self, rows: DataFrame, *, notes: Mapping | None = None) -> Version:
+        """Append rows under new surrogate keys. Declared columns that they lack become null."""
+        with Scratch(self.table.spark) as scratch:
+            keyed = fit_to(self._with_keys(rows, scratch), self.layout.schema)
+            return self.table.append(keyed, **self._guards({"inserted": F.count("*")}), notes=notes)
+
+    def reload(
+        self, rows: DataFrame, *, partitions: Collection[int | None] | None = None, notes: Mapping | None = None
+    ) -> Version:
+        """Replace the whole table, or only the named partitions, by rows under new surrogate keys."""
+        with Scratch(self.table.spark) as scratch:
+            keyed = fit_to(self._with_keys(rows, scratch), self.layout.schema)
+            options = {**self._guards({"inserted": F.count("*")}), "notes": notes}
+            if partitions is None:
+                return self.table.replace(keyed, **options)
+            return self.table.replace_partitions(keyed, partitions, **options)
+
+    def _with_keys(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        key = self.layout.surrogate_key
+        if key is None:
+            return rows
+        if self.layout.gapless:
+            return with_dense_keys(rows, key, scratch, self.last_key())
+        return with_sparse_keys(rows, key, self.last_key())
+
+    def _guards(self, counts: Mapping[str, Column], *, natural_key_proven: bool = False) -> dict:
+        """The metrics to observe during a write, and the audit that its output has to pass."""
+        layout, metrics = self.layout, dict(counts)
+        surrogate = [layout.surrogate_key] if layout.surrogate_key else []
+        if surrogate:
+            metrics["last_key"] = F.greatest(F.max(layout.surrogate_key), F.lit(self.last_key()))
+
+        def audit(rows: DataFrame) -> None:
+            mandatory = [*surrogate, *layout.mandatory]
+            violations = {"missing mandatory value": incomplete_rows(rows.select(*mandatory), mandatory)}
+            if surrogate:
+                violations["repeated surrogate key"] = repeated_keys(rows, surrogate)
+            if not natural_key_proven:
+                violations["repeated key"] = repeated_keys(rows, layout.natural_key)
+            refuse(f"Table {layout.name}", {**violations, **(self._checks(rows) if self._checks else {})})
+
+        return {"metrics": metrics, "audit": audit}
+
+
+def rows_merged(version: Version) -> int:
+    """The number of rows that a write inserted or updated."""
+    return version.metrics.get("inserted", 0) + version.metrics.get("updated", 0)

@@ -1,0 +1,48 @@
+"""Session settings, and running independent Spark jobs side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# These only affect speed. Every job gives the same rows under Spark's defaults.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session with the recommended settings, overridden by ``settings``."""
+    builder = SparkSession.builder.appName("beatbook").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Call ``job`` on all items at once, so that small Spark jobs share the cluster instead of queueing.
+
+    Every call runs to its end before the first failure, if any, is raised.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [job(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [call.result() for call in calls]

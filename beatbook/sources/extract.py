@@ -1,0 +1,60 @@
+"""CSV extracts for tools that cannot read the mart's tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from beatbook.errors import TableNotPublished
+from beatbook.sources.files import FileSystem
+
+# RFC 4180 quoting, with the settings under which any text survives unchanged. A null is an empty field and an
+# empty string a pair of quotes. The fixed line separator keeps carriage returns inside values as they are.
+CSV_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+_PREFIX = "export-"
+
+
+def write_extract(rows: DataFrame, folder: str) -> str:
+    """Export rows as CSV files with a header, and return the subfolder of ``folder`` that holds them.
+
+    Exports are numbered. A new one replaces the one before at the moment when it is complete, so a reader is
+    never left with a mixture or with nothing.
+    """
+    exports = _exports(FileSystem(rows.sparkSession, folder), folder)
+    number = int(exports[-1].removeprefix(_PREFIX)) + 1 if exports else 1
+    path = f"{folder}/{_PREFIX}{number:06d}"
+    rows.write.options(**CSV_DIALECT).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").csv(path)
+    return path
+
+
+def current_extract(spark: SparkSession, folder: str) -> str:
+    """The subfolder with the newest complete export."""
+    files = FileSystem(spark, folder)
+    for name in reversed(_exports(files, folder)):
+        if files.exists(f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    raise TableNotPublished(f"There is no complete export in {folder}")
+
+
+def read_extract(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The newest complete export in ``folder``, typed by ``schema``."""
+    return read_csv(spark, current_extract(spark, folder), schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV files in the extract's dialect. A header or value that does not fit ``schema`` fails the job."""
+    strict = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true", "columnPruning": "false"}
+    return spark.read.schema(schema).options(**CSV_DIALECT, **strict).csv(path)
+
+
+def _exports(files: FileSystem, folder: str) -> list[str]:
+    return [name for name in files.names(folder) if name.startswith(_PREFIX) and name.removeprefix(_PREFIX).isdigit()]

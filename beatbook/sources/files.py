@@ -1,0 +1,94 @@
+"""The few file operations that Spark's readers and writers do not cover.
+
+They go through Hadoop's file system interface, so a path means the same here as it does to Spark, whether it
+is local, on HDFS or in an object store.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class FileStamp(NamedTuple):
+    """What identifies one state of a file."""
+
+    path: str
+    size: int
+    modified: int
+
+
+class FileSystem:
+    """The file system that holds a given path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The path in absolute form, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.isFile(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder, sorted; none if the folder does not exist."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
+
+    def stamps(self, path: str) -> Iterator[FileStamp]:
+        """The data files at or below a path. Names that Spark's readers skip are skipped too."""
+        for status in self._hadoop.listStatus(self._path(path)):
+            found = status.getPath().toString()
+            if found.rsplit("/", 1)[-1].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from self.stamps(found)
+            else:
+                yield FileStamp(found, status.getLen(), status.getModificationTime())
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> bool:
+        """Create a small file that appears whole or not at all. False if the path is already taken."""
+        draft = self._path(f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}")
+        stream = self._hadoop.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return not self.exists(path) and self._hadoop.rename(draft, self._path(path))
+
+    def new_folder(self, parent: str, label: str) -> OwnFolder:
+        """Make a folder with a name that nothing else has."""
+        path = f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+        self._hadoop.mkdirs(self._path(path))
+        return OwnFolder(path, self._hadoop, self._path(path))
+
+
+class OwnFolder:
+    """A folder that this run made. It is the only kind of path that the library can remove."""
+
+    def __init__(self, path: str, hadoop, hadoop_path):
+        self.path = path
+        self._hadoop = hadoop
+        self._hadoop_path = hadoop_path
+
+    def remove(self) -> None:
+        self._hadoop.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        self._hadoop.deleteOnExit(self._hadoop_path)

@@ -1,0 +1,78 @@
+"""Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+A result written there survives the loss of any executor, has no lineage to recompute, and has a size that
+Spark knows when it plans the next join.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from beatbook.errors import BeatbookError
+from beatbook.sources.files import FileSystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], str] = {}
+_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a session on one machine may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise BeatbookError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="beatbook-"))
+    return context.getCheckpointDir()
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This Spark application's own part of the shared folder. It is removed when the application exits."""
+    with _lock:
+        shared = shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, shared)
+        if owner not in _application_folders:
+            folder = FileSystem(spark, shared).new_folder(shared.rstrip("/"), "beatbook")
+            folder.remove_at_exit()
+            _application_folders[owner] = folder.path
+        return _application_folders[owner]
+
+
+def fresh_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the application."""
+    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back, for a result that is used several times."""
+    return _write_and_read(rows, fresh_path(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """Room for results that are needed only inside a ``with`` block, and removed at its end."""
+
+    def __init__(self, spark: SparkSession):
+        parent = application_folder(spark)
+        self._folder = FileSystem(spark, parent).new_folder(parent, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def materialise(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and read them back."""
+        return _write_and_read(rows, f"{self._folder.path}/{uuid.uuid4().hex[:12]}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

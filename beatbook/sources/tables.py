@@ -1,0 +1,258 @@
+"""Parquet tables that are published whole or not at all.
+
+Every write follows write, audit, publish: Spark writes the rows to a new folder, the caller's checks run on
+what was written, and only then does a small version file name that folder as part of the table. Readers follow
+the newest version file, so they never see the output of a stopped or refused job, and a job can read the very
+table that it replaces. Nothing is overwritten or deleted; see :meth:`Table.unused_folders`.
+
+A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from beatbook.errors import ConcurrentWrite, SchemaMismatch, TableNotPublished
+from beatbook.sources.files import FileSystem
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Audit = Callable[[DataFrame], None]
+"""A check of a table as it would be published. It refuses the table by raising."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """One published state of a table."""
+
+    number: int
+    published_at: str
+    schema: dict
+    partition_by: str | None
+    folders: list[str]
+    metrics: dict[str, int]
+    """What was observed while writing this version. ``rows_written`` is always among them."""
+    notes: dict[str, Any]
+    """What writers recorded about their progress. A note lasts until a later version replaces it."""
+
+
+class Table:
+    """A table in a folder. With a ``base``, it starts out as that table and then goes its own way."""
+
+    def __init__(self, spark: SparkSession, path: str, *, partition_by: str | None = None, base: Table | None = None):
+        self.spark = spark
+        self._files = FileSystem(spark, path)
+        self.path = self._files.qualified(path)
+        self.name = self.path.rsplit("/", 1)[-1]
+        self.partition_by = partition_by
+        self._base = base
+
+    def current(self) -> Version | None:
+        """The newest published version, if there is one."""
+        numbers = self._version_numbers()
+        if numbers:
+            return self.version(numbers[-1])
+        return self._base.current() if self._base else None
+
+    def require(self) -> Version:
+        """The newest published version. Raises :class:`TableNotPublished` if there is none."""
+        version = self.current()
+        if version is None:
+            raise TableNotPublished(f"No table has been published at {self.path}")
+        return version
+
+    def version(self, number: int) -> Version:
+        """A version that was published in this folder."""
+        stored = Version(**json.loads(self._files.read_text(self._version_path(number))))
+        folders = [f"{self.path}/{folder}" if folder.startswith("data-") else folder for folder in stored.folders]
+        return replace(stored, folders=folders)
+
+    def next_number(self) -> int:
+        """The number that the next published version will have."""
+        version = self.current()
+        return version.number + 1 if version else 1
+
+    def history(self, after: int = 0) -> list[Version]:
+        """The versions published in this folder with a number above ``after``, oldest first."""
+        return [self.version(number) for number in self._version_numbers() if number > after]
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """A note of the newest version."""
+        version = self.current()
+        return version.notes.get(name, default) if version else default
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the newest. Later writes do not affect the returned DataFrame."""
+        version = version or self.require()
+        schema = StructType.fromJson(version.schema)
+        if not version.folders:
+            return local_rows(self.spark, [], schema)
+        if not version.partition_by:
+            return self.spark.read.schema(schema).parquet(*version.folders)
+        partitions = defaultdict(list)
+        for folder in version.folders:
+            partitions[folder.rsplit("/", 1)[0]].append(folder)
+        scans = [
+            self.spark.read.schema(schema).option("basePath", parent).parquet(*folders)
+            for parent, folders in partitions.items()
+        ]
+        return reduce(DataFrame.unionByName, scans)
+
+    def create(self, schema: StructType) -> Version:
+        """Publish the table empty, with these columns. Pass another table's schema to clone its layout."""
+        return self._publish(self._next_version(self.current(), schema, [], {"rows_written": 0}, {}))
+
+    def create_if_absent(self, schema: StructType) -> Version:
+        """Publish the table empty, unless it exists."""
+        return self.current() or self.create(schema)
+
+    def replace(self, rows: DataFrame, **options) -> Version:
+        """Publish ``rows`` as the whole table. Takes ``audit``, ``metrics`` and ``notes``; see :meth:`_write`."""
+        return self._write(rows, keep=lambda folder: False, **options)
+
+    def append(self, rows: DataFrame, **options) -> Version:
+        """Add rows without rewriting the stored ones. Columns of the table that ``rows`` lacks become null."""
+        version = self.current()
+        if version:
+            rows = fit_to(rows, StructType.fromJson(version.schema))
+        return self._write(rows, keep=lambda folder: True, **options)
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[int | None], **options) -> Version:
+        """Replace the partitions with these values by the rows that belong to them.
+
+        Other partitions keep their files, and rows that belong to those are ignored. A named partition for
+        which there are no rows disappears.
+        """
+        value = F.col(self.partition_by)
+        belongs = reduce(Column.__or__, [value.eqNullSafe(chosen) for chosen in values], F.lit(False))
+        replaced = tuple(f"/{self.partition_by}={_NULL_PARTITION if chosen is None else chosen}" for chosen in values)
+        return self._write(rows.where(belongs), keep=lambda folder: not folder.endswith(replaced), **options)
+
+    def compact(self) -> Version:
+        """Rewrite the table into well-sized files, after many small appends."""
+        partition_columns = [self.partition_by] if self.partition_by else []
+        return self.replace(self.read().hint("rebalance", *partition_columns))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of older versions and of unfinished or refused writes.
+
+        They can be expired once no reader, writer or branch of the table is using them.
+        """
+        version = self.current()
+        used = [f"{folder}/" for folder in version.folders] if version else []
+        written = [f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("data-")]
+        return [folder for folder in written if not any(path.startswith(f"{folder}/") for path in used)]
+
+    def _write(
+        self,
+        rows: DataFrame,
+        *,
+        keep: Callable[[str], bool],
+        audit: Audit | None = None,
+        metrics: Mapping[str, Column] | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Version:
+        """Write ``rows``, and publish them together with the stored folders that ``keep`` accepts.
+
+        ``audit`` sees the whole table as it would be published. ``metrics`` are aggregates to observe during
+        the write. ``notes`` are published in the same step as the rows, which is what lets a restarted job
+        tell exactly how far it got.
+        """
+        previous = self.current()
+        folder = f"{self.path}/data-{uuid.uuid4().hex[:12]}"
+        observation = Observation()
+        aggregates = {"rows_written": F.count(F.lit(1)), **(metrics or {})}
+        observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+        observed.write.parquet(folder, partitionBy=self.partition_by)
+        measured = observation.get
+
+        folders = [stored for stored in previous.folders if keep(stored)] if previous else []
+        if self.partition_by:
+            folders += [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
+        elif measured["rows_written"]:
+            folders.append(folder)
+        version = self._next_version(previous, rows.schema, folders, measured, notes or {})
+        if audit:
+            audit(self.read(version))
+        return self._publish(version)
+
+    def _next_version(
+        self, previous: Version | None, schema: StructType, folders: list[str], metrics: dict, notes: Mapping
+    ) -> Version:
+        return Version(
+            number=previous.number + 1 if previous else 1,
+            published_at=datetime.now(UTC).isoformat(),
+            schema=schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders=folders,
+            metrics=metrics,
+            notes={**(previous.notes if previous else {}), **notes},
+        )
+
+    def _publish(self, version: Version) -> Version:
+        # Own folders are recorded relative to the table, so that a copy of it is a table of its own.
+        stored = replace(version, folders=[folder.removeprefix(f"{self.path}/") for folder in version.folders])
+        if not self._files.create_text(self._version_path(version.number), json.dumps(asdict(stored), indent=1)):
+            raise ConcurrentWrite(f"Version {version.number} of {self.path} was published by another writer")
+        return version
+
+    def _version_numbers(self) -> list[int]:
+        names = self._files.names(f"{self.path}/_versions")
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
+
+
+class Warehouse:
+    """A folder of tables."""
+
+    def __init__(self, spark: SparkSession, path: str, *, base: Warehouse | None = None):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._base = base
+
+    def table(self, name: str, *, partition_by: str | None = None) -> Table:
+        base = self._base.table(name) if self._base else None
+        return Table(self.spark, f"{self.path}/{name}", partition_by=partition_by, base=base)
+
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` as the table ``name`` and return them as stored."""
+        table = self.table(name)
+        return table.read(table.replace(rows))
+
+    def branch(self, path: str) -> Warehouse:
+        """A warehouse at ``path`` that starts with this one's tables, without copying them.
+
+        Writes go to the branch alone, so a load can be tried against live data without changing it.
+        """
+        return Warehouse(self.spark, path, base=self)
+
+
+def fit_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give rows the columns of ``schema``, with null in those they lack. A column too many is an error."""
+    unknown = sorted(set(rows.columns) - set(schema.names))
+    if unknown:
+        raise SchemaMismatch(f"The table has no column {', '.join(unknown)}")
+    return rows.to(schema.toNullable())
+
+
+def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
+    """A DataFrame of a few bookkeeping rows. Going through Arrow spares Spark a job to read them."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -19,10 +19,9 @@ from pyspark.sql.types import DoubleType
 
 from beatbook.functions.dates import month_number
 from beatbook.operators.joins import union_all
-from beatbook.session import concurrently
+from beatbook.session import concurrently, local_rows
 from beatbook.sources.schemas import INT, schema
 from beatbook.sources.scratch import materialise
-from beatbook.sources.tables import local_rows
 
 PLACE_LEVELS = {"station": ("source_system", "station_id", "station_name"), "area": ("area",)}
 

@@ -1,4 +1,4 @@
-"""Table constraints as jobs. Each function returns the violations, and :func:`refuse` turns them into an error."""
+"""Table constraints as jobs. Some list the violations, and those named ``require_*`` raise an error."""
 
 from __future__ import annotations
 
@@ -14,11 +14,6 @@ from beatbook.operators.joins import union_all
 _EXAMPLES_SHOWN = 5
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that occur more than once, with their ``row_count``. Nulls count as equal."""
-    return rows.groupBy(*key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
-
-
 def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values with their ``row_count``, where the ``problem`` is a ``null_key`` or a ``duplicate``."""
     problem = F.when(F.expr(_any_null(key)), "null_key").when(F.col("row_count") > 1, "duplicate")
@@ -64,15 +59,40 @@ def dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     return used.join(known, ["foreign_key", "value"], "left_anti")
 
 
-def refuse(subject: str, violations: Mapping[str, DataFrame]) -> None:
-    """Raise :class:`ConstraintViolation`, with examples, if any of the named checks has rows. Runs one query."""
-    found = union_all(
-        [rows.select(F.lit(name).alias("check"), F.expr("to_json(struct(*)) AS row")) for name, rows in violations.items()]
-    )
+def refuse(table: str, problem: str, violations: DataFrame) -> None:
+    """Raise :class:`ConstraintViolation`, with examples, if there are any violations."""
     # A sorted limit looks at all partitions in one stage, where a plain limit would try a few at a time.
-    examples = found.orderBy("check", "row").take(_EXAMPLES_SHOWN)
+    examples = violations.orderBy(*violations.columns).take(_EXAMPLES_SHOWN)
     if examples:
-        raise ConstraintViolation(f"{subject} was refused: " + "; ".join(f"{check} {row}" for check, row in examples))
+        raise ConstraintViolation(f"Refused to publish {table}: {problem}, such as {[row.asDict() for row in examples]}")
+
+
+def require_unique(table: str, rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise :class:`ConstraintViolation` if two rows share a key. Nulls count as equal."""
+    refuse(table, "a key is repeated", rows.groupBy(*key).count().where("count > 1"))
+
+
+def require_sound_keys(table: str, rows: DataFrame, surrogate_key: str | None, mandatory: Sequence[str]) -> tuple[int, int]:
+    """Raise :class:`ConstraintViolation` for a repeated or null surrogate key, or a null in a mandatory column.
+
+    Returns the number of rows and the greatest key. Keys come in long runs, so they are counted in bitmaps, and
+    about one bit per row is shuffled.
+    """
+    key = f"`{surrogate_key}`" if surrogate_key else "0L"
+    blocks = rows.groupBy(F.expr(f"bitmap_bucket_number({key})")).agg(
+        F.expr("count(*) AS total"),
+        F.expr(f"bitmap_count(bitmap_construct_agg(bitmap_bit_position({key}))) AS keys"),
+        F.expr(f"count_if({key} IS NULL OR {_any_null(mandatory)}) AS incomplete"),
+        F.expr(f"max({key}) AS greatest"),
+    )
+    figures = blocks.selectExpr("sum(total)", "sum(keys)", "sum(incomplete)", "max(greatest)").first()
+    total, keys, incomplete, greatest = (figure or 0 for figure in figures)
+    if incomplete:
+        required = [*filter(None, [surrogate_key]), *mandatory]
+        refuse(table, f"{incomplete} rows lack a mandatory value", incomplete_rows(rows.select(*required), required))
+    if surrogate_key and keys != total:
+        require_unique(table, rows, [surrogate_key])
+    return total, greatest
 
 
 def _any_null(columns: Sequence[str]) -> str:

@@ -5,25 +5,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from beatbook.operators.constraints import incomplete_rows, refuse, repeated_keys
+from beatbook.operators.constraints import require_sound_keys, require_unique
 from beatbook.operators.keys import with_dense_keys, with_sparse_keys
-from beatbook.operators.merge import ACTION, CHANGED, INSERTED, STALE, UNCHANGED, absent_rows, merge_upsert
-from beatbook.sources.schemas import INT, TEXT, schema
+from beatbook.operators.merge import ACTION, CHANGED, INSERTED, KEPT, UNCHANGED, absent_rows, merge_outcomes, tally
+from beatbook.session import together
+from beatbook.sources.schemas import INT, TEXT
 from beatbook.sources.scratch import Scratch
-from beatbook.sources.tables import Version, Warehouse, fit_to
+from beatbook.sources.tables import Audit, Notes, Version, Warehouse, fit_to
 
 log = logging.getLogger(__name__)
 
-CHANGED_IN = "changed_in_version"
-_MERGE_COLUMNS = schema(**{ACTION: TEXT, CHANGED_IN: INT})
+_MERGED_IN = "merged_in_version"
+_MERGE_STAMP = [StructField(ACTION, TEXT), StructField(_MERGED_IN, INT)]
 
-Checks = Callable[[DataFrame], Mapping[str, DataFrame]]
-"""Further constraints on a table: from its rows to the violations of each, by name."""
+Check = Callable[[DataFrame], Mapping[str, int] | None]
+"""One part of an audit. It refuses newly written rows by raising, and may return figures about them."""
 
 
 @dataclass(frozen=True)
@@ -48,102 +50,104 @@ class Layout:
 class KeyedTable:
     """A stored table that is only ever published with sound keys.
 
-    Writing methods pass ``notes`` on to the published version, and return it. Its metrics hold the number of
-    rows ``inserted`` and, after an upsert, ``updated`` and ``stale``.
+    Writing methods return the version that they published. Its metrics hold the number of rows ``inserted`` and,
+    after an upsert into stored rows, the numbers ``updated`` and ``stale``.
     """
 
-    def __init__(self, warehouse: Warehouse, layout: Layout, checks: Checks | None = None):
+    def __init__(self, warehouse: Warehouse, layout: Layout, checks: Sequence[Check] = ()):
         self.layout = layout
         self.table = warehouse.table(layout.name, partition_by=layout.partition_by)
         self._checks = checks
 
     def read(self) -> DataFrame:
         """The stored rows, with the declared columns."""
-        return self.table.read().select(*self.layout.schema.names)
+        return self.table.read().selectExpr(*self.layout.schema.names)
 
     def read_with_actions(self, renamed: Mapping[str, str]) -> DataFrame:
-        """The stored rows with what the last upsert did to each as ``action``, in the caller's words."""
-        rows = self.table.read().select(*self.layout.schema.names, F.col(ACTION).alias("action"))
-        return rows.replace(dict(renamed), subset=["action"])
+        """The stored rows with the ``action`` of the last upsert, in the caller's words. Rows it did not write are kept."""
+        version = self.table.require()
+        action = f"if({_MERGED_IN} = {version.number}, {ACTION}, '{KEPT}') AS {ACTION}"
+        rows = self.table.read(version).selectExpr(*self.layout.schema.names, action)
+        return rows.replace(dict(renamed), subset=[ACTION])
 
-    def changed_since(self, version: int) -> DataFrame:
-        """The rows that upserts have inserted or changed after that version of the table."""
-        return self.table.read().where(F.col(CHANGED_IN) > version).select(*self.layout.schema.names)
+    def merged_since(self, version: int) -> DataFrame:
+        """The rows that upserts have written after that version. Parquet's statistics skip the older files."""
+        return self.table.read().where(F.col(_MERGED_IN) > version).selectExpr(*self.layout.schema.names)
 
     def last_key(self) -> int:
         """The greatest surrogate key given out so far."""
         version = self.table.current()
-        if version is None:
+        if version is None or self.layout.surrogate_key is None:
             return 0
-        if "last_key" in version.metrics:
-            return version.metrics["last_key"]
+        if "last_key" in version.metrics or not version.folders:
+            return version.metrics.get("last_key", 0)
         return self.table.read(version).agg(F.max(self.layout.surrogate_key)).first()[0] or 0
 
     def upsert(
-        self, source: DataFrame, *, newer_by: Sequence[str] = (), drop_unmatched: bool = False, notes: Mapping | None = None
+        self, source: DataFrame, *, newer_by: Sequence[str] = (), drop_unmatched: bool = False, notes: Notes | None = None
     ) -> Version:
-        """Update the rows whose natural key is in ``source`` and insert the others; see :func:`merge_upsert`.
+        """Update the rows whose natural key is in ``source`` and insert the others; see :func:`merge_outcomes`.
 
-        Stored rows keep their surrogate keys, and inserted rows get greater ones. A source with two rows for
-        one key is refused.
+        Stored rows keep their surrogate keys, and inserted rows get greater ones. Rows that the source lacks stay,
+        unless ``drop_unmatched`` is set. A source with two rows for one key is refused.
         """
-        layout, stored = self.layout, self.table.current()
-        has_rows = bool(stored and stored.folders)
+        stored = self.table.current() or Version()
         with Scratch(self.table.spark) as scratch:
-            if has_rows:
-                source = scratch.materialise(source)
-                refuse(f"The merge into {layout.name}", {"repeated key": repeated_keys(source, layout.natural_key)})
-                merged = merge_upsert(
-                    self.table.read(stored),
-                    source,
-                    layout.natural_key,
-                    nullable=layout.nullable_key,
-                    newer_by=newer_by,
-                    drop_unmatched=drop_unmatched,
-                    on_insert=lambda rows: self._with_keys(rows, scratch),
-                )
+            if stored.folders:
+                outcomes = scratch.materialise(self.outcomes(source, newer_by))
+                version = self.apply(outcomes, newer_by=newer_by, drop_unmatched=drop_unmatched, notes=notes)
             else:
-                merged = self._with_keys(source, scratch).withColumn(ACTION, F.lit(INSERTED))
-
-            action = F.col(ACTION)
-            changed_in = F.when(action.isin(INSERTED, CHANGED), self.table.next_number())
-            merged = fit_to(merged, StructType([*layout.schema, *_MERGE_COLUMNS]))
-            counts = {
-                "inserted": F.count_if(action == INSERTED),
-                "updated": F.count_if(action.isin(CHANGED, UNCHANGED)),
-                "stale": F.count_if(action == STALE),
-            }
-            version = self.table.replace(
-                merged.withColumn(CHANGED_IN, changed_in.otherwise(F.col(CHANGED_IN))),
-                **self._guards(counts, natural_key_proven=has_rows),
-                notes=notes,
-            )
-        log.info("Merged %d rows into %s", rows_merged(version), layout.name)
+                rows = self._stamped(self._with_keys(source, scratch).withColumn(ACTION, F.lit(INSERTED)), stored)
+                version = self.table.replace(rows, audit=self._audit(self._require_natural_key), notes=notes)
+        log.info("Merged %d rows into %s", rows_merged(version), self.layout.name)
         return version
 
-    def insert_absent(self, candidates: DataFrame, *, notes: Mapping | None = None) -> Version:
+    def outcomes(self, source: DataFrame, newer_by: Sequence[str] = ()) -> DataFrame:
+        """The first half of :meth:`upsert`: what it would do with each source row."""
+        layout = self.layout
+        return merge_outcomes(self.read(), source, layout.natural_key, nullable=layout.nullable_key, newer_by=newer_by)
+
+    def apply(
+        self, outcomes: DataFrame, *, newer_by: Sequence[str] = (), drop_unmatched: bool = False, notes: Notes | None = None
+    ) -> Version:
+        """The second half of :meth:`upsert`. The outcomes are read several times, so they should be materialised."""
+        layout, stored, action = self.layout, self.table.require(), F.col(ACTION)
+        # An unchanged row is written only if it has a newer position to record, or would otherwise be dropped.
+        updated = outcomes.where(action.isin(CHANGED, UNCHANGED) if newer_by or drop_unmatched else action == CHANGED)
+        audit = self._audit(lambda _: self._require_natural_key(outcomes), lambda _: tally(outcomes).first().asDict())
+
+        with Scratch(self.table.spark) as scratch:
+            rows = self._stamped(updated.union(self._with_keys(outcomes.where(action == INSERTED), scratch)), stored)
+            if drop_unmatched:
+                return self.table.replace(rows, audit=audit, notes=notes)
+            return self.table.amend(rows, layout.natural_key, audit=audit, notes=notes)
+
+    def insert_absent(self, candidates: DataFrame, *, notes: Notes | None = None) -> Version:
         """Add each distinct candidate whose natural key is not stored yet. Stored rows are not rewritten."""
-        new, stored = candidates.distinct(), self.table.current()
-        if stored and stored.folders:
+        new, stored = candidates.distinct(), self.table.current() or Version()
+        if stored.folders:
             new = absent_rows(self.table.read(stored), new, self.layout.natural_key, nullable=self.layout.nullable_key)
-        return self.insert(new, notes=notes)
+        return self._append(new, self._require_natural_key, notes)
 
-    def insert(self, rows: DataFrame, *, notes: Mapping | None = None) -> Version:
-        """Append rows under new surrogate keys. Declared columns that they lack become null."""
-        with Scratch(self.table.spark) as scratch:
-            keyed = fit_to(self._with_keys(rows, scratch), self.layout.schema)
-            return self.table.append(keyed, **self._guards({"inserted": F.count("*")}), notes=notes)
+    def insert(self, rows: DataFrame, *, notes: Notes | None = None) -> Version:
+        """Append rows, with null in the declared columns that they lack. A key that is stored already is refused."""
+        stored = self.table.create_if_absent(self.layout.schema)
+        return self._append(rows, lambda written: self._require_natural_key(written.union(self.table.read(stored))), notes)
 
     def reload(
-        self, rows: DataFrame, *, partitions: Collection[int | None] | None = None, notes: Mapping | None = None
+        self, rows: DataFrame, *, partitions: Collection[int | None] | None = None, notes: Notes | None = None
     ) -> Version:
-        """Replace the whole table, or only the named partitions, by rows under new surrogate keys."""
+        """Replace the whole table, or only the named partitions, by rows that are grouped by the natural key."""
         with Scratch(self.table.spark) as scratch:
             keyed = fit_to(self._with_keys(rows, scratch), self.layout.schema)
-            options = {**self._guards({"inserted": F.count("*")}), "notes": notes}
             if partitions is None:
-                return self.table.replace(keyed, **options)
-            return self.table.replace_partitions(keyed, partitions, **options)
+                return self.table.replace(keyed, audit=self._audit(), notes=notes)
+            return self.table.replace_partitions(keyed, partitions, audit=self._audit(), notes=notes)
+
+    def _append(self, rows: DataFrame, check: Check, notes: Notes | None) -> Version:
+        with Scratch(self.table.spark) as scratch:
+            keyed = fit_to(self._with_keys(rows, scratch), self.layout.schema)
+            return self.table.append(keyed, audit=self._audit(check), notes=notes)
 
     def _with_keys(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         key = self.layout.surrogate_key
@@ -153,23 +157,27 @@ class KeyedTable:
             return with_dense_keys(rows, key, scratch, self.last_key())
         return with_sparse_keys(rows, key, self.last_key())
 
-    def _guards(self, counts: Mapping[str, Column], *, natural_key_proven: bool = False) -> dict:
-        """The metrics to observe during a write, and the audit that its output has to pass."""
-        layout, metrics = self.layout, dict(counts)
-        surrogate = [layout.surrogate_key] if layout.surrogate_key else []
-        if surrogate:
-            metrics["last_key"] = F.greatest(F.max(layout.surrogate_key), F.lit(self.last_key()))
-
-        def audit(rows: DataFrame) -> None:
-            mandatory = [*surrogate, *layout.mandatory]
-            violations = {"missing mandatory value": incomplete_rows(rows.select(*mandatory), mandatory)}
-            if surrogate:
-                violations["repeated surrogate key"] = repeated_keys(rows, surrogate)
-            if not natural_key_proven:
-                violations["repeated key"] = repeated_keys(rows, layout.natural_key)
-            refuse(f"Table {layout.name}", {**violations, **(self._checks(rows) if self._checks else {})})
-
-        return {"metrics": metrics, "audit": audit}
+    def _stamped(self, rows: DataFrame, stored: Version) -> DataFrame:
+        stamped = rows.withColumn(_MERGED_IN, F.lit(stored.number + 1))
+        return fit_to(stamped, StructType([*self.layout.schema, *_MERGE_STAMP]))
+
+    def _require_natural_key(self, rows: DataFrame) -> None:
+        require_unique(self.layout.name, rows, self.layout.natural_key)
+
+    def _audit(self, *checks: Check) -> Audit:
+        """The check of the declared keys, run side by side with these further ones and the table's own."""
+        layout, last_key = self.layout, self.last_key()
+
+        def declared_keys(written: DataFrame) -> dict[str, int]:
+            rows, greatest = require_sound_keys(layout.name, written, layout.surrogate_key, layout.mandatory)
+            return {"rows_written": rows, "inserted": rows, "last_key": max(greatest, last_key)}
+
+        def audit(written: DataFrame) -> dict[str, int]:
+            parts = [partial(check, written) for check in (declared_keys, *self._checks, *checks)]
+            figures = filter(None, together(self.table.spark, *parts))
+            return {name: value for part in figures for name, value in part.items()}
+
+        return audit
 
 
 def rows_merged(version: Version) -> int:

@@ -28,8 +28,10 @@ def with_dense_keys(rows: DataFrame, key: str, scratch: Scratch, after: int = 0)
     are stored in between, so that a task that runs again cannot put counts and rows out of step.
     """
     placed = scratch.materialise(rows.withColumn(key, F.monotonically_increasing_id()))
-    partition = F.shiftright(key, _PLACE_BITS).cast("int")
+    partition, place = F.shiftright(key, _PLACE_BITS).cast("int"), F.col(key) % (1 << _PLACE_BITS)
+    if len(placed.inputFiles()) <= 1:
+        return placed.withColumn(key, place + (after + 1))
     sizes = dict(placed.groupBy(partition).count().collect())
     first_keys = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
     first_key = F.from_json(F.lit(str(list(first_keys))), "array<bigint>")[partition]
-    return placed.withColumn(key, first_key + F.col(key) % (1 << _PLACE_BITS))
+    return placed.withColumn(key, first_key + place)

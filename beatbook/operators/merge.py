@@ -1,15 +1,15 @@
-"""UPDATE and MERGE as functions from the old table to the new one."""
+"""UPDATE and MERGE as functions of DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.joins import join_on, union_all
+from beatbook.operators.joins import join_on
 
-ACTION = "merge_action"
+ACTION = "action"
 
 INSERTED = "inserted"
 CHANGED = "changed"
@@ -29,48 +29,57 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], newer_by: Sequence[str])
     This is an aggregation and not a window, so each task reduces its share of a busy key before the shuffle.
     """
     others = [name for name in rows.columns if name not in key]
-    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*newer_by)).alias("newest"))
+    newest = rows.groupBy(*key).agg(F.expr(f"max_by({_struct(others)}, {_struct(newer_by)}) AS newest"))
     return newest.select(*key, "newest.*")
 
 
 def absent_rows(target: DataFrame, source: DataFrame, on: Sequence[str], *, nullable: Collection[str] = ()) -> DataFrame:
-    """The source rows whose key the target lacks."""
+    """The source rows whose key the target lacks. In the ``nullable`` columns, null matches null."""
     return join_on(source, target.select(*on), on, "left_anti", nullable=nullable)
 
 
-def merge_upsert(
-    target: DataFrame,
-    source: DataFrame,
-    on: Sequence[str],
-    *,
-    nullable: Collection[str] = (),
-    newer_by: Sequence[str] = (),
-    drop_unmatched: bool = False,
-    on_insert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+def merge_outcomes(
+    target: DataFrame, source: DataFrame, on: Sequence[str], *, nullable: Collection[str] = (), newer_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Merge a source with one row per key into the target, and say in ``merge_action`` what became of each row.
+    """Each source row as it would stand in the target after an upsert, with the ``action`` that this takes.
 
-    A matching source row replaces the columns that it has, also with null. The row is then ``changed``, or
-    ``unchanged`` if it differs at most in ``newer_by``. If the target's row is greater in the ``newer_by``
-    columns, the offer is ``stale`` and nothing is replaced.
-    A source row without a match is ``inserted``, after passing through ``on_insert``. A target row without a
-    match is ``kept``, or removed if ``drop_unmatched`` is set.
+    A row whose key is new is ``inserted``. If the target's row is greater in the ``newer_by`` columns, the offer
+    is ``stale``. Otherwise it is ``changed``, or ``unchanged`` if it differs at most in ``newer_by``. A null in
+    the source replaces a value; a column that the source lacks keeps the target's value.
 
-    Matches and inserts are two joins and not one full outer join, so that a small source is broadcast and the
-    target's wide rows are not shuffled.
+    Of the target's other columns only a 64-bit digest is shuffled, so its wide rows stay where they are.
     """
-    attributes = [name for name in source.columns if name not in on]
-    offers = source.select(*on, F.struct(*attributes).alias("_offer"))
-    offer = F.col("_offer")
-
-    action = F.when(offer.isNull(), KEPT)
-    if newer_by:
-        action = action.when(F.struct(*newer_by) > F.struct(*[f"_offer.{name}" for name in newer_by]), STALE)
-    content = [name for name in attributes if name not in newer_by]
-    action = action.when(F.struct(*content) == F.struct(*[f"_offer.{name}" for name in content]), UNCHANGED)
-
-    matched = join_on(target, offers, on, "inner" if drop_unmatched else "left", nullable=nullable)
-    judged = matched.withColumn(ACTION, action.otherwise(CHANGED))
-    updated = update_where(judged, F.col(ACTION).isin(CHANGED, UNCHANGED), {name: offer[name] for name in attributes})
-    inserted = on_insert(absent_rows(target, source, on, nullable=nullable))
-    return union_all([updated.drop("_offer"), inserted.withColumn(ACTION, F.lit(INSERTED))])
+    content = [name for name in source.columns if name not in (*on, *newer_by)]
+    # A hash skips nulls, so each value is paired with whether it is null.
+    digest = f"xxhash64({', '.join(['0', *(f'`{name}`, `{name}` IS NULL' for name in content)])})"
+    recency = _struct(newer_by) if newer_by else "0"
+    retained = [name for name in target.columns if name not in source.columns]
+
+    held = target.selectExpr(*on, *retained, f"{digest} AS _digest", f"{recency} AS _recency")
+    action = f"""CASE WHEN _digest IS NULL THEN '{INSERTED}' WHEN _recency > {recency} THEN '{STALE}'
+        WHEN _digest = {digest} THEN '{UNCHANGED}' ELSE '{CHANGED}' END AS {ACTION}"""
+    return join_on(source, held, on, "left", nullable=nullable).selectExpr(*target.columns, action)
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, on: Sequence[str], *, newer_by: Sequence[str] = ()) -> DataFrame:
+    """The target after the upsert of a source with one row per key. Null keys match, and nothing is deleted."""
+    outcomes = merge_outcomes(target, source, on, nullable=on, newer_by=newer_by)
+    return overlay(target, outcomes.where(F.col(ACTION) != STALE).drop(ACTION), on)
+
+
+def overlay(rows: DataFrame, replacements: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The replacements, and those of ``rows`` that no replacement equals in the ``on`` columns."""
+    return absent_rows(replacements, rows, on, nullable=on).unionByName(replacements, allowMissingColumns=True)
+
+
+def tally(outcomes: DataFrame, *by: str) -> DataFrame:
+    """The numbers of rows that a merge ``inserted``, ``updated`` (even to equal values) and found ``stale``."""
+    return outcomes.groupBy(*by).agg(
+        F.expr(f"count_if({ACTION} = '{INSERTED}') AS inserted"),
+        F.expr(f"count_if({ACTION} IN ('{CHANGED}', '{UNCHANGED}')) AS updated"),
+        F.expr(f"count_if({ACTION} = '{STALE}') AS stale"),
+    )
+
+
+def _struct(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(f'`{name}`' for name in columns)})"

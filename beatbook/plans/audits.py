@@ -17,9 +17,9 @@ from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, STAGING
 from beatbook.plans.mart import Mart
 from beatbook.plans.staging import conformed
 from beatbook.plans.vocabulary import PRCS, WALES, is_closed
+from beatbook.session import local_rows
 from beatbook.sources.exports import Tables
 from beatbook.sources.schemas import BIGINT, EXPORT_TABLES, SCHEMAS, TEXT, UPDATES, schema
-from beatbook.sources.tables import local_rows
 
 # The keys that incoming tables are expected to have.
 INCOMING_KEYS = {

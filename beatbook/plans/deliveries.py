@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.keyed import KeyedTable
-from beatbook.operators.merge import ACTION, CHANGED, INSERTED, KEPT, STALE, UNCHANGED
-from beatbook.operators.reshape import axis_labels
+from beatbook.operators.merge import tally
 from beatbook.plans.layouts import STAGING, UPDATE_ORDER
 from beatbook.plans.staging import updated_crimes
+from beatbook.session import local_rows
 from beatbook.sources.exports import Tables
 from beatbook.sources.schemas import BIGINT, INT, TEXT, UPDATES, schema
+from beatbook.sources.scratch import Scratch
 from beatbook.sources.tables import Warehouse
 
 DELIVERY_AUDIT = "delivery_audit"
@@ -31,31 +32,34 @@ def merge_deliveries(warehouse: Warehouse, tables: Tables) -> DataFrame:
 
     A delivery is applied and counted exactly once, even if a run stops between the merge and its audit.
     """
+    spark, updates, offences = warehouse.spark, tables[UPDATES], tables["wales_offence"]
     staging, audit = KeyedTable(warehouse, STAGING), warehouse.table(DELIVERY_AUDIT)
     audit.create_if_absent(_AUDIT_SCHEMA)
 
-    updates, offences = tables[UPDATES], tables["wales_offence"]
-    for batch_no in axis_labels(updates.join(audit.read(), "batch_no", "left_anti"), "batch_no"):
-        delivery = updates.where(F.col("batch_no") == batch_no)
-        last_merge = staging.table.note("delivery", {})
-        if last_merge.get("batch_no") != batch_no:
-            last_merge = {"batch_no": batch_no, "version": staging.table.next_number()}
-            staging.upsert(updated_crimes(delivery, offences), newer_by=UPDATE_ORDER, notes={"delivery": last_merge})
-        merged = staging.table.read(staging.table.version(last_merge["version"]))
-        audit.append(_delivery_counts(delivery, merged).withColumn("batch_no", F.lit(batch_no)))
-    return audit.read()
+    def record_last_delivery() -> None:
+        # A merge is published together with its counts, so they can be copied to the audit table at any time.
+        counts = staging.table.note("last_delivery")
+        if counts != audit.note("last_delivery"):
+            rows = local_rows(spark, counts, _AUDIT_SCHEMA).coalesce(1)
+            audit.append(rows, audit=None, notes={"last_delivery": counts})
 
+    record_last_delivery()
+    waiting = updates.groupBy("batch_no", "source_system").count().join(audit.read(), "batch_no", "left_anti")
+    received = {(batch_no, system): rows for batch_no, system, rows in waiting.collect()}
 
-def _delivery_counts(delivery: DataFrame, merged: DataFrame) -> DataFrame:
-    action = F.col(ACTION)
-    received = delivery.select("source_system", F.lit("received").alias(ACTION))
-    offered = merged.where(action != KEPT).select("source_system", ACTION)
-    counted = {
-        "rows_received": ["received"],
-        "inserted": [INSERTED],
-        "updated": [CHANGED, UNCHANGED],
-        "stale": [STALE],
-        "rows_merged": [INSERTED, CHANGED, UNCHANGED],
-    }
-    systems = received.unionByName(offered).groupBy("source_system")
-    return systems.agg(*[F.count_if(action.isin(actions)).alias(name) for name, actions in counted.items()])
+    for batch_no in sorted({batch_no for batch_no, _ in received}):
+        offers = updated_crimes(updates.where(F.col("batch_no") == batch_no), offences)
+        with Scratch(spark) as scratch:
+            outcomes = scratch.materialise(staging.outcomes(offers, UPDATE_ORDER))
+            counts = [
+                {
+                    **row.asDict(),
+                    "batch_no": batch_no,
+                    "rows_received": received[batch_no, row.source_system],
+                    "rows_merged": row.inserted + row.updated,
+                }
+                for row in tally(outcomes, "source_system").collect()
+            ]
+            staging.apply(outcomes, newer_by=UPDATE_ORDER, notes={"last_delivery": counts})
+        record_last_delivery()
+    return audit.read()

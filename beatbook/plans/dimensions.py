@@ -18,7 +18,7 @@ from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.plans.layouts import CRIME_KEY, DIMENSIONS
 from beatbook.plans.transforms import DATE_ROLES, REPORTED, TRANSFORMS
 from beatbook.session import concurrently
-from beatbook.sources.tables import Warehouse
+from beatbook.sources.tables import Notes, Warehouse
 
 Members = Mapping[str, DataFrame]
 """The rows of some dimensions, by the foreign key that leads to each."""
@@ -44,7 +44,7 @@ def transform_of(dimension: Layout) -> str:
 
 
 def load_dimension(
-    warehouse: Warehouse, dimension: Layout, transformed: DataFrame, *, notes: Mapping | None = None
+    warehouse: Warehouse, dimension: Layout, transformed: DataFrame, *, notes: Notes | None = None
 ) -> KeyedTable:
     """Add the members that rows of the dimension's transform table need and the stored dimension lacks."""
     attributes = [name for name in dimension.schema.names if name != dimension.surrogate_key]

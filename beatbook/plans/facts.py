@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.measures import any_flag, is_selected, threshold_flag
-from beatbook.operators.constraints import dangling_keys
+from beatbook.operators.constraints import dangling_keys, refuse
 from beatbook.operators.joins import union_all
 from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.plans.dimensions import Members, read_dimensions, resolve_dimension_keys
 from beatbook.plans.layouts import CLOSURE_FACT, DIMENSIONS, FACT, STATUS_FACT, VOLUME_FACT
 from beatbook.plans.transforms import CLOSED, DATE_ROLES, REPORTED
 from beatbook.plans.vocabulary import HIGHEST_SCORE, is_closed, severity_score
-from beatbook.sources.tables import Warehouse
+from beatbook.sources.tables import Notes, Warehouse
 
 DEFAULT_VOLUME_THRESHOLD = 100
 
@@ -68,7 +68,7 @@ class Fact:
         return crimes.where(is_selected(F.year(DATE_ROLES[self.date_role]), years))
 
     def load(
-        self, warehouse: Warehouse, crimes: DataFrame, *, years: Years | None = None, notes: Mapping | None = None
+        self, warehouse: Warehouse, crimes: DataFrame, *, years: Years | None = None, notes: Notes | None = None
     ) -> KeyedTable:
         """Rebuild the fact from ``crimes``: all of it, or only the partitions of ``years``.
 
@@ -106,7 +106,11 @@ class Fact:
 
     def _table(self, warehouse: Warehouse, members: Members) -> KeyedTable:
         parents = {key: rows.select(DIMENSIONS[key].surrogate_key) for key, rows in members.items()}
-        return KeyedTable(warehouse, self.layout, lambda rows: {"dangling foreign key": dangling_keys(rows, parents)})
+
+        def require_members(written: DataFrame) -> None:
+            refuse(self.layout.name, "a key leads to no dimension member", dangling_keys(written, parents))
+
+        return KeyedTable(warehouse, self.layout, [require_members])
 
 
 CRIME_FACT = Fact(FACT, closure_measures)

@@ -8,7 +8,7 @@ therefore all the same procedure.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -27,10 +27,10 @@ from beatbook.plans.staging import prcs_crimes, updated_crimes, wales_crimes
 from beatbook.plans.star import Star
 from beatbook.plans.transforms import TRANSFORMS
 from beatbook.plans.widths import overlong_text, summarise_widths
-from beatbook.session import concurrently
+from beatbook.session import concurrently, local_rows
 from beatbook.sources.exports import Exports, Tables
 from beatbook.sources.schemas import BIGINT, EXPORT_TABLES, INT, TEXT, UPDATES, schema
-from beatbook.sources.tables import Warehouse, local_rows
+from beatbook.sources.tables import Notes, Warehouse, count_rows
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,7 @@ class _Step:
     table: str
     reads: str
     """The keyed table whose version decides whether ``table`` is up to date."""
-    build: Callable[[Mapping], object]
+    build: Callable[[Notes], object]
     """Builds and publishes ``table`` with the notes that it is given."""
 
 
@@ -107,11 +107,11 @@ class Mart:
         staged = self._take(exports, "updates", [UPDATES, "wales_offence"], self.stage_updates)
         return staged + self.refresh(through=through)
 
-    def stage_exports(self, tables: Tables, notes: Mapping | None = None) -> None:
+    def stage_exports(self, tables: Tables, notes: Notes | None = None) -> None:
         """Merge the crimes of both systems into staging."""
         self.staging.upsert(prcs_crimes(tables).unionByName(wales_crimes(tables)), notes=notes)
 
-    def stage_updates(self, tables: Tables, notes: Mapping | None = None) -> None:
+    def stage_updates(self, tables: Tables, notes: Notes | None = None) -> None:
         """Merge each crime's newest update into staging, unless a newer one has been applied before."""
         offers = updated_crimes(tables[UPDATES], tables["wales_offence"])
         self.staging.upsert(offers, newer_by=UPDATE_ORDER, notes=notes)
@@ -219,24 +219,24 @@ class Mart:
             return TRANSFORMS[table](self.consolidated.read())
         return summarise_widths(overlong_text(self.staging.read(), self.consolidated.read()))
 
-    def _store(self, table: str, notes: Mapping) -> None:
-        version = self.warehouse.table(table).replace(self._derive(table), notes=notes)
+    def _store(self, table: str, notes: Notes) -> None:
+        version = self.warehouse.table(table).replace(self._derive(table), audit=count_rows, notes=notes)
         if table == WIDTH_REPORT and version.metrics["rows_written"]:
             log.warning("Some text is wider than its column allows. It was loaded whole; see %s", WIDTH_REPORT)
 
-    def _consolidate(self, notes: Mapping) -> None:
-        changed = self.staging.changed_since(self._built_from(CONSOLIDATED.name))
+    def _consolidate(self, notes: Notes) -> None:
+        changed = self.staging.merged_since(self._built_from(CONSOLIDATED.name))
         self.consolidated.upsert(quality.clean(changed, self.seed), notes=notes)
 
-    def _extend(self, dimension: Layout, notes: Mapping) -> None:
+    def _extend(self, dimension: Layout, notes: Notes) -> None:
         since, transform = self._built_from(dimension.name), transform_of(dimension)
-        candidates = TRANSFORMS[transform](self.consolidated.changed_since(since)) if since else self.read(transform)
+        candidates = TRANSFORMS[transform](self.consolidated.merged_since(since)) if since else self.read(transform)
         load_dimension(self.warehouse, dimension, candidates, notes=notes)
 
-    def _load_fact(self, notes: Mapping) -> None:
+    def _load_fact(self, notes: Notes) -> None:
         crimes, since, years = self.consolidated.read(), self._built_from(FACT.name), None
         if since:
-            years = CRIME_FACT.outdated_years(self.read(FACT.name), crimes, self.consolidated.changed_since(since))
+            years = CRIME_FACT.outdated_years(self.read(FACT.name), crimes, self.consolidated.merged_since(since))
         CRIME_FACT.load(self.warehouse, crimes, years=years, notes=notes)
 
     def _record_steps(self) -> None:
@@ -256,4 +256,4 @@ class Mart:
         if entries:
             recorded |= {entry["table_name"]: entry["version"] for entry in entries}
             rows = local_rows(self.warehouse.spark, entries, _AUDIT_SCHEMA)
-            audit.append(rows.hint("rebalance"), notes={"recorded": recorded})
+            audit.append(rows.coalesce(1), audit=None, notes={"recorded": recorded})

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -35,14 +39,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``job`` on all items at once, so that small Spark jobs share the cluster instead of queueing.
+def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
+    """A DataFrame of a few bookkeeping rows. Going through Arrow spares Spark a job to read them."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run jobs at once, so that they share the cluster instead of queueing, and return their results in order.
 
-    Every call runs to its end before the first failure, if any, is raised.
+    Every job runs to its end before the first failure, if any, is raised.
     """
-    items = list(items)
-    if len(items) <= 1:
-        return [job(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [call.result() for call in calls]
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run ``job`` for all items :func:`together`."""
+    return together(spark, *[partial(job, item) for item in items])

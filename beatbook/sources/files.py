@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -26,11 +27,17 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._given = self._path(path)
+        self._hadoop = self._given.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def qualified(self, path: str) -> str:
-        """The path in absolute form, with its scheme."""
-        return self._hadoop.makeQualified(self._path(path)).toString()
+    @cached_property
+    def qualified(self) -> str:
+        """The given path in absolute form, with its scheme."""
+        return self._hadoop.makeQualified(self._given).toString()
+
+    def size(self, path: str) -> int:
+        """The bytes at and below a path."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.errors import BeatbookError
-from beatbook.sources.files import FileSystem
+from beatbook.sources.files import FileSystem, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,18 +59,22 @@ class Scratch:
     """Room for results that are needed only inside a ``with`` block, and removed at its end."""
 
     def __init__(self, spark: SparkSession):
-        parent = application_folder(spark)
-        self._folder = FileSystem(spark, parent).new_folder(parent, "scratch")
+        self._spark = spark
+        self._folders: list[OwnFolder] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        self._folder.remove()
+        for folder in self._folders:
+            folder.remove()
 
     def materialise(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back."""
-        return _write_and_read(rows, f"{self._folder.path}/{uuid.uuid4().hex[:12]}")
+        parent = application_folder(self._spark)
+        folder = FileSystem(self._spark, parent).new_folder(parent, "scratch")
+        self._folders.append(folder)
+        return _write_and_read(rows, f"{folder.path}/rows")
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -14,39 +14,55 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
 from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatbook.errors import ConcurrentWrite, SchemaMismatch, TableNotPublished
+from beatbook.functions.measures import is_selected
+from beatbook.operators.merge import overlay
+from beatbook.session import local_rows
 from beatbook.sources.files import FileSystem
 
+_DATA_PREFIX = "data-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Audit = Callable[[DataFrame], None]
-"""A check of a table as it would be published. It refuses the table by raising."""
+# Amendments are folded into the table once they take this share of its bytes.
+_MAX_AMENDED_SHARE = 0.25
+
+Audit = Callable[[DataFrame], Mapping[str, int]]
+"""A check of newly written rows. It refuses them by raising, or returns figures to publish with them."""
+
+Notes = Mapping[str, Any]
+"""A writer's record of its progress. It is published in the same step as the rows, so the two never disagree."""
+
+
+def count_rows(written: DataFrame) -> dict[str, int]:
+    """The simplest audit."""
+    return {"rows_written": written.count()}
 
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table."""
 
-    number: int
-    published_at: str
-    schema: dict
-    partition_by: str | None
-    folders: list[str]
-    metrics: dict[str, int]
-    """What was observed while writing this version. ``rows_written`` is always among them."""
-    notes: dict[str, Any]
-    """What writers recorded about their progress. A note lasts until a later version replaces it."""
+    number: int = 0
+    published_at: str = ""
+    schema: dict = field(default_factory=dict)
+    partition_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+    amendments: list[str] = field(default_factory=list)
+    """Folders of rows that take the place of those in ``folders`` with the same ``amended_on`` columns."""
+    amended_on: list[str] = field(default_factory=list)
+    metrics: dict[str, int] = field(default_factory=dict)
+    """The figures from the audit of this version's write."""
+    notes: dict[str, Any] = field(default_factory=dict)
+    """A note lasts until a later version replaces it."""
 
 
 class Table:
@@ -54,17 +70,16 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, *, partition_by: str | None = None, base: Table | None = None):
         self.spark = spark
-        self._files = FileSystem(spark, path)
-        self.path = self._files.qualified(path)
-        self.name = self.path.rsplit("/", 1)[-1]
+        self.path = path
         self.partition_by = partition_by
         self._base = base
+        self._files = FileSystem(spark, path)
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
         numbers = self._version_numbers()
         if numbers:
-            return self.version(numbers[-1])
+            return self._load(numbers[-1])
         return self._base.current() if self._base else None
 
     def require(self) -> Version:
@@ -74,141 +89,134 @@ class Table:
             raise TableNotPublished(f"No table has been published at {self.path}")
         return version
 
-    def version(self, number: int) -> Version:
-        """A version that was published in this folder."""
-        stored = Version(**json.loads(self._files.read_text(self._version_path(number))))
-        folders = [f"{self.path}/{folder}" if folder.startswith("data-") else folder for folder in stored.folders]
-        return replace(stored, folders=folders)
-
-    def next_number(self) -> int:
-        """The number that the next published version will have."""
-        version = self.current()
-        return version.number + 1 if version else 1
-
     def history(self, after: int = 0) -> list[Version]:
         """The versions published in this folder with a number above ``after``, oldest first."""
-        return [self.version(number) for number in self._version_numbers() if number > after]
+        return [self._load(number) for number in self._version_numbers() if number > after]
 
     def note(self, name: str, default: Any = None) -> Any:
         """A note of the newest version."""
-        version = self.current()
-        return version.notes.get(name, default) if version else default
+        return (self.current() or Version()).notes.get(name, default)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later writes do not affect the returned DataFrame."""
         version = version or self.require()
-        schema = StructType.fromJson(version.schema)
-        if not version.folders:
-            return local_rows(self.spark, [], schema)
-        if not version.partition_by:
-            return self.spark.read.schema(schema).parquet(*version.folders)
-        partitions = defaultdict(list)
-        for folder in version.folders:
-            partitions[folder.rsplit("/", 1)[0]].append(folder)
-        scans = [
-            self.spark.read.schema(schema).option("basePath", parent).parquet(*folders)
-            for parent, folders in partitions.items()
-        ]
-        return reduce(DataFrame.unionByName, scans)
+        rows = self._scan(version, version.folders)
+        if not version.amendments:
+            return rows
+        return overlay(rows, self._scan(version, version.amendments), version.amended_on)
 
     def create(self, schema: StructType) -> Version:
         """Publish the table empty, with these columns. Pass another table's schema to clone its layout."""
-        return self._publish(self._next_version(self.current(), schema, [], {"rows_written": 0}, {}))
+        number = (self.current() or Version()).number
+        return self._publish(Version(number, schema=schema.jsonValue(), partition_by=self.partition_by))
 
     def create_if_absent(self, schema: StructType) -> Version:
         """Publish the table empty, unless it exists."""
         return self.current() or self.create(schema)
 
-    def replace(self, rows: DataFrame, **options) -> Version:
-        """Publish ``rows`` as the whole table. Takes ``audit``, ``metrics`` and ``notes``; see :meth:`_write`."""
-        return self._write(rows, keep=lambda folder: False, **options)
+    def replace(self, rows: DataFrame, *, audit: Audit | None = None, notes: Notes | None = None) -> Version:
+        """Publish ``rows`` as the whole table."""
+        version, written = self._write(self.current(), rows, audit, notes)
+        return self._publish(replace(version, folders=written, amendments=[]))
 
-    def append(self, rows: DataFrame, **options) -> Version:
+    def append(self, rows: DataFrame, *, audit: Audit | None = count_rows, notes: Notes | None = None) -> Version:
         """Add rows without rewriting the stored ones. Columns of the table that ``rows`` lacks become null."""
-        version = self.current()
-        if version:
-            rows = fit_to(rows, StructType.fromJson(version.schema))
-        return self._write(rows, keep=lambda folder: True, **options)
+        stored = self.current()
+        fitted = fit_to(rows, StructType.fromJson(stored.schema)) if stored else rows
+        version, written = self._write(stored, fitted, audit, notes)
+        return self._publish(replace(version, folders=version.folders + written))
+
+    def amend(
+        self, rows: DataFrame, on: Sequence[str], *, audit: Audit = count_rows, notes: Notes | None = None
+    ) -> Version:
+        """Replace the stored rows that equal these in the ``on`` columns, and add the others.
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[int | None], **options) -> Version:
+        Only amendments are written, so a delivery that touches a few rows of every file does not rewrite them all.
+        A column that is new to the table reads as null in the stored rows.
+        """
+        stored = self.require()
+        if stored.amendments:
+            rows = overlay(self._scan(stored, stored.amendments), rows, on)
+        version, written = self._write(stored, rows, audit, notes)
+        version = replace(version, amendments=written, amended_on=list(on))
+        if self._size(written) > _MAX_AMENDED_SHARE * self._size(version.folders):
+            _, rewritten = self._write(stored, self.read(version), None, None)
+            version = replace(version, folders=rewritten, amendments=[])
+        return self._publish(version)
+
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[int | None], *, audit: Audit | None = None, notes: Notes | None = None
+    ) -> Version:
         """Replace the partitions with these values by the rows that belong to them.
 
         Other partitions keep their files, and rows that belong to those are ignored. A named partition for
         which there are no rows disappears.
         """
-        value = F.col(self.partition_by)
-        belongs = reduce(Column.__or__, [value.eqNullSafe(chosen) for chosen in values], F.lit(False))
-        replaced = tuple(f"/{self.partition_by}={_NULL_PARTITION if chosen is None else chosen}" for chosen in values)
-        return self._write(rows.where(belongs), keep=lambda folder: not folder.endswith(replaced), **options)
+        belonging = rows.where(is_selected(F.col(self.partition_by), values))
+        version, written = self._write(self.current(), belonging, audit, notes)
+        replaced = tuple(f"/{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
+        kept = [folder for folder in version.folders if not folder.endswith(replaced)]
+        return self._publish(replace(version, folders=kept + written))
 
     def compact(self) -> Version:
-        """Rewrite the table into well-sized files, after many small appends."""
-        partition_columns = [self.partition_by] if self.partition_by else []
-        return self.replace(self.read().hint("rebalance", *partition_columns))
+        """Rewrite the table into well-sized files without amendments, which makes it cheapest to read."""
+        stored = self.require()
+        table = Table(self.spark, self.path, partition_by=stored.partition_by, base=self._base)
+        return table.replace(self.read(stored).hint("rebalance", *filter(None, [stored.partition_by])))
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of unfinished or refused writes.
 
         They can be expired once no reader, writer or branch of the table is using them.
         """
-        version = self.current()
-        used = [f"{folder}/" for folder in version.folders] if version else []
-        written = [f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("data-")]
-        return [folder for folder in written if not any(path.startswith(f"{folder}/") for path in used)]
+        version = self.current() or Version()
+        used = {part for folder in version.folders + version.amendments for part in folder.split("/")}
+        names = self._files.names(self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX) and name not in used]
 
     def _write(
-        self,
-        rows: DataFrame,
-        *,
-        keep: Callable[[str], bool],
-        audit: Audit | None = None,
-        metrics: Mapping[str, Column] | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> Version:
-        """Write ``rows``, and publish them together with the stored folders that ``keep`` accepts.
-
-        ``audit`` sees the whole table as it would be published. ``metrics`` are aggregates to observe during
-        the write. ``notes`` are published in the same step as the rows, which is what lets a restarted job
-        tell exactly how far it got.
-        """
-        previous = self.current()
-        folder = f"{self.path}/data-{uuid.uuid4().hex[:12]}"
-        observation = Observation()
-        aggregates = {"rows_written": F.count(F.lit(1)), **(metrics or {})}
-        observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-        observed.write.parquet(folder, partitionBy=self.partition_by)
-        measured = observation.get
-
-        folders = [stored for stored in previous.folders if keep(stored)] if previous else []
+        self, stored: Version | None, rows: DataFrame, audit: Audit | None, notes: Notes | None
+    ) -> tuple[Version, list[str]]:
+        """Write and audit rows. Returns the stored version with the new figures and notes, and the new folders."""
+        folder = f"{self._files.qualified}/{_DATA_PREFIX}{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder, partitionBy=self.partition_by)
+        written = [folder]
         if self.partition_by:
-            folders += [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
-        elif measured["rows_written"]:
-            folders.append(folder)
-        version = self._next_version(previous, rows.schema, folders, measured, notes or {})
-        if audit:
-            audit(self.read(version))
-        return self._publish(version)
+            written = [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
 
-    def _next_version(
-        self, previous: Version | None, schema: StructType, folders: list[str], metrics: dict, notes: Mapping
-    ) -> Version:
-        return Version(
-            number=previous.number + 1 if previous else 1,
-            published_at=datetime.now(UTC).isoformat(),
-            schema=schema.jsonValue(),
-            partition_by=self.partition_by,
-            folders=folders,
-            metrics=metrics,
-            notes={**(previous.notes if previous else {}), **notes},
-        )
-
-    def _publish(self, version: Version) -> Version:
+        version = replace(stored or Version(), schema=rows.schema.jsonValue(), partition_by=self.partition_by)
+        metrics = dict(audit(self._scan(version, written))) if audit else {}
+        version = replace(version, metrics=metrics, notes={**version.notes, **(notes or {})})
+        return version, [] if metrics.get("rows_written") == 0 else written
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            return local_rows(self.spark, [], schema)
+        if not version.partition_by:
+            return self.spark.read.schema(schema).parquet(*folders)
+        by_write = defaultdict(list)
+        for folder in folders:
+            by_write[folder.rsplit("/", 1)[0]].append(folder)
+        scans = [self.spark.read.schema(schema).option("basePath", root).parquet(*by_write[root]) for root in by_write]
+        return reduce(DataFrame.unionByName, scans)
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(map(self._files.size, folders))
+
+    def _publish(self, changed: Version) -> Version:
+        """Publish the successor of the version that ``changed`` was derived from."""
+        version = replace(changed, number=changed.number + 1, published_at=datetime.now(UTC).isoformat())
         # Own folders are recorded relative to the table, so that a copy of it is a table of its own.
-        stored = replace(version, folders=[folder.removeprefix(f"{self.path}/") for folder in version.folders])
-        if not self._files.create_text(self._version_path(version.number), json.dumps(asdict(stored), indent=1)):
+        stored = _with_folders(version, lambda folder: folder.removeprefix(f"{self._files.qualified}/"))
+        if not self._files.create_text(self._version_path(version.number), json.dumps(asdict(stored))):
             raise ConcurrentWrite(f"Version {version.number} of {self.path} was published by another writer")
         return version
 
+    def _load(self, number: int) -> Version:
+        stored, root = Version(**json.loads(self._files.read_text(self._version_path(number)))), self._files.qualified
+        return _with_folders(stored, lambda folder: f"{root}/{folder}" if folder.startswith(_DATA_PREFIX) else folder)
+
     def _version_numbers(self) -> list[int]:
         names = self._files.names(f"{self.path}/_versions")
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
@@ -232,10 +240,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Publish ``rows`` as the table ``name`` and return them as stored."""
         table = self.table(name)
-        return table.read(table.replace(rows))
+        return table.read(table.replace(rows, notes=notes))
 
     def branch(self, path: str) -> Warehouse:
         """A warehouse at ``path`` that starts with this one's tables, without copying them.
@@ -253,6 +261,5 @@ def fit_to(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema.toNullable())
 
 
-def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
-    """A DataFrame of a few bookkeeping rows. Going through Arrow spares Spark a job to read them."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+def _with_folders(version: Version, convert: Callable[[str], str]) -> Version:
+    return replace(version, folders=list(map(convert, version.folders)), amendments=list(map(convert, version.amendments)))

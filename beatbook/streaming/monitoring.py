@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType
@@ -13,15 +13,15 @@ from pyspark.sql.types import BooleanType, DateType
 from beatbook.functions.dates import epoch_micros, micros
 from beatbook.functions.measures import holds
 from beatbook.operators.joins import union_all
+from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.operators.merge import absent_rows, newest_per_key
 from beatbook.plans.layouts import CRIME_KEY, UPDATE_ORDER
 from beatbook.plans.vocabulary import SEVERITY_BY_OFFENCE, is_closed
-from beatbook.session import concurrently
+from beatbook.session import local_rows, together
 from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, TEXT, TIMESTAMP, UPDATES, schema
 from beatbook.sources.scratch import Scratch
-from beatbook.sources.tables import local_rows
 from beatbook.streaming.job import StreamJob
-from beatbook.streaming.sinks import LatestRows, unseen_rows
+from beatbook.streaming.sinks import unseen_rows
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,19 +56,19 @@ class StationTotals(StreamJob):
             # the two writes, those standings are still current, and only the second write is repeated.
             starting_point = standings.table.require().number
             if totals.note("moved_on_from") != starting_point:
-                before = standings.read(keys=offers)
+                before = standings.read().join(offers, list(CRIME_KEY), "left_semi")
                 after = newest_per_key(before.unionByName(offers), CRIME_KEY, UPDATE_ORDER)
                 entries = union_all([totals.read(), self._contribution(after, 1), self._contribution(before, -1)])
                 sums = entries.groupBy("source_system", "station_id").agg(*[F.sum(n).alias(n) for n in self._COUNTS])
                 totals.replace(sums.where("total_crime > 0"), notes={"moved_on_from": starting_point})
-            standings.upsert(offers)
+            standings.upsert(offers, newer_by=UPDATE_ORDER)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)
 
     @property
-    def _standings(self) -> LatestRows:
-        return LatestRows(self.warehouse.table("crime_standings"), CRIME_KEY, UPDATE_ORDER)
+    def _standings(self) -> KeyedTable:
+        return KeyedTable(self.warehouse, Layout("crime_standings", self._STANDING, CRIME_KEY, mandatory=CRIME_KEY))
 
     @staticmethod
     def _contribution(crimes: DataFrame, sign: int) -> DataFrame:
@@ -130,8 +130,7 @@ class DailyActivity(StreamJob):
             first, last = min(first_days), max(last_days)
             recount, keep = recount.where(day.between(first, last)), ~F.col("change_day").between(first, last)
         judged = self._judged(recount, newest)
-        writes = [lambda: self._set_aside(judged), lambda: self._count(judged, keep, sorted(newest))]
-        concurrently(batch.sparkSession, lambda write: write(), writes)
+        together(batch.sparkSession, lambda: self._set_aside(judged), lambda: self._count(judged, keep, sorted(newest)))
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)
@@ -152,7 +151,7 @@ class DailyActivity(StreamJob):
         late = self.warehouse.table(self._LATE)
         late.append(absent_rows(late.read(), judged.where("late").select(*SCHEMAS[UPDATES].names), ["update_id"]))
 
-    def _count(self, judged: DataFrame, keep, deliveries: list[int]) -> None:
+    def _count(self, judged: DataFrame, keep: Column, deliveries: list[int]) -> None:
         days = judged.groupBy("source_system", "region_id", F.col("changed_at").cast("date").alias("change_day"))
         recounted = days.agg(
             F.expr("count_if(NOT late) AS on_time_updates"),

@@ -1,13 +1,11 @@
-"""Stored tables that a stream can write to in time proportional to a batch, and any number of times over."""
+"""Appending to a stored table from a stream that may deliver a row any number of times."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.merge import absent_rows, newest_per_key
+from beatbook.operators.merge import absent_rows
 from beatbook.sources.tables import Table
 
 
@@ -23,40 +21,3 @@ def unseen_rows(table: Table, rows: DataFrame, key: str) -> DataFrame:
         return distinct
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     return absent_rows(table.read(stored).where(F.col(key).between(lowest, highest)), distinct, [key])
-
-
-class LatestRows:
-    """A table with the newest row of each key.
-
-    An upsert appends the batch's rows, and reading picks the newest. Once the appended rows outnumber those
-    from before, the table is rewritten with one row per key. Each row is thus rewritten a constant number of
-    times on average, where merging every batch into the table would rewrite all of it every time.
-    """
-
-    def __init__(self, table: Table, key: Sequence[str], newer_by: Sequence[str]):
-        self.table = table
-        self._key = list(key)
-        self._newer_by = newer_by
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Offer rows. One that is not newer than the stored row of its key has no effect on what is read."""
-        newest = self._newest(rows)
-        before = self.table.require()
-        held = before.metrics.get("rows_held", 0)
-        counts = {"rows_held": F.count("*") + held, "rows_settled": F.count("*")}
-        if before.folders:
-            counts["rows_settled"] = F.lit(before.metrics.get("rows_settled", 0))
-        after = self.table.append(newest, metrics=counts)
-        if after.metrics["rows_held"] > 2 * after.metrics["rows_settled"]:
-            self.table.replace(self.read(), metrics=dict.fromkeys(counts, F.count("*")))
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key, or of those in ``keys``."""
-        version = self.table.require()
-        stored = self.table.read(version)
-        rows = stored if keys is None else stored.join(keys.select(*self._key), self._key, "left_semi")
-        # Any single write has one row per key already.
-        return (rows if len(version.folders) <= 1 else self._newest(rows)).select(*stored.columns)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, self._key, self._newer_by)

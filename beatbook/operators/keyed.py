@@ -66,7 +66,7 @@ class KeyedTable:
     def read_with_actions(self, renamed: Mapping[str, str]) -> DataFrame:
         """The stored rows with the ``action`` of the last upsert, in the caller's words. Rows it did not write are kept."""
         version = self.table.require()
-        action = f"if({_MERGED_IN} = {version.number}, {ACTION}, '{KEPT}') AS {ACTION}"
+        action = f"if({_MERGED_IN} = {version.rows_as_of}, {ACTION}, '{KEPT}') AS {ACTION}"
         rows = self.table.read(version).selectExpr(*self.layout.schema.names, action)
         return rows.replace(dict(renamed), subset=[ACTION])
 
@@ -76,12 +76,7 @@ class KeyedTable:
 
     def last_key(self) -> int:
         """The greatest surrogate key given out so far."""
-        version = self.table.current()
-        if version is None or self.layout.surrogate_key is None:
-            return 0
-        if "last_key" in version.metrics or not version.folders:
-            return version.metrics.get("last_key", 0)
-        return self.table.read(version).agg(F.max(self.layout.surrogate_key)).first()[0] or 0
+        return (self.table.current() or Version()).metrics.get("last_key", 0)
 
     def upsert(
         self, source: DataFrame, *, newer_by: Sequence[str] = (), drop_unmatched: bool = False, notes: Notes | None = None

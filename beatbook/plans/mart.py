@@ -30,7 +30,7 @@ from beatbook.plans.widths import overlong_text, summarise_widths
 from beatbook.session import concurrently, local_rows
 from beatbook.sources.exports import Exports, Tables
 from beatbook.sources.schemas import BIGINT, EXPORT_TABLES, INT, TEXT, UPDATES, schema
-from beatbook.sources.tables import Notes, Warehouse, count_rows
+from beatbook.sources.tables import Notes, Table, Warehouse, count_rows
 
 log = logging.getLogger(__name__)
 
@@ -59,23 +59,21 @@ def load_mart(
     source_dir: str,
     mart_dir: str,
     *,
-    seed: int = quality.DEFAULT_SEED,
-    core_only: bool = False,
+    seed: int | None = None,
+    core_only: bool | None = None,
     through: str = "fact",
 ) -> list[str]:
     """Load the exports in ``source_dir`` into the mart in ``mart_dir``, and return the tables that were written.
 
     It is always safe to call this again: finished tables are kept, and no row is doubled and no key changed.
     """
-    mart = Mart(Warehouse(spark, mart_dir), seed=seed, core_only=core_only)
+    mart = Mart.open(spark, mart_dir, seed=seed, core_only=core_only)
     return mart.load(Exports(spark, source_dir), through=through)
 
 
-def update_mart(
-    spark: SparkSession, source_dir: str, mart_dir: str, *, seed: int = quality.DEFAULT_SEED, core_only: bool = False
-) -> list[str]:
+def update_mart(spark: SparkSession, source_dir: str, mart_dir: str) -> list[str]:
     """Apply the feed of updates in ``source_dir`` to a loaded mart, and return the tables that were written."""
-    return Mart(Warehouse(spark, mart_dir), seed=seed, core_only=core_only).update(Exports(spark, source_dir))
+    return Mart.open(spark, mart_dir).update(Exports(spark, source_dir))
 
 
 @dataclass(frozen=True)
@@ -97,6 +95,13 @@ class Mart:
     core_only: bool = False
     """Do not store the good, bad and transform tables and the width report. They are then computed when read."""
 
+    @classmethod
+    def open(cls, spark: SparkSession, mart_dir: str, *, seed: int | None = None, core_only: bool | None = None) -> Mart:
+        """The mart in a folder, which may be empty. A setting that is not given stays as the last load had it."""
+        warehouse = Warehouse(spark, mart_dir)
+        given = {name: value for name, value in {"seed": seed, "core_only": core_only}.items() if value is not None}
+        return cls(warehouse, **warehouse.table(CONSOLIDATED.name).note("settings", {}) | given)
+
     def load(self, exports: Exports, *, through: str = "fact") -> list[str]:
         """Stage both systems' exports, unless these very files were staged last, and refresh the mart."""
         staged = self._take(exports, "exports", list(EXPORT_TABLES), self.stage_exports)
@@ -104,6 +109,7 @@ class Mart:
 
     def update(self, exports: Exports, *, through: str = "fact") -> list[str]:
         """Stage the feed of updates, unless these very files were staged last, and refresh the mart."""
+        self.staging.table.require()
         staged = self._take(exports, "updates", [UPDATES, "wales_offence"], self.stage_updates)
         return staged + self.refresh(through=through)
 
@@ -155,12 +161,17 @@ class Mart:
         """A mart at ``path`` that starts as this one, for loads that must not change it."""
         return Mart(self.warehouse.branch(path), self.seed, self.core_only)
 
+    def compact(self) -> list[str]:
+        """Rewrite the tables that updates have left in pieces, and return the folders that no table uses any more."""
+        tables = [self.warehouse.table(name) for name in (*TABLES, WIDTH_REPORT, AUDIT_TABLE) if self._stores(name)]
+        concurrently(self.warehouse.spark, Table.compact, tables)
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def inventory(self) -> DataFrame:
         """Each table's ``row_count``, and for the fact its ``total_crime``, counted from the stored rows."""
+        measures = {FACT.name: ["total_crime"]}
         rows = [
-            self.read(table).selectExpr(f"'{table}' AS table_name", "1 AS row", "total_crime")
-            if table == FACT.name
-            else self.read(table).selectExpr(f"'{table}' AS table_name", "1 AS row")
+            self.read(table).selectExpr(f"'{table}' AS table_name", "1 AS row", *measures.get(table, []))
             for table in TABLES
         ]
         placeholders = local_rows(
@@ -198,14 +209,14 @@ class Mart:
         return not (self.core_only and table in _DERIVABLE)
 
     def _inputs(self, step: _Step) -> dict:
-        return {"version": self.warehouse.table(step.reads).require().number, "seed": self.seed}
+        return {"version": self.warehouse.table(step.reads).require().rows_as_of, "seed": self.seed}
 
     def _is_current(self, step: _Step) -> bool:
         return self.warehouse.table(step.table).note("inputs") == self._inputs(step)
 
     def _run(self, step: _Step) -> None:
         log.info("Building %s", step.table)
-        step.build({"inputs": self._inputs(step)})
+        step.build({"inputs": self._inputs(step), "settings": {"seed": self.seed, "core_only": self.core_only}})
 
     def _built_from(self, table: str) -> int:
         """The version of its input that a table reflects; 0 if all of the input has to be read."""

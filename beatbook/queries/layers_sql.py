@@ -177,4 +177,4 @@ def over_layers(select: str) -> str:
         if re.search(rf"\b{name}\b", text):
             needed.append(f"{name} AS ({body})")
             text += f" {body}"
-    return "WITH " + ",\n".join(reversed(needed)) + f"\nSELECT * FROM ({select})"
+    return f"WITH {', '.join(reversed(needed))} SELECT * FROM ({select})" if needed else select

@@ -57,7 +57,7 @@ class Exports(Mapping[str, DataFrame]):
         """
 
         def verify_one(table: str) -> None:
-            require_columns(table, self.spark.read.parquet(self.path(table)).schema, SCHEMAS[table])
+            require_columns(table, self.spark.read.parquet(self._existing_path(table)).schema, SCHEMAS[table])
 
         concurrently(self.spark, verify_one, tables)
 
@@ -65,9 +65,14 @@ class Exports(Mapping[str, DataFrame]):
         """A token that changes whenever a file of these tables is added, removed or rewritten."""
         digest = hashlib.sha256()
         for table in tables:
-            digest.update(repr(sorted(self._files.stamps(self.path(table)))).encode())
+            digest.update(repr(sorted(self._files.stamps(self._existing_path(table)))).encode())
         return digest.hexdigest()[:16]
 
+    def _existing_path(self, table: str) -> str:
+        if not self._files.exists(self.path(table)):
+            raise SchemaMismatch(f"{self.folder} has no table {table}")
+        return self.path(table)
+
 
 def require_columns(table: str, found: StructType, declared: StructType) -> None:
     """Raise :class:`SchemaMismatch` for the first declared column that is absent or has another type."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -53,7 +55,8 @@ def read_extract(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files in the extract's dialect. A header or value that does not fit ``schema`` fails the job."""
     strict = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true", "columnPruning": "false"}
-    return spark.read.schema(schema).options(**CSV_DIALECT, **strict).csv(path)
+    # Spark reads an empty field as its null marker. By default that is the empty string, which would be lost.
+    return spark.read.schema(schema).options(**CSV_DIALECT, **strict, nullValue=uuid.uuid4().hex).csv(path)
 
 
 def _exports(files: FileSystem, folder: str) -> list[str]:

@@ -52,6 +52,8 @@ class Version:
     """One published state of a table."""
 
     number: int = 0
+    rows_as_of: int = 0
+    """The number of the last version that was more than a compaction."""
     published_at: str = ""
     schema: dict = field(default_factory=dict)
     partition_by: str | None = None
@@ -60,7 +62,7 @@ class Version:
     """Folders of rows that take the place of those in ``folders`` with the same ``amended_on`` columns."""
     amended_on: list[str] = field(default_factory=list)
     metrics: dict[str, int] = field(default_factory=dict)
-    """The figures from the audit of this version's write."""
+    """The figures from the audit of the last write that was more than a compaction."""
     notes: dict[str, Any] = field(default_factory=dict)
     """A note lasts until a later version replaces it."""
 
@@ -90,8 +92,9 @@ class Table:
         return version
 
     def history(self, after: int = 0) -> list[Version]:
-        """The versions published in this folder with a number above ``after``, oldest first."""
-        return [self._load(number) for number in self._version_numbers() if number > after]
+        """The versions after that number that changed the rows in this folder, oldest first."""
+        versions = [self._load(number) for number in self._version_numbers() if number > after]
+        return [version for version in versions if version.rows_as_of == version.number]
 
     def note(self, name: str, default: Any = None) -> Any:
         """A note of the newest version."""
@@ -159,10 +162,13 @@ class Table:
         return self._publish(replace(version, folders=kept + written))
 
     def compact(self) -> Version:
-        """Rewrite the table into well-sized files without amendments, which makes it cheapest to read."""
+        """Rewrite a table that appends and amendments have left in pieces, which makes it cheapest to read."""
         stored = self.require()
-        table = Table(self.spark, self.path, partition_by=stored.partition_by, base=self._base)
-        return table.replace(self.read(stored).hint("rebalance", *filter(None, [stored.partition_by])))
+        if not stored.amendments and (stored.partition_by or len(stored.folders) <= 1):
+            return stored
+        rows = self.read(stored).hint("rebalance", *filter(None, [stored.partition_by]))
+        _, rewritten = self._write(stored, rows, None, None)
+        return self._publish(replace(stored, folders=rewritten, amendments=[]), same_rows=True)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of unfinished or refused writes.
@@ -179,12 +185,13 @@ class Table:
     ) -> tuple[Version, list[str]]:
         """Write and audit rows. Returns the stored version with the new figures and notes, and the new folders."""
         folder = f"{self._files.qualified}/{_DATA_PREFIX}{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder, partitionBy=self.partition_by)
+        partition_by = stored.partition_by if stored else self.partition_by
+        rows.write.parquet(folder, partitionBy=partition_by)
         written = [folder]
-        if self.partition_by:
+        if partition_by:
             written = [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
 
-        version = replace(stored or Version(), schema=rows.schema.jsonValue(), partition_by=self.partition_by)
+        version = replace(stored or Version(), schema=rows.schema.jsonValue(), partition_by=partition_by)
         metrics = dict(audit(self._scan(version, written))) if audit else {}
         version = replace(version, metrics=metrics, notes={**version.notes, **(notes or {})})
         return version, [] if metrics.get("rows_written") == 0 else written
@@ -204,9 +211,10 @@ class Table:
     def _size(self, folders: Sequence[str]) -> int:
         return sum(map(self._files.size, folders))
 
-    def _publish(self, changed: Version) -> Version:
+    def _publish(self, changed: Version, *, same_rows: bool = False) -> Version:
         """Publish the successor of the version that ``changed`` was derived from."""
-        version = replace(changed, number=changed.number + 1, published_at=datetime.now(UTC).isoformat())
+        number, now = changed.number + 1, datetime.now(UTC).isoformat()
+        version = replace(changed, number=number, rows_as_of=changed.rows_as_of if same_rows else number, published_at=now)
         # Own folders are recorded relative to the table, so that a copy of it is a table of its own.
         stored = _with_folders(version, lambda folder: folder.removeprefix(f"{self._files.qualified}/"))
         if not self._files.create_text(self._version_path(version.number), json.dumps(asdict(stored))):

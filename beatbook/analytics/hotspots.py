@@ -100,6 +100,33 @@ def surges(crimes: DataFrame, months: int = 12, deviations: int = 3, min_crimes:
     )
 
 
+def concentration(star: Star) -> DataFrame:
+    """How unevenly each region's crime in a year falls on the postcodes that had any.
+
+    Gives the fewest postcodes that hold a quarter and half of it, and the Gini coefficient. Postcodes with equal
+    totals are handled as one row, and n crimes allow fewer than sqrt(2n) different totals, so the window is short.
+    """
+    period = ["region_name", "year"]
+    areas = star.totals(*period, "area").dropna(subset=[*period, "area"])
+    tiers = areas.groupBy(*period, F.col("total_crime").alias("each")).agg(F.count("*").alias("areas"))
+
+    held, whole = F.expr("each * areas"), Window.partitionBy(*period)
+    busier = whole.orderBy(F.desc("each")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = tiers.withColumns({"crimes": F.sum(held).over(whole), "above": F.nvl(F.sum(held).over(busier), F.lit(0))})
+
+    def fewest_areas(parts: int) -> str:
+        lacking = f"greatest(crimes - {parts} * above, 0)"
+        return f"sum(least(areas, ({lacking} + {parts} * each - 1) DIV ({parts} * each)))"
+
+    return ranked.groupBy(*period).agg(
+        F.expr("max(crimes) AS total_crime"),
+        F.expr("sum(areas) AS areas"),
+        F.expr(f"{fewest_areas(4)} AS areas_for_quarter"),
+        F.expr(f"{fewest_areas(2)} AS areas_for_half"),
+        F.expr("sum(areas * (2D * above + each * areas)) / max(crimes) / sum(areas) - 1 AS gini"),
+    )
+
+
 def near_repeats(crimes: DataFrame, within: timedelta = timedelta(days=14)) -> DataFrame:
     """The crimes that follow others of the same type at the same postcode, in either source system."""
     place_and_type = ["crime_location", "crime_type"]

@@ -37,7 +37,9 @@ def doubly_recorded(staged: DataFrame, within: timedelta = timedelta(hours=24))
 
     wales, prcs = comparable(WALES, "wales_crime_id"), comparable(PRCS, "prcs_crime_id")
     matched = with_nearest(wales, prcs, ["postcode", "type"], "report_date", "prcs_crime_id", within)
-    return matched.selectExpr("wales_crime_id", "prcs_crime_id", f"micros_apart DIV {MICROS_PER_SECOND} AS seconds_apart")
+    return matched.selectExpr(
+        "wales_crime_id", "prcs_crime_id", f"micros_apart DIV {MICROS_PER_SECOND} AS seconds_apart"
+    )
 
 
 def crime_series(crimes: DataFrame, max_gap: timedelta = timedelta(days=7)) -> DataFrame:
@@ -67,18 +69,18 @@ def colleague_networks(tables: Tables) -> DataFrame:
 
     # A crime's employees are each linked to the first of them, never to each other. That one also counts the crime.
     firsts = allocations.groupBy("crime_id").agg(F.min(officer).alias("first"))
-    firsts = materialise(firsts.join(conformed(tables, "pl_reported_crime"), "crime_id", "left_semi"))
+    firsts = materialise(firsts.join(conformed(tables, "pl_reported_crime").select("crime_id").distinct(), "crime_id"))
     labels = connected_components(join_lookup(allocations, firsts, ["crime_id"]).select("first", officer))
 
     members = materialise(
         employees.join(labels.withColumnRenamed("node", officer), officer, "left")
         .join(firsts.groupBy(F.col("first").alias(officer)).count(), officer, "left")
-        .selectExpr(f"{officer} AS emp_id", f"coalesce(component, {officer}) AS component", "coalesce(count, 0) AS crimes")
+        .selectExpr(f"{officer} AS emp_id", f"nvl(component, {officer}) AS component", "nvl(count, 0) AS crimes")
     )
     networks = members.groupBy("component").agg(
         F.min("emp_id").alias("network_id"), F.count("*").alias("network_size"), F.sum("crimes").alias("network_crimes")
     )
-    return join_lookup(members, networks, ["component"]).select("emp_id", "network_id", "network_size", "network_crimes")
+    return join_lookup(members, networks, ["component"]).drop("component", "crimes")
 
 
 def standard_city_names(locations: DataFrame) -> DataFrame:
@@ -91,9 +93,10 @@ def standard_city_names(locations: DataFrame) -> DataFrame:
     spellings = materialise(with_sparse_keys(counted, "node"))
     labels = connected_components(one_edit_links(spellings, ["region_id"], "spelling", "node"))
 
-    members = materialise(spellings.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    members = materialise(spellings.join(labels, "node", "left").withColumn("component", F.nvl("component", "node")))
     families = members.groupBy("component").agg(
-        F.expr("min_by(spelling, (-locations, spelling)) AS standard_name"), F.sum("locations").alias("family_locations")
+        F.expr("min_by(spelling, (-locations, spelling)) AS standard_name"),
+        F.sum("locations").alias("family_locations"),
     )
     return join_lookup(members, families, ["component"]).select(
         "region_id", "spelling", "locations", "standard_name", "family_locations"

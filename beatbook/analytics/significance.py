@@ -15,12 +15,11 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from beatbook.functions.dates import month_number
 from beatbook.operators.joins import union_all
 from beatbook.session import concurrently, local_rows
-from beatbook.sources.schemas import INT, schema
+from beatbook.sources.schemas import DOUBLE, INT, schema
 from beatbook.sources.scratch import materialise
 
 PLACE_LEVELS = {"station": ("source_system", "station_id", "station_name"), "area": ("area",)}
@@ -49,11 +48,11 @@ def scan(events: DataFrame, place: Sequence[str], at: str, max_months: int, alph
     cells = materialise(events.dropna(subset=[at]).groupBy(*place, month_number(at).alias("month")).count())
     calendar = _calendar_shares(cells)
     tests = max(1, cells.select(*place).distinct().count() * len(calendar) * max_months)
-    shares = local_rows(events.sparkSession, calendar, schema(month=INT, before=DoubleType(), through=DoubleType()))
+    one_per_month = local_rows(events.sparkSession, calendar, schema(month=INT, before=DOUBLE, through=DOUBLE))
 
     # The strongest run begins and ends with a month that has events, so months without any need no rows.
     in_order = Window.partitionBy(*place).orderBy("month")
-    counted = cells.join(shares, "month").withColumns(
+    counted = cells.join(F.broadcast(one_per_month), "month").withColumns(
         {"so_far": F.sum("count").over(in_order), "size": F.sum("count").over(Window.partitionBy(*place))}
     )
     start = F.struct("month", "before", F.expr("so_far - count AS earlier"))
@@ -113,9 +112,9 @@ def _strongest_without_overlap(runs: DataFrame, place: Sequence[str]) -> DataFra
     run = F.struct("log_likelihood_ratio", "first", "last", "observed", "expected", "log_p")
     ranked = runs.groupBy(*place).agg(F.sort_array(F.collect_list(run), asc=False).alias("ranked"))
 
-    def take(taken: Column, candidate: Column) -> Column:
-        overlaps = F.exists(taken, lambda held: (held["first"] <= candidate["last"]) & (candidate["first"] <= held["last"]))
-        return F.when(overlaps, taken).otherwise(F.array_append(taken, candidate))
+    def take(taken: Column, new: Column) -> Column:
+        overlaps = F.exists(taken, lambda held: (held["first"] <= new["last"]) & (new["first"] <= held["last"]))
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, new))
 
     return ranked.select(*place, F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), take)))
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import days_between, month_start
+from beatbook.functions.dates import days_between, month_start, timestamp
 from beatbook.functions.text import plain
 from beatbook.operators.joins import join_lookup, union_all
 from beatbook.operators.reshape import axis_labels, missing_points
 from beatbook.operators.running import SlicedWindow
+from beatbook.plans import quality
 from beatbook.plans.layouts import CRIME_KEY, UPDATE_ORDER
 from beatbook.plans.staging import conformed
 from beatbook.sources.exports import Tables
@@ -53,6 +56,27 @@ def monthly_backlog(crimes: DataFrame) -> DataFrame:
     )
 
 
+def closure_curves(staged: DataFrame, as_of: datetime, seed: int = quality.DEFAULT_SEED) -> DataFrame:
+    """For each crime type, the estimated share of cases that are still open after each number of whole days.
+
+    Percentiles of closed cases flatter a type whose hard cases never close. This is the Kaplan-Meier estimate, in
+    which a case that is open at ``as_of`` counts for as long as it has run. Made-up close dates are left out.
+    """
+    end = timestamp(as_of)
+    crimes = quality.clean(staged.where(~quality.closed_undated()), seed).where(F.col("report_date") <= end)
+    days_open = F.floor(days_between(F.col("report_date"), F.least("close_date", end))).alias("days_open")
+    ages = crimes.groupBy("crime_type", days_open).agg(
+        F.count("*").alias("cases"), F.count_if(F.col("close_date") <= end).alias("closed")
+    )
+    of_type = Window.partitionBy("crime_type")
+    staying_open = F.product(1 - F.col("closed") / F.col("at_risk")).over(of_type.orderBy("days_open"))
+    return (
+        ages.withColumn("at_risk", F.sum("cases").over(of_type.orderBy(F.desc("days_open"))))
+        .where("closed > 0")
+        .select("crime_type", "days_open", "at_risk", "closed", staying_open.alias("share_still_open"))
+    )
+
+
 def caseloads(tables: Tables) -> DataFrame:
     """Each PRCS employee's cases, open cases, and the most that ran at one instant, first reached at ``peak_at``.
 
@@ -61,7 +85,8 @@ def caseloads(tables: Tables) -> DataFrame:
     officer = "lead_officer_id"
     crimes = conformed(tables, "pl_reported_crime").select("crime_id", "report_date", "close_date")
     allocations = conformed(tables, "pl_work_allocation").dropna()
-    cases = join_lookup(allocations.distinct(), crimes.dropDuplicates(["crime_id"]), ["crime_id"], keys_from=allocations)
+    dates = crimes.dropDuplicates(["crime_id"])
+    cases = join_lookup(allocations.distinct(), dates, ["crime_id"], keys_from=allocations)
 
     # Each case is counted at its start, which has no time if the case never runs. Its end only lowers the load.
     runs = "report_date IS NOT NULL AND (close_date IS NULL OR close_date > report_date)"
@@ -95,7 +120,7 @@ def status_moves(updates: DataFrame) -> DataFrame:
     timeline = SlicedWindow(CRIME_KEY, UPDATE_ORDER, hour)
     spell_starts = materialise(timeline.changes(history, ["status"]))
     moves = timeline.previous(spell_starts, ["status"], "before").where("before IS NOT NULL")
-    kinds = moves.groupBy("source_system", F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
+    kinds = moves.groupBy("source_system", F.expr("before.status AS from_status"), F.expr("status AS to_status"))
     return kinds.agg(
         F.count("*").alias("transitions"),
         F.count_distinct("crime_id").alias("crimes"),

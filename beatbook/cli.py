@@ -30,6 +30,7 @@ REPORTS = {
         reports.top_stations,
         reports.distribution_by_region_station,
         reports.severity_distribution,
+        reports.severity_by_station,
         reports.type_concentration_by_area,
         reports.frequency_by_station_period,
         reports.gapless_station_periods,
@@ -49,11 +50,13 @@ REPORTS = {
         dashboards.performance_panels,
         hotspots.drill_down,
         hotspots.worst_areas_by_year,
+        hotspots.concentration,
     )
 }
 
 STREAMS = {
-    job.name: job for job in (PrcsStaging, CurrentCrimes, QualityRouting, StationTotals, DailyActivity, SevereOpenAlerts)
+    job.name: job
+    for job in (PrcsStaging, CurrentCrimes, QualityRouting, StationTotals, DailyActivity, SevereOpenAlerts)
 }
 
 QUERIES = {
@@ -121,7 +124,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any job straight from a folder of exports, without keeping a mart."""
-    return QUERIES[args.name](spark, args.sources)
+    run = QUERIES[args.name]
+    if args.into and "into" not in inspect.signature(run).parameters:
+        raise BeatbookError(f"{args.name} has no tables of its own to keep")
+    return run(spark, args.sources, into=args.into) if args.into else run(spark, args.sources)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -165,11 +171,13 @@ def build_parser() -> argparse.ArgumentParser:
     arguments.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '5 minutes'")
     arguments.add_argument("--files", type=int, metavar="N", help="take at most this many files per batch")
 
+    arguments = add(query, "sources", names=QUERIES, rows=True)
+    arguments.add_argument("--into", metavar="FOLDER", help="keep the tables that the job writes in this folder")
+
     add(sql, "mart", "statement", rows=True)
     add(export, "mart", "folder")
     add(reconcile, "sources", "mart", rows=True)
     add(compact, "mart")
-    add(query, "sources", names=QUERIES, rows=True)
     return parser
 
 

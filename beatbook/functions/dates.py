@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 # The routines offered to SQL users, and the built-in function behind each.
 SQL_FUNCTIONS = {"get_year": "year", "get_month": "month", "get_quarter": "quarter"}

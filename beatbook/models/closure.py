@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.measures import holds
-from beatbook.models.evaluation import Evaluated, evaluate
+from beatbook.models.evaluation import Predictions
 from beatbook.plans.layouts import CRIME_KEY
 from beatbook.sources.scratch import materialise
 
@@ -36,7 +36,7 @@ _RIDGE = 5.0
 _MAX_ITERATIONS = 20
 
 
-def predict_closure(crimes: DataFrame, test_year: int) -> Evaluated:
+def predict_closure(crimes: DataFrame, test_year: int) -> Predictions:
     """Give each crime of ``test_year`` its ``probability``, from a logistic regression on earlier years.
 
     The baseline always predicts the share of those earlier crimes that were closed in time.
@@ -66,4 +66,4 @@ def predict_closure(crimes: DataFrame, test_year: int) -> Evaluated:
 
     truth = F.col(OUTCOME).cast("int")
     predictions = tested.select(*CRIME_KEY, OUTCOME, "probability")
-    return evaluate(predictions, "mean squared error", (F.col("probability") - truth) ** 2, (share - truth) ** 2)
+    return Predictions(predictions, "mean squared error", (F.col("probability") - truth) ** 2, (share - truth) ** 2)

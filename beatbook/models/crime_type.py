@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.models.evaluation import Predictions
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.reshape import axis_labels
-from beatbook.models.evaluation import Evaluated, evaluate
 from beatbook.sources.scratch import materialise
 
 # From the widest place to the narrowest.
@@ -25,7 +25,7 @@ _BORROWED_CRIMES = 30
 _MAX_TYPES = 1000
 
 
-def predict_types(staged: DataFrame, first_test_year: int) -> Evaluated:
+def predict_types(staged: DataFrame, first_test_year: int) -> Predictions:
     """Predict the type of the crimes that lack one, and of the typed crimes from ``first_test_year`` on.
 
     Only typed crimes of earlier years are learnt from. The baseline always names their commonest type.
@@ -52,8 +52,8 @@ def predict_types(staged: DataFrame, first_test_year: int) -> Evaluated:
     predictions = answered.selectExpr(
         "crime_id", "if(crime_type IS NULL, 'missing', 'test') AS role", "crime_type AS actual_type", "predicted_type"
     )
-    actual, commonest = F.col("actual_type"), max(types, key=totals.get, default=None)
-    return evaluate(predictions, "accuracy", (actual == F.col("predicted_type")).cast("int"), (actual == commonest).cast("int"))
+    guesses = (F.col("predicted_type"), max(types, key=totals.get, default=None))
+    return Predictions(predictions, "accuracy", *[(F.col("actual_type") == guess).cast("int") for guess in guesses])
 
 
 def _time_of_day() -> Column:
@@ -72,7 +72,7 @@ def _with_likeliest_type(crimes: DataFrame, counts: DataFrame, totals: dict[str,
 
     informed = crimes
     for feature in _FEATURES:
-        lookup = evidence.where(F.col("feature") == feature).selectExpr(f"value AS {feature}", f"seen AS seen_{feature}")
+        lookup = evidence.where(F.col("feature") == feature).select("value", "seen").toDF(feature, f"seen_{feature}")
         informed = join_lookup(informed, lookup, [feature], "left", keys_from=crimes)
 
     def refined(mix: Column, feature: str) -> Column:
@@ -85,4 +85,5 @@ def _with_likeliest_type(crimes: DataFrame, counts: DataFrame, totals: dict[str,
         at_place = refined(at_place, place)
     lift_of_hour = F.zip_with(refined(overall, _HOUR), overall, lambda at_hour, always: at_hour / always)
     scored = informed.withColumn("scores", F.zip_with(at_place, lift_of_hour, lambda share, lift: share * lift))
-    return scored.withColumn("predicted_type", F.element_at(types, F.expr("int(array_position(scores, array_max(scores)))")))
+    best = F.expr("int(array_position(scores, array_max(scores)))")
+    return scored.withColumn("predicted_type", F.element_at(types, best))

@@ -1,33 +1,39 @@
-"""A model's predictions, with its score on held-out rows beside that of a naive baseline."""
+"""A model's predictions, and its score on held-out rows beside that of a naive baseline."""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.sources.scratch import materialise
+from beatbook.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Evaluated:
-    predictions: DataFrame
-    metric: str
-    test_rows: int
-    model_score: float | None
-    baseline_score: float | None
-
-    def scores(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "predictions"}
+@dataclass(frozen=True, eq=False)
+class Predictions:
+    """Predicted rows, and how to score one of them. A row whose score is null is not a test row."""
 
-
-def evaluate(predictions: DataFrame, metric: str, model: Column, baseline: Column) -> Evaluated:
-    """Store the predictions, and average a score per row for model and baseline. Null leaves a row untested."""
-    stored = materialise(predictions)
-    result = Evaluated(stored, metric, *stored.agg(F.count(model), F.avg(model), F.avg(baseline)).first())
-    log.info("%s on %d rows: %s, baseline %s", metric, result.test_rows, result.model_score, result.baseline_score)
-    return result
+    rows: DataFrame
+    metric: str
+    model_score: Column
+    baseline_score: Column
+
+    def scores(self) -> DataFrame:
+        """One row: the ``metric``, the number of ``test_rows``, and the mean score of ``model`` and ``baseline``."""
+        return self.rows.agg(
+            F.lit(self.metric).alias("metric"),
+            F.count(self.model_score).alias("test_rows"),
+            F.avg(self.model_score).alias("model"),
+            F.avg(self.baseline_score).alias("baseline"),
+        )
+
+    def publish(self, warehouse: Warehouse, name: str) -> DataFrame:
+        """Store the rows as ``name`` and their scores as ``<name>_scores``, log the scores, and return the rows."""
+        stored = replace(self, rows=warehouse.store(name, self.rows))
+        scores = warehouse.store(f"{name}_scores", stored.scores()).first()
+        log.info("%s: %s on %d test rows is %s, against %s for the baseline", name, *scores)
+        return stored.rows

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import month_number
-from beatbook.models.evaluation import Evaluated, evaluate
+from beatbook.models.evaluation import Predictions
 from beatbook.operators.joins import union_all
 from beatbook.operators.reshape import missing_points
 from beatbook.sources.scratch import materialise
@@ -26,7 +26,7 @@ _HALF_LIFE_MONTHS = 24
 _SURGE_DEVIATIONS = 3
 
 
-def forecast_regions(crimes: DataFrame, year: int) -> Evaluated:
+def forecast_regions(crimes: DataFrame, year: int) -> Predictions:
     """Forecast the twelve months of ``year`` for each region with earlier crime, from those earlier years alone.
 
     The baseline repeats the same month of the year before.
@@ -69,7 +69,7 @@ def forecast_regions(crimes: DataFrame, year: int) -> Evaluated:
         .where("month >= 1")
     )
     errors = [F.abs(F.col(guess) - F.col("actual_crime")) for guess in ("forecast_crime", "previous_crime")]
-    return evaluate(forecasts, "mean absolute error", *errors)
+    return Predictions(forecasts, "mean absolute error", *errors)
 
 
 def _common_curve(history: np.ndarray) -> np.ndarray:

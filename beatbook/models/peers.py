@@ -44,7 +44,8 @@ def _profiles(crimes: DataFrame, types: int, min_crimes: int) -> DataFrame:
     commonest = [row.crime_type for row in top_k(by_type, ["-count", "crime_type"], types).collect()]
     commonest += [None] * (types - len(commonest))
 
-    shares = [F.sum(F.when(F.col("crime_type") == name, F.col("count")).otherwise(0)) / F.sum("count") for name in commonest]
+    crime_type, count = F.col("crime_type"), F.col("count")
+    shares = [F.sum(F.when(crime_type == name, count).otherwise(0)) / F.sum(count) for name in commonest]
     stations = counts.where("station_name IS NOT NULL").groupBy("station_name")
     profiles = stations.agg(F.sum("count").alias("crimes"), F.array(*shares).alias("profile"))
     return profiles.where(F.col("crimes") >= min_crimes)

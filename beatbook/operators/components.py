@@ -37,16 +37,17 @@ def connected_components(edges: DataFrame, *, edges_per_task: int = EDGES_PER_TA
     with Scratch(edges.sparkSession) as scratch:
         passes = []
         for number in count():
-            # A task may take twice its share, so that unevenly cut ranges are still merged in one piece.
-            seen = links.mapInArrow(_local_merger(number, 2 * edges_per_task), "node bigint, merged bigint")
+            # Sorting makes a task that runs again cut the same chunks, and so report the same sets. A chunk may
+            # be twice a task's share, so that unevenly cut ranges are still merged in one piece.
+            in_order = links.sortWithinPartitions("one", "other")
+            seen = in_order.mapInArrow(_local_merger(number, 2 * edges_per_task), "node bigint, merged bigint")
             seen = scratch.materialise(seen.withColumn("component", F.min("merged").over(Window.partitionBy("node"))))
             passes.append(seen.select("node", "component").distinct())
             links = seen.where("component != merged").selectExpr("component AS one", "merged AS other").distinct()
             remaining = links.count()
             if not remaining:
                 break
-            tasks = math.ceil(remaining / edges_per_task)
-            links = links.repartitionByRange(tasks, "one", "other").sortWithinPartitions("one")
+            links = links.repartitionByRange(math.ceil(remaining / edges_per_task), "one", "other")
 
         labels = passes.pop()
         while passes:

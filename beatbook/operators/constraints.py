@@ -62,9 +62,9 @@ def dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 def refuse(table: str, problem: str, violations: DataFrame) -> None:
     """Raise :class:`ConstraintViolation`, with examples, if there are any violations."""
     # A sorted limit looks at all partitions in one stage, where a plain limit would try a few at a time.
-    examples = violations.orderBy(*violations.columns).take(_EXAMPLES_SHOWN)
+    examples = [row.asDict() for row in violations.orderBy(*violations.columns).take(_EXAMPLES_SHOWN)]
     if examples:
-        raise ConstraintViolation(f"Refused to publish {table}: {problem}, such as {[row.asDict() for row in examples]}")
+        raise ConstraintViolation(f"Refused to publish {table}: {problem}, such as {examples}")
 
 
 def require_unique(table: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -72,7 +72,9 @@ def require_unique(table: str, rows: DataFrame, key: Sequence[str]) -> None:
     refuse(table, "a key is repeated", rows.groupBy(*key).count().where("count > 1"))
 
 
-def require_sound_keys(table: str, rows: DataFrame, surrogate_key: str | None, mandatory: Sequence[str]) -> tuple[int, int]:
+def require_sound_keys(
+    table: str, rows: DataFrame, surrogate_key: str | None, mandatory: Sequence[str]
+) -> tuple[int, int]:
     """Raise :class:`ConstraintViolation` for a repeated or null surrogate key, or a null in a mandatory column.
 
     Returns the number of rows and the greatest key. Keys come in long runs, so they are counted in bitmaps, and

@@ -33,7 +33,8 @@ def dated_versions(
         F.max(F.when(F.col("opens"), F.struct(*tracked, F.col("moment").alias("valid_from")))).alias("opening"),
         F.expr("max(if(opens, NULL, moment)) AS valid_to"),
     )
-    return versions.where("version > 0").selectExpr(*key, "version", "opening.*", "valid_to", "valid_to IS NULL AS is_current")
+    dated = versions.where("version > 0").select(*key, "version", "opening.*", "valid_to")
+    return dated.withColumn("is_current", F.isnull("valid_to"))
 
 
 def with_version_as_of(
@@ -45,7 +46,10 @@ def with_version_as_of(
     grows with events plus versions, where a join on the validity range would grow with their product.
     """
     starts = versions.select(
-        *key, F.col("valid_from").alias(at), F.lit(False).alias("_is_event"), F.struct("version", *attributes).alias("_state")
+        *key,
+        F.col("valid_from").alias(at),
+        F.lit(False).alias("_is_event"),
+        F.struct("version", *attributes).alias("_state"),
     )
     timeline = events.withColumn("_is_event", F.lit(True)).unionByName(starts, allowMissingColumns=True)
     carried = SlicedWindow(key, [at, "_is_event"], month_start(at)).running_max(timeline, F.col("_state"), "_state")

@@ -64,7 +64,10 @@ class KeyedTable:
         return self.table.read().selectExpr(*self.layout.schema.names)
 
     def read_with_actions(self, renamed: Mapping[str, str]) -> DataFrame:
-        """The stored rows with the ``action`` of the last upsert, in the caller's words. Rows it did not write are kept."""
+        """The stored rows with the ``action`` of the last upsert, in the caller's words.
+
+        A row that the upsert did not write counts as kept.
+        """
         version = self.table.require()
         action = f"if({_MERGED_IN} = {version.rows_as_of}, {ACTION}, '{KEPT}') AS {ACTION}"
         rows = self.table.read(version).selectExpr(*self.layout.schema.names, action)
@@ -79,7 +82,12 @@ class KeyedTable:
         return (self.table.current() or Version()).metrics.get("last_key", 0)
 
     def upsert(
-        self, source: DataFrame, *, newer_by: Sequence[str] = (), drop_unmatched: bool = False, notes: Notes | None = None
+        self,
+        source: DataFrame,
+        *,
+        newer_by: Sequence[str] = (),
+        drop_unmatched: bool = False,
+        notes: Notes | None = None,
     ) -> Version:
         """Update the rows whose natural key is in ``source`` and insert the others; see :func:`merge_outcomes`.
 
@@ -103,7 +111,12 @@ class KeyedTable:
         return merge_outcomes(self.read(), source, layout.natural_key, nullable=layout.nullable_key, newer_by=newer_by)
 
     def apply(
-        self, outcomes: DataFrame, *, newer_by: Sequence[str] = (), drop_unmatched: bool = False, notes: Notes | None = None
+        self,
+        outcomes: DataFrame,
+        *,
+        newer_by: Sequence[str] = (),
+        drop_unmatched: bool = False,
+        notes: Notes | None = None,
     ) -> Version:
         """The second half of :meth:`upsert`. The outcomes are read several times, so they should be materialised."""
         layout, stored, action = self.layout, self.table.require(), F.col(ACTION)
@@ -126,8 +139,8 @@ class KeyedTable:
 
     def insert(self, rows: DataFrame, *, notes: Notes | None = None) -> Version:
         """Append rows, with null in the declared columns that they lack. A key that is stored already is refused."""
-        stored = self.table.create_if_absent(self.layout.schema)
-        return self._append(rows, lambda written: self._require_natural_key(written.union(self.table.read(stored))), notes)
+        stored = self.table.read(self.table.create_if_absent(self.layout.schema))
+        return self._append(rows, lambda written: self._require_natural_key(written.union(stored)), notes)
 
     def reload(
         self, rows: DataFrame, *, partitions: Collection[int | None] | None = None, notes: Notes | None = None

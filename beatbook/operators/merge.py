@@ -33,13 +33,20 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], newer_by: Sequence[str])
     return newest.select(*key, "newest.*")
 
 
-def absent_rows(target: DataFrame, source: DataFrame, on: Sequence[str], *, nullable: Collection[str] = ()) -> DataFrame:
+def absent_rows(
+    target: DataFrame, source: DataFrame, on: Sequence[str], *, nullable: Collection[str] = ()
+) -> DataFrame:
     """The source rows whose key the target lacks. In the ``nullable`` columns, null matches null."""
     return join_on(source, target.select(*on), on, "left_anti", nullable=nullable)
 
 
 def merge_outcomes(
-    target: DataFrame, source: DataFrame, on: Sequence[str], *, nullable: Collection[str] = (), newer_by: Sequence[str] = ()
+    target: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    *,
+    nullable: Collection[str] = (),
+    newer_by: Sequence[str] = (),
 ) -> DataFrame:
     """Each source row as it would stand in the target after an upsert, with the ``action`` that this takes.
 

@@ -164,9 +164,10 @@ def reconcile(tables: Tables, mart: Mart) -> DataFrame:
         mart.star().totals("data_source").selectExpr("data_source AS source_system", "total_crime AS fact_crimes"),
     ]
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _LEDGER_COUNTS]
+    per_system = union_all(entries).groupBy("source_system").agg(*sums)
 
     ledger = {system: {"source_system": system, **dict.fromkeys(_LEDGER_COUNTS, 0)} for system in CRIME_TABLES}
-    ledger |= {row.source_system: row.asDict() for row in union_all(entries).groupBy("source_system").agg(*sums).collect()}
+    ledger |= {row.source_system: row.asDict() for row in per_system.collect()}
     for counts in ledger.values():
         for total, parts in _BALANCES:
             if counts[total] != sum(counts[part] for part in parts):

@@ -96,7 +96,9 @@ class Mart:
     """Do not store the good, bad and transform tables and the width report. They are then computed when read."""
 
     @classmethod
-    def open(cls, spark: SparkSession, mart_dir: str, *, seed: int | None = None, core_only: bool | None = None) -> Mart:
+    def open(
+        cls, spark: SparkSession, mart_dir: str, *, seed: int | None = None, core_only: bool | None = None
+    ) -> Mart:
         """The mart in a folder, which may be empty. A setting that is not given stays as the last load had it."""
         warehouse = Warehouse(spark, mart_dir)
         given = {name: value for name, value in {"seed": seed, "core_only": core_only}.items() if value is not None}

@@ -54,15 +54,22 @@ def comma_in_region() -> Column:
 RULES = {rule.__name__: rule for rule in (missing_type, closed_undated, closed_before_report, comma_in_region)}
 
 
+def gaps() -> dict[str, Column]:
+    """The missing values without which a rule cannot be decided, by name. Each is true or false, never null."""
+    return {
+        "no_status": plain("crime_status").isNull(),
+        "no_region": F.isnull("region_name"),
+        "closed_but_never_reported": F.isnotnull("close_date") & F.isnull("report_date"),
+    }
+
+
 def route() -> Column:
     """Where a crime belongs.
 
-    It is ``bad`` if it breaks a rule. It is ``unclassified`` if it breaks none but lacks a value without which
-    a rule cannot be decided; such crimes wait in quarantine. All others are ``good``.
+    It is ``bad`` if it breaks a rule. It is ``unclassified`` if it breaks none but has :func:`gaps`; such crimes
+    wait in quarantine. All others are ``good``.
     """
-    undecidable = (
-        plain("crime_status").isNull() | F.isnull("region_name") | (F.isnotnull("close_date") & F.isnull("report_date"))
-    )
+    undecidable = F.greatest(*gaps().values())
     breaks_a_rule = F.greatest(*[rule() for rule in RULES.values()])
     return F.when(breaks_a_rule, BAD).when(undecidable, UNCLASSIFIED).otherwise(GOOD)
 

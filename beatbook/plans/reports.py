@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import period_label
 from beatbook.functions.measures import bin_index, percentage
+from beatbook.operators.joins import union_all
 from beatbook.operators.ranking import period_change, sort_report, top_k
 from beatbook.operators.reshape import axis_labels, cross_tabulate, missing_points
 from beatbook.plans.star import Star
-from beatbook.plans.vocabulary import severity_name
+from beatbook.plans.vocabulary import SEVERITY_SCORES, severity_name
 from beatbook.sources.scratch import materialise
 
 Selection = Collection[str | None] | None
@@ -53,6 +54,15 @@ def severity_distribution(star: Star) -> DataFrame:
     )
 
 
+def severity_by_station(star: Star) -> DataFrame:
+    """Each station's crimes at each severity level. Within a region, those with the most grave crime come first."""
+    levels = {**{name.lower(): score for name, score in SEVERITY_SCORES.items()}, "ungraded": 0}
+    counts = [F.expr(f"sum(if(crime_severity = {score}, total_crime, 0)) AS {name}") for name, score in levels.items()]
+    stations = star.totals("region_name", "station_name", "crime_severity").groupBy("region_name", "station_name")
+    report = stations.agg(*counts, percentage(F.sum("severe_crime"), F.sum("total_crime")).alias("high_pct"))
+    return sort_report(report, ["region_name", "-high", "station_name"])
+
+
 def type_concentration_by_area(star: Star) -> DataFrame:
     """The crime types of each postcode, commonest first."""
     report = star.totals("area", "crime_type_name").selectExpr("area", "crime_type_name AS crime_type", *_COUNTS)
@@ -150,6 +160,18 @@ def resolved_bins(star: Star, width: Decimal = RESOLVED_BIN_WIDTH) -> DataFrame:
     return bins.select("bin_index", start.alias("bin_start"), "view_rows", "total_crime")
 
 
+def restatements(before: Star, after: Star) -> DataFrame:
+    """The regions and years whose totals differ between two states of the mart, so whose reports are outdated."""
+    place, counts = ("region_name", "year"), ("total_crime", "resolved_crime")
+    sides = [
+        star.totals(*place).selectExpr(*place, *[f"{name} AS {name}_{side}" for name in counts])
+        for side, star in {"before": before, "after": after}.items()
+    ]
+    compared = [f"{name}_{side}" for name in counts for side in ("before", "after")]
+    totals = union_all(sides).groupBy(*place).agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in compared])
+    return totals.where(" OR ".join(f"{name}_before != {name}_after" for name in counts))
+
+
 def busiest_regions(star: Star, k: int) -> list[str]:
     """The names of the ``k`` regions with the most crime."""
     named = _total_crime(star, "region_name").where("region_name IS NOT NULL")

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType
 
 from beatbook.functions.text import title_case
 from beatbook.operators.history import dated_versions, with_version_as_of
+from beatbook.operators.joins import join_lookup
 from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.operators.merge import newest_per_key
 from beatbook.plans.layouts import UPDATE_ORDER
@@ -91,11 +92,11 @@ class StationHistory:
     def apply(self, updates: DataFrame) -> None:
         """Work out the versions of the observed stations again, and keep those of all others."""
         observed = observed_stations(updates)
-        self._observations.append(observed)
+        self._observations.append(observed, audit=None)
         with Scratch(updates.sparkSession) as scratch:
             key = list(STATION_KEY)
             touched = scratch.materialise(observed.select(*key).distinct())
-            evidence = self._observations.read().join(touched, key, "left_semi")
+            evidence = join_lookup(self._observations.read(), touched, key)
             revised = dated_versions(evidence, key, TRACKED, *UPDATE_ORDER, scratch)
             self.table.reload(self.table.read().join(touched, key, "left_anti").unionByName(revised))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.analytics import estimates, hotspots, linkage, significance, workload
 from beatbook.queries.layers_sql import over_layers
-from beatbook.queries.workspace import consolidated_crimes, empty_warehouse, loaded_star, staged_crimes
+from beatbook.queries.workspace import consolidated_crimes, loaded_star, staged_crimes, warehouse_at
 from beatbook.sources.exports import Exports
 
 
@@ -24,7 +26,8 @@ HOTSPOT_ROLLUP_SQL = over_layers("""
         SELECT CASE grouping(region_name, station_name, area)
                 WHEN 0 THEN 'area' WHEN 1 THEN 'station' WHEN 3 THEN 'region' ELSE 'all' END AS level,
             region_name, station_name, area, sum(total_crime)::BIGINT AS total_crime,
-            sum(resolved_crime)::BIGINT AS resolved_crime, sum(if(crime_severity = 3, total_crime, 0))::BIGINT AS severe_crime
+            sum(resolved_crime)::BIGINT AS resolved_crime,
+            sum(if(crime_severity = 3, total_crime, 0))::BIGINT AS severe_crime
         FROM fact_groups GROUP BY ROLLUP (region_name, station_name, area) HAVING count(*) > 0)""")
 
 
@@ -56,7 +59,8 @@ HOTSPOT_SURGES_SQL = over_layers("""
     FROM (
         SELECT *, sum(total_crime) OVER baseline AS total, sum(total_crime * total_crime) OVER baseline AS squares
         FROM (
-            SELECT source_system, station_id, date_trunc('month', report_date)::DATE AS month_start, count(*) AS total_crime
+            SELECT source_system, station_id, date_trunc('month', report_date)::DATE AS month_start,
+                count(*) AS total_crime
             FROM clean_rows WHERE station_id IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL)
         WINDOW baseline AS (
             PARTITION BY source_system, station_id ORDER BY month_start
@@ -70,6 +74,26 @@ def hotspot_significance_scan(spark: SparkSession, source_dir: str) -> DataFrame
     return significance.significant_hotspots(consolidated_crimes(spark, source_dir))
 
 
+def hotspot_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How few postcodes hold a quarter and half of each region's crime in a year."""
+    return hotspots.concentration(loaded_star(spark, source_dir))
+
+
+HOTSPOT_CONCENTRATION_SQL = over_layers("""
+    SELECT region_name, year, sum(crimes)::BIGINT AS total_crime, count(*) AS areas,
+        min(place) FILTER (4 * so_far >= whole) AS areas_for_quarter,
+        min(place) FILTER (2 * so_far >= whole) AS areas_for_half,
+        (count(*) + 1 - 2 * sum(place * crimes) / sum(crimes)) / count(*) AS gini
+    FROM (
+        SELECT *, row_number() OVER worst_first AS place, sum(crimes) OVER worst_first AS so_far,
+            sum(crimes) OVER (PARTITION BY region_name, year) AS whole
+        FROM (
+            SELECT region_name, year, area, count(*) AS crimes FROM labelled_rows
+            WHERE region_name IS NOT NULL AND year IS NOT NULL AND area IS NOT NULL GROUP BY ALL)
+        WINDOW worst_first AS (PARTITION BY region_name, year ORDER BY crimes DESC, area))
+    GROUP BY ALL""")
+
+
 def near_repeat_crimes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The crimes that repeat one of the same type at the same postcode within fourteen days."""
     return hotspots.near_repeats(consolidated_crimes(spark, source_dir))
@@ -102,6 +126,25 @@ OPEN_BACKLOG_BY_MONTH_SQL = over_layers("""
     WHERE month_start IS NOT NULL GROUP BY ALL""")
 
 
+def closure_curves(spark: SparkSession, source_dir: str, *, as_of: datetime = datetime(2025, 7, 1)) -> DataFrame:
+    """The share of each type's cases still open after each number of days. ``as_of`` is the time of the export."""
+    return workload.closure_curves(staged_crimes(spark, source_dir), as_of)
+
+
+CLOSURE_CURVES_SQL = over_layers("""
+    SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY crime_type ORDER BY days_open) AS share_still_open
+    FROM (
+        SELECT crime_type, days_open,
+            (sum(count(*)) OVER (PARTITION BY crime_type ORDER BY days_open DESC))::BIGINT AS at_risk,
+            count(*) FILTER (close_date <= TIMESTAMP '2025-07-01') AS closed
+        FROM (
+            SELECT *, (epoch_us(least(close_date, TIMESTAMP '2025-07-01')) - epoch_us(report_date)) // 86400000000
+                AS days_open
+            FROM formatted_rows WHERE NOT closed_undated AND report_date <= TIMESTAMP '2025-07-01')
+        GROUP BY crime_type, days_open)
+    WHERE closed > 0""")
+
+
 def officer_caseload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each PRCS employee's cases, and the most that were open at once."""
     return workload.caseloads(Exports(spark, source_dir))
@@ -155,10 +198,10 @@ def conform_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return linkage.standard_city_names(Exports(spark, source_dir)["wales_location"])
 
 
-def approx_distinct_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_areas(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store a sketch of the postcodes with crime per region and year, and estimate their number at three levels."""
     sketches = estimates.area_sketches(consolidated_crimes(spark, source_dir))
-    return estimates.distinct_areas(empty_warehouse(spark).store("area_sketches", sketches))
+    return estimates.distinct_areas(warehouse_at(spark, into).store("area_sketches", sketches))
 
 
 def approx_days_to_close(spark: SparkSession, source_dir: str) -> DataFrame:

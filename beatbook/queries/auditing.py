@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators.constraints import missing_values
-from beatbook.plans import audits, quality
+from beatbook.plans import audits, quality, stewardship
 from beatbook.plans.deliveries import merge_deliveries
 from beatbook.plans.dimensions import crimes_without_members, read_dimensions
 from beatbook.plans.facts import CRIME_FACT
@@ -54,7 +54,9 @@ CHECK_PRIMARY_KEYS_SQL = """
     GROUP BY ALL HAVING row_count > 1 OR problem = 'null_key'"""
 
 
-def check_not_null(spark: SparkSession, source_dir: str, *, columns: Sequence[str] = audits.LOOKUP_COLUMNS) -> DataFrame:
+def check_not_null(
+    spark: SparkSession, source_dir: str, *, columns: Sequence[str] = audits.LOOKUP_COLUMNS
+) -> DataFrame:
     """One row for each staged crime and each of ``columns`` that it lacks."""
     return missing_values(staged_crimes(spark, source_dir), CRIME_KEY, columns)
 
@@ -128,8 +130,8 @@ def probe_closed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 PROBE_CLOSED_SQL = over_layers(f"""
     SELECT CASE WHEN crime_status = 'Closed' AND close_date IS NOT NULL THEN 'staged_closed_dated'
-            WHEN route = 'good' AND {PLAIN_STATUS} = 'closed' AND close_date IS NULL THEN 'good_closed_undated' END AS audit,
-        source_system, crime_id, crime_status, report_date, close_date
+            WHEN route = 'good' AND {PLAIN_STATUS} = 'closed' AND close_date IS NULL THEN 'good_closed_undated'
+        END AS audit, source_system, crime_id, crime_status, report_date, close_date
     FROM judged_rows WHERE audit IS NOT NULL""")
 
 
@@ -185,8 +187,54 @@ QUALITY_SCORECARD_SQL = over_layers("""
     FROM judged_rows GROUP BY ALL""")
 
 
+def dropped_crimes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The PRCS crimes that staging drops, and the lookup row that each one lacks."""
+    return stewardship.dropped_crimes(Exports(spark, source_dir))
+
+
+DROPPED_CRIMES_SQL = """
+    SELECT reported_crime_id AS crime_id, 'pl_crime_type' AS missing_from, fk1_crime_type_id AS missing_id
+    FROM pl_reported_crime ANTI JOIN pl_crime_type ON fk1_crime_type_id = crime_type_id
+    UNION SELECT reported_crime_id, 'pl_station', fk2_station_id
+    FROM pl_reported_crime ANTI JOIN pl_station ON fk2_station_id = station_id
+    UNION SELECT reported_crime_id, 'pl_area', fk1_area_id
+    FROM pl_reported_crime JOIN pl_station ON fk2_station_id = station_id ANTI JOIN pl_area ON fk1_area_id = area_id"""
+
+
+def quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each crime in quarantine could not be classified."""
+    return stewardship.quarantine_reasons(staged_crimes(spark, source_dir))
+
+
+QUARANTINE_REASONS_SQL = over_layers("""
+    FROM (
+        SELECT source_system, crime_id, station_id, unnest([
+            if(coalesce(trim(crime_status, ' '), '') = '', 'no_status', NULL),
+            if(region_name IS NULL, 'no_region', NULL),
+            if(report_date IS NULL AND close_date IS NOT NULL, 'closed_but_never_reported', NULL)]) AS reason
+        FROM judged_rows WHERE route = 'unclassified')
+    WHERE reason IS NOT NULL""")
+
+
+def repair_log(spark: SparkSession, source_dir: str, *, seed: int = quality.DEFAULT_SEED) -> DataFrame:
+    """Every value that the repairs change, before and after."""
+    return stewardship.repairs(staged_crimes(spark, source_dir), seed)
+
+
+REPAIR_LOG_SQL = over_layers(
+    " UNION ALL ".join(
+        f"""
+        SELECT source_system, crime_id, '{name}' AS column_name, staged_rows.{name}::TEXT AS staged_value,
+            repaired_rows.{name}::TEXT AS repaired_value
+        FROM staged_rows JOIN repaired_rows USING (source_system, crime_id)
+        WHERE staged_value IS DISTINCT FROM repaired_value"""
+        for name in ("report_date", "close_date", "crime_type", "region_name")
+    )
+)
+
+
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge each delivery of updates into staging in turn, and list the rows that it inserted, updated or found stale."""
+    """Merge each delivery of updates into staging in turn, and count the rows inserted, updated and stale."""
     return merge_deliveries(own_mart(spark, source_dir, "staging").warehouse, Exports(spark, source_dir))
 
 

@@ -15,25 +15,34 @@ from beatbook.operators.reshape import split_vertically
 from beatbook.plans import quality, staging
 from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, STAGED_COLUMNS, STAGING
 from beatbook.queries.layers_sql import CRIME_FIELDS, over_layers
-from beatbook.queries.workspace import consolidated_crimes, empty_warehouse, own_mart, staged_crimes
+from beatbook.queries.workspace import consolidated_crimes, own_mart, staged_crimes, warehouse_at
 from beatbook.session import concurrently
 from beatbook.sources.exports import Exports, Tables
 from beatbook.sources.schemas import PRCS_TABLES, WALES_TABLES
 
-HOT_COLUMNS = ("report_date", "crime_type", "station_id", "region_id", "crime_location", "crime_status", "crime_severity")
+# The columns of a crime that most questions are about.
+HOT_COLUMNS = (
+    "report_date",
+    "crime_type",
+    "station_id",
+    "region_id",
+    "crime_location",
+    "crime_status",
+    "crime_severity",
+)
 
 
-def stage_prcs(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_prcs(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Merge the six PRCS tables into an empty staging table, one row per crime."""
-    return _staged(spark, source_dir, PRCS_TABLES, staging.prcs_crimes)
+    return _staged(spark, source_dir, PRCS_TABLES, staging.prcs_crimes, into)
 
 
 STAGE_PRCS_SQL = over_layers("FROM staged_rows WHERE source_system = 'PRCS'")
 
 
-def stage_wales(spark: SparkSession, source_dir: str) -> DataFrame:
+def stage_wales(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Merge the five Wales tables into an empty staging table, one row per crime."""
-    return _staged(spark, source_dir, WALES_TABLES, staging.wales_crimes)
+    return _staged(spark, source_dir, WALES_TABLES, staging.wales_crimes, into)
 
 
 STAGE_WALES_SQL = over_layers("FROM staged_rows WHERE source_system = 'PS_WALES'")
@@ -47,9 +56,10 @@ def stage_date_window(
     end: datetime = datetime(2024, 12, 31),
     prcs_tag: str = "PRCS",
     wales_tag: str = "PS_Wales",
+    into: str | None = None,
 ) -> DataFrame:
     """Append each system's reduced extract of the crimes reported from ``start`` to ``end`` to a new staging table."""
-    exports, table = Exports(spark, source_dir), KeyedTable(empty_warehouse(spark), STAGING)
+    exports, table = Exports(spark, source_dir), KeyedTable(warehouse_at(spark, into), STAGING)
     table.table.create(STAGING.schema)
     table.insert(staging.prcs_window(exports, start, end, prcs_tag))
     table.insert(staging.wales_window(exports, start, end, wales_tag))
@@ -77,10 +87,10 @@ STAGE_DATE_WINDOW_SQL = over_layers("""
     WHERE report_date BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2024-12-31'""")
 
 
-def split_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+def split_quality(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store each staged crime in the good, bad or quarantine table, and list where it went and which rules it broke."""
     staged = staged_crimes(spark, source_dir)
-    stored = _stored_by_route(spark, {route: quality.routed(staged, route) for route in quality.ROUTES})
+    stored = _stored_by_route(spark, {route: quality.routed(staged, route) for route in quality.ROUTES}, into)
     return stored.select(*CRIME_KEY, "route", *[rule().alias(name) for name, rule in quality.RULES.items()])
 
 
@@ -89,11 +99,13 @@ SPLIT_QUALITY_SQL = over_layers("""
     FROM judged_rows""")
 
 
-def repair_bad_rows(spark: SparkSession, source_dir: str, *, seed: int = quality.DEFAULT_SEED) -> DataFrame:
+def repair_bad_rows(
+    spark: SparkSession, source_dir: str, *, seed: int = quality.DEFAULT_SEED, into: str | None = None
+) -> DataFrame:
     """Repair and store the bad crimes, and show the columns that the rules look at."""
     repaired = quality.repair(quality.routed(staged_crimes(spark, source_dir), quality.BAD), seed)
     shown = ("report_date", "close_date", "crime_type", "region_name", "crime_status", "crime_severity")
-    return empty_warehouse(spark).store(quality.BAD, repaired).select(*CRIME_KEY, *shown)
+    return warehouse_at(spark, into).store(quality.BAD, repaired).select(*CRIME_KEY, *shown)
 
 
 REPAIR_BAD_ROWS_SQL = over_layers("""
@@ -101,21 +113,21 @@ REPAIR_BAD_ROWS_SQL = over_layers("""
     FROM repaired_rows WHERE route = 'bad'""")
 
 
-def format_names(spark: SparkSession, source_dir: str) -> DataFrame:
+def format_names(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store the good and the repaired bad crimes with their names in title case, and show those names."""
     staged = staged_crimes(spark, source_dir)
     good, bad = quality.routed(staged, quality.GOOD), quality.repair(quality.routed(staged, quality.BAD))
     tables = {quality.GOOD: quality.title_case_names(good), quality.BAD: quality.title_case_names(bad)}
-    return _stored_by_route(spark, tables).select(*CRIME_KEY, "route", *quality.NAME_COLUMNS)
+    return _stored_by_route(spark, tables, into).select(*CRIME_KEY, "route", *quality.NAME_COLUMNS)
 
 
 FORMAT_NAMES_SQL = over_layers("""
     SELECT source_system, crime_id, route, crime_type, station_name, region_name, officer_name FROM formatted_rows""")
 
 
-def consolidate_crimes(spark: SparkSession, source_dir: str) -> DataFrame:
+def consolidate_crimes(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Clean the staged crimes of both systems and merge them into an empty consolidated table."""
-    table = KeyedTable(empty_warehouse(spark), CONSOLIDATED)
+    table = KeyedTable(warehouse_at(spark, into), CONSOLIDATED)
     table.upsert(quality.clean(staged_crimes(spark, source_dir)))
     return table.read()
 
@@ -146,9 +158,11 @@ def consolidate_merge_updates(spark: SparkSession, source_dir: str) -> DataFrame
 CONSOLIDATE_MERGE_UPDATES_SQL = over_layers("FROM recleaned_rows")
 
 
-def split_hot_archive(spark: SparkSession, source_dir: str, *, hot_columns: Sequence[str] = HOT_COLUMNS) -> DataFrame:
+def split_hot_archive(
+    spark: SparkSession, source_dir: str, *, hot_columns: Sequence[str] = HOT_COLUMNS, into: str | None = None
+) -> DataFrame:
     """Store the consolidated crimes as a narrow table and an archive, and restore them from the two."""
-    crimes, warehouse = consolidated_crimes(spark, source_dir), empty_warehouse(spark)
+    crimes, warehouse = consolidated_crimes(spark, source_dir), warehouse_at(spark, into)
     parts = zip(("crimes_hot", "crimes_archive"), split_vertically(crimes, CRIME_KEY, hot_columns))
     hot, archive = concurrently(spark, lambda part: warehouse.store(*part), parts)
     return hot.join(archive, list(CRIME_KEY)).select(*crimes.columns)
@@ -158,16 +172,20 @@ SPLIT_HOT_ARCHIVE_SQL = over_layers(f"SELECT {CRIME_FIELDS} FROM clean_rows")
 
 
 def _staged(
-    spark: SparkSession, source_dir: str, tables: Iterable[str], extract: Callable[[Tables], DataFrame]
+    spark: SparkSession,
+    source_dir: str,
+    tables: Iterable[str],
+    extract: Callable[[Tables], DataFrame],
+    into: str | None,
 ) -> DataFrame:
-    exports, table = Exports(spark, source_dir), KeyedTable(empty_warehouse(spark), STAGING)
+    exports, table = Exports(spark, source_dir), KeyedTable(warehouse_at(spark, into), STAGING)
     exports.verify(tables)
     table.upsert(extract(exports))
     return table.read().select(*STAGED_COLUMNS)
 
 
-def _stored_by_route(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    warehouse = empty_warehouse(spark)
+def _stored_by_route(spark: SparkSession, tables: Mapping[str, DataFrame], into: str | None) -> DataFrame:
+    warehouse = warehouse_at(spark, into)
 
     def store(route: str) -> DataFrame:
         return warehouse.store(route, tables[route]).withColumn("route", F.lit(route))

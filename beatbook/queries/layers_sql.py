@@ -63,8 +63,9 @@ def _repaired(rows: str) -> str:
             CASE WHEN closed_before_report THEN report_date
                 WHEN closed_undated THEN report_date + to_days(({_draw("close")} % 29 + 1)::INT)
                 ELSE close_date END AS close_date,
-            coalesce(crime_type, CASE WHEN {ticket} < 2000 THEN 'DRUNK AND DRIVE' WHEN {ticket} < 5200 THEN 'Armed robbery'
-                WHEN {ticket} < 8080 THEN 'Blackmail' WHEN {ticket} < 9616 THEN 'Forgery' ELSE 'Kidnapping' END) AS crime_type,
+            CASE WHEN crime_type IS NOT NULL THEN crime_type WHEN {ticket} < 2000 THEN 'DRUNK AND DRIVE'
+                WHEN {ticket} < 5200 THEN 'Armed robbery' WHEN {ticket} < 8080 THEN 'Blackmail'
+                WHEN {ticket} < 9616 THEN 'Forgery' ELSE 'Kidnapping' END AS crime_type,
             nullif(replace(region_name, ',', ''), '') AS region_name)
         FROM {rows}"""
 
@@ -107,9 +108,10 @@ LAYERS_SQL = {
         GROUP BY ALL""",
     "wales_rows": """
         SELECT DISTINCT 'PS_WALES' AS source_system, crime_id, reported_date AS report_date,
-            nullif(crime_name, '') AS crime_type, place.location_id AS station_id, nullif(city_name, '') AS station_name,
-            wales_region.region_id, nullif(region_name, '') AS region_name, nullif(post_code, '') AS crime_location,
-            police_id AS lead_officer_id, concat(first_name, ' ', middle_name, ' ', last_name) AS officer_name,
+            nullif(crime_name, '') AS crime_type, place.location_id AS station_id,
+            nullif(city_name, '') AS station_name, wales_region.region_id, nullif(region_name, '') AS region_name,
+            nullif(post_code, '') AS crime_location, police_id AS lead_officer_id,
+            concat(first_name, ' ', middle_name, ' ', last_name) AS officer_name,
             closed_date AS close_date, nullif(crime_status, '') AS crime_status
         FROM wales_crime_register AS crime
         LEFT JOIN wales_location AS place ON crime.location_id = place.location_id
@@ -131,14 +133,17 @@ LAYERS_SQL = {
     "repaired_updates": _repaired(f"({_judged('update_rows')})"),
     "newest_updates": """
         FROM update_rows
-        QUALIFY row_number() OVER (PARTITION BY source_system, crime_id ORDER BY changed_at DESC, update_id DESC) = 1""",
+        WINDOW crime AS (PARTITION BY source_system, crime_id ORDER BY changed_at DESC, update_id DESC)
+        QUALIFY row_number() OVER crime = 1""",
     "restaged_rows": f"""
         SELECT {CRIME_FIELDS}, if(was_staged, 'updated', 'inserted') AS action
         FROM ({_graded("newest_updates")})
         LEFT JOIN (SELECT source_system, crime_id, true AS was_staged FROM staged_rows) USING (source_system, crime_id)
         UNION ALL
         SELECT *, 'kept' FROM staged_rows ANTI JOIN newest_updates USING (source_system, crime_id)""",
-    "offered_rows": f"SELECT {CRIME_FIELDS} FROM ({_formatted('(' + _repaired('(' + _judged('restaged_rows') + ')') + ')')})",
+    "rejudged_rows": _judged("restaged_rows"),
+    "mended_rows": _repaired("rejudged_rows"),
+    "offered_rows": f"SELECT {CRIME_FIELDS} FROM ({_formatted('mended_rows')})",
     "recleaned_rows": """
         SELECT offer.*, CASE WHEN held.crime_id IS NULL THEN 'inserted'
             WHEN offer IS DISTINCT FROM held THEN 'changed' ELSE 'unchanged' END AS action

@@ -1,4 +1,4 @@
-"""Queries that train a model. Predictions are stored as a table whose notes hold the model's and baseline's scores."""
+"""Queries that train a model. Predictions are stored beside a table with the model's score and a baseline's."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.models.closure import predict_closure
 from beatbook.models.crime_type import predict_types
-from beatbook.models.evaluation import Evaluated
 from beatbook.models.forecast import forecast_regions
 from beatbook.models.peers import peer_groups
 from beatbook.plans import quality
 from beatbook.plans.staging import prcs_crimes
-from beatbook.queries.workspace import consolidated_crimes, empty_warehouse, staged_crimes
+from beatbook.queries.workspace import consolidated_crimes, staged_crimes, warehouse_at
 from beatbook.sources.exports import Exports
 
 TEST_YEAR = 2024
@@ -22,22 +21,25 @@ def station_profile_clusters(spark: SparkSession, source_dir: str, *, clusters:
     return peer_groups(consolidated_crimes(spark, source_dir), clusters)
 
 
-def learned_type_imputation(spark: SparkSession, source_dir: str, *, test_year: int = TEST_YEAR) -> DataFrame:
+def learned_type_imputation(
+    spark: SparkSession, source_dir: str, *, test_year: int = TEST_YEAR, into: str | None = None
+) -> DataFrame:
     """Predict the missing PRCS crime types, and those from ``test_year`` on as a test."""
-    return _stored("predicted_types", predict_types(prcs_crimes(Exports(spark, source_dir)), test_year))
+    predictions = predict_types(prcs_crimes(Exports(spark, source_dir)), test_year)
+    return predictions.publish(warehouse_at(spark, into), "predicted_types")
 
 
-def closure_prediction(spark: SparkSession, source_dir: str, *, test_year: int = TEST_YEAR) -> DataFrame:
+def closure_prediction(
+    spark: SparkSession, source_dir: str, *, test_year: int = TEST_YEAR, into: str | None = None
+) -> DataFrame:
     """Predict the chance of closure within thirty days. Repaired crimes are left out, as their dates may be made up."""
     good = quality.title_case_names(quality.routed(staged_crimes(spark, source_dir), quality.GOOD))
-    return _stored("closure_chances", predict_closure(good, test_year))
+    return predict_closure(good, test_year).publish(warehouse_at(spark, into), "closure_chances")
 
 
-def region_month_forecast(spark: SparkSession, source_dir: str, *, year: int = TEST_YEAR) -> DataFrame:
+def region_month_forecast(
+    spark: SparkSession, source_dir: str, *, year: int = TEST_YEAR, into: str | None = None
+) -> DataFrame:
     """Forecast each region's monthly crime in ``year``, beside what happened and what happened the year before."""
-    return _stored("region_forecasts", forecast_regions(consolidated_crimes(spark, source_dir), year))
-
-
-def _stored(name: str, result: Evaluated) -> DataFrame:
-    table = empty_warehouse(result.predictions.sparkSession).table(name)
-    return table.read(table.replace(result.predictions, notes=result.scores()))
+    predictions = forecast_regions(consolidated_crimes(spark, source_dir), year)
+    return predictions.publish(warehouse_at(spark, into), "region_forecasts")

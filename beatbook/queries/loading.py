@@ -12,17 +12,18 @@ from beatbook.plans.dimensions import load_dimension, load_dimensions, read_dime
 from beatbook.plans.mart import Mart, load_mart
 from beatbook.plans.star import Star
 from beatbook.queries.layers_sql import PLAIN_STATUS, SEVERITY_SCORE, over_layers
-from beatbook.queries.workspace import consolidated_crimes, crimes_after_updates, empty_warehouse, own_mart
+from beatbook.queries.workspace import consolidated_crimes, crimes_after_updates, own_mart, warehouse_at
 from beatbook.sources.exports import Exports
 
 _LOCATION_LABELS = ("region_id", "region_name", "area")
-_OTHER_LABELS = ("station_id", "station_name", "year", "month", "day", "crime_type_name", "severity_level", "crime_status")
+_TIME_LABELS = ("year", "month", "day")
+_OTHER_LABELS = ("station_id", "station_name", *_TIME_LABELS, "crime_type_name", "severity_level", "crime_status")
 _FACT_ROW = ("fact_crime_key", "data_source", *_LOCATION_LABELS, *_OTHER_LABELS, *layouts.MEASURES)
 
 
-def transform_location(spark: SparkSession, source_dir: str) -> DataFrame:
+def transform_location(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store the distinct places of crime: region, postcode and city."""
-    return _transformed(spark, source_dir, "transform_location")
+    return _transformed(spark, source_dir, "transform_location", into)
 
 
 TRANSFORM_LOCATION_SQL = over_layers("""
@@ -30,9 +31,9 @@ TRANSFORM_LOCATION_SQL = over_layers("""
     FROM clean_rows""")
 
 
-def transform_time(spark: SparkSession, source_dir: str) -> DataFrame:
+def transform_time(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store each crime's report and close dates as rows of their own, with calendar parts."""
-    return _transformed(spark, source_dir, "transform_time")
+    return _transformed(spark, source_dir, "transform_time", into)
 
 
 TRANSFORM_TIME_SQL = over_layers("""
@@ -43,52 +44,54 @@ TRANSFORM_TIME_SQL = over_layers("""
         UNION ALL SELECT source_system, crime_id, 'Closed', close_date FROM clean_rows WHERE close_date IS NOT NULL)""")
 
 
-def transform_crime_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def transform_crime_type(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store each crime's type, region and severity level."""
-    return _transformed(spark, source_dir, "transform_crime_type")
+    return _transformed(spark, source_dir, "transform_crime_type", into)
 
 
 TRANSFORM_CRIME_TYPE_SQL = over_layers("""
-    SELECT source_system, crime_id, crime_type, region_id, NULL::TEXT AS crime_category, crime_severity AS severity_level
+    SELECT source_system, crime_id, crime_type, region_id, NULL::TEXT AS crime_category,
+        crime_severity AS severity_level
     FROM clean_rows""")
 
 
-def transform_station(spark: SparkSession, source_dir: str) -> DataFrame:
+def transform_station(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store the distinct stations, with name and region."""
-    return _transformed(spark, source_dir, "transform_station")
+    return _transformed(spark, source_dir, "transform_station", into)
 
 
-TRANSFORM_STATION_SQL = over_layers("SELECT DISTINCT source_system, station_id, station_name, region_id FROM clean_rows")
+TRANSFORM_STATION_SQL = over_layers("""
+    SELECT DISTINCT source_system, station_id, station_name, region_id FROM clean_rows""")
 
 
-def transform_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def transform_status(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store each crime's status."""
-    return _transformed(spark, source_dir, "transform_status")
+    return _transformed(spark, source_dir, "transform_status", into)
 
 
 TRANSFORM_STATUS_SQL = over_layers("SELECT source_system, crime_id AS crime_status_id, crime_status FROM clean_rows")
 
 
-def dim_location_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_location_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Load an empty location dimension: one member per source, region, postcode and city."""
-    return _loaded_dimension(spark, source_dir, layouts.DIM_LOCATION)
+    return _loaded_dimension(spark, source_dir, layouts.DIM_LOCATION, into)
 
 
 DIM_LOCATION_LOAD_SQL = f"""
     SELECT region_id, region_name, area, city, source_system AS data_source FROM ({TRANSFORM_LOCATION_SQL})"""
 
 
-def dim_time_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_time_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Load an empty time dimension: one member per day on which a crime was reported or closed."""
-    return _loaded_dimension(spark, source_dir, layouts.DIM_TIME)
+    return _loaded_dimension(spark, source_dir, layouts.DIM_TIME, into)
 
 
 DIM_TIME_LOAD_SQL = f"SELECT DISTINCT year, month, day, quarter FROM ({TRANSFORM_TIME_SQL})"
 
 
-def dim_crime_type_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_crime_type_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Load an empty crime type dimension: one member per source, type and severity level."""
-    return _loaded_dimension(spark, source_dir, layouts.DIM_CRIME_TYPE)
+    return _loaded_dimension(spark, source_dir, layouts.DIM_CRIME_TYPE, into)
 
 
 DIM_CRIME_TYPE_LOAD_SQL = f"""
@@ -96,18 +99,18 @@ DIM_CRIME_TYPE_LOAD_SQL = f"""
     FROM ({TRANSFORM_CRIME_TYPE_SQL})"""
 
 
-def dim_station_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_station_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Load an empty station dimension: one member per source, station id and name."""
-    return _loaded_dimension(spark, source_dir, layouts.DIM_STATION)
+    return _loaded_dimension(spark, source_dir, layouts.DIM_STATION, into)
 
 
 DIM_STATION_LOAD_SQL = f"""
     SELECT DISTINCT station_id, station_name, source_system AS data_source FROM ({TRANSFORM_STATION_SQL})"""
 
 
-def dim_status_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_status_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Load an empty status dimension: one member per source and spelling of a status."""
-    return _loaded_dimension(spark, source_dir, layouts.DIM_STATUS)
+    return _loaded_dimension(spark, source_dir, layouts.DIM_STATUS, into)
 
 
 DIM_STATUS_LOAD_SQL = f"SELECT DISTINCT crime_status, source_system AS data_source FROM ({TRANSFORM_STATUS_SQL})"
@@ -128,9 +131,9 @@ DIM_LOCATION_ADD_MEMBERS_SQL = over_layers("""
     FROM (FROM clean_rows UNION ALL BY NAME FROM recleaned_rows) GROUP BY ALL""")
 
 
-def fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Load the five dimensions and then the fact, and show each fact row with the labels that its keys lead to."""
-    crimes, warehouse = consolidated_crimes(spark, source_dir), empty_warehouse(spark)
+    crimes, warehouse = consolidated_crimes(spark, source_dir), warehouse_at(spark, into)
     load_dimensions(warehouse, crimes)
     facts.CRIME_FACT.load(warehouse, crimes)
     return Star.read(warehouse).labelled(*_FACT_ROW)
@@ -221,9 +224,9 @@ RELOAD_ONE_YEAR_SQL = over_layers(f"""
     GROUP BY year""")
 
 
-def mart_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_full_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Load all sixteen tables of a new mart from the exports, and count what was stored."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark, into)
     load_mart(spark, source_dir, warehouse.path)
     return Mart(warehouse).inventory()
 
@@ -250,9 +253,9 @@ MART_FULL_LOAD_SQL = over_layers("""
         UNION SELECT close_date::DATE FROM clean_rows WHERE close_date IS NOT NULL)""")
 
 
-def mart_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_resume_after_stop(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Stop a first load short of the fact, start it again, and show which tables the restart ``reused``."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark, into)
     load_mart(spark, source_dir, warehouse.path, through="dimensions")
     written_on_restart = load_mart(spark, source_dir, warehouse.path)
     return Mart(warehouse).inventory().withColumn("reused", ~F.col("table_name").isin(written_on_restart))
@@ -271,10 +274,10 @@ def mart_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
 MART_INCREMENTAL_LOAD_SQL = over_layers("FROM updated_fact_groups")
 
 
-def _transformed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return empty_warehouse(spark).store(table, transforms.TRANSFORMS[table](consolidated_crimes(spark, source_dir)))
+def _transformed(spark: SparkSession, source_dir: str, table: str, into: str | None) -> DataFrame:
+    return warehouse_at(spark, into).store(table, transforms.TRANSFORMS[table](consolidated_crimes(spark, source_dir)))
 
 
-def _loaded_dimension(spark: SparkSession, source_dir: str, dimension: Layout) -> DataFrame:
+def _loaded_dimension(spark: SparkSession, source_dir: str, dimension: Layout, into: str | None) -> DataFrame:
     transformed = transforms.TRANSFORMS[transform_of(dimension)](consolidated_crimes(spark, source_dir))
-    return load_dimension(empty_warehouse(spark), dimension, transformed).read()
+    return load_dimension(warehouse_at(spark, into), dimension, transformed).read()

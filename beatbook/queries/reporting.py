@@ -10,7 +10,7 @@ from beatbook.plans import dashboards, reports
 from beatbook.plans.reports import Selection
 from beatbook.plans.star import REPORTING_VIEW, REPORTING_VIEW_SCHEMA
 from beatbook.queries.layers_sql import over_layers
-from beatbook.queries.workspace import empty_warehouse, loaded_star
+from beatbook.queries.workspace import loaded_star, warehouse_at
 from beatbook.sources.exports import Exports
 from beatbook.sources.extract import read_extract, write_extract
 from beatbook.sources.scratch import fresh_path
@@ -34,9 +34,9 @@ REPORTING_VIEW_SQL = over_layers("""
     FROM fact_groups""")
 
 
-def extract_export_import(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_export_import(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Export the reporting view as CSV files and read them back, typed. Nothing is lost on the way."""
-    folder = fresh_path(spark, "extract")
+    folder = into or fresh_path(spark, "extract")
     write_extract(loaded_star(spark, source_dir).reporting_view(), folder)
     return read_extract(spark, folder, REPORTING_VIEW_SCHEMA)
 
@@ -75,6 +75,18 @@ REPORT_SEVERITY_DISTRIBUTION_SQL = over_layers("""
     FROM fact_groups GROUP BY crime_severity ORDER BY crime_severity DESC""")
 
 
+def report_severity_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station's crimes at each severity level."""
+    return reports.severity_by_station(loaded_star(spark, source_dir))
+
+
+REPORT_SEVERITY_BY_STATION_SQL = over_layers("""
+    SELECT region_name, station_name, count(*) FILTER (crime_severity ILIKE 'high') AS high,
+        count(*) FILTER (crime_severity ILIKE 'medium') AS medium, count(*) FILTER (crime_severity ILIKE 'low') AS low,
+        count(*) FILTER (crime_severity = 'Unknown') AS ungraded, 100.0::DOUBLE * high / count(*) AS high_pct
+    FROM clean_rows GROUP BY region_name, station_name ORDER BY region_name, high DESC, station_name""")
+
+
 def report_type_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """The crime types of each postcode, commonest first."""
     return reports.type_concentration_by_area(loaded_star(spark, source_dir))
@@ -116,7 +128,8 @@ def report_type_month_trend(spark: SparkSession, source_dir: str, *, crime_types
     return reports.trend_by_type_month(loaded_star(spark, source_dir), crime_types)
 
 
-REPORT_TYPE_MONTH_TREND_SQL = over_layers(f"SELECT crime_type_name, year, month, {_TOTAL} FROM fact_groups GROUP BY ALL")
+REPORT_TYPE_MONTH_TREND_SQL = over_layers(f"""
+    SELECT crime_type_name, year, month, {_TOTAL} FROM fact_groups GROUP BY ALL""")
 
 
 def report_yearly_trend(spark: SparkSession, source_dir: str, *, regions: Selection = None) -> DataFrame:
@@ -134,7 +147,8 @@ def report_station_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.station_by_type(loaded_star(spark, source_dir))
 
 
-REPORT_STATION_BY_TYPE_SQL = over_layers(f"SELECT crime_type_name, station_name, {_TOTAL} FROM fact_groups GROUP BY ALL")
+REPORT_STATION_BY_TYPE_SQL = over_layers(f"""
+    SELECT crime_type_name, station_name, {_TOTAL} FROM fact_groups GROUP BY ALL""")
 
 
 def report_station_performance(
@@ -157,9 +171,9 @@ def report_resolved_by_station(spark: SparkSession, source_dir: str) -> DataFram
 REPORT_RESOLVED_BY_STATION_SQL = over_layers(f"SELECT station_name, {_RESOLVED} FROM fact_groups GROUP BY ALL")
 
 
-def report_type_by_region_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_type_by_region_pivot(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store the wide table of types by regions, and list its cells."""
-    wide = empty_warehouse(spark).store("type_by_region", reports.type_by_region(loaded_star(spark, source_dir)))
+    wide = warehouse_at(spark, into).store("type_by_region", reports.type_by_region(loaded_star(spark, source_dir)))
     return list_cells(wide, "crime_type_name", "region_name", "total_crime")
 
 
@@ -236,33 +250,35 @@ RESOLVED_HISTOGRAM_SQL = over_layers(f"""
     FROM (SELECT *, resolved_crime * 1000 // 303 AS bin_index FROM fact_groups) GROUP BY ALL""")
 
 
-def dashboard_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_hotspots(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store the four panels of the hotspot dashboard as one table."""
-    return empty_warehouse(spark).store("dashboard_hotspots", dashboards.hotspot_panels(loaded_star(spark, source_dir)))
+    panels = dashboards.hotspot_panels(loaded_star(spark, source_dir))
+    return warehouse_at(spark, into).store("dashboard_hotspots", panels)
 
 
 DASHBOARD_HOTSPOTS_SQL = over_layers(f"""
-    SELECT panel,
-        (row_number() OVER (PARTITION BY panel ORDER BY if(panel = 'top_stations', '', label), incidents DESC, series))::INT
-            AS position,
-        label, series, crime_count, incidents
+    SELECT panel, (row_number() OVER shown)::INT AS position, label, series, crime_count, incidents
     FROM (
         SELECT 'region_station' AS panel, region_name AS label, station_name AS series, {_COUNTS}
         FROM fact_groups GROUP BY ALL
         UNION ALL SELECT 'top_stations', station_name, station_name, {_COUNTS} FROM fact_groups GROUP BY ALL
         UNION ALL SELECT 'type_by_area', area, crime_type_name, {_COUNTS} FROM fact_groups GROUP BY ALL
-        UNION ALL SELECT 'station_period', concat(year, '-', month), station_name, {_COUNTS} FROM fact_groups GROUP BY ALL)
+        UNION ALL SELECT 'station_period', concat(year, '-', month), station_name, {_COUNTS}
+        FROM fact_groups GROUP BY ALL)
+    WINDOW shown AS (PARTITION BY panel ORDER BY if(panel = 'top_stations', '', label), incidents DESC, series)
     QUALIFY position <= if(panel = 'top_stations', 10, 20)""")
 
 
-def dashboard_performance(spark: SparkSession, source_dir: str, *, regions: Selection = None) -> DataFrame:
+def dashboard_performance(
+    spark: SparkSession, source_dir: str, *, regions: Selection = None, into: str | None = None
+) -> DataFrame:
     """Store the five panels of the performance dashboard as one table.
 
     The yearly trend covers ``regions``, by default the three with the most crime.
     """
     summary = dashboards.performance_summary(loaded_star(spark, source_dir))
     selected = reports.busiest_regions(summary, 3) if regions is None else regions
-    return empty_warehouse(spark).store("dashboard_performance", dashboards.performance_panels(summary, selected))
+    return warehouse_at(spark, into).store("dashboard_performance", dashboards.performance_panels(summary, selected))
 
 
 DASHBOARD_PERFORMANCE_SQL = over_layers(f"""

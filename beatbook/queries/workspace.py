@@ -2,7 +2,8 @@
 
 A mart is loaded once and then asked many questions, so the queries of one application share one mart per set
 of exports. The first query that needs a layer pays for loading it. A query that is itself a load step takes
-only its inputs from that mart, and always does its own writes in a folder of its own.
+only its inputs from that mart, and always does its own writes in a folder of its own. Where a query takes
+``into``, that names the folder, so that its tables outlast the application and a later run continues from them.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from beatbook.sources.schemas import EXPORT_TABLES, UPDATES
 from beatbook.sources.scratch import application_folder, fresh_path
 from beatbook.sources.tables import Warehouse
 
-_one_loader = threading.RLock()
+_one_loader = threading.Lock()
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse that nothing else writes to."""
-    return Warehouse(spark, fresh_path(spark, "warehouse"))
+def warehouse_at(spark: SparkSession, into: str | None) -> Warehouse:
+    """The warehouse in the folder ``into``, or else an empty one that nothing else writes to."""
+    return Warehouse(spark, into or fresh_path(spark, "warehouse"))
 
 
 def loaded_mart(spark: SparkSession, source_dir: str, through: str = "fact") -> Mart:
@@ -37,6 +38,15 @@ def loaded_mart(spark: SparkSession, source_dir: str, through: str = "fact") ->
     return mart
 
 
+def updated_mart(spark: SparkSession, source_dir: str, through: str = "fact") -> Mart:
+    """A branch of the :func:`loaded_mart` that has taken the whole feed of updates. Do not write to it."""
+    exports, base = Exports(spark, source_dir), loaded_mart(spark, source_dir, through)
+    mart = base.branch(f"{base.warehouse.path}-{exports.fingerprint([UPDATES])}")
+    with _one_loader:
+        mart.update(exports, through=through)
+    return mart
+
+
 def own_mart(spark: SparkSession, source_dir: str, through: str = "fact") -> Mart:
     """A branch of the :func:`loaded_mart` that the caller may change."""
     return loaded_mart(spark, source_dir, through).branch(fresh_path(spark, "branch"))
@@ -54,11 +64,7 @@ def consolidated_crimes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def crimes_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned crimes once the whole feed of updates has been merged in."""
-    exports, base = Exports(spark, source_dir), loaded_mart(spark, source_dir, "consolidated")
-    updated = base.branch(f"{base.warehouse.path}-{exports.fingerprint([UPDATES])}")
-    with _one_loader:
-        updated.update(exports, through="consolidated")
-    return updated.read(CONSOLIDATED.name)
+    return updated_mart(spark, source_dir, "consolidated").read(CONSOLIDATED.name)
 
 
 def loaded_star(spark: SparkSession, source_dir: str) -> Star:

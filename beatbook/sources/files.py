@@ -51,6 +51,11 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob, found without fetching all the others from the JVM."""
+        in_order = self._hadoop.globStatus(self._path(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def stamps(self, path: str) -> Iterator[FileStamp]:
         """The data files at or below a path. Names that Spark's readers skip are skipped too."""
         for status in self._hadoop.listStatus(self._path(path)):

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -13,6 +16,9 @@ from pyspark.sql.types import (
 )
 
 BIGINT = LongType()
+BOOLEAN = BooleanType()
+DATE = DateType()
+DOUBLE = DoubleType()
 INT = IntegerType()
 TEXT = StringType()
 TIMESTAMP = TimestampNTZType()

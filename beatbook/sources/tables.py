@@ -29,12 +29,16 @@ from beatbook.operators.merge import overlay
 from beatbook.session import local_rows
 from beatbook.sources.files import FileSystem
 
+_VERSIONS = "_versions"
 _DATA_PREFIX = "data-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Amendments are folded into the table once they take this share of its bytes.
 _MAX_AMENDED_SHARE = 0.25
 
+# Once appends have left more folders than this, the smaller half of them are rewritten as one.
+_MAX_APPENDED_FOLDERS = 32
+
 Audit = Callable[[DataFrame], Mapping[str, int]]
 """A check of newly written rows. It refuses them by raising, or returns figures to publish with them."""
 
@@ -79,9 +83,9 @@ class Table:
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
-        numbers = self._version_numbers()
-        if numbers:
-            return self._load(numbers[-1])
+        newest = self._files.last_match(f"{self.path}/{_VERSIONS}/*.json")
+        if newest:
+            return self._load(newest)
         return self._base.current() if self._base else None
 
     def require(self) -> Version:
@@ -93,7 +97,8 @@ class Table:
 
     def history(self, after: int = 0) -> list[Version]:
         """The versions after that number that changed the rows in this folder, oldest first."""
-        versions = [self._load(number) for number in self._version_numbers() if number > after]
+        names = self._files.names(f"{self.path}/{_VERSIONS}")
+        versions = [self._load(name) for name in names if name > _version_name(after)]
         return [version for version in versions if version.rows_as_of == version.number]
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -127,7 +132,12 @@ class Table:
         stored = self.current()
         fitted = fit_to(rows, StructType.fromJson(stored.schema)) if stored else rows
         version, written = self._write(stored, fitted, audit, notes)
-        return self._publish(replace(version, folders=version.folders + written))
+        folders = version.folders + written
+        if len(folders) > _MAX_APPENDED_FOLDERS and not version.partition_by:
+            small = sorted(folders, key=self._files.size)[: len(folders) // 2]
+            _, merged = self._write(stored, self._scan(version, small), None, None)
+            folders = [folder for folder in folders if folder not in small] + merged
+        return self._publish(replace(version, folders=folders))
 
     def amend(
         self, rows: DataFrame, on: Sequence[str], *, audit: Audit = count_rows, notes: Notes | None = None
@@ -213,25 +223,20 @@ class Table:
 
     def _publish(self, changed: Version, *, same_rows: bool = False) -> Version:
         """Publish the successor of the version that ``changed`` was derived from."""
-        number, now = changed.number + 1, datetime.now(UTC).isoformat()
-        version = replace(changed, number=number, rows_as_of=changed.rows_as_of if same_rows else number, published_at=now)
+        number = changed.number + 1
+        rows_as_of = changed.rows_as_of if same_rows else number
+        version = replace(changed, number=number, rows_as_of=rows_as_of, published_at=datetime.now(UTC).isoformat())
         # Own folders are recorded relative to the table, so that a copy of it is a table of its own.
         stored = _with_folders(version, lambda folder: folder.removeprefix(f"{self._files.qualified}/"))
-        if not self._files.create_text(self._version_path(version.number), json.dumps(asdict(stored))):
+        if not self._files.create_text(f"{self.path}/{_VERSIONS}/{_version_name(number)}", json.dumps(asdict(stored))):
             raise ConcurrentWrite(f"Version {version.number} of {self.path} was published by another writer")
         return version
 
-    def _load(self, number: int) -> Version:
-        stored, root = Version(**json.loads(self._files.read_text(self._version_path(number)))), self._files.qualified
+    def _load(self, name: str) -> Version:
+        stored = Version(**json.loads(self._files.read_text(f"{self.path}/{_VERSIONS}/{name}")))
+        root = self._files.qualified
         return _with_folders(stored, lambda folder: f"{root}/{folder}" if folder.startswith(_DATA_PREFIX) else folder)
 
-    def _version_numbers(self) -> list[int]:
-        names = self._files.names(f"{self.path}/_versions")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:08d}.json"
-
 
 class Warehouse:
     """A folder of tables."""
@@ -269,5 +274,10 @@ def fit_to(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema.toNullable())
 
 
+def _version_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _with_folders(version: Version, convert: Callable[[str], str]) -> Version:
-    return replace(version, folders=list(map(convert, version.folders)), amendments=list(map(convert, version.amendments)))
+    folders, amendments = (list(map(convert, paths)) for paths in (version.folders, version.amendments))
+    return replace(version, folders=folders, amendments=amendments)

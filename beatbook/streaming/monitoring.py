@@ -8,20 +8,19 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType
 
 from beatbook.functions.dates import epoch_micros, micros
 from beatbook.functions.measures import holds
 from beatbook.operators.joins import union_all
 from beatbook.operators.keyed import KeyedTable, Layout
-from beatbook.operators.merge import absent_rows, newest_per_key
+from beatbook.operators.merge import newest_per_key
 from beatbook.plans.layouts import CRIME_KEY, UPDATE_ORDER
 from beatbook.plans.vocabulary import SEVERITY_BY_OFFENCE, is_closed
 from beatbook.session import local_rows, together
-from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, TEXT, TIMESTAMP, UPDATES, schema
+from beatbook.sources.schemas import BIGINT, BOOLEAN, DATE, INT, SCHEMAS, TEXT, TIMESTAMP, UPDATES, schema
 from beatbook.sources.scratch import Scratch
 from beatbook.streaming.job import StreamJob
-from beatbook.streaming.sinks import unseen_rows
+from beatbook.streaming.sinks import append_unseen
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,7 +37,7 @@ class StationTotals(StreamJob):
     _COUNTS = ("total_crime", "resolved_crime", "unresolved_crime")
     _TOTALS = schema(source_system=TEXT, station_id=BIGINT, **dict.fromkeys(_COUNTS, BIGINT))
     _STANDING = schema(
-        source_system=TEXT, crime_id=BIGINT, changed_at=TIMESTAMP, update_id=BIGINT, station_id=BIGINT, closed=BooleanType()
+        source_system=TEXT, crime_id=BIGINT, changed_at=TIMESTAMP, update_id=BIGINT, station_id=BIGINT, closed=BOOLEAN
     )
 
     def arrivals(self) -> DataFrame:
@@ -97,7 +96,7 @@ class DailyActivity(StreamJob):
     _COUNTS = schema(
         source_system=TEXT,
         region_id=BIGINT,
-        change_day=DateType(),
+        change_day=DATE,
         on_time_updates=BIGINT,
         late_updates=BIGINT,
         active_crimes=BIGINT,
@@ -119,18 +118,19 @@ class DailyActivity(StreamJob):
         numbers, newest_changes, first_days, last_days = zip(*spans)
 
         received = self.warehouse.table(self._RECEIVED)
-        newest = dict(received.note("newest_changes", []))
+        counted = dict(self.warehouse.table(self.name).note("newest_changes", []))
+        newest = dict(counted)
         for number, change in zip(numbers, newest_changes):
             newest[number] = max(change, newest.get(number, change))
-        received.append(unseen_rows(received, batch, "update_id"), notes={"newest_changes": sorted(newest.items())})
+        append_unseen(received, batch.distinct(), "update_id")
 
         # Rows of a delivery that comes after a later one can make any update of that one late.
         recount, keep = received.read(), F.lit(False)
-        if not any(number > min(numbers) for number in self.warehouse.table(self.name).note("deliveries", [])):
+        if all(number <= min(numbers) for number in counted):
             first, last = min(first_days), max(last_days)
             recount, keep = recount.where(day.between(first, last)), ~F.col("change_day").between(first, last)
         judged = self._judged(recount, newest)
-        together(batch.sparkSession, lambda: self._set_aside(judged), lambda: self._count(judged, keep, sorted(newest)))
+        together(batch.sparkSession, lambda: self._set_aside(judged), lambda: self._count(judged, keep, newest))
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)
@@ -145,13 +145,13 @@ class DailyActivity(StreamJob):
         cutoffs = [{"batch_no": number, "cutoff": mark} for number, mark in zip(numbers[1:], marks)]
         one_per_delivery = local_rows(updates.sparkSession, cutoffs, schema(batch_no=INT, cutoff=BIGINT))
         is_late = holds(epoch_micros(F.col("changed_at")) < F.col("cutoff"))
-        return updates.join(one_per_delivery, "batch_no", "left").withColumn("late", is_late)
+        return updates.join(F.broadcast(one_per_delivery), "batch_no", "left").withColumn("late", is_late)
 
     def _set_aside(self, judged: DataFrame) -> None:
-        late = self.warehouse.table(self._LATE)
-        late.append(absent_rows(late.read(), judged.where("late").select(*SCHEMAS[UPDATES].names), ["update_id"]))
+        late = judged.where("late").select(*SCHEMAS[UPDATES].names)
+        append_unseen(self.warehouse.table(self._LATE), late, "update_id")
 
-    def _count(self, judged: DataFrame, keep: Column, deliveries: list[int]) -> None:
+    def _count(self, judged: DataFrame, keep: Column, newest: dict[int, int]) -> None:
         days = judged.groupBy("source_system", "region_id", F.col("changed_at").cast("date").alias("change_day"))
         recounted = days.agg(
             F.expr("count_if(NOT late) AS on_time_updates"),
@@ -159,7 +159,8 @@ class DailyActivity(StreamJob):
             F.expr("count(DISTINCT if(late, NULL, crime_id)) AS active_crimes"),
         )
         counts = self.warehouse.table(self.name)
-        counts.replace(counts.read().where(keep).unionByName(recounted), notes={"deliveries": deliveries})
+        other_days = counts.read().where(keep)
+        counts.replace(other_days.unionByName(recounted), notes={"newest_changes": sorted(newest.items())})
 
 
 class SevereOpenAlerts(StreamJob):
@@ -190,7 +191,7 @@ class SevereOpenAlerts(StreamJob):
         alerts = self.warehouse.table(self.name)
         # Every action on the batch would update the state again, so it is computed exactly once.
         with Scratch(batch.sparkSession) as scratch:
-            alerts.append(unseen_rows(alerts, scratch.materialise(batch), "crime_id"))
+            append_unseen(alerts, scratch.materialise(batch), "crime_id")
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)

@@ -9,15 +9,19 @@ from beatbook.operators.merge import absent_rows
 from beatbook.sources.tables import Table
 
 
-def unseen_rows(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """One row for each value of ``key`` that the table does not hold yet.
+def id_range(rows: DataFrame, key: str) -> tuple[int | None, int | None]:
+    """The lowest and highest id. As ids rise over time, a filter on this range skips nearly all stored files."""
+    return tuple(rows.agg(F.min(key), F.max(key)).first())
+
+
+def append_unseen(table: Table, rows: DataFrame, key: str, ids: tuple[int | None, int | None] | None = None) -> None:
+    """Append those of the rows, which are distinct in ``key``, that the table does not hold yet.
 
     The table itself is the memory of what has been seen, so a repeat is caught however late it comes, and
-    nothing grows in the executors. Only the batch's range of keys is looked at, which lets Parquet's statistics
-    skip nearly all files when ids rise over time.
+    nothing grows in the executors. Pass the rows' :func:`id_range` if it is known.
     """
-    distinct, stored = rows.dropDuplicates([key]), table.require()
-    if not stored.folders:
-        return distinct
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return absent_rows(table.read(stored).where(F.col(key).between(lowest, highest)), distinct, [key])
+    stored = table.require()
+    if stored.folders:
+        nearby = table.read(stored).where(F.col(key).between(*(ids or id_range(rows, key))))
+        rows = absent_rows(nearby, rows, [key])
+    table.append(rows)

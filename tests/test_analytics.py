@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from itertools import combinations
 
 import numpy as np
@@ -87,7 +87,8 @@ def test_distinct_areas_are_within_five_percent(spark, exports):
 def test_days_to_close_are_within_one_percent_of_their_rank(spark, exports):
     exact = """
         SELECT region_name, crime_type, list_sort(list((epoch_us(close_date) - epoch_us(report_date)) / 1e6 / 86400))
-        FROM formatted_rows WHERE close_date IS NOT NULL AND report_date IS NOT NULL AND NOT closed_undated GROUP BY ALL"""
+        FROM formatted_rows WHERE close_date IS NOT NULL AND report_date IS NOT NULL AND NOT closed_undated
+        GROUP BY ALL"""
     durations = {(region, kind): days for region, kind, days in select(exports, exact)}
     estimates = analysis.approx_days_to_close(spark, exports).collect()
 
@@ -100,11 +101,12 @@ def test_days_to_close_are_within_one_percent_of_their_rank(spark, exports):
 
 def test_hot_areas_are_complete_and_close(spark, exports):
     exact = """
-        SELECT translate(replace(postcode, ' ', ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS area,
-            count(*)
+        SELECT translate(replace(postcode, ' ', ''), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+            AS area, count(*)
         FROM (
             SELECT DISTINCT reported_crime_id, crime_postcode AS postcode FROM pl_reported_crime
-            UNION ALL SELECT DISTINCT crime_id, post_code FROM wales_crime_register JOIN wales_location USING (location_id))
+            UNION ALL
+            SELECT DISTINCT crime_id, post_code FROM wales_crime_register JOIN wales_location USING (location_id))
         WHERE area != '' GROUP BY area"""
     counts = dict(select(exports, exact))
     margin = 0.001 * sum(counts.values())
@@ -149,7 +151,8 @@ def test_findings_in_the_exports_have_the_right_counts_and_safe_p_values(spark,
     cells = [(row[:2], *row[2:]) for row in select(sample_exports, monthly)]
     tests = len({station for station, _, _ in cells}) * len({month for _, month, _ in cells}) * 6
     findings = analysis.hotspot_significance_scan(spark, sample_exports).collect()
-    stations = {((row.source_system, row.station_id), row.first_month): row for row in findings if row.level == "station"}
+    of_stations = [row for row in findings if row.level == "station"]
+    stations = {((row.source_system, row.station_id), row.first_month): row for row in of_stations}
 
     assert {row.level for row in findings} == {"station", "area"}
     assert cells[0][:2] in stations

@@ -42,7 +42,8 @@ def test_a_selection_narrows_a_report(run, mart, tmp_path):
     view = exported(run("export", mart, tmp_path / "view"))
 
     chosen = [row for row in view if (row["region_name"], row["crime_type_name"]) == ("North", "Robbery")]
-    expected = {year: sum(int(row["total_crime"]) for row in chosen if row["year"] == year) for year in ("2016", "2023")}
+    years = ("2016", "2023")
+    expected = {year: sum(int(row["total_crime"]) for row in chosen if row["year"] == year) for year in years}
     assert {row["year"]: int(row["total_crime"]) for row in report} == expected
 
 

@@ -168,7 +168,7 @@ def test_a_delivery_is_applied_and_counted_once_despite_a_stop(spark, mart, awkw
     assert_matches_sql(mart.read("staging"), awkward_exports, expected)
 
 
-def test_the_load_gives_the_same_fact_when_nothing_can_be_broadcast(spark, awkward_exports, tmp_path, nothing_broadcast):
+def test_the_fact_is_the_same_when_nothing_can_be_broadcast(spark, awkward_exports, tmp_path, nothing_broadcast):
     mart = Mart(Warehouse(spark, tmp_path), core_only=True)
     mart.load(Exports(spark, awkward_exports))
     assert_fact_matches(mart, awkward_exports, loading.FACT_LOAD_SQL)

@@ -46,9 +46,9 @@ def test_the_newest_row_is_kept_whole(spark):
 
 
 def test_an_upsert_replaces_with_null_and_keeps_columns_that_the_source_lacks(spark, items):
-    target = frame(spark, "code string, label string, note int", [("a", "old", 1), (None, "old", 2), ("kept", "old", 3)])
+    target = frame(spark, "code string, label string, note int", [("a", "old", 1), (None, "old", 2), ("c", "old", 3)])
     merged = merge_upsert(target, items(("a", None), (None, "new"), ("b", "new")), ["code"])
-    assert bag(merged) == bag([("a", None, 1), (None, "new", 2), ("kept", "old", 3), ("b", "new", None)])
+    assert bag(merged) == bag([("a", None, 1), (None, "new", 2), ("c", "old", 3), ("b", "new", None)])
 
 
 def test_each_offer_gets_its_outcome(spark):

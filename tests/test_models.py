@@ -43,9 +43,10 @@ def test_test_crimes_do_not_affect_predicted_types(spark, awkward_exports):
     honest, blind = (predict_types(rows, 2024) for rows in (crimes, altered))
 
     columns = ("crime_id", "predicted_type")
-    assert bag(honest.predictions.select(*columns)) == bag(blind.predictions.select(*columns))
-    assert honest.predictions.where("predicted_type IS NULL").count() == 0
-    assert blind.test_rows > 0 and blind.model_score == blind.baseline_score == 0
+    assert bag(honest.rows.select(*columns)) == bag(blind.rows.select(*columns))
+    assert honest.rows.where("predicted_type IS NULL").count() == 0
+    scores = blind.scores().first()
+    assert scores.test_rows > 0 and scores.model == scores.baseline == 0
 
 
 def test_no_type_is_predicted_without_training_rows(spark, awkward_exports):
@@ -73,14 +74,15 @@ def test_outcomes_of_the_test_year_do_not_affect_closure_chances(spark, awkward_
     crimes = consolidated_crimes(spark, awkward_exports)
     altered = crimes.withColumn("close_date", F.expr("if(year(report_date) >= 2024, NULL, close_date)"))
     honest, blind = (
-        {row[:2]: row.probability for row in predict_closure(rows, 2024).predictions.collect()}
+        {row[:2]: row.probability for row in predict_closure(rows, 2024).rows.collect()}
         for rows in (crimes, altered)
     )
     assert honest and blind == pytest.approx(honest)
 
 
 def test_closure_is_an_even_chance_without_training_rows(spark, awkward_exports):
-    assert {row.probability for row in learning.closure_prediction(spark, awkward_exports, test_year=1969).collect()} == {0.5}
+    predictions = learning.closure_prediction(spark, awkward_exports, test_year=1969)
+    assert {row.probability for row in predictions.collect()} == {0.5}
 
 
 def test_the_forecast_beats_repeating_last_year(spark, sample_exports):
@@ -98,7 +100,7 @@ def test_the_forecast_beats_repeating_last_year(spark, sample_exports):
 def test_the_forecast_year_does_not_affect_the_forecast(spark, awkward_exports):
     crimes = consolidated_crimes(spark, awkward_exports)
     with_future, without = (
-        {row[:2]: row.forecast_crime for row in forecast_regions(rows, 2024).predictions.collect()}
+        {row[:2]: row.forecast_crime for row in forecast_regions(rows, 2024).rows.collect()}
         for rows in (crimes, crimes.where("year(report_date) < 2024"))
     )
     assert with_future == without
@@ -107,8 +109,9 @@ def test_the_forecast_year_does_not_affect_the_forecast(spark, awkward_exports):
 
 @pytest.mark.parametrize("reported", [datetime(1970, 1, 1), datetime(2023, 12, 31)])
 def test_one_earlier_crime_is_enough_for_a_forecast(spark, reported):
-    crimes = frame(spark, "region_name string, report_date timestamp_ntz", [("a", reported), ("b", datetime(2024, 1, 1))])
-    rows = forecast_regions(crimes, 2024).predictions.collect()
+    reports = [("a", reported), ("b", datetime(2024, 1, 1))]
+    crimes = frame(spark, "region_name string, report_date timestamp_ntz", reports)
+    rows = forecast_regions(crimes, 2024).rows.collect()
     assert bag(row[:2] for row in rows) == bag(("a", month) for month in range(1, 13))
     assert all(0 <= row.forecast_crime <= 1 for row in rows)
 
@@ -134,6 +137,6 @@ def test_every_station_is_in_the_cluster_with_the_nearest_mean(spark, sample_exp
 
 @pytest.mark.parametrize(("profiles", "clusters"), [(1, 1), (3, 3), (6, 5)])
 def test_no_cluster_is_empty_when_most_stations_are_alike(spark, profiles, clusters):
-    kinds = [*range(profiles), *[0] * 200]
-    crimes = frame(spark, "station_name string, crime_type string", [(str(n), str(kind)) for n, kind in enumerate(kinds)])
+    one_crime_each = [(str(station), str(kind)) for station, kind in enumerate([*range(profiles), *[0] * 200])]
+    crimes = frame(spark, "station_name string, crime_type string", one_crime_each)
     assert {row.cluster_id for row in peer_groups(crimes, min_crimes=1).collect()} == set(range(clusters))

@@ -65,7 +65,8 @@ def test_the_dashboard_selection_narrows_only_the_yearly_panel(star):
 
 
 def test_reports_are_the_same_when_dimensions_are_too_large_to_broadcast(star, awkward_exports, nothing_broadcast):
-    assert_matches_sql(reports.distribution_by_region_station(star), awkward_exports, reporting.REPORT_REGION_STATION_SQL)
+    by_region = reports.distribution_by_region_station(star)
+    assert_matches_sql(by_region, awkward_exports, reporting.REPORT_REGION_STATION_SQL)
     assert_matches_sql(dashboards.hotspot_panels(star), awkward_exports, reporting.DASHBOARD_HOTSPOTS_SQL)
 
 
@@ -92,7 +93,8 @@ def test_a_report_reads_only_the_dimensions_and_columns_that_it_needs(star):
 
 
 def test_a_range_of_years_prunes_partitions(star):
-    assert re.search(r"PartitionFilters: .*year#\d+ >= 2012.*year#\d+ <= 2019", plan_of(reports.resolution_by_region(star)))
+    plan = plan_of(reports.resolution_by_region(star))
+    assert re.search(r"PartitionFilters: .*year#\d+ >= 2012.*year#\d+ <= 2019", plan)
 
 
 def test_an_unknown_label_is_named(star):

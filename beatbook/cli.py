@@ -19,7 +19,7 @@ from beatbook.plans.mart import LAYERS, Mart
 from beatbook.queries import analysis, auditing, changes, cleaning, learning, loading, reporting, streams
 from beatbook.session import build_session
 from beatbook.sources.exports import Exports
-from beatbook.sources.extract import write_extract
+from beatbook.sources.extract import FORMATS, write_extract
 from beatbook.sources.tables import Warehouse
 from beatbook.streaming.intake import CurrentCrimes, PrcsStaging, QualityRouting
 from beatbook.streaming.monitoring import DailyActivity, SevereOpenAlerts, StationTotals
@@ -112,8 +112,8 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export a mart's reporting view as CSV files."""
-    print(write_extract(Mart.open(spark, args.mart).star().reporting_view(), args.folder))
+    """Export a mart's reporting view as plain files."""
+    print(write_extract(Mart.open(spark, args.mart).star().reporting_view(), args.folder, args.format))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,8 +174,10 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = add(query, "sources", names=QUERIES, rows=True)
     arguments.add_argument("--into", metavar="FOLDER", help="keep the tables that the job writes in this folder")
 
+    arguments = add(export, "mart", "folder")
+    arguments.add_argument("--format", choices=FORMATS, default="csv", help="the kind of files to write")
+
     add(sql, "mart", "statement", rows=True)
-    add(export, "mart", "folder")
     add(reconcile, "sources", "mart", rows=True)
     add(compact, "mart")
     return parser

@@ -1,7 +1,8 @@
 """Relating events that are close in time, without forming pairs of them.
 
 Events are first reduced to one row per key and instant, or per key and bucket of time. Windows then run within
-buckets, so the work per task is bounded by the calendar however many events one key has.
+buckets, so the work per task is bounded by the calendar however many events one key has. The findings are
+few beside the events, and are stored before they are joined back, so that Spark can see whether to broadcast them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import epoch_micros, micros
 from beatbook.operators.joins import join_lookup
+from beatbook.sources.scratch import materialise
 
 # A bucket is this many times as long as the time looked across. Only rows near its edge are copied next door.
 _BUCKET_SPANS = 4
@@ -41,7 +43,7 @@ def with_forerunners(events: DataFrame, key: Sequence[str], at: str, within: tim
         .where((F.col("_bucket") == _bucket(time, width)) & (F.col("forerunners") > 0))
         .select(*key, at, "forerunners", "last_forerunner")
     )
-    return join_lookup(events, followers, [*key, at])
+    return join_lookup(events, materialise(followers), [*key, at])
 
 
 def with_nearest(
@@ -85,26 +87,33 @@ def with_nearest(
         .where("nearest IS NOT NULL")
         .select(*key, "_time", f"nearest.{candidate_id}", "nearest.micros_apart")
     )
-    return join_lookup(events, answers, [*key, "_time"]).drop("_time")
+    return join_lookup(events, materialise(answers), [*key, "_time"]).drop("_time")
 
 
 def with_chain(events: DataFrame, key: Sequence[str], at: str, event_id: str, max_gap: timedelta) -> DataFrame:
-    """Add ``chain``, which is equal for events of one key that are joined by gaps of at most ``max_gap``.
+    """The events that are joined to others of their key by gaps of at most ``max_gap``. Nulls match nothing.
 
-    A chain is named by the ``event_id`` of one of its events. Events with a null key or time are left out.
+    Adds ``chain``, which is the ``event_id`` of one of the events that are joined together.
     """
     gap, time = micros(max_gap), epoch_micros(F.col(at))
     # Buckets are one gap long, so the events of a bucket always belong together.
     bucketed = events.dropna(subset=[*key, at]).withColumn("_time", time).withColumn("_bucket", _bucket("_time", gap))
     buckets = bucketed.groupBy(*key, "_bucket").agg(
-        F.min("_time").alias("first"), F.max("_time").alias("last"), F.min(event_id).alias("member")
+        F.min("_time").alias("first"),
+        F.max("_time").alias("last"),
+        F.min(event_id).alias("member"),
+        F.count("*").alias("events"),
     )
     in_order = Window.partitionBy(*key).orderBy("_bucket")
-    continues = F.col("first") - F.lag("last").over(in_order) <= gap
-    chains = buckets.withColumn("head", F.when(continues, None).otherwise(F.col("member"))).select(
-        *key, "_bucket", F.last("head", ignorenulls=True).over(in_order).alias("chain")
+    joins_previous = F.col("first") - F.lag("last").over(in_order) <= gap
+    joins_next = F.lead("first").over(in_order) - F.col("last") <= gap
+    chains = (
+        buckets.withColumns({"joins_previous": joins_previous, "joins_next": joins_next})
+        .withColumn("chain", F.last(F.expr("if(joins_previous, NULL, member)"), ignorenulls=True).over(in_order))
+        .where("events > 1 OR joins_previous OR joins_next")
+        .select(*key, "_bucket", "chain")
     )
-    return join_lookup(bucketed, chains, [*key, "_bucket"]).drop("_time", "_bucket")
+    return join_lookup(bucketed, materialise(chains), [*key, "_bucket"]).drop("_time", "_bucket")
 
 
 def _bucket(time: Column | str, width: int) -> Column:

@@ -98,23 +98,21 @@ def broken_source_links(tables: Tables) -> DataFrame:
 
     def measure(table: str, column: str, target: str) -> DataFrame:
         uses = tables[table].selectExpr(f"{column} AS value", "1 AS uses", "false AS known")
-        known = tables[target].selectExpr(f"{SCHEMAS[target].names[0]} AS value", "0 AS uses", "true AS known")
-        # The row without uses gives an empty table its line of zeros.
-        seed = uses.sparkSession.range(1, numPartitions=1).selectExpr("bigint(NULL)", "0", "false")
-        return uses.union(known).union(seed).selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "*")
+        known = tables[target].selectExpr(SCHEMAS[target].names[0], "0", "true")
+        values = uses.union(known).groupBy("value").agg(
+            F.expr("sum(uses) AS uses"), F.expr("value IS NOT NULL AND NOT bool_or(known) AS orphan")
+        )
+        return values.selectExpr(
+            f"'{table}' AS table_name",
+            f"'{column}' AS column_name",
+            "sum(uses) AS row_count",
+            "sum(uses) FILTER (WHERE value IS NULL) AS null_rows",
+            "sum(uses) FILTER (WHERE orphan) AS orphan_rows",
+            "count_if(orphan) AS orphan_keys",
+        )
 
     links = [measure(table, *link) for table, columns in SOURCE_LINKS.items() for link in columns.items()]
-    values = (
-        union_all(links)
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.expr("sum(uses) AS uses"), F.expr("value IS NOT NULL AND NOT bool_or(known) AS orphan"))
-    )
-    return values.groupBy("table_name", "column_name").agg(
-        F.expr("sum(uses) AS row_count"),
-        F.expr("sum(if(value IS NULL, uses, 0)) AS null_rows"),
-        F.expr("sum(if(orphan, uses, 0)) AS orphan_rows"),
-        F.expr("count_if(orphan) AS orphan_keys"),
-    )
+    return union_all(links).fillna(0)
 
 
 def closed_case_probes(staged: DataFrame, good: DataFrame) -> DataFrame:
@@ -147,30 +145,36 @@ def reconcile(tables: Tables, mart: Mart) -> DataFrame:
 
     Each layer is counted from its own rows. Raises :class:`UnbalancedLoad` if the counts do not add up.
     """
-    exported = union_all(
-        [
-            conformed(tables, table).selectExpr(f"'{system}' AS source_system", "crime_id")
-            for system, table in CRIME_TABLES.items()
-        ]
-    )
-    staged = mart.read(STAGING.name).selectExpr(*CRIME_KEY, "1 AS staged")
-    copies = exported.groupBy(*CRIME_KEY).count().join(staged, list(CRIME_KEY), "left")
-    entries = [
-        copies.selectExpr(
-            "source_system", "count AS source_rows", "count - 1 AS repeated_rows", "int(staged IS NULL) AS dropped"
-        ),
-        staged.drop("crime_id"),
-        *[mart.read(name).selectExpr("source_system", f"1 AS {name}") for name in (*quality.ROUTES, CONSOLIDATED.name)],
-        mart.star().totals("data_source").selectExpr("data_source AS source_system", "total_crime AS fact_crimes"),
-    ]
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _LEDGER_COUNTS]
-    per_system = union_all(entries).groupBy("source_system").agg(*sums)
+    ledger = {system: dict.fromkeys(_LEDGER_COUNTS, 0) for system in CRIME_TABLES}
+    for entry in _ledger_entries(tables, mart).collect():
+        ledger[entry.source_system] |= {name: entry[name] for name in _LEDGER_COUNTS if entry[name] is not None}
 
-    ledger = {system: {"source_system": system, **dict.fromkeys(_LEDGER_COUNTS, 0)} for system in CRIME_TABLES}
-    ledger |= {row.source_system: row.asDict() for row in per_system.collect()}
-    for counts in ledger.values():
+    for system, counts in ledger.items():
         for total, parts in _BALANCES:
             if counts[total] != sum(counts[part] for part in parts):
-                raise UnbalancedLoad(f"{total} is not {' + '.join(parts)} in {counts}")
-    columns = schema(source_system=TEXT, **dict.fromkeys(_LEDGER_COUNTS, BIGINT))
-    return local_rows(mart.warehouse.spark, list(ledger.values()), columns)
+                raise UnbalancedLoad(f"For {system}, {total} is not {' + '.join(parts)} in {counts}")
+    rows = [{"source_system": system, **counts} for system, counts in ledger.items()]
+    return local_rows(mart.warehouse.spark, rows, schema(source_system=TEXT, **dict.fromkeys(_LEDGER_COUNTS, BIGINT)))
+
+
+def _ledger_entries(tables: Tables, mart: Mart) -> DataFrame:
+    """A few rows per source system, each with the counts of one layer and null in the others."""
+    staged = mart.read(STAGING.name)
+
+    def exported(system: str, table: str) -> DataFrame:
+        staged_ids = staged.where(F.col("source_system") == system).select("crime_id", "staging_crime_id")
+        copies = conformed(tables, table).groupBy("crime_id").count().join(staged_ids, "crime_id", "left")
+        return copies.selectExpr(
+            f"'{system}' AS source_system",
+            "sum(count) AS source_rows",
+            "sum(count - 1) AS repeated_rows",
+            "count_if(staging_crime_id IS NULL) AS dropped",
+        )
+
+    layers = {"staged": staged, **{name: mart.read(name) for name in (*quality.ROUTES, CONSOLIDATED.name)}}
+    entries = [
+        *[exported(system, table) for system, table in CRIME_TABLES.items()],
+        *[rows.groupBy("source_system").agg(F.count("*").alias(name)) for name, rows in layers.items()],
+        mart.star().totals("data_source").selectExpr("data_source AS source_system", "total_crime AS fact_crimes"),
+    ]
+    return union_all(entries)

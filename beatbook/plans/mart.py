@@ -14,7 +14,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from beatbook.operators.joins import union_all
@@ -37,7 +36,7 @@ log = logging.getLogger(__name__)
 DIMENSION_TABLES = tuple(dimension.name for dimension in DIMENSIONS.values())
 TABLES = (STAGING.name, *quality.ROUTES, CONSOLIDATED.name, *TRANSFORMS, *DIMENSION_TABLES, FACT.name)
 
-LAYERS = ("staging", "quality", "consolidated", "transforms", "dimensions", "fact")
+LAYERS = ("staging", "consolidated", "transforms", "dimensions", "fact")
 
 WIDTH_REPORT = "width_report"
 _DERIVABLE = (quality.GOOD, quality.BAD, *TRANSFORMS, WIDTH_REPORT)
@@ -171,18 +170,13 @@ class Mart:
 
     def inventory(self) -> DataFrame:
         """Each table's ``row_count``, and for the fact its ``total_crime``, counted from the stored rows."""
-        measures = {FACT.name: ["total_crime"]}
-        rows = [
-            self.read(table).selectExpr(f"'{table}' AS table_name", "1 AS row", *measures.get(table, []))
-            for table in TABLES
-        ]
-        placeholders = local_rows(
-            self.warehouse.spark,
-            [{"table_name": table, "total_crime": 0 if table == FACT.name else None} for table in TABLES],
-            schema(table_name=TEXT, total_crime=BIGINT),
-        )
-        tables = union_all([*rows, placeholders]).groupBy("table_name")
-        return tables.agg(F.count("row").alias("row_count"), F.sum("total_crime").alias("total_crime"))
+        columns = ("table_name", "row_count", "total_crime")
+
+        def counted(table: str) -> DataFrame:
+            crimes = "coalesce(sum(total_crime), 0)" if table == FACT.name else "bigint(NULL)"
+            return self.read(table).selectExpr(f"'{table}'", "count(*)", crimes).toDF(*columns)
+
+        return union_all([counted(table) for table in TABLES])
 
     def _take(self, exports: Exports, note: str, tables: list[str], stage: Callable) -> list[str]:
         fingerprint = exports.fingerprint(tables)
@@ -197,8 +191,10 @@ class Mart:
             return [_Step(name, reads.name, partial(self._store, name)) for name in tables if self._stores(name)]
 
         return {
-            "quality": derived(quality.ROUTES, STAGING),
-            "consolidated": [_Step(CONSOLIDATED.name, STAGING.name, self._consolidate)],
+            "consolidated": [
+                *derived(quality.ROUTES, STAGING),
+                _Step(CONSOLIDATED.name, STAGING.name, self._consolidate),
+            ],
             "transforms": derived((*TRANSFORMS, WIDTH_REPORT), CONSOLIDATED),
             "dimensions": [
                 _Step(dimension.name, CONSOLIDATED.name, partial(self._extend, dimension))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
+from beatbook.functions.dates import timestamp
 from beatbook.functions.text import title_case
 from beatbook.operators.history import dated_versions, with_version_as_of
 from beatbook.operators.joins import join_lookup
@@ -15,7 +17,7 @@ from beatbook.plans.layouts import UPDATE_ORDER
 from beatbook.plans.staging import conform, conformed
 from beatbook.plans.vocabulary import PRCS, WALES
 from beatbook.sources.exports import Tables
-from beatbook.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, UPDATES, schema
+from beatbook.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, UPDATES, schema
 from beatbook.sources.scratch import Scratch
 from beatbook.sources.tables import Warehouse, fit_to
 
@@ -38,7 +40,7 @@ STATION_HISTORY = Layout(
         region_id=BIGINT,
         valid_from=TIMESTAMP,
         valid_to=TIMESTAMP,
-        is_current=BooleanType(),
+        is_current=BOOLEAN,
     ),
     natural_key=(*STATION_KEY, "version"),
     mandatory=(*STATION_KEY, "version"),
@@ -106,7 +108,11 @@ def crimes_by_station_version(crimes: DataFrame, history: DataFrame) -> DataFram
 
     Crimes that match no version are counted per station, under a null version.
     """
-    instants = crimes.groupBy(*STATION_KEY, "report_date").count()
+    # Most crimes are older than any change. Their exact times do not matter, so they are counted as one instant.
+    first_change = history.agg(F.coalesce(F.min("valid_from"), timestamp(datetime.max))).scalar()
+    instant = F.greatest("report_date", first_change - F.lit(timedelta(microseconds=1)))
+    instants = crimes.withColumn("report_date", F.when(F.isnotnull("report_date"), instant))
+    instants = instants.groupBy(*STATION_KEY, "report_date").count()
     matched = with_version_as_of(instants, history, STATION_KEY, "report_date", TRACKED)
     return matched.groupBy(*STATION_KEY, "version", *TRACKED).agg(F.sum("count").alias("total_crime"))
 

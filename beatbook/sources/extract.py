@@ -1,4 +1,4 @@
-"""CSV extracts for tools that cannot read the mart's tables."""
+"""Plain CSV or Parquet extracts, for tools that cannot read the mart's tables."""
 
 from __future__ import annotations
 
@@ -22,11 +22,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+FORMATS = {"csv": CSV_DIALECT, "parquet": {}}
+
 _PREFIX = "export-"
 
 
-def write_extract(rows: DataFrame, folder: str) -> str:
-    """Export rows as CSV files with a header, and return the subfolder of ``folder`` that holds them.
+def write_extract(rows: DataFrame, folder: str, file_format: str = "csv") -> str:
+    """Export rows in one of the ``FORMATS``, and return the subfolder of ``folder`` that holds them.
 
     Exports are numbered. A new one replaces the one before at the moment when it is complete, so a reader is
     never left with a mixture or with nothing.
@@ -34,7 +36,8 @@ def write_extract(rows: DataFrame, folder: str) -> str:
     exports = _exports(FileSystem(rows.sparkSession, folder), folder)
     number = int(exports[-1].removeprefix(_PREFIX)) + 1 if exports else 1
     path = f"{folder}/{_PREFIX}{number:06d}"
-    rows.write.options(**CSV_DIALECT).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").csv(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(path, file_format, **FORMATS[file_format])
     return path
 
 
@@ -47,9 +50,10 @@ def current_extract(spark: SparkSession, folder: str) -> str:
     raise TableNotPublished(f"There is no complete export in {folder}")
 
 
-def read_extract(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_extract(spark: SparkSession, folder: str, schema: StructType, file_format: str = "csv") -> DataFrame:
     """The newest complete export in ``folder``, typed by ``schema``."""
-    return read_csv(spark, current_extract(spark, folder), schema)
+    path = current_extract(spark, folder)
+    return read_csv(spark, path, schema) if file_format == "csv" else spark.read.load(path, file_format, schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -33,6 +33,7 @@ PEOPLE = ["o'VESK-zalt", "Ézador", "amy", "ZED", "2ND desk", "Nuvo " * 25, "",
 _CLOCK_CHANGE = datetime(2024, 3, 31, 1, 0)
 _ANCHORS = [*[_CLOCK_CHANGE] * 5, *[datetime(2023, 10, 1)] * 2, datetime(2016, 2, 29), datetime(1969, 12, 25)]
 _EDGES = [None, None, datetime(2024, 1, 1), datetime(2024, 12, 31), datetime(2024, 12, 31, 0, 0, 1)]
+_EDGES += [datetime(1, 1, 31), datetime(9999, 1, 1)]
 _NUDGES = [0, 0, 0, 1, -1, 1_500_000, 1_800_000_000]
 
 

@@ -140,8 +140,9 @@ def test_a_fact_whose_dimensions_lack_a_member_is_not_published(loaded, mart):
 
 
 def test_a_reloaded_year_without_crimes_disappears(mart):
-    fact = facts.CRIME_FACT.load(mart.warehouse, mart.read("consolidated").limit(0), years=[2016])
-    assert {row.year for row in fact.read().select("year").distinct().collect()} == {None, 1969, 1970, 2023, 2024}
+    before = mart.read("fact")
+    after = facts.CRIME_FACT.load(mart.warehouse, mart.read("consolidated").limit(0), years=[2016]).read()
+    assert bag(before) > bag(after) == bag(before.where("NOT year <=> 2016"))
 
 
 def test_reconciliation_fails_when_a_layer_has_lost_rows(spark, mart, awkward_exports):

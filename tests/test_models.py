@@ -50,7 +50,7 @@ def test_test_crimes_do_not_affect_predicted_types(spark, awkward_exports):
 
 
 def test_no_type_is_predicted_without_training_rows(spark, awkward_exports):
-    predictions = learning.learned_type_imputation(spark, awkward_exports, test_year=1900).collect()
+    predictions = learning.learned_type_imputation(spark, awkward_exports, test_year=1).collect()
     assert predictions and {row.predicted_type for row in predictions} == {None}
 
 
@@ -81,8 +81,8 @@ def test_outcomes_of_the_test_year_do_not_affect_closure_chances(spark, awkward_
 
 
 def test_closure_is_an_even_chance_without_training_rows(spark, awkward_exports):
-    predictions = learning.closure_prediction(spark, awkward_exports, test_year=1969)
-    assert {row.probability for row in predictions.collect()} == {0.5}
+    predictions = predict_closure(consolidated_crimes(spark, awkward_exports).where("year(report_date) >= 2024"), 2024)
+    assert {row.probability for row in predictions.rows.collect()} == {0.5}
 
 
 def test_the_forecast_beats_repeating_last_year(spark, sample_exports):

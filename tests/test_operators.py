@@ -114,7 +114,7 @@ def test_chains(spark):
     rows = events(4)
     links = [(a[0], b[0]) for a, b in combinations(known(rows), 2) if a[1] == b[1] and abs(a[2] - b[2]) <= HOUR]
     chained = with_chain(frame(spark, EVENT, rows), ["place"], "at", "id", HOUR)
-    assert partition(chained.select("id", "chain")) == groups_of([row[0] for row in known(rows)], links)
+    assert partition(chained.select("id", "chain")) == groups_of({event for link in links for event in link}, links)
 
 
 def test_components_of_a_graph_far_larger_than_one_task_holds(spark):

@@ -7,7 +7,7 @@ import sys
 import pytest
 
 from beatbook.cli import QUERIES
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, bag, plan_of, run_sql
 
 SQL = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 WITH_SQL = [name for name in QUERIES if SQL[name]]
@@ -16,6 +16,7 @@ SORTED_REPORTS = {
     "report_region_station",
     "report_top_stations",
     "report_severity_distribution",
+    "report_severity_by_station",
     "report_type_by_area",
     "report_station_period",
     "report_resolution_by_region",
@@ -81,6 +82,14 @@ def test_on_sample_exports(spark, sample_exports, name):
     assert check(spark, name, sample_exports) > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["stage_wales", "split_quality", "consolidate_crimes", "transform_time", "dim_location_load"]
+)
+def test_running_into_the_same_folder_again_changes_nothing(spark, awkward_exports, tmp_path, name):
+    first, second = (bag(QUERIES[name](spark, awkward_exports, into=str(tmp_path))) for _ in range(2))
+    assert first == second
+
+
 @pytest.mark.parametrize("name", ALSO_ON_EMPTY_TABLES)
 def test_on_empty_exports(spark, empty_exports, name):
     check(spark, name, empty_exports)

@@ -13,7 +13,8 @@ import pytest
 
 from beatbook import Exports, Warehouse
 from beatbook.errors import BeatbookError, ConcurrentWrite, SchemaMismatch, TableNotPublished
-from beatbook.sources.extract import current_extract, read_csv, read_extract, write_extract
+from beatbook.sources.catalog import catalog_tables
+from beatbook.sources.extract import FORMATS, current_extract, read_csv, read_extract, write_extract
 from beatbook.sources.scratch import Scratch, materialise, shared_folder
 from tests.helpers import bag, deliver, frame
 
@@ -45,6 +46,15 @@ def test_an_export_with_the_wrong_columns_is_named(spark, tmp_path, columns, com
         Exports(spark, tmp_path).verify(["pl_area"])
 
 
+def test_catalog_tables_are_given_their_declared_names_and_types(spark):
+    spark.sql("SELECT 'north' AS AREA_NAME, 7BD AS AREA_ID, 0 AS UNUSED").createOrReplaceTempView("AREAS")
+    areas = catalog_tables(spark, {"pl_area": "AREAS"})["pl_area"]
+    assert areas.dtypes == [("area_id", "bigint"), ("area_name", "string")]
+    assert bag(areas) == bag([(7, "north")])
+    with pytest.raises(SchemaMismatch, match="AREAS.region_id is absent"):
+        catalog_tables(spark, {"wales_region": "AREAS"})
+
+
 def test_the_fingerprint_changes_with_the_files_of_its_tables_only(spark, tmp_path):
     exports = Exports(spark, tmp_path)
     deliver(tmp_path, "pl_area", [])
@@ -133,6 +143,14 @@ def test_compacting_keeps_rows_and_notes(warehouse, pairs):
     assert len(table.unused_folders()) == 3
 
 
+def test_many_appends_do_not_leave_as_many_folders(warehouse, pairs):
+    table = warehouse.table("t")
+    for number in range(34):
+        version = table.append(pairs((number, 1)), audit=None)
+    assert len(version.folders) < 20
+    assert bag(table.read()) == bag((number, 1) for number in range(34))
+
+
 def test_a_branch_starts_as_its_base_and_never_changes_it(warehouse, pairs, tmp_path):
     warehouse.store("t", pairs((1, 1)))
     branch = warehouse.branch(tmp_path / "branch")
@@ -147,13 +165,14 @@ def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, pairs, tmp_pat
     assert all("/backup/" in path for path in rows.inputFiles())
 
 
-def test_any_text_survives_an_extract(spark, tmp_path):
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_any_text_survives_an_extract(spark, tmp_path, file_format):
     # Deliberately troublesome text, made up for this test.
     texts = [None, "", " ", " a ", "\t", "a,b", '"', '""', 'a"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", "#c"]
     texts += ["null", "NULL", "\\N", "007", "1e3", "﻿ŵ𝒬", "a\0b", "x" * 100_000]
     rows = frame(spark, "a string, n int, b string", [(text, None, text) for text in texts] * 2).repartition(3)
-    write_extract(rows, str(tmp_path))
-    assert bag(read_extract(spark, str(tmp_path), rows.schema)) == bag(rows)
+    write_extract(rows, str(tmp_path), file_format)
+    assert bag(read_extract(spark, str(tmp_path), rows.schema, file_format)) == bag(rows)
 
 
 def test_a_new_export_replaces_the_old_one_only_when_complete(spark, tmp_path, pairs):

@@ -68,7 +68,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def hot_key_test(keys: DataFrame) -> Column | None:
     """A condition that is true for the keys that would overload one shuffle task; ``None`` if there are none."""
-    digest = F.xxhash64(*keys.columns)
+    # The casts make the condition agree on both sides of a join, even where their key types differ.
+    digest = F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in keys.schema])
     share = max(_SMALLEST_HOT_SHARE, 0.5 / shuffle_partitions(keys.sparkSession))
     hot = [found.value for found in frequent_values(keys, digest, share).collect()]
     return digest.isin(hot) if hot else None

@@ -13,7 +13,17 @@ from pyspark.sql.types import StructField, StructType
 
 from beatbook.operators.constraints import require_sound_keys, require_unique
 from beatbook.operators.keys import with_dense_keys, with_sparse_keys
-from beatbook.operators.merge import ACTION, CHANGED, INSERTED, KEPT, UNCHANGED, absent_rows, merge_outcomes, tally
+from beatbook.operators.merge import (
+    ACTION,
+    CHANGED,
+    IDENTICAL,
+    INSERTED,
+    KEPT,
+    UNCHANGED,
+    absent_rows,
+    merge_outcomes,
+    tally,
+)
 from beatbook.session import together
 from beatbook.sources.schemas import INT, TEXT
 from beatbook.sources.scratch import Scratch
@@ -98,7 +108,7 @@ class KeyedTable:
         with Scratch(self.table.spark) as scratch:
             if stored.folders:
                 outcomes = scratch.materialise(self.outcomes(source, newer_by))
-                version = self.apply(outcomes, newer_by=newer_by, drop_unmatched=drop_unmatched, notes=notes)
+                version = self.apply(outcomes, drop_unmatched=drop_unmatched, notes=notes)
             else:
                 rows = self._stamped(self._with_keys(source, scratch).withColumn(ACTION, F.lit(INSERTED)), stored)
                 version = self.table.replace(rows, audit=self._audit(self._require_natural_key), notes=notes)
@@ -110,22 +120,15 @@ class KeyedTable:
         layout = self.layout
         return merge_outcomes(self.read(), source, layout.natural_key, nullable=layout.nullable_key, newer_by=newer_by)
 
-    def apply(
-        self,
-        outcomes: DataFrame,
-        *,
-        newer_by: Sequence[str] = (),
-        drop_unmatched: bool = False,
-        notes: Notes | None = None,
-    ) -> Version:
+    def apply(self, outcomes: DataFrame, *, drop_unmatched: bool = False, notes: Notes | None = None) -> Version:
         """The second half of :meth:`upsert`. The outcomes are read several times, so they should be materialised."""
         layout, stored, action = self.layout, self.table.require(), F.col(ACTION)
-        # An unchanged row is written only if it has a newer position to record, or would otherwise be dropped.
-        updated = outcomes.where(action.isin(CHANGED, UNCHANGED) if newer_by or drop_unmatched else action == CHANGED)
+        news = (outcomes if drop_unmatched else outcomes.where(~F.col(IDENTICAL))).drop(IDENTICAL)
+        updated, inserted = news.where(action.isin(CHANGED, UNCHANGED)), news.where(action == INSERTED)
         audit = self._audit(lambda _: self._require_natural_key(outcomes), lambda _: tally(outcomes).first().asDict())
 
         with Scratch(self.table.spark) as scratch:
-            rows = self._stamped(updated.union(self._with_keys(outcomes.where(action == INSERTED), scratch)), stored)
+            rows = self._stamped(updated.union(self._with_keys(inserted, scratch)), stored)
             if drop_unmatched:
                 return self.table.replace(rows, audit=audit, notes=notes)
             return self.table.amend(rows, layout.natural_key, audit=audit, notes=notes)

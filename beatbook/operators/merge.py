@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from beatbook.operators.joins import join_on
 
 ACTION = "action"
+IDENTICAL = "identical"
 
 INSERTED = "inserted"
 CHANGED = "changed"
@@ -52,7 +53,8 @@ def merge_outcomes(
 
     A row whose key is new is ``inserted``. If the target's row is greater in the ``newer_by`` columns, the offer
     is ``stale``. Otherwise it is ``changed``, or ``unchanged`` if it differs at most in ``newer_by``. A null in
-    the source replaces a value; a column that the source lacks keeps the target's value.
+    the source replaces a value; a column that the source lacks keeps the target's value. ``identical`` marks the
+    rows that the target already holds in every column.
 
     Of the target's other columns only a 64-bit digest is shuffled, so its wide rows stay where they are.
     """
@@ -65,13 +67,14 @@ def merge_outcomes(
     held = target.selectExpr(*on, *retained, f"{digest} AS _digest", f"{recency} AS _recency")
     action = f"""CASE WHEN _digest IS NULL THEN '{INSERTED}' WHEN _recency > {recency} THEN '{STALE}'
         WHEN _digest = {digest} THEN '{UNCHANGED}' ELSE '{CHANGED}' END AS {ACTION}"""
-    return join_on(source, held, on, "left", nullable=nullable).selectExpr(*target.columns, action)
+    identical = f"_digest <=> {digest} AND _recency <=> {recency} AS {IDENTICAL}"
+    return join_on(source, held, on, "left", nullable=nullable).selectExpr(*target.columns, action, identical)
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, on: Sequence[str], *, newer_by: Sequence[str] = ()) -> DataFrame:
     """The target after the upsert of a source with one row per key. Null keys match, and nothing is deleted."""
     outcomes = merge_outcomes(target, source, on, nullable=on, newer_by=newer_by)
-    return overlay(target, outcomes.where(F.col(ACTION) != STALE).drop(ACTION), on)
+    return overlay(target, outcomes.where(F.col(ACTION) != STALE).drop(ACTION, IDENTICAL), on)
 
 
 def overlay(rows: DataFrame, replacements: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -60,6 +60,6 @@ def merge_deliveries(warehouse: Warehouse, tables: Tables) -> DataFrame:
                 }
                 for row in tally(outcomes, "source_system").collect()
             ]
-            staging.apply(outcomes, newer_by=UPDATE_ORDER, notes={"last_delivery": counts})
+            staging.apply(outcomes, notes={"last_delivery": counts})
         record_last_delivery()
     return audit.read()

@@ -21,8 +21,8 @@ from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.plans import quality
 from beatbook.plans.dimensions import load_dimension, transform_of
 from beatbook.plans.facts import CRIME_FACT
-from beatbook.plans.layouts import CONSOLIDATED, DIMENSIONS, FACT, STAGED_COLUMNS, STAGING, UPDATE_ORDER
-from beatbook.plans.staging import prcs_crimes, updated_crimes, wales_crimes
+from beatbook.plans.layouts import CONSOLIDATED, DIMENSIONS, FACT, STAGED_COLUMNS, STAGING
+from beatbook.plans.staging import merge_into_staging, prcs_crimes, updated_crimes, wales_crimes
 from beatbook.plans.star import Star
 from beatbook.plans.transforms import TRANSFORMS
 from beatbook.plans.widths import overlong_text, summarise_widths
@@ -115,13 +115,12 @@ class Mart:
         return staged + self.refresh(through=through)
 
     def stage_exports(self, tables: Tables, notes: Notes | None = None) -> None:
-        """Merge the crimes of both systems into staging."""
-        self.staging.upsert(prcs_crimes(tables).unionByName(wales_crimes(tables)), notes=notes)
+        """Merge the crimes of both systems into staging, except those that an update has overtaken."""
+        merge_into_staging(self.warehouse, prcs_crimes(tables).unionByName(wales_crimes(tables)), notes)
 
     def stage_updates(self, tables: Tables, notes: Notes | None = None) -> None:
         """Merge each crime's newest update into staging, unless a newer one has been applied before."""
-        offers = updated_crimes(tables[UPDATES], tables["wales_offence"])
-        self.staging.upsert(offers, newer_by=UPDATE_ORDER, notes=notes)
+        merge_into_staging(self.warehouse, updated_crimes(tables[UPDATES], tables["wales_offence"]), notes)
 
     def refresh(self, *, through: str = "fact") -> list[str]:
         """Bring the layers after staging up to date, as far as ``through``, and return the tables written.

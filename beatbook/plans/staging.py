@@ -10,12 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatbook.functions.dates import timestamp
 from beatbook.functions.text import empty_to_null, full_name
 from beatbook.operators.joins import join_lookup
+from beatbook.operators.keyed import KeyedTable
 from beatbook.operators.merge import newest_per_key
-from beatbook.plans.layouts import CRIME_COLUMNS, CRIME_KEY, UPDATE_ORDER
+from beatbook.plans.layouts import CRIME_COLUMNS, CRIME_KEY, STAGING, UPDATE_ORDER
 from beatbook.plans.vocabulary import (
     PRCS,
     SEVERITY_BY_OFFENCE,
@@ -27,6 +29,7 @@ from beatbook.plans.vocabulary import (
 )
 from beatbook.sources.exports import Tables
 from beatbook.sources.schemas import SCHEMAS, TEXT, UPDATES
+from beatbook.sources.tables import Notes, Warehouse, fit_to
 
 # The staging name of each source column that has another name in its own system.
 STAGING_NAMES = {
@@ -138,6 +141,18 @@ def updated_crimes(updates: DataFrame, wales_offences: DataFrame) -> DataFrame:
     )
 
 
+def merge_into_staging(warehouse: Warehouse, crimes: DataFrame, notes: Notes | None = None) -> KeyedTable:
+    """Merge exported or updated crimes into the stored staging table.
+
+    An export has no time of change, so it counts as older than any update. The feed carries every change to the
+    crimes in it, and exports and updates can therefore be merged in any order, with the same result.
+    """
+    table = KeyedTable(warehouse, STAGING)
+    offered = StructType([column for column in STAGING.schema if column.name != STAGING.surrogate_key])
+    table.upsert(fit_to(crimes, offered), newer_by=UPDATE_ORDER, notes=notes)
+    return table
+
+
 def prcs_window(tables: Tables, start: datetime, end: datetime, source_tag: str = PRCS) -> DataFrame:
     """The reduced extract of crimes reported from ``start`` to ``end``, from any system laid out like PRCS.
 

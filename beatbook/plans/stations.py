@@ -48,10 +48,10 @@ STATION_HISTORY = Layout(
 
 
 def listed_stations(tables: Tables) -> DataFrame:
-    """The stations of both systems as their exports list them."""
+    """The stations of both systems as their exports list them: observations that are older than any other."""
     prcs = conformed(tables, "pl_station").selectExpr(f"'{PRCS}' AS source_system", "station_id", *TRACKED)
     wales = conformed(tables, "wales_location").selectExpr(f"'{WALES}' AS source_system", "location_id", *TRACKED)
-    return _formatted(prcs.union(wales))
+    return _formatted(fit_to(prcs.union(wales), _OBSERVATION))
 
 
 def observed_stations(updates: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ class CurrentStations:
 
     def start(self, tables: Tables) -> None:
         """Store the stations that the exports list."""
-        self.table.upsert(listed_stations(tables))
+        self.table.upsert(listed_stations(tables), newer_by=UPDATE_ORDER)
 
     def apply(self, updates: DataFrame) -> None:
         """Overwrite names and regions. An observation older than one applied before changes nothing."""
@@ -87,7 +87,7 @@ class StationHistory:
 
     def start(self, tables: Tables) -> None:
         """Begin the history anew, with a first version of each listed station that has always been valid."""
-        self._observations.replace(fit_to(listed_stations(tables), _OBSERVATION))
+        self._observations.replace(listed_stations(tables))
         first = self._observations.read().selectExpr(*STATION_KEY, "1 AS version", *TRACKED, "true AS is_current")
         self.table.reload(first)
 

@@ -178,10 +178,9 @@ def _staged(
     extract: Callable[[Tables], DataFrame],
     into: str | None,
 ) -> DataFrame:
-    exports, table = Exports(spark, source_dir), KeyedTable(warehouse_at(spark, into), STAGING)
+    exports = Exports(spark, source_dir)
     exports.verify(tables)
-    table.upsert(extract(exports))
-    return table.read().select(*STAGED_COLUMNS)
+    return staging.merge_into_staging(warehouse_at(spark, into), extract(exports)).read().select(*STAGED_COLUMNS)
 
 
 def _stored_by_route(spark: SparkSession, tables: Mapping[str, DataFrame], into: str | None) -> DataFrame:

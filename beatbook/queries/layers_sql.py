@@ -16,10 +16,12 @@ PLAIN_STATUS = "nullif(lower(trim(crime_status, ' ')), '')"
 
 SEVERITY_SCORE = "CASE lower(severity_level) WHEN 'high' THEN 3 WHEN 'medium' THEN 2 WHEN 'low' THEN 1 ELSE 0 END"
 
+# The severity level of each PRCS crime type.
 _TYPE_SEVERITY = """CASE WHEN crime_type IN ('Violent Crime', 'Robbery', 'Burglary') THEN 'High'
     WHEN crime_type IN ('Drugs Offence', 'Car theft') THEN 'Medium'
     WHEN crime_type IN ('Fraud', 'Forgery', 'Drunk and DisOrder') THEN 'Low' ELSE 'Unknown' END"""
 
+# The severity level of each Wales offence.
 _OFFENCE_SEVERITY = """CASE
     WHEN crime_id IN (SELECT crime_id FROM wales_offence WHERE offence_type IN ('Robbery', 'Murder')) THEN 'HIGH'
     WHEN crime_id IN (SELECT crime_id FROM wales_offence WHERE offence_type IN ('Assault', 'Burglary')) THEN 'MEDIUM'

@@ -17,6 +17,7 @@ TEST_SETTINGS = {
     "spark.sql.session.timeZone": "Europe/London",
     # On a few rows, compiling a stage takes far longer than running it.
     "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
 }
 
 

@@ -98,12 +98,13 @@ def test_updates_keep_old_keys_and_reach_every_layer(spark, loaded, mart, awkwar
     assert_fact_matches(mart, awkward_exports, loading.MART_INCREMENTAL_LOAD_SQL)
 
 
-def test_updates_may_arrive_in_any_order_over_several_runs(spark, mart, awkward_exports, tmp_path):
+def test_updates_and_exports_may_arrive_in_any_order(spark, mart, awkward_exports, tmp_path):
     tables = awkward_tables()
     updates = random.Random(1).sample(tables[UPDATES], len(tables[UPDATES]))
     for run in range(3):
         feed = write_exports(tmp_path / f"feed-{run}", {**tables, UPDATES: updates[run::3]})
         mart.update(Exports(spark, feed), through="staging")
+    assert mart.load(Exports(spark, feed), through="staging") == ["staging"]
     expected = f"SELECT * EXCLUDE (action) FROM ({cleaning.STAGING_MERGE_UPDATES_SQL})"
     assert_matches_sql(mart.read("staging"), awkward_exports, expected)
 

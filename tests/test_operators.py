@@ -47,7 +47,7 @@ def partition(labels) -> set[frozenset]:
 @pytest.mark.parametrize(("how", "nullable"), [("inner", []), ("left", []), ("left", ["key"])])
 def test_salting_does_not_change_a_lookup(spark, nothing_broadcast, how, nullable):
     rows = spark.range(600).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
-    lookup = spark.range(300).selectExpr("nullif(id, 0) AS key", "id * 2 AS value")
+    lookup = spark.range(300).selectExpr("int(nullif(id, 0)) AS key", "id * 2 AS value")
     joined = join_lookup(rows, lookup, ["key"], how, nullable=nullable)
 
     values = {key: value for key, value in lookup.collect() if key is not None or nullable}

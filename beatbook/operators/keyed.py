@@ -84,8 +84,9 @@ class KeyedTable:
         return rows.replace(dict(renamed), subset=[ACTION])
 
     def merged_since(self, version: int) -> DataFrame:
-        """The rows that upserts have written after that version. Parquet's statistics skip the older files."""
-        return self.table.read().where(F.col(_MERGED_IN) > version).selectExpr(*self.layout.schema.names)
+        """The rows that upserts have written after that version."""
+        recent = self.table.written_since(version).where(F.col(_MERGED_IN) > version)
+        return recent.selectExpr(*self.layout.schema.names)
 
     def last_key(self) -> int:
         """The greatest surrogate key given out so far."""

@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.joins import join_on
+from beatbook.operators.joins import fits_broadcast, join_on
 
 ACTION = "action"
 IDENTICAL = "identical"
@@ -56,7 +56,8 @@ def merge_outcomes(
     the source replaces a value; a column that the source lacks keeps the target's value. ``identical`` marks the
     rows that the target already holds in every column.
 
-    Of the target's other columns only a 64-bit digest is shuffled, so its wide rows stay where they are.
+    Of the target's other columns only a 64-bit digest is shuffled, so its wide rows stay where they are. A source
+    that is small enough is broadcast, and then only the matching rows of the target are shuffled at all.
     """
     content = [name for name in source.columns if name not in (*on, *newer_by)]
     # A hash skips nulls, so each value is paired with whether it is null.
@@ -64,6 +65,10 @@ def merge_outcomes(
     recency = _struct(newer_by) if newer_by else "0"
     retained = [name for name in target.columns if name not in source.columns]
 
+    offered_keys = source.select(*on)
+    if fits_broadcast(offered_keys) and not fits_broadcast(target):
+        target = join_on(target, offered_keys, on, "left_semi", nullable=nullable).select(*target.columns)
+
     held = target.selectExpr(*on, *retained, f"{digest} AS _digest", f"{recency} AS _recency")
     action = f"""CASE WHEN _digest IS NULL THEN '{INSERTED}' WHEN _recency > {recency} THEN '{STALE}'
         WHEN _digest = {digest} THEN '{UNCHANGED}' ELSE '{CHANGED}' END AS {ACTION}"""

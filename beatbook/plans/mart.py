@@ -18,10 +18,11 @@ from pyspark.sql.types import TimestampType
 
 from beatbook.operators.joins import union_all
 from beatbook.operators.keyed import KeyedTable, Layout
+from beatbook.operators.merge import absent_rows
 from beatbook.plans import quality
 from beatbook.plans.dimensions import load_dimension, transform_of
 from beatbook.plans.facts import CRIME_FACT
-from beatbook.plans.layouts import CONSOLIDATED, DIMENSIONS, FACT, STAGED_COLUMNS, STAGING
+from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, DIMENSIONS, FACT, STAGED_COLUMNS, STAGING
 from beatbook.plans.staging import merge_into_staging, prcs_crimes, updated_crimes, wales_crimes
 from beatbook.plans.star import Star
 from beatbook.plans.transforms import TRANSFORMS
@@ -228,10 +229,17 @@ class Mart:
         return summarise_widths(overlong_text(self.staging.read(), self.consolidated.read()))
 
     def _store(self, table: str, notes: Notes) -> None:
-        version = self.warehouse.table(table).replace(self._derive(table), audit=count_rows, notes=notes)
+        since = self._built_from(table)
+        rows = self._rerouted(table, since) if since and table in quality.ROUTES else self._derive(table)
+        version = self.warehouse.table(table).replace(rows, audit=count_rows, notes=notes)
         if table == WIDTH_REPORT and version.metrics["rows_written"]:
             log.warning("Some text is wider than its column allows. It was loaded whole; see %s", WIDTH_REPORT)
 
+    def _rerouted(self, route: str, since: int) -> DataFrame:
+        """A stored quality table without the crimes that have changed, but with those of them that now belong."""
+        changed = self.staging.merged_since(since).select(*STAGED_COLUMNS)
+        return quality.routed(changed, route).unionByName(absent_rows(changed, self.read(route), CRIME_KEY))
+
     def _consolidate(self, notes: Notes) -> None:
         changed = self.staging.merged_since(self._built_from(CONSOLIDATED.name))
         self.consolidated.upsert(quality.clean(changed, self.seed), notes=notes)

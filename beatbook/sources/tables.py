@@ -113,6 +113,11 @@ class Table:
             return rows
         return overlay(rows, self._scan(version, version.amendments), version.amended_on)
 
+    def written_since(self, number: int) -> DataFrame:
+        """Those of the current rows that are amendments, or lie in folders which that version did not have."""
+        version, earlier = self.require(), self._version(number).folders
+        return self.read(replace(version, folders=[folder for folder in version.folders if folder not in earlier]))
+
     def create(self, schema: StructType) -> Version:
         """Publish the table empty, with these columns. Pass another table's schema to clone its layout."""
         number = (self.current() or Version()).number
@@ -232,6 +237,11 @@ class Table:
             raise ConcurrentWrite(f"Version {version.number} of {self.path} was published by another writer")
         return version
 
+    def _version(self, number: int) -> Version:
+        if self._files.exists(f"{self.path}/{_VERSIONS}/{_version_name(number)}"):
+            return self._load(_version_name(number))
+        return self._base._version(number) if self._base else Version()
+
     def _load(self, name: str) -> Version:
         stored = Version(**json.loads(self._files.read_text(f"{self.path}/{_VERSIONS}/{name}")))
         root = self._files.qualified

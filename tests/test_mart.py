@@ -10,7 +10,7 @@ import pytest
 
 from beatbook import Exports, Mart, Warehouse, load_mart, update_mart
 from beatbook.errors import ConstraintViolation, UnbalancedLoad
-from beatbook.plans import audits, facts
+from beatbook.plans import audits, facts, quality
 from beatbook.plans.deliveries import DELIVERY_AUDIT, merge_deliveries
 from beatbook.plans.mart import AUDIT_TABLE, DIMENSION_TABLES, TABLES, WIDTH_REPORT
 from beatbook.plans.staging import prcs_window
@@ -90,6 +90,8 @@ def test_updates_keep_old_keys_and_reach_every_layer(spark, loaded, mart, awkwar
         assert bag(loaded.read(table).select(*columns)) < bag(mart.read(table).select(*columns))
     rows = {row.table_name: row.row_count for row in mart.inventory().collect()}
     assert rows["good"] + rows["bad"] + rows["unclassified"] == rows["staging"]
+    for route in quality.ROUTES:
+        assert bag(mart.read(route)) == bag(quality.routed(mart.read("staging"), route))
     assert rows["transform_status"] == rows["consolidated"]
     assert_fact_matches(mart, awkward_exports, loading.MART_INCREMENTAL_LOAD_SQL)
 

@@ -15,7 +15,7 @@ from beatbook.operators.keys import with_dense_keys
 from beatbook.operators.merge import merge_outcomes, merge_upsert, newest_per_key, update_where
 from beatbook.sources.schemas import BIGINT, TEXT, schema
 from beatbook.sources.scratch import Scratch
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, plan_of
 
 ITEMS = Layout("items", schema(key=BIGINT, code=TEXT, label=TEXT), ["code"], surrogate_key="key", gapless=True)
 
@@ -61,6 +61,13 @@ def test_each_offer_gets_its_outcome(spark):
     assert outcomes == {1: "unchanged", 2: "changed", 3: "stale", 4: "changed", 5: "inserted"}
 
 
+def test_a_small_source_is_matched_without_shuffling_a_large_target(spark):
+    target = spark.range(2_000_000).selectExpr("id", "id % 10 AS digit")
+    outcomes = merge_outcomes(target, frame(spark, "id bigint, digit bigint", [(7, 7), (8, 0), (-1, 0)]), ["id"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(outcomes)
+    assert bag(outcomes) == bag([(7, 7, "unchanged", True), (8, 0, "changed", False), (-1, 0, "inserted", False)])
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_dense_keys_have_no_gaps_even_across_empty_partitions(spark, partitions):
     rows = spark.range(1000, numPartitions=partitions).where("id BETWEEN 200 AND 299 OR id >= 900")

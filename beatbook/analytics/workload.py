@@ -116,8 +116,7 @@ def caseloads(tables: Tables) -> DataFrame:
 def status_moves(updates: DataFrame) -> DataFrame:
     """How often cases move from one status to another, and how many days they spent in the first on average."""
     history = updates.select(*CRIME_KEY, *UPDATE_ORDER, plain("crime_status").alias("status")).distinct()
-    hour = F.struct(F.col("changed_at").cast("date"), F.hour("changed_at"))
-    timeline = SlicedWindow(CRIME_KEY, UPDATE_ORDER, hour)
+    timeline, history = SlicedWindow.over_ranges(history, CRIME_KEY, UPDATE_ORDER)
     spell_starts = materialise(timeline.changes(history, ["status"]))
     moves = timeline.previous(spell_starts, ["status"], "before").where("before IS NOT NULL")
     kinds = moves.groupBy("source_system", F.expr("before.status AS from_status"), F.expr("status AS to_status"))

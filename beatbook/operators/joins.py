@@ -16,6 +16,9 @@ from beatbook.session import shuffle_partitions
 _SMALLEST_HOT_SHARE = 0.001
 _MAX_SALTS = 1024
 
+# Salts fall on tasks by chance, so it takes several for each task to get a similar number.
+_SALTS_PER_TASK = 8
+
 
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, nullable: Collection[str] = ()
@@ -52,10 +55,8 @@ def join_lookup(
     if is_hot is None:
         return join_on(rows, lookup, on, how, nullable=nullable)
 
-    # The salt is the number of the row's partition. That spreads identical rows too, and unlike a random
-    # number it is the same when a lost task runs again.
-    salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salts = min(shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK, _MAX_SALTS)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(_spread(rows, on), F.lit(salts))).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join_on(salted, copies, [*on, "_salt"], how, nullable=nullable).drop("_salt")
 
@@ -78,3 +79,13 @@ def hot_key_test(keys: DataFrame) -> Column | None:
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """Concatenate tables by column name, keeping repeated rows. A column that a table lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _spread(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that differs among the rows of one key and, unlike a random number, is the same when a task reruns.
+
+    It covers the first other bigint column, which is usually the row's id, and the partition, which tells
+    identical rows apart.
+    """
+    ids = [name for name, data_type in rows.dtypes if data_type == "bigint" and name not in on]
+    return F.hash(F.spark_partition_id(), *ids[:1])

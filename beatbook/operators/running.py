@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.sources.scratch import materialise
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
@@ -22,6 +24,15 @@ class SlicedWindow:
     order: Sequence[str]
     slice_by: Column
 
+    @classmethod
+    def over_ranges(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[SlicedWindow, DataFrame]:
+        """A window for rows that no calendar bounds, and the rows marked with their slices.
+
+        Spark samples the rows to cut them into even ranges. They are stored, so that the cuts stay where they are.
+        """
+        ranged = rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
+        return cls(key, order, F.col("_range")), materialise(ranged)
+
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of ``value`` up to and including each row."""
         return self._accumulate(rows, F.sum, value, name, Window.currentRow)

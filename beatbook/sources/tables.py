@@ -271,7 +271,8 @@ class Warehouse:
     def branch(self, path: str) -> Warehouse:
         """A warehouse at ``path`` that starts with this one's tables, without copying them.
 
-        Writes go to the branch alone, so a load can be tried against live data without changing it.
+        Writes go to the branch alone, so a load can be tried against live data without changing it. A table
+        that the branch has not written keeps following this warehouse, so a branch should not outlive its next load.
         """
         return Warehouse(self.spark, path, base=self)
 

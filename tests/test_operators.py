@@ -56,9 +56,11 @@ def test_salting_does_not_change_a_lookup(spark, nothing_broadcast, how, nullabl
     assert bag(joined.select("id", "key", "value")) == bag(expected)
 
 
-def test_identical_rows_of_a_hot_key_are_spread_over_many_tasks(spark, settings, nothing_broadcast):
+@pytest.mark.parametrize(("partitions", "row_id"), [(32, "0L"), (1, "id")], ids=["identical rows", "one partition"])
+def test_a_hot_key_is_spread_over_many_tasks(spark, settings, nothing_broadcast, partitions, row_id):
     with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
-        rows = spark.range(30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 7, id) AS key")
+        numbers = spark.range(30_000, numPartitions=partitions)
+        rows = numbers.selectExpr(f"{row_id} AS n", "if(id % 3 = 0, 7, id) AS key")
         joined = join_lookup(rows, spark.range(30_000).toDF("key"), ["key"])
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30_000 and max(sizes) < 3_000
@@ -90,6 +92,14 @@ def test_sliced_windows_equal_whole_ones(spark):
     assert bag(window.changes(source, ["value"])) == bag(changes)
 
 
+def test_ranges_split_a_key_that_holds_every_row(spark, settings):
+    rows = spark.range(4000).selectExpr("'hot' AS key", "id AS step", "id DIV 1000 AS value")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        window, ranged = SlicedWindow.over_ranges(rows, ["key"], ["step"])
+    assert max(size for _, size in ranged.groupBy(window.slice_by).count().collect()) < 1000
+    assert sorted(row.step for row in window.changes(ranged, ["value"]).collect()) == [0, 1000, 2000, 3000]
+
+
 def test_forerunners(spark):
     rows, expected = events(1), []
     for number, place, at in known(rows):

@@ -2,8 +2,8 @@
 
 from beatbook.plans.mart import Mart, load_mart, update_mart
 from beatbook.plans.star import Star
-from beatbook.session import build_session
+from beatbook.runtime.session import build_session
 from beatbook.sources.exports import Exports
-from beatbook.sources.tables import Warehouse
+from beatbook.storage.tables import Warehouse
 
 __all__ = ["Exports", "Mart", "Star", "Warehouse", "build_session", "load_mart", "update_mart"]

@@ -14,7 +14,7 @@ from beatbook.operators.ranking import top_k_per_group
 from beatbook.operators.temporal import with_forerunners
 from beatbook.plans.layouts import CRIME_KEY
 from beatbook.plans.star import Star
-from beatbook.sources.scratch import materialise
+from beatbook.runtime.scratch import materialise
 
 DRILL_PATH = ("region_name", "station_name", "area")
 DRILL_LEVELS = ("all", "region", "station", "area")

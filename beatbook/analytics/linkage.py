@@ -17,8 +17,8 @@ from beatbook.operators.temporal import with_chain, with_nearest
 from beatbook.plans.layouts import CRIME_KEY
 from beatbook.plans.staging import conformed
 from beatbook.plans.vocabulary import PRCS, WALES
+from beatbook.runtime.scratch import materialise
 from beatbook.sources.exports import Tables
-from beatbook.sources.scratch import materialise
 
 
 def doubly_recorded(staged: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:

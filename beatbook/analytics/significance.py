@@ -1,10 +1,12 @@
 """A scan for places and periods whose excess of crime is too large to be chance.
 
-The expected count of a place in a period is its share of all crime times the total of that period, as in the
-space-time permutation scan (Kulldorff and others, 2005). The share allows for the size of the place, and the
-period's total for trend and season. Every run of up to ``max_months`` months is tested against a Poisson
-distribution, and the p-value is corrected for the number of runs that could have been tested, so no simulation
-over the data is needed.
+A place is expected to spread its crime over the months as all places do, as in the space-time permutation scan
+(Kulldorff and others, 2005). Its own total allows for its size, and the common spread for trend and season. Every
+run of up to ``max_months`` months is tested against a Poisson distribution, and the p-value is corrected for the
+number of runs that could have been tested, so no simulation over the data is needed.
+
+With enough data the smallest departure from a model is significant, so a run is tested against somewhat more than
+its expected count.
 """
 
 from __future__ import annotations
@@ -18,12 +20,15 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import month_number
 from beatbook.operators.joins import union_all
-from beatbook.session import concurrently, local_rows
+from beatbook.runtime.scratch import materialise
+from beatbook.runtime.session import concurrently, local_rows
 from beatbook.sources.schemas import DOUBLE, INT, schema
-from beatbook.sources.scratch import materialise
 
 PLACE_LEVELS = {"station": ("source_system", "station_id", "station_name"), "area": ("area",)}
 
+# An excess of up to this share of the expected count is never a hotspot, however certain it is.
+TOLERATED_EXCESS = 0.2
+
 _FINDING = ("first_month", "last_month", "observed", "expected", "relative_risk", "log_likelihood_ratio", "p_value")
 
 
@@ -45,16 +50,15 @@ def scan(events: DataFrame, place: Sequence[str], at: str, max_months: int, alph
 
     If no place has a real excess, the chance of any finding at all is at most about ``alpha``.
     """
-    cells = materialise(events.dropna(subset=[at]).groupBy(*place, month_number(at).alias("month")).count())
+    monthly = events.dropna(subset=[at]).groupBy(*place, month_number(at).alias("month")).count()
+    cells = materialise(monthly.withColumn("size", F.sum("count").over(Window.partitionBy(*place))))
     calendar = _calendar_shares(cells)
     tests = max(1, cells.select(*place).distinct().count() * len(calendar) * max_months)
     one_per_month = local_rows(events.sparkSession, calendar, schema(month=INT, before=DOUBLE, through=DOUBLE))
 
     # The strongest run begins and ends with a month that has events, so months without any need no rows.
     in_order = Window.partitionBy(*place).orderBy("month")
-    counted = cells.join(F.broadcast(one_per_month), "month").withColumns(
-        {"so_far": F.sum("count").over(in_order), "size": F.sum("count").over(Window.partitionBy(*place))}
-    )
+    counted = cells.join(F.broadcast(one_per_month), "month").withColumn("so_far", F.sum("count").over(in_order))
     start = F.struct("month", "before", F.expr("so_far - count AS earlier"))
     runs = (
         counted.withColumn("starts", F.collect_list(start).over(in_order.rangeBetween(1 - max_months, 0)))
@@ -66,11 +70,12 @@ def scan(events: DataFrame, place: Sequence[str], at: str, max_months: int, alph
             "so_far - start.earlier AS observed",
             "size * (through - start.before) AS expected",
         )
-        .where("observed > expected")
+        .withColumn("tolerated", F.col("expected") * (1 + TOLERATED_EXCESS))
+        .where("observed > tolerated")
     )
 
-    observed, expected = F.col("observed"), F.col("expected")
-    tested = runs.withColumn("log_likelihood_ratio", observed * F.log(observed / expected) - (observed - expected))
+    observed, tolerated = F.col("observed"), F.col("tolerated")
+    tested = runs.withColumn("log_likelihood_ratio", observed * F.log(observed / tolerated) - (observed - tolerated))
     tested = tested.withColumn("log_p", _log_poisson_tail() + math.log(tests)).where(F.col("log_p") <= math.log(alpha))
     return _strongest_without_overlap(tested, place).select(
         *place,
@@ -78,15 +83,19 @@ def scan(events: DataFrame, place: Sequence[str], at: str, max_months: int, alph
         _first_day("last").alias("last_month"),
         "observed",
         "expected",
-        (observed / expected).alias("relative_risk"),
+        (observed / F.col("expected")).alias("relative_risk"),
         "log_likelihood_ratio",
         F.exp("log_p").alias("p_value"),
     )
 
 
 def _calendar_shares(cells: DataFrame) -> list[dict]:
-    """For each month with events, the share of all events ``before`` it and ``through`` its end."""
-    totals = sorted(cells.groupBy("month").sum("count").collect())
+    """For each month with events, the usual share of a place's events ``before`` it and ``through`` its end.
+
+    Places count by the square root of their size. Otherwise one vast surge would take so large a share that
+    every other month looked busy everywhere else.
+    """
+    totals = sorted(cells.groupBy("month").agg(F.expr("sum(count / sqrt(size))")).collect())
     running = list(accumulate((total for _, total in totals), initial=0))
     return [
         {"month": month, "before": running[index] / running[-1], "through": running[index + 1] / running[-1]}
@@ -95,13 +104,13 @@ def _calendar_shares(cells: DataFrame) -> list[dict]:
 
 
 def _log_poisson_tail() -> Column:
-    """A close upper bound on the log of the chance of at least ``observed`` events, where ``expected`` is less.
+    """A close upper bound on the log of the chance of at least ``observed`` events, if ``tolerated`` are usual.
 
     Stirling's formula bounds the first term of the tail, and a geometric series bounds the others.
     """
     observed = F.col("observed")
     first_term = -F.col("log_likelihood_ratio") - F.log(2 * math.pi * observed) / 2
-    return first_term - F.log1p(-F.col("expected") / (observed + 1))
+    return first_term - F.log1p(-F.col("tolerated") / (observed + 1))
 
 
 def _strongest_without_overlap(runs: DataFrame, place: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import days_between, month_start, timestamp
+from beatbook.functions.dates import SECONDS_PER_DAY, days_between, month_start, seconds_between, timestamp
 from beatbook.functions.text import plain
 from beatbook.operators.joins import join_lookup, union_all
 from beatbook.operators.reshape import axis_labels, missing_points
@@ -15,8 +15,8 @@ from beatbook.operators.running import SlicedWindow
 from beatbook.plans import quality
 from beatbook.plans.layouts import CRIME_KEY, UPDATE_ORDER
 from beatbook.plans.staging import conformed
+from beatbook.runtime.scratch import materialise
 from beatbook.sources.exports import Tables
-from beatbook.sources.scratch import materialise
 
 
 def monthly_backlog(crimes: DataFrame) -> DataFrame:
@@ -120,8 +120,9 @@ def status_moves(updates: DataFrame) -> DataFrame:
     spell_starts = materialise(timeline.changes(history, ["status"]))
     moves = timeline.previous(spell_starts, ["status"], "before").where("before IS NOT NULL")
     kinds = moves.groupBy("source_system", F.expr("before.status AS from_status"), F.expr("status AS to_status"))
+    seconds = seconds_between(F.col("before.changed_at"), F.col("changed_at"))
     return kinds.agg(
         F.count("*").alias("transitions"),
         F.count_distinct("crime_id").alias("crimes"),
-        F.avg(days_between(F.col("before.changed_at"), F.col("changed_at"))).alias("mean_days"),
+        (F.sum(seconds).cast("double") / F.count("*") / SECONDS_PER_DAY).alias("mean_days"),
     )

@@ -17,10 +17,10 @@ from beatbook.plans import audits, dashboards, reports
 from beatbook.plans.deliveries import merge_deliveries
 from beatbook.plans.mart import LAYERS, Mart
 from beatbook.queries import analysis, auditing, changes, cleaning, learning, loading, reporting, streams
-from beatbook.session import build_session
+from beatbook.runtime.session import build_session
 from beatbook.sources.exports import Exports
-from beatbook.sources.extract import FORMATS, write_extract
-from beatbook.sources.tables import Warehouse
+from beatbook.storage.extract import FORMATS, write_extract
+from beatbook.storage.tables import Warehouse
 from beatbook.streaming.intake import CurrentCrimes, PrcsStaging, QualityRouting
 from beatbook.streaming.monitoring import DailyActivity, SevereOpenAlerts, StationTotals
 

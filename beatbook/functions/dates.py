@@ -44,15 +44,19 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact time from ``start`` to ``end``, as a decimal."""
+    return (end - start).cast("decimal(18, 6)")
+
+
 def epoch_micros(moment: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to the timestamp, with every day 24 hours long."""
-    seconds = (moment - timestamp(datetime(1970, 1, 1))).cast("decimal(19, 6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+    return (seconds_between(timestamp(datetime(1970, 1, 1)), moment) * MICROS_PER_SECOND).cast("bigint")
 
 
 def days_between(start: Column, end: Column) -> Column:
     """The time from ``start`` to ``end`` in days of 24 hours, with fractions."""
-    return (end - start).cast("decimal(19, 6)").cast("double") / SECONDS_PER_DAY
+    return seconds_between(start, end).cast("double") / SECONDS_PER_DAY
 
 
 def register_sql_functions(spark: SparkSession) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.measures import holds
 from beatbook.models.evaluation import Predictions
 from beatbook.plans.layouts import CRIME_KEY
-from beatbook.sources.scratch import materialise
+from beatbook.runtime.scratch import materialise
 
 OUTCOME = "closed_in_30_days"
 _DEADLINE = timedelta(days=30)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beatbook.models.evaluation import Predictions
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.reshape import axis_labels
-from beatbook.sources.scratch import materialise
+from beatbook.runtime.scratch import materialise
 
 # From the widest place to the narrowest.
 _PLACES = ("region_id", "station_id", "crime_location")

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.sources.tables import Warehouse
+from beatbook.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -15,7 +15,7 @@ from beatbook.functions.dates import month_number
 from beatbook.models.evaluation import Predictions
 from beatbook.operators.joins import union_all
 from beatbook.operators.reshape import missing_points
-from beatbook.sources.scratch import materialise
+from beatbook.runtime.scratch import materialise
 
 _HISTORY_MONTHS = 96
 

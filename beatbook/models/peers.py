@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatbook.errors import BeatbookError
 from beatbook.operators.ranking import top_k
-from beatbook.sources.scratch import materialise
+from beatbook.runtime.scratch import materialise
 
 _ATTEMPTS = 20
 _MAX_ITERATIONS = 500

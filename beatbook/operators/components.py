@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.joins import join_lookup
-from beatbook.sources.scratch import Scratch, materialise
+from beatbook.runtime.scratch import Scratch, materialise
 
 EDGES_PER_TASK = 1_000_000
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.dates import month_start
 from beatbook.operators.merge import newest_per_key
 from beatbook.operators.running import SlicedWindow
-from beatbook.sources.scratch import Scratch
+from beatbook.runtime.scratch import Scratch
 
 
 def dated_versions(

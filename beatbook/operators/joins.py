@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.sketches import frequent_values
-from beatbook.session import shuffle_partitions
+from beatbook.runtime.session import shuffle_partitions
 
 # At most about a thousand keys count as hot, and each is spread over at most this many tasks. That leaves no
 # key with more than a thousandth of the rows in one task; adaptive execution evens out the rest.

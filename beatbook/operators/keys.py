@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.sources.scratch import Scratch
+from beatbook.runtime.scratch import Scratch
 
 # monotonically_increasing_id() holds the row's place within its partition in this many low bits.
 _PLACE_BITS = 33

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.sources.scratch import materialise
+from beatbook.runtime.scratch import materialise
 
 
 @dataclass(frozen=True)

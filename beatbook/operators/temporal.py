@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.dates import epoch_micros, micros
 from beatbook.operators.joins import join_lookup
-from beatbook.sources.scratch import materialise
+from beatbook.runtime.scratch import materialise
 
 # A bucket is this many times as long as the time looked across. Only rows near its edge are copied next door.
 _BUCKET_SPANS = 4

@@ -17,7 +17,7 @@ from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, STAGING
 from beatbook.plans.mart import Mart
 from beatbook.plans.staging import conformed
 from beatbook.plans.vocabulary import PRCS, WALES, is_closed
-from beatbook.session import local_rows
+from beatbook.runtime.session import local_rows
 from beatbook.sources.exports import Tables
 from beatbook.sources.schemas import BIGINT, EXPORT_TABLES, SCHEMAS, TEXT, UPDATES, schema
 
@@ -147,7 +147,8 @@ def reconcile(tables: Tables, mart: Mart) -> DataFrame:
     """
     ledger = {system: dict.fromkeys(_LEDGER_COUNTS, 0) for system in CRIME_TABLES}
     for entry in _ledger_entries(tables, mart).collect():
-        ledger[entry.source_system] |= {name: entry[name] for name in _LEDGER_COUNTS if entry[name] is not None}
+        counts = ledger.setdefault(entry.source_system, dict.fromkeys(_LEDGER_COUNTS, 0))
+        counts |= {name: entry[name] for name in _LEDGER_COUNTS if entry[name] is not None}
 
     for system, counts in ledger.items():
         for total, parts in _BALANCES:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.keyed import KeyedTable
 from beatbook.operators.merge import tally
 from beatbook.plans.layouts import STAGING, UPDATE_ORDER
 from beatbook.plans.staging import updated_crimes
-from beatbook.session import local_rows
+from beatbook.runtime.scratch import Scratch
+from beatbook.runtime.session import local_rows
 from beatbook.sources.exports import Tables
 from beatbook.sources.schemas import BIGINT, INT, TEXT, UPDATES, schema
-from beatbook.sources.scratch import Scratch
-from beatbook.sources.tables import Warehouse
+from beatbook.storage.keyed import KeyedTable
+from beatbook.storage.tables import Warehouse
 
 DELIVERY_AUDIT = "delivery_audit"
 _AUDIT_SCHEMA = schema(

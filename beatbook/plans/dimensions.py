@@ -14,11 +14,11 @@ from beatbook.functions.dates import date_parts
 from beatbook.functions.measures import names_where
 from beatbook.operators.constraints import incomplete_rows
 from beatbook.operators.joins import join_lookup
-from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.plans.layouts import CRIME_KEY, DIMENSIONS
 from beatbook.plans.transforms import DATE_ROLES, REPORTED, TRANSFORMS
-from beatbook.session import concurrently
-from beatbook.sources.tables import Notes, Warehouse
+from beatbook.runtime.session import concurrently
+from beatbook.storage.keyed import KeyedTable, Layout
+from beatbook.storage.tables import Notes, Warehouse
 
 Members = Mapping[str, DataFrame]
 """The rows of some dimensions, by the foreign key that leads to each."""

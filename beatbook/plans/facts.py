@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from beatbook.functions.measures import any_flag, is_selected, threshold_flag
 from beatbook.operators.constraints import dangling_keys, refuse
 from beatbook.operators.joins import union_all
-from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.plans.dimensions import Members, read_dimensions, resolve_dimension_keys
 from beatbook.plans.layouts import CLOSURE_FACT, DIMENSIONS, FACT, STATUS_FACT, VOLUME_FACT
 from beatbook.plans.transforms import CLOSED, DATE_ROLES, REPORTED
 from beatbook.plans.vocabulary import HIGHEST_SCORE, is_closed, severity_score
-from beatbook.sources.tables import Notes, Warehouse
+from beatbook.storage.keyed import KeyedTable, Layout
+from beatbook.storage.tables import Notes, Warehouse
 
 DEFAULT_VOLUME_THRESHOLD = 100
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from beatbook.operators.keyed import Layout
 from beatbook.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, schema
+from beatbook.storage.keyed import Layout
 
 # Each system numbers its crimes on its own, so an id means nothing without its system.
 CRIME_KEY = ("source_system", "crime_id")

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampType
 
 from beatbook.operators.joins import union_all
-from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.operators.merge import absent_rows
 from beatbook.plans import quality
 from beatbook.plans.dimensions import load_dimension, transform_of
@@ -27,10 +26,11 @@ from beatbook.plans.staging import merge_into_staging, prcs_crimes, updated_crim
 from beatbook.plans.star import Star
 from beatbook.plans.transforms import TRANSFORMS
 from beatbook.plans.widths import overlong_text, summarise_widths
-from beatbook.session import concurrently, local_rows
+from beatbook.runtime.session import concurrently, local_rows
 from beatbook.sources.exports import Exports, Tables
 from beatbook.sources.schemas import BIGINT, EXPORT_TABLES, INT, TEXT, UPDATES, schema
-from beatbook.sources.tables import Notes, Table, Warehouse, count_rows
+from beatbook.storage.keyed import KeyedTable, Layout
+from beatbook.storage.tables import Notes, Table, Warehouse, count_rows
 
 log = logging.getLogger(__name__)
 

@@ -20,7 +20,7 @@ from beatbook.operators.ranking import period_change, sort_report, top_k
 from beatbook.operators.reshape import axis_labels, cross_tabulate, missing_points
 from beatbook.plans.star import Star
 from beatbook.plans.vocabulary import SEVERITY_SCORES, severity_name
-from beatbook.sources.scratch import materialise
+from beatbook.runtime.scratch import materialise
 
 Selection = Collection[str | None] | None
 """The members to keep, or ``None`` for all of them."""

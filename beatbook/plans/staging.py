@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from beatbook.functions.dates import timestamp
 from beatbook.functions.text import empty_to_null, full_name
 from beatbook.operators.joins import join_lookup
-from beatbook.operators.keyed import KeyedTable
 from beatbook.operators.merge import newest_per_key
 from beatbook.plans.layouts import CRIME_COLUMNS, CRIME_KEY, STAGING, UPDATE_ORDER
 from beatbook.plans.vocabulary import (
@@ -29,7 +28,8 @@ from beatbook.plans.vocabulary import (
 )
 from beatbook.sources.exports import Tables
 from beatbook.sources.schemas import SCHEMAS, TEXT, UPDATES
-from beatbook.sources.tables import Notes, Warehouse, fit_to
+from beatbook.storage.keyed import KeyedTable
+from beatbook.storage.tables import Notes, Warehouse, fit_to
 
 # The staging name of each source column that has another name in its own system.
 STAGING_NAMES = {

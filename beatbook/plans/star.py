@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.measures import is_selected, percentage
 from beatbook.operators.joins import fits_broadcast, join_lookup
-from beatbook.operators.keyed import Layout
 from beatbook.plans.dimensions import Members, read_dimensions
 from beatbook.plans.layouts import DIMENSIONS, FACT
 from beatbook.plans.vocabulary import HIGHEST_SCORE
+from beatbook.runtime.scratch import materialise
 from beatbook.sources.schemas import BIGINT, INT, TEXT, schema
-from beatbook.sources.scratch import materialise
-from beatbook.sources.tables import Warehouse
+from beatbook.storage.keyed import Layout
+from beatbook.storage.tables import Warehouse
 
 REPORTING_VIEW = "reporting_view"
 

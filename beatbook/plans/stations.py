@@ -11,15 +11,15 @@ from beatbook.functions.dates import timestamp
 from beatbook.functions.text import title_case
 from beatbook.operators.history import dated_versions, with_version_as_of
 from beatbook.operators.joins import join_lookup
-from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.operators.merge import newest_per_key
 from beatbook.plans.layouts import UPDATE_ORDER
 from beatbook.plans.staging import conform, conformed
 from beatbook.plans.vocabulary import PRCS, WALES
+from beatbook.runtime.scratch import Scratch
 from beatbook.sources.exports import Tables
 from beatbook.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, UPDATES, schema
-from beatbook.sources.scratch import Scratch
-from beatbook.sources.tables import Warehouse, fit_to
+from beatbook.storage.keyed import KeyedTable, Layout
+from beatbook.storage.tables import Warehouse, fit_to
 
 STATION_KEY = ("source_system", "station_id")
 TRACKED = ("station_name", "region_id")

@@ -83,7 +83,7 @@ HOTSPOT_CONCENTRATION_SQL = over_layers("""
     SELECT region_name, year, sum(crimes)::BIGINT AS total_crime, count(*) AS areas,
         min(place) FILTER (4 * so_far >= whole) AS areas_for_quarter,
         min(place) FILTER (2 * so_far >= whole) AS areas_for_half,
-        (count(*) + 1 - 2 * sum(place * crimes) / sum(crimes)) / count(*) AS gini
+        ((2 * count(*) + 1) * sum(crimes) - 2 * sum(place * crimes)) / sum(crimes) / count(*) - 1 AS gini
     FROM (
         SELECT *, row_number() OVER worst_first AS place, sum(crimes) OVER worst_first AS so_far,
             sum(crimes) OVER (PARTITION BY region_name, year) AS whole

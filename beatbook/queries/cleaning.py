@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.joins import union_all
-from beatbook.operators.keyed import KeyedTable
 from beatbook.operators.merge import CHANGED, KEPT, UNCHANGED
 from beatbook.operators.reshape import split_vertically
 from beatbook.plans import quality, staging
 from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, STAGED_COLUMNS, STAGING
 from beatbook.queries.layers_sql import CRIME_FIELDS, over_layers
 from beatbook.queries.workspace import consolidated_crimes, own_mart, staged_crimes, warehouse_at
-from beatbook.session import concurrently
+from beatbook.runtime.session import concurrently
 from beatbook.sources.exports import Exports, Tables
 from beatbook.sources.schemas import PRCS_TABLES, WALES_TABLES
+from beatbook.storage.keyed import KeyedTable
 
 # The columns of a crime that most questions are about.
 HOT_COLUMNS = (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.operators.merge import CHANGED, UNCHANGED
 from beatbook.plans import facts, layouts, transforms
 from beatbook.plans.dimensions import load_dimension, load_dimensions, read_dimensions, transform_of
@@ -14,6 +13,7 @@ from beatbook.plans.star import Star
 from beatbook.queries.layers_sql import PLAIN_STATUS, SEVERITY_SCORE, over_layers
 from beatbook.queries.workspace import consolidated_crimes, crimes_after_updates, own_mart, warehouse_at
 from beatbook.sources.exports import Exports
+from beatbook.storage.keyed import KeyedTable, Layout
 
 _LOCATION_LABELS = ("region_id", "region_name", "area")
 _TIME_LABELS = ("year", "month", "day")

@@ -11,9 +11,9 @@ from beatbook.plans.reports import Selection
 from beatbook.plans.star import REPORTING_VIEW, REPORTING_VIEW_SCHEMA
 from beatbook.queries.layers_sql import over_layers
 from beatbook.queries.workspace import loaded_star, warehouse_at
+from beatbook.runtime.scratch import fresh_path
 from beatbook.sources.exports import Exports
-from beatbook.sources.extract import read_extract, write_extract
-from beatbook.sources.scratch import fresh_path
+from beatbook.storage.extract import read_extract, write_extract
 
 _COUNTS = "count(*) AS crime_count, sum(total_crime)::BIGINT AS incidents"
 _TOTAL = "sum(total_crime)::BIGINT AS total_crime"

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.plans.layouts import CONSOLIDATED, STAGING
 from beatbook.plans.mart import Mart
 from beatbook.plans.star import Star
+from beatbook.runtime.scratch import application_folder, fresh_path
 from beatbook.sources.exports import Exports
 from beatbook.sources.schemas import EXPORT_TABLES, UPDATES
-from beatbook.sources.scratch import application_folder, fresh_path
-from beatbook.sources.tables import Warehouse
+from beatbook.storage.tables import Warehouse
 
 _one_loader = threading.Lock()
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.errors import BeatbookError
-from beatbook.sources.files import FileSystem, OwnFolder
+from beatbook.runtime.files import FileSystem, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

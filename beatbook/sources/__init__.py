@@ -1 +1 @@
-"""Reading the source systems' exports, and storing tables, extracts and intermediate results."""
+"""The source systems' tables: their declared schemas, and reading them from files or a catalog."""

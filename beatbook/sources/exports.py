@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatbook.errors import SchemaMismatch
-from beatbook.session import concurrently
-from beatbook.sources.files import FileSystem
+from beatbook.runtime.files import FileSystem
+from beatbook.runtime.session import concurrently
 from beatbook.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, DataFrame]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatbook.errors import TableNotPublished
-from beatbook.sources.files import FileSystem
+from beatbook.runtime.files import FileSystem
 
 # RFC 4180 quoting, with the settings under which any text survives unchanged. A null is an empty field and an
 # empty string a pair of quotes. The fixed line separator keeps carriage returns inside values as they are.

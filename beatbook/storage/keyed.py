@@ -24,10 +24,10 @@ from beatbook.operators.merge import (
     merge_outcomes,
     tally,
 )
-from beatbook.session import together
+from beatbook.runtime.scratch import Scratch
+from beatbook.runtime.session import together
 from beatbook.sources.schemas import INT, TEXT
-from beatbook.sources.scratch import Scratch
-from beatbook.sources.tables import Audit, Notes, Version, Warehouse, fit_to
+from beatbook.storage.tables import Audit, Notes, Version, Warehouse, fit_to
 
 log = logging.getLogger(__name__)
 

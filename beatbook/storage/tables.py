@@ -26,8 +26,8 @@ from pyspark.sql.types import StructType
 from beatbook.errors import ConcurrentWrite, SchemaMismatch, TableNotPublished
 from beatbook.functions.measures import is_selected
 from beatbook.operators.merge import overlay
-from beatbook.session import local_rows
-from beatbook.sources.files import FileSystem
+from beatbook.runtime.files import FileSystem
+from beatbook.runtime.session import local_rows
 
 _VERSIONS = "_versions"
 _DATA_PREFIX = "data-"

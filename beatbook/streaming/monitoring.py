@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from beatbook.functions.dates import epoch_micros, micros
 from beatbook.functions.measures import holds
 from beatbook.operators.joins import union_all
-from beatbook.operators.keyed import KeyedTable, Layout
 from beatbook.operators.merge import newest_per_key
 from beatbook.plans.layouts import CRIME_KEY, UPDATE_ORDER
 from beatbook.plans.vocabulary import SEVERITY_BY_OFFENCE, is_closed
-from beatbook.session import local_rows, together
+from beatbook.runtime.scratch import Scratch
+from beatbook.runtime.session import local_rows, together
 from beatbook.sources.schemas import BIGINT, BOOLEAN, DATE, INT, SCHEMAS, TEXT, TIMESTAMP, UPDATES, schema
-from beatbook.sources.scratch import Scratch
+from beatbook.storage.keyed import KeyedTable, Layout
 from beatbook.streaming.job import StreamJob
 from beatbook.streaming.sinks import append_unseen
 

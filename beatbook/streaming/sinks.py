@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.merge import absent_rows
-from beatbook.sources.tables import Table
+from beatbook.storage.tables import Table
 
 
 def id_range(rows: DataFrame, key: str) -> tuple[int | None, int | None]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from beatbook.session import local_rows
+from beatbook.runtime.session import local_rows
 from beatbook.sources.schemas import SCHEMAS
 
 

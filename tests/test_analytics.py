@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from beatbook.analytics.significance import scan
+from beatbook.analytics.significance import TOLERATED_EXCESS, scan
 from beatbook.queries import analysis
 from beatbook.queries.layers_sql import over_layers
 from tests.helpers import bag, frame, groups_of, one_edit_apart, run_sql, tuples
@@ -144,6 +144,11 @@ def test_planted_surges_are_found_with_their_periods(spark):
     )
 
 
+def test_one_vast_surge_does_not_make_other_places_look_busy(spark):
+    found = scan(simulated_events(spark, {(29, 20): 400}), ["place"], "at", max_months=6, alpha=0.05)
+    assert bag(found.select("place", "first_month")) == bag([(29, date(2021, 9, 1))])
+
+
 def test_findings_in_the_exports_have_the_right_counts_and_safe_p_values(spark, sample_exports):
     monthly = """
         SELECT source_system, station_id, date_trunc('month', report_date)::DATE, count(*) FROM clean_rows
@@ -156,12 +161,15 @@ def test_findings_in_the_exports_have_the_right_counts_and_safe_p_values(spark,
 
     assert {row.level for row in findings} == {"station", "area"}
     assert cells[0][:2] in stations
+    sizes = Counter()
+    for station, _, crimes in cells:
+        sizes[station] += crimes
     for (station, _), row in stations.items():
         period = [(place, n) for place, month, n in cells if row.first_month <= month <= row.last_month]
-        share = sum(n for place, _, n in cells if place == station) / sum(n for *_, n in cells)
+        share = sum(n / math.sqrt(sizes[place]) for place, n in period) / sum(map(math.sqrt, sizes.values()))
         assert row.observed == sum(n for place, n in period if place == station)
-        assert row.expected == pytest.approx(share * sum(n for _, n in period))
+        assert row.expected == pytest.approx(share * sizes[station])
 
-        terms = (n * math.log(row.expected) - row.expected - math.lgamma(n + 1) for n in range(row.observed, 2000))
-        exact = tests * sum(map(math.exp, terms))
+        mean = row.expected * (1 + TOLERATED_EXCESS)
+        exact = tests * sum(math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in range(row.observed, 2000))
         assert exact <= row.p_value <= min(1.1 * exact, 0.05)

@@ -16,7 +16,7 @@ from beatbook.plans.mart import AUDIT_TABLE, DIMENSION_TABLES, TABLES, WIDTH_REP
 from beatbook.plans.staging import prcs_window
 from beatbook.queries import auditing, cleaning, loading
 from beatbook.sources.schemas import UPDATES
-from beatbook.sources.tables import Table
+from beatbook.storage.tables import Table
 from tests.awkward import awkward_tables
 from tests.helpers import assert_matches_sql, bag, deliver, plan_of, run_sql, write_exports
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from beatbook import Warehouse
 from beatbook.errors import ConstraintViolation
 from beatbook.operators import constraints
-from beatbook.operators.keyed import KeyedTable, Layout, rows_merged
 from beatbook.operators.keys import with_dense_keys
 from beatbook.operators.merge import merge_outcomes, merge_upsert, newest_per_key, update_where
+from beatbook.runtime.scratch import Scratch
 from beatbook.sources.schemas import BIGINT, TEXT, schema
-from beatbook.sources.scratch import Scratch
+from beatbook.storage.keyed import KeyedTable, Layout, rows_merged
 from tests.helpers import bag, frame, plan_of
 
 ITEMS = Layout("items", schema(key=BIGINT, code=TEXT, label=TEXT), ["code"], surrogate_key="key", gapless=True)

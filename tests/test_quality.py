@@ -8,7 +8,7 @@ import pytest
 
 from beatbook.plans import quality
 from beatbook.plans.layouts import STAGING
-from beatbook.session import local_rows
+from beatbook.runtime.session import local_rows
 
 
 def day(month: int, number: int) -> datetime:

@@ -11,7 +11,7 @@ from beatbook.plans import dashboards, reports
 from beatbook.plans.star import REPORTING_VIEW_SCHEMA
 from beatbook.queries import reporting
 from beatbook.queries.workspace import loaded_star
-from beatbook.sources.extract import read_extract, write_extract
+from beatbook.storage.extract import read_extract, write_extract
 from tests.helpers import assert_matches_sql, bag, plan_of
 
 

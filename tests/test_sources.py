@@ -1,36 +1,15 @@
-"""Reading exports, publishing tables, CSV extracts and the shared folder."""
+"""Reading source tables from files and from the catalog."""
 
 from __future__ import annotations
 
-import shutil
-from pathlib import Path
-from types import SimpleNamespace
-from urllib.parse import urlparse
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from beatbook import Exports, Warehouse
-from beatbook.errors import BeatbookError, ConcurrentWrite, SchemaMismatch, TableNotPublished
+from beatbook import Exports
+from beatbook.errors import SchemaMismatch
 from beatbook.sources.catalog import catalog_tables
-from beatbook.sources.extract import FORMATS, current_extract, read_csv, read_extract, write_extract
-from beatbook.sources.scratch import Scratch, materialise, shared_folder
-from tests.helpers import bag, deliver, frame
-
-
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, tmp_path / "warehouse")
-
-
-@pytest.fixture
-def pairs(spark):
-    return lambda *rows: frame(spark, "id bigint, year int", rows)
-
-
-def refuse_everything(written):
-    raise BeatbookError("refused")
+from tests.helpers import bag, deliver
 
 
 @pytest.mark.parametrize(
@@ -63,146 +42,3 @@ def test_the_fingerprint_changes_with_the_files_of_its_tables_only(spark, tmp_pa
     assert exports.fingerprint(["pl_area"]) == first
     deliver(tmp_path, "pl_area", [])
     assert exports.fingerprint(["pl_area"]) != first
-
-
-def test_a_table_cannot_be_read_before_it_is_published(warehouse, pairs):
-    table = warehouse.table("t")
-    with pytest.raises(BeatbookError, match="refused"):
-        table.replace(pairs((1, 1)), audit=refuse_everything)
-    with pytest.raises(TableNotPublished):
-        table.read()
-
-
-def test_a_refused_write_leaves_the_table_as_it_was(warehouse, pairs):
-    table = warehouse.table("t")
-    table.replace(pairs((1, 1)), notes={"step": 1})
-    with pytest.raises(BeatbookError):
-        table.append(pairs((2, 2)), audit=refuse_everything, notes={"step": 2})
-    assert bag(table.read()) == bag([(1, 1)])
-    assert table.note("step") == 1
-    assert len(table.unused_folders()) == 1
-
-
-def test_a_table_can_be_replaced_by_a_function_of_itself_while_readers_keep_their_version(warehouse, pairs):
-    before = warehouse.store("t", pairs((1, 1)))
-    after = warehouse.store("t", before.selectExpr("id + 1 AS id", "year"))
-    assert (bag(before), bag(after)) == (bag([(1, 1)]), bag([(2, 1)]))
-
-
-def test_appending_fills_missing_columns_and_rejects_unknown_ones(warehouse, pairs):
-    table = warehouse.table("t")
-    table.create(pairs().schema)
-    table.append(pairs((1, 1)).select("id"))
-    with pytest.raises(SchemaMismatch, match="no column extra"):
-        table.append(pairs((2, 2)).toDF("id", "extra"))
-    assert bag(table.read()) == bag([(1, None)])
-
-
-def test_the_second_of_two_simultaneous_writers_fails(warehouse, pairs):
-    def overtaken(written):
-        return warehouse.table("t").replace(pairs((2, 2))).metrics
-
-    with pytest.raises(ConcurrentWrite):
-        warehouse.table("t").replace(pairs((1, 1)), audit=overtaken)
-    assert bag(warehouse.read("t")) == bag([(2, 2)])
-
-
-def test_replacing_partitions_touches_no_other_file(warehouse, pairs):
-    table = warehouse.table("t", partition_by="year")
-    table.replace(pairs((1, 2023), (2, 2024), (3, 24), (4, None), (5, 2025)))
-    untouched = {path for path in table.read().inputFiles() if "year=2023" in path or "year=2024" in path}
-
-    table.replace_partitions(pairs((6, 24), (7, None), (8, 2023)), [24, None, 2025])
-
-    assert bag(table.read()) == bag([(1, 2023), (2, 2024), (6, 24), (7, None)])
-    assert untouched <= set(table.read().inputFiles())
-
-
-def test_amendments_rewrite_the_table_only_once_they_are_many(spark, warehouse):
-    def rows(first: int, last: int, seed: int):
-        return spark.range(first, last, numPartitions=1).selectExpr("id", f"xxhash64(id, {seed}) AS value")
-
-    table = warehouse.table("t")
-    original = table.replace(rows(0, 5000, 0)).folders
-    table.amend(rows(0, 10, 1), ["id"])
-    assert table.amend(rows(5, 20, 2).union(rows(5000, 5001, 2)), ["id"]).folders == original
-    expected = bag(rows(0, 5, 1)) + bag(rows(5, 20, 2)) + bag(rows(5000, 5001, 2))
-    assert bag(table.read()) == expected + bag(rows(20, 5000, 0))
-
-    assert table.amend(rows(20, 5000, 3), ["id"]).amendments == []
-    assert bag(table.read()) == expected + bag(rows(20, 5000, 3))
-
-
-def test_compacting_keeps_rows_and_notes(warehouse, pairs):
-    table = warehouse.table("t")
-    for number in range(3):
-        appended = table.append(pairs((number, 1)), notes={"step": number})
-    compacted = table.compact()
-    assert (len(compacted.folders), compacted.rows_as_of, compacted.notes) == (1, appended.number, {"step": 2})
-    assert bag(table.read()) == bag([(0, 1), (1, 1), (2, 1)])
-    assert len(table.unused_folders()) == 3
-
-
-def test_many_appends_do_not_leave_as_many_folders(warehouse, pairs):
-    table = warehouse.table("t")
-    for number in range(34):
-        version = table.append(pairs((number, 1)), audit=None)
-    assert len(version.folders) < 20
-    assert bag(table.read()) == bag((number, 1) for number in range(34))
-
-
-def test_a_branch_starts_as_its_base_and_never_changes_it(warehouse, pairs, tmp_path):
-    warehouse.store("t", pairs((1, 1)))
-    branch = warehouse.branch(tmp_path / "branch")
-    branch.table("t").append(pairs((2, 2)))
-    assert (bag(warehouse.read("t")), bag(branch.read("t"))) == (bag([(1, 1)]), bag([(1, 1), (2, 2)]))
-
-
-def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, pairs, tmp_path):
-    warehouse.store("t", pairs((1, 1)))
-    rows = Warehouse(spark, shutil.copytree(warehouse.path, tmp_path / "backup")).read("t")
-    assert bag(rows) == bag([(1, 1)])
-    assert all("/backup/" in path for path in rows.inputFiles())
-
-
-@pytest.mark.parametrize("file_format", FORMATS)
-def test_any_text_survives_an_extract(spark, tmp_path, file_format):
-    # Deliberately troublesome text, made up for this test.
-    texts = [None, "", " ", " a ", "\t", "a,b", '"', '""', 'a"b"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", "#c"]
-    texts += ["null", "NULL", "\\N", "007", "1e3", "﻿ŵ𝒬", "a\0b", "x" * 100_000]
-    rows = frame(spark, "a string, n int, b string", [(text, None, text) for text in texts] * 2).repartition(3)
-    write_extract(rows, str(tmp_path), file_format)
-    assert bag(read_extract(spark, str(tmp_path), rows.schema, file_format)) == bag(rows)
-
-
-def test_a_new_export_replaces_the_old_one_only_when_complete(spark, tmp_path, pairs):
-    first = write_extract(pairs((1, 1)), str(tmp_path))
-    (tmp_path / "export-000002").mkdir()
-    assert current_extract(spark, str(tmp_path)) == first
-    write_extract(pairs((2, 2)), str(tmp_path))
-    assert bag(read_extract(spark, str(tmp_path), pairs().schema)) == bag([(2, 2)])
-
-
-@pytest.mark.parametrize("content", ["year,id\n1,2\n", "id,other\n1,2\n", "id\n1\n", "id,year\nmany,2\n"])
-def test_a_file_that_does_not_fit_the_schema_is_refused(spark, tmp_path, pairs, content):
-    (tmp_path / "rows.csv").write_text(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), pairs().schema).select("id").collect()
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
-    shared = urlparse(shared_folder(spark)).path
-    assert all(urlparse(path).path.startswith(shared) for path in materialise(pairs((1, 1))).inputFiles())
-
-
-def test_scratch_results_are_removed_after_use(spark, pairs):
-    with Scratch(spark) as scratch:
-        files = [Path(urlparse(path).path) for path in scratch.materialise(pairs((1, 1))).inputFiles()]
-        assert all(path.exists() for path in files)
-    assert not any(path.exists() for path in files)
-
-
-def test_a_cluster_has_to_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(BeatbookError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)

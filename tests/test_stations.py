@@ -10,7 +10,7 @@ import pytest
 from beatbook import Exports, Warehouse
 from beatbook.plans.stations import CurrentStations, StationHistory, crimes_by_station_version
 from beatbook.queries import changes
-from beatbook.session import local_rows
+from beatbook.runtime.session import local_rows
 from beatbook.sources.schemas import SCHEMAS, UPDATES
 from tests.awkward import awkward_tables
 from tests.helpers import assert_matches_sql, bag, frame

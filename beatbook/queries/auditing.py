@@ -124,8 +124,8 @@ CHECK_WIDTHS_SQL = over_layers("""
 
 def probe_closed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two audits of closed cases that follow the quality split."""
-    staged = staged_crimes(spark, source_dir)
-    return audits.closed_case_probes(staged, quality.routed(staged, quality.GOOD))
+    mart = loaded_mart(spark, source_dir, "staging")
+    return audits.closed_case_probes(mart.staging.read(), mart.read(quality.GOOD))
 
 
 PROBE_CLOSED_SQL = over_layers(f"""

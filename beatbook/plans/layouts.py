@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.sql.types import DataType
+
 from beatbook.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, schema
 from beatbook.storage.keyed import Layout
 
@@ -40,6 +44,9 @@ STAGING = Layout(
     mandatory=CRIME_KEY,
 )
 
+# Date-window extracts lack the columns that the quality rules need, so they are staged apart from the mart.
+WINDOW_STAGING = replace(STAGING, name="window_staging")
+
 CONSOLIDATED = Layout(
     "consolidated",
     schema(gb_id=BIGINT, **CRIME_COLUMNS),
@@ -106,7 +113,7 @@ DIMENSIONS = {
 MEASURES = ("total_crime", "resolved_crime", "unresolved_crime", "escalated_flag", "crime_severity")
 
 
-def _fact(name: str, foreign_keys: list[str], escalated_flag=INT) -> Layout:
+def _fact(name: str, foreign_keys: list[str], escalated_flag: DataType = INT) -> Layout:
     columns = schema(
         fact_crime_key=BIGINT,
         total_crime=BIGINT,

@@ -12,7 +12,7 @@ from beatbook.operators.joins import union_all
 from beatbook.operators.merge import CHANGED, KEPT, UNCHANGED
 from beatbook.operators.reshape import split_vertically
 from beatbook.plans import quality, staging
-from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, STAGED_COLUMNS, STAGING
+from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, STAGED_COLUMNS, WINDOW_STAGING
 from beatbook.queries.layers_sql import CRIME_FIELDS, over_layers
 from beatbook.queries.workspace import consolidated_crimes, own_mart, staged_crimes, warehouse_at
 from beatbook.runtime.session import concurrently
@@ -59,8 +59,8 @@ def stage_date_window(
     into: str | None = None,
 ) -> DataFrame:
     """Append each system's reduced extract of the crimes reported from ``start`` to ``end`` to a new staging table."""
-    exports, table = Exports(spark, source_dir), KeyedTable(warehouse_at(spark, into), STAGING)
-    table.table.create(STAGING.schema)
+    exports, table = Exports(spark, source_dir), KeyedTable(warehouse_at(spark, into), WINDOW_STAGING)
+    table.table.create(WINDOW_STAGING.schema)
     table.insert(staging.prcs_window(exports, start, end, prcs_tag))
     table.insert(staging.wales_window(exports, start, end, wales_tag))
     return table.read().select(*STAGED_COLUMNS)
@@ -90,7 +90,8 @@ STAGE_DATE_WINDOW_SQL = over_layers("""
 def split_quality(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Store each staged crime in the good, bad or quarantine table, and list where it went and which rules it broke."""
     staged = staged_crimes(spark, source_dir)
-    stored = _stored_by_route(spark, {route: quality.routed(staged, route) for route in quality.ROUTES}, into)
+    tables = {route: quality.routed(staged, route) for route in quality.ROUTES}
+    stored = _stored_by_route(warehouse_at(spark, into), tables)
     return stored.select(*CRIME_KEY, "route", *[rule().alias(name) for name, rule in quality.RULES.items()])
 
 
@@ -105,7 +106,7 @@ def repair_bad_rows(
     """Repair and store the bad crimes, and show the columns that the rules look at."""
     repaired = quality.repair(quality.routed(staged_crimes(spark, source_dir), quality.BAD), seed)
     shown = ("report_date", "close_date", "crime_type", "region_name", "crime_status", "crime_severity")
-    return warehouse_at(spark, into).store(quality.BAD, repaired).select(*CRIME_KEY, *shown)
+    return warehouse_at(spark, into).store("repaired_bad", repaired).select(*CRIME_KEY, *shown)
 
 
 REPAIR_BAD_ROWS_SQL = over_layers("""
@@ -118,7 +119,8 @@ def format_names(spark: SparkSession, source_dir: str, *, into: str | None = Non
     staged = staged_crimes(spark, source_dir)
     good, bad = quality.routed(staged, quality.GOOD), quality.repair(quality.routed(staged, quality.BAD))
     tables = {quality.GOOD: quality.title_case_names(good), quality.BAD: quality.title_case_names(bad)}
-    return _stored_by_route(spark, tables, into).select(*CRIME_KEY, "route", *quality.NAME_COLUMNS)
+    stored = _stored_by_route(warehouse_at(spark, into), tables, prefix="formatted_")
+    return stored.select(*CRIME_KEY, "route", *quality.NAME_COLUMNS)
 
 
 FORMAT_NAMES_SQL = over_layers("""
@@ -183,10 +185,8 @@ def _staged(
     return staging.merge_into_staging(warehouse_at(spark, into), extract(exports)).read().select(*STAGED_COLUMNS)
 
 
-def _stored_by_route(spark: SparkSession, tables: Mapping[str, DataFrame], into: str | None) -> DataFrame:
-    warehouse = warehouse_at(spark, into)
-
+def _stored_by_route(warehouse: Warehouse, tables: Mapping[str, DataFrame], prefix: str = "") -> DataFrame:
     def store(route: str) -> DataFrame:
-        return warehouse.store(route, tables[route]).withColumn("route", F.lit(route))
+        return warehouse.store(prefix + route, tables[route]).withColumn("route", F.lit(route))
 
-    return union_all(concurrently(spark, store, tables))
+    return union_all(concurrently(warehouse.spark, store, tables))

@@ -21,7 +21,7 @@ from beatbook.runtime.session import build_session
 from beatbook.sources.exports import Exports
 from beatbook.storage.extract import FORMATS, write_extract
 from beatbook.storage.tables import Warehouse
-from beatbook.streaming.intake import CurrentCrimes, PrcsStaging, QualityRouting
+from beatbook.streaming.intake import CurrentCrimes, MartUpdates, PrcsStaging, QualityRouting
 from beatbook.streaming.monitoring import DailyActivity, SevereOpenAlerts, StationTotals
 
 REPORTS = {
@@ -56,7 +56,7 @@ REPORTS = {
 
 STREAMS = {
     job.name: job
-    for job in (PrcsStaging, CurrentCrimes, QualityRouting, StationTotals, DailyActivity, SevereOpenAlerts)
+    for job in (PrcsStaging, CurrentCrimes, MartUpdates, QualityRouting, StationTotals, DailyActivity, SevereOpenAlerts)
 }
 
 QUERIES = {

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.literals import array_literal
 from beatbook.models.evaluation import Predictions
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.reshape import axis_labels
@@ -22,8 +23,6 @@ _FEATURES = (*_PLACES, _HOUR)
 # A value's own mix of types counts for half once it has this many crimes.
 _BORROWED_CRIMES = 30
 
-_MAX_TYPES = 1000
-
 
 def predict_types(staged: DataFrame, first_test_year: int) -> Predictions:
     """Predict the type of the crimes that lack one, and of the typed crimes from ``first_test_year`` on.
@@ -42,7 +41,7 @@ def predict_types(staged: DataFrame, first_test_year: int) -> Predictions:
 
     counts = training.unpivot("crime_type", list(_FEATURES), "feature", "value")
     counts = materialise(counts.groupBy("feature", "value", "crime_type").count())
-    types = axis_labels(counts, "crime_type", _MAX_TYPES)
+    types = axis_labels(counts, "crime_type")
     totals = dict(counts.where(F.col("feature") == _HOUR).groupBy("crime_type").sum("count").collect())
 
     if types:
@@ -64,7 +63,7 @@ def _time_of_day() -> Column:
 
 def _with_likeliest_type(crimes: DataFrame, counts: DataFrame, totals: dict[str, int]) -> DataFrame:
     """Every mix of types below is an array with one share per type, in the order of ``totals``."""
-    types = F.lit(list(totals))
+    types = array_literal(totals, "string")
     by_type = F.map_from_entries(F.collect_list(F.struct("crime_type", "count")))
     seen = counts.groupBy("feature", "value").agg(by_type.alias("by_type"), F.sum("count").alias("total"))
     in_order = F.transform(types, lambda name: F.coalesce(F.try_element_at("by_type", name), F.lit(0)))
@@ -80,7 +79,8 @@ def _with_likeliest_type(crimes: DataFrame, counts: DataFrame, totals: dict[str,
         weight = F.coalesce(f"seen_{feature}.total", F.lit(0)) + _BORROWED_CRIMES
         return F.zip_with(own, mix, lambda count, share: (count + _BORROWED_CRIMES * share) / weight)
 
-    overall = at_place = F.lit([total / sum(totals.values()) for total in totals.values()])
+    learnt_from = sum(totals.values())
+    overall = at_place = array_literal([total / learnt_from for total in totals.values()], "double")
     for place in _PLACES:
         at_place = refined(at_place, place)
     lift_of_hour = F.zip_with(refined(overall, _HOUR), overall, lambda at_hour, always: at_hour / always)

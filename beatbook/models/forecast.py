@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import month_number
+from beatbook.functions.literals import array_literal
 from beatbook.models.evaluation import Predictions
 from beatbook.operators.joins import union_all
 from beatbook.operators.reshape import missing_points
@@ -48,7 +49,7 @@ def forecast_regions(crimes: DataFrame, year: int) -> Predictions:
         .fillna({"count": 0})
         .withColumn("has_history", F.bool_or((step < 0) & (count > 0)).over(region))
         .where(F.col("has_history") & (step >= steps[0]))
-        .withColumn("curve", F.get(F.from_json(F.lit(str(curve.tolist())), "array<double>"), step + len(history)))
+        .withColumn("curve", F.get(array_literal(curve.tolist(), "double"), step + len(history)))
     )
 
     def fitted(observed: Column) -> Column:

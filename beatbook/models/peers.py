@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.errors import BeatbookError
+from beatbook.functions.literals import array_literal
 from beatbook.operators.ranking import top_k
 from beatbook.runtime.scratch import materialise
 
@@ -62,4 +63,4 @@ def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
 
 
 def _matrix(rows: list[list[float]]) -> Column:
-    return F.from_json(F.lit(str(rows)), "array<array<double>>")
+    return array_literal(rows, "array<double>")

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.literals import array_literal
 from beatbook.runtime.scratch import Scratch
 
 # monotonically_increasing_id() holds the row's place within its partition in this many low bits.
@@ -33,5 +34,5 @@ def with_dense_keys(rows: DataFrame, key: str, scratch: Scratch, after: int = 0)
         return placed.withColumn(key, place + (after + 1))
     sizes = dict(placed.groupBy(partition).count().collect())
     first_keys = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
-    first_key = F.from_json(F.lit(str(list(first_keys))), "array<bigint>")[partition]
+    first_key = array_literal(first_keys, "bigint")[partition]
     return placed.withColumn(key, first_key + place)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from beatbook.errors import BeatbookError
+from beatbook.functions.literals import array_literal
 from beatbook.operators.ranking import top_k
 
 # Enough for every month of the years 1 to 9999, and one more for undated rows.
@@ -59,8 +58,7 @@ def missing_points(points: DataFrame, series: Sequence[str], axis: str, labels:
 
     Each series is compared with the axis on its own, so series and labels are never joined.
     """
-    axis_type = ArrayType(points.schema[axis].dataType)
-    every_label = F.from_json(F.lit(json.dumps(list(labels), default=str)), axis_type)
+    every_label = array_literal(labels, points.schema[axis].dataType.simpleString())
     # Labels are gathered inside structs, because a null label would otherwise be skipped.
     present = F.collect_set(F.struct(axis))[axis]
     gaps = points.groupBy(*series).agg(F.array_except(every_label, present).alias("gaps"))

@@ -86,8 +86,8 @@ def resolve_dimension_keys(crimes: DataFrame, members: Members, date_role: str =
     return resolved
 
 
-def crimes_without_members(crimes: DataFrame, members: Members) -> DataFrame:
+def crimes_without_members(crimes: DataFrame, members: Members, date_role: str = REPORTED) -> DataFrame:
     """One row per crime and ``dimension`` that has no member for it."""
     lacking = names_where({subject(DIMENSIONS[key]): F.isnull(key) for key in members})
-    unresolved = incomplete_rows(resolve_dimension_keys(crimes, members), list(members))
+    unresolved = incomplete_rows(resolve_dimension_keys(crimes, members, date_role), list(members))
     return unresolved.select(*CRIME_KEY, F.explode(lacking).alias("dimension"))

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from beatbook.functions.measures import any_flag, is_selected, threshold_flag
 from beatbook.operators.constraints import dangling_keys, refuse
 from beatbook.operators.joins import union_all
-from beatbook.plans.dimensions import Members, read_dimensions, resolve_dimension_keys
+from beatbook.plans.dimensions import (
+    Members,
+    crimes_without_members,
+    load_dimensions,
+    read_dimensions,
+    resolve_dimension_keys,
+)
 from beatbook.plans.layouts import CLOSURE_FACT, DIMENSIONS, FACT, STATUS_FACT, VOLUME_FACT
 from beatbook.plans.transforms import CLOSED, DATE_ROLES, REPORTED
 from beatbook.plans.vocabulary import HIGHEST_SCORE, is_closed, severity_score
@@ -81,6 +87,20 @@ class Fact:
         table.reload(rows.hint("rebalance", "year"), partitions=years, notes=notes)
         return table
 
+    def reload_years(self, warehouse: Warehouse, crimes: DataFrame, years: Years) -> KeyedTable:
+        """Replace some years after corrections, adding the members that they need. Other years keep their files."""
+        load_dimensions(warehouse, self.of_years(crimes, years))
+        return self.load(warehouse, crimes, years=years)
+
+    def load_if_sound(self, warehouse: Warehouse, crimes: DataFrame) -> DataFrame:
+        """Store and return the crimes for which a dimension lacks a member. Load the fact only if there are none."""
+        members = read_dimensions(warehouse, self.layout.natural_key)
+        unmatched = crimes_without_members(crimes, members, self.date_role)
+        violations = warehouse.store(f"{self.layout.name}_violations", unmatched)
+        if violations.isEmpty():
+            self.load(warehouse, crimes)
+        return violations
+
     def merge(self, warehouse: Warehouse, crimes: DataFrame) -> KeyedTable:
         """Refresh the fact from ``crimes`` by merging, so that groups that still exist keep their surrogate key."""
         members = read_dimensions(warehouse, self.layout.natural_key)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -100,9 +100,13 @@ class Mart:
         cls, spark: SparkSession, mart_dir: str, *, seed: int | None = None, core_only: bool | None = None
     ) -> Mart:
         """The mart in a folder, which may be empty. A setting that is not given stays as the last load had it."""
-        warehouse = Warehouse(spark, mart_dir)
         given = {name: value for name, value in {"seed": seed, "core_only": core_only}.items() if value is not None}
-        return cls(warehouse, **warehouse.table(CONSOLIDATED.name).note("settings", {}) | given)
+        return replace(cls.stored_in(Warehouse(spark, mart_dir)), **given)
+
+    @classmethod
+    def stored_in(cls, warehouse: Warehouse) -> Mart:
+        """The mart in a warehouse, with the settings of its last load."""
+        return cls(warehouse, **warehouse.table(CONSOLIDATED.name).note("settings", {}))
 
     def load(self, exports: Exports, *, through: str = "fact") -> list[str]:
         """Stage both systems' exports, unless these very files were staged last, and refresh the mart."""
@@ -160,7 +164,7 @@ class Mart:
 
     def branch(self, path: str) -> Mart:
         """A mart at ``path`` that starts as this one, for loads that must not change it."""
-        return Mart(self.warehouse.branch(path), self.seed, self.core_only)
+        return replace(self, warehouse=self.warehouse.branch(path))
 
     def compact(self) -> list[str]:
         """Rewrite the tables that updates have left in pieces, and return the folders that no table uses any more."""

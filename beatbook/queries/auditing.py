@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.operators.constraints import missing_values
 from beatbook.plans import audits, quality, stewardship
 from beatbook.plans.deliveries import merge_deliveries
-from beatbook.plans.dimensions import crimes_without_members, read_dimensions
 from beatbook.plans.facts import CRIME_FACT
 from beatbook.plans.layouts import CRIME_KEY
 from beatbook.plans.widths import overlong_text
@@ -74,11 +73,8 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The fact is loaded from those crimes only if there are none.
     """
-    warehouse, crimes = own_mart(spark, source_dir, "dimensions").warehouse, crimes_after_updates(spark, source_dir)
-    violations = warehouse.store("foreign_key_violations", crimes_without_members(crimes, read_dimensions(warehouse)))
-    if violations.isEmpty():
-        CRIME_FACT.load(warehouse, crimes)
-    return violations
+    warehouse = own_mart(spark, source_dir, "dimensions").warehouse
+    return CRIME_FACT.load_if_sound(warehouse, crimes_after_updates(spark, source_dir))
 
 
 CHECK_FOREIGN_KEYS_SQL = over_layers(

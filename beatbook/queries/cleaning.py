@@ -10,30 +10,18 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.joins import union_all
 from beatbook.operators.merge import CHANGED, KEPT, UNCHANGED
-from beatbook.operators.reshape import split_vertically
-from beatbook.plans import quality, staging
+from beatbook.plans import archive, quality, staging
 from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, STAGED_COLUMNS, WINDOW_STAGING
-from beatbook.queries.layers_sql import CRIME_FIELDS, over_layers
+from beatbook.queries.layers_sql import over_layers
 from beatbook.queries.workspace import consolidated_crimes, own_mart, staged_crimes, warehouse_at
 from beatbook.runtime.session import concurrently
 from beatbook.sources.exports import Exports, Tables
 from beatbook.sources.schemas import PRCS_TABLES, WALES_TABLES
 from beatbook.storage.keyed import KeyedTable
 
-# The columns of a crime that most questions are about.
-HOT_COLUMNS = (
-    "report_date",
-    "crime_type",
-    "station_id",
-    "region_id",
-    "crime_location",
-    "crime_status",
-    "crime_severity",
-)
-
 
 def stage_prcs(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
-    """Merge the six PRCS tables into an empty staging table, one row per crime."""
+    """Merge the six PRCS tables into a staging table, one row per crime."""
     return _staged(spark, source_dir, PRCS_TABLES, staging.prcs_crimes, into)
 
 
@@ -41,7 +29,7 @@ STAGE_PRCS_SQL = over_layers("FROM staged_rows WHERE source_system = 'PRCS'")
 
 
 def stage_wales(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
-    """Merge the five Wales tables into an empty staging table, one row per crime."""
+    """Merge the five Wales tables into a staging table, one row per crime."""
     return _staged(spark, source_dir, WALES_TABLES, staging.wales_crimes, into)
 
 
@@ -128,7 +116,7 @@ FORMAT_NAMES_SQL = over_layers("""
 
 
 def consolidate_crimes(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
-    """Clean the staged crimes of both systems and merge them into an empty consolidated table."""
+    """Clean the staged crimes of both systems and merge them into a consolidated table."""
     table = KeyedTable(warehouse_at(spark, into), CONSOLIDATED)
     table.upsert(quality.clean(staged_crimes(spark, source_dir)))
     return table.read()
@@ -161,16 +149,15 @@ CONSOLIDATE_MERGE_UPDATES_SQL = over_layers("FROM recleaned_rows")
 
 
 def split_hot_archive(
-    spark: SparkSession, source_dir: str, *, hot_columns: Sequence[str] = HOT_COLUMNS, into: str | None = None
+    spark: SparkSession, source_dir: str, *, hot_columns: Sequence[str] = archive.HOT_COLUMNS, into: str | None = None
 ) -> DataFrame:
     """Store the consolidated crimes as a narrow table and an archive, and restore them from the two."""
-    crimes, warehouse = consolidated_crimes(spark, source_dir), warehouse_at(spark, into)
-    parts = zip(("crimes_hot", "crimes_archive"), split_vertically(crimes, CRIME_KEY, hot_columns))
-    hot, archive = concurrently(spark, lambda part: warehouse.store(*part), parts)
-    return hot.join(archive, list(CRIME_KEY)).select(*crimes.columns)
+    warehouse = warehouse_at(spark, into)
+    archive.store_split(warehouse, consolidated_crimes(spark, source_dir), hot_columns)
+    return archive.restore(warehouse)
 
 
-SPLIT_HOT_ARCHIVE_SQL = over_layers(f"SELECT {CRIME_FIELDS} FROM clean_rows")
+SPLIT_HOT_ARCHIVE_SQL = CONSOLIDATE_CRIMES_SQL
 
 
 def _staged(

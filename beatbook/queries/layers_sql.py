@@ -12,6 +12,9 @@ import re
 CRIME_FIELDS = """crime_id, report_date, crime_type, station_id, station_name, region_id, region_name, crime_location,
     lead_officer_id, officer_name, close_date, crime_status, escalated_flag, crime_severity, source_system"""
 
+VIEW_FIELDS = """region_name, area, station_name AS city, station_name, year, month, crime_type_name, crime_status,
+    total_crime, resolved_crime, unresolved_crime, escalated_flag, crime_severity"""
+
 PLAIN_STATUS = "nullif(lower(trim(crime_status, ' ')), '')"
 
 SEVERITY_SCORE = "CASE lower(severity_level) WHEN 'high' THEN 3 WHEN 'medium' THEN 2 WHEN 'low' THEN 1 ELSE 0 END"

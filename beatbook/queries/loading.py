@@ -73,7 +73,7 @@ TRANSFORM_STATUS_SQL = over_layers("SELECT source_system, crime_id AS crime_stat
 
 
 def dim_location_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
-    """Load an empty location dimension: one member per source, region, postcode and city."""
+    """Load the location dimension: one member per source, region, postcode and city."""
     return _loaded_dimension(spark, source_dir, layouts.DIM_LOCATION, into)
 
 
@@ -82,7 +82,7 @@ DIM_LOCATION_LOAD_SQL = f"""
 
 
 def dim_time_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
-    """Load an empty time dimension: one member per day on which a crime was reported or closed."""
+    """Load the time dimension: one member per day on which a crime was reported or closed."""
     return _loaded_dimension(spark, source_dir, layouts.DIM_TIME, into)
 
 
@@ -90,7 +90,7 @@ DIM_TIME_LOAD_SQL = f"SELECT DISTINCT year, month, day, quarter FROM ({TRANSFORM
 
 
 def dim_crime_type_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
-    """Load an empty crime type dimension: one member per source, type and severity level."""
+    """Load the crime type dimension: one member per source, type and severity level."""
     return _loaded_dimension(spark, source_dir, layouts.DIM_CRIME_TYPE, into)
 
 
@@ -100,7 +100,7 @@ DIM_CRIME_TYPE_LOAD_SQL = f"""
 
 
 def dim_station_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
-    """Load an empty station dimension: one member per source, station id and name."""
+    """Load the station dimension: one member per source, station id and name."""
     return _loaded_dimension(spark, source_dir, layouts.DIM_STATION, into)
 
 
@@ -109,7 +109,7 @@ DIM_STATION_LOAD_SQL = f"""
 
 
 def dim_status_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
-    """Load an empty status dimension: one member per source and spelling of a status."""
+    """Load the status dimension: one member per source and spelling of a status."""
     return _loaded_dimension(spark, source_dir, layouts.DIM_STATUS, into)
 
 
@@ -212,9 +212,7 @@ PARTITION_BY_YEAR_SQL = over_layers(f"SELECT {_PARTITION_TOTALS} FROM fact_group
 def reload_one_year(spark: SparkSession, source_dir: str, *, year: int = 2024) -> DataFrame:
     """Reload one year of the fact after the feed of updates, leave the others alone, and total each partition."""
     warehouse = own_mart(spark, source_dir).warehouse
-    corrected = facts.CRIME_FACT.of_years(crimes_after_updates(spark, source_dir), [year])
-    load_dimensions(warehouse, corrected)
-    fact = facts.CRIME_FACT.load(warehouse, corrected, years=[year])
+    fact = facts.CRIME_FACT.reload_years(warehouse, crimes_after_updates(spark, source_dir), [year])
     return facts.partition_totals(fact.read()).withColumn("reloaded", F.col("year").eqNullSafe(year))
 
 
@@ -225,7 +223,7 @@ RELOAD_ONE_YEAR_SQL = over_layers(f"""
 
 
 def mart_full_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
-    """Load all sixteen tables of a new mart from the exports, and count what was stored."""
+    """Load all sixteen tables of a mart from the exports, and count what was stored."""
     warehouse = warehouse_at(spark, into)
     load_mart(spark, source_dir, warehouse.path)
     return Mart(warehouse).inventory()

@@ -9,7 +9,7 @@ from beatbook.operators.reshape import list_cells
 from beatbook.plans import dashboards, reports
 from beatbook.plans.reports import Selection
 from beatbook.plans.star import REPORTING_VIEW, REPORTING_VIEW_SCHEMA
-from beatbook.queries.layers_sql import over_layers
+from beatbook.queries.layers_sql import VIEW_FIELDS, over_layers
 from beatbook.queries.workspace import loaded_star, warehouse_at
 from beatbook.runtime.scratch import fresh_path
 from beatbook.sources.exports import Exports
@@ -28,10 +28,7 @@ def reporting_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table(REPORTING_VIEW)
 
 
-REPORTING_VIEW_SQL = over_layers("""
-    SELECT region_name, area, station_name AS city, station_name, year, month, crime_type_name, crime_status,
-        total_crime, resolved_crime, unresolved_crime, escalated_flag, crime_severity
-    FROM fact_groups""")
+REPORTING_VIEW_SQL = over_layers(f"SELECT {VIEW_FIELDS} FROM fact_groups")
 
 
 def extract_export_import(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:

@@ -130,6 +130,8 @@ class KeyedTable:
 
         with Scratch(self.table.spark) as scratch:
             rows = self._stamped(updated.union(self._with_keys(inserted, scratch)), stored)
+            if layout.partition_by:
+                rows = rows.hint("rebalance", layout.partition_by)
             if drop_unmatched:
                 return self.table.replace(rows, audit=audit, notes=notes)
             return self.table.amend(rows, layout.natural_key, audit=audit, notes=notes)

@@ -171,7 +171,8 @@ class Table:
         which there are no rows disappears.
         """
         belonging = rows.where(is_selected(F.col(self.partition_by), values))
-        version, written = self._write(self.current(), belonging, audit, notes)
+        # An amendment may have moved a row between partitions, so any are folded in first.
+        version, written = self._write(self.current() and self.compact(), belonging, audit, notes)
         replaced = tuple(f"/{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
         kept = [folder for folder in version.folders if not folder.endswith(replaced)]
         return self._publish(replace(version, folders=kept + written))

@@ -43,7 +43,7 @@ class StationTotals(StreamJob):
     def arrivals(self) -> DataFrame:
         return self.stream(UPDATES).withColumn("closed", is_closed()).select(*self._STANDING.names)
 
-    def create_tables(self) -> None:
+    def prepare(self) -> None:
         self.warehouse.table(self.name).create_if_absent(self._TOTALS)
         self._standings.table.create_if_absent(self._STANDING)
 
@@ -105,7 +105,7 @@ class DailyActivity(StreamJob):
     def arrivals(self) -> DataFrame:
         return self.stream(UPDATES)
 
-    def create_tables(self) -> None:
+    def prepare(self) -> None:
         self.warehouse.table(self.name).create_if_absent(self._COUNTS)
         for name in (self._RECEIVED, self._LATE):
             self.warehouse.table(name).create_if_absent(SCHEMAS[UPDATES])
@@ -184,7 +184,7 @@ class SevereOpenAlerts(StreamJob):
         known = both.groupBy("crime_id").agg(*[F.max(name).alias(name) for name in (*details, "severe")])
         return known.where("severe AND crime_status IS NOT NULL").drop("severe")
 
-    def create_tables(self) -> None:
+    def prepare(self) -> None:
         self.warehouse.table(self.name).create_if_absent(self._ALERT)
 
     def absorb(self, batch: DataFrame) -> None:

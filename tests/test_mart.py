@@ -139,9 +139,15 @@ def test_a_fact_whose_dimensions_lack_a_member_is_not_published(loaded, mart):
     crimes = mart.read("consolidated").replace("OPEN", "a status that no dimension has", "crime_status")
     with pytest.raises(ConstraintViolation, match="fact"):
         facts.CRIME_FACT.load(mart.warehouse, crimes)
+    assert {row.dimension for row in facts.CRIME_FACT.load_if_sound(mart.warehouse, crimes).collect()} == {"status"}
     assert mart.warehouse.table("fact").current() == loaded.warehouse.table("fact").current()
 
 
+def test_merging_a_fact_keeps_the_keys_of_the_groups_that_remain(loaded, mart):
+    merged = facts.CRIME_FACT.merge(mart.warehouse, mart.read("consolidated").where("year(report_date) = 2024"))
+    assert bag(merged.read()) == bag(loaded.read("fact").where("year = 2024"))
+
+
 def test_a_reloaded_year_without_crimes_disappears(mart):
     before = mart.read("fact")
     after = facts.CRIME_FACT.load(mart.warehouse, mart.read("consolidated").limit(0), years=[2016]).read()

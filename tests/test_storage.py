@@ -94,6 +94,14 @@ def test_amendments_rewrite_the_table_only_once_they_are_many(spark, warehouse):
     assert bag(table.read()) == expected + bag(rows(20, 5000, 3))
 
 
+def test_a_row_that_an_amendment_moved_does_not_return_when_its_partition_is_replaced(warehouse, pairs):
+    table = warehouse.table("t", partition_by="year")
+    table.replace(pairs(*[(number, 2000 + number) for number in range(8)]))
+    assert table.amend(pairs((0, 2024)), ["id"]).amendments
+    table.replace_partitions(pairs(), [2024])
+    assert bag(table.read()) == bag((number, 2000 + number) for number in range(1, 8))
+
+
 def test_compacting_keeps_rows_and_notes(warehouse, pairs):
     table = warehouse.table("t")
     for number in range(3):

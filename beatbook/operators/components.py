@@ -4,7 +4,7 @@ In each pass, every task merges the nodes that its own bounded share of the edge
 merged set after the member that comes first in a random order. A node that several tasks have seen links their
 sets, and those links are the edges of the next pass. With edges grouped by an end, a pass is expected to remove
 at least a quarter of the nodes, so even one long chain needs only a logarithmic number of passes (the argument
-is that of Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). In practice two or three
+is that of Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). In practice a handful
 are enough.
 
 A task reports a node once, however many of its edges it holds, so a hub cannot overload a shuffle. Each pass is

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+MICROSECOND = timedelta(microseconds=1)
 
 # The routines offered to SQL users, and the built-in function behind each.
 SQL_FUNCTIONS = {"get_year": "year", "get_month": "month", "get_quarter": "quarter"}
@@ -41,7 +42,7 @@ def period_label(year: str = "year", month: str = "month") -> Column:
 
 def micros(duration: timedelta) -> int:
     """The length of a duration in microseconds."""
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -51,7 +52,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to the timestamp, with every day 24 hours long."""
-    return (seconds_between(timestamp(datetime(1970, 1, 1)), moment) * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", moment - timestamp(datetime(1970, 1, 1)), F.lit(MICROSECOND))
 
 
 def days_between(start: Column, end: Column) -> Column:

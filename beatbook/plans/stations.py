@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import timestamp
+from beatbook.functions.dates import MICROSECOND, timestamp
 from beatbook.functions.text import title_case
 from beatbook.operators.history import dated_versions, with_version_as_of
 from beatbook.operators.joins import join_lookup
@@ -110,7 +110,7 @@ def crimes_by_station_version(crimes: DataFrame, history: DataFrame) -> DataFram
     """
     # Most crimes are older than any change. Their exact times do not matter, so they are counted as one instant.
     first_change = history.agg(F.coalesce(F.min("valid_from"), timestamp(datetime.max))).scalar()
-    instant = F.greatest("report_date", first_change - F.lit(timedelta(microseconds=1)))
+    instant = F.greatest("report_date", first_change - F.lit(MICROSECOND))
     instants = crimes.withColumn("report_date", F.when(F.isnotnull("report_date"), instant))
     instants = instants.groupBy(*STATION_KEY, "report_date").count()
     matched = with_version_as_of(instants, history, STATION_KEY, "report_date", TRACKED)

@@ -7,7 +7,7 @@ import sys
 import pytest
 
 from beatbook.cli import QUERIES
-from tests.helpers import assert_same_rows, bag, plan_of, run_sql
+from tests.helpers import assert_same_rows, bag, deliver, plan_of, run_sql, write_exports
 
 SQL = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 WITH_SQL = [name for name in QUERIES if SQL[name]]
@@ -90,6 +90,13 @@ def test_running_into_the_same_folder_again_changes_nothing(spark, awkward_expor
     assert first == second
 
 
+def test_queries_notice_when_the_exports_change(spark, tmp_path):
+    sources = write_exports(tmp_path, {})
+    assert QUERIES["quality_scorecard"](spark, sources).count() == 0
+    deliver(sources, "wales_crime_register", [{"crime_id": 1}])
+    assert QUERIES["quality_scorecard"](spark, sources).count() == 1
+
+
 @pytest.mark.parametrize("name", ALSO_ON_EMPTY_TABLES)
 def test_on_empty_exports(spark, empty_exports, name):
     check(spark, name, empty_exports)

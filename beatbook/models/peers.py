@@ -16,7 +16,7 @@ _ATTEMPTS = 20
 _MAX_ITERATIONS = 500
 
 # Clustering has settled once no centre moves further than this in an iteration.
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-6
 
 
 def peer_groups(crimes: DataFrame, clusters: int = 5, types: int = 10, min_crimes: int = 20) -> DataFrame:
@@ -53,10 +53,11 @@ def _profiles(crimes: DataFrame, types: int, min_crimes: int) -> DataFrame:
 
 
 def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Now and then k-means leaves a cluster empty, and is started again from other centres."""
+    """Now and then k-means leaves a cluster empty, and is started again from more carefully chosen centres."""
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    for seed in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
+    k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    for attempt in range(_ATTEMPTS):
+        model = k_means.setSeed(attempt).setInitSteps(2 + attempt).fit(points)
         if all(model.summary.clusterSizes):
             return model.setPredictionCol("cluster_id").transform(points)
     raise BeatbookError(f"The stations did not divide into {clusters} clusters in {_ATTEMPTS} attempts")

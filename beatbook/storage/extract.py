@@ -35,7 +35,7 @@ def write_extract(rows: DataFrame, folder: str, file_format: str = "csv") -> str
     """
     exports = _exports(FileSystem(rows.sparkSession, folder), folder)
     number = int(exports[-1].removeprefix(_PREFIX)) + 1 if exports else 1
-    path = f"{folder}/{_PREFIX}{number:06d}"
+    path = f"{folder.rstrip('/')}/{_PREFIX}{number:06d}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.save(path, file_format, **FORMATS[file_format])
     return path
@@ -46,7 +46,7 @@ def current_extract(spark: SparkSession, folder: str) -> str:
     files = FileSystem(spark, folder)
     for name in reversed(_exports(files, folder)):
         if files.exists(f"{folder}/{name}/_SUCCESS"):
-            return f"{folder}/{name}"
+            return f"{folder.rstrip('/')}/{name}"
     raise TableNotPublished(f"There is no complete export in {folder}")
 
 

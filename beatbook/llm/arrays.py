@@ -43,6 +43,12 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def run_lengths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    starts = np.flatnonzero(opens_run(values))
+    return starts, np.diff(starts, append=len(values))
+
+
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first index of each distinct hash, in order of the hashes, and the number of every element's hash."""
     order = hash_order(hashes)

@@ -41,6 +41,11 @@ def identity() -> list[Column]:
     ]
 
 
+def given_id(doc: Column) -> Column:
+    """The ``doc_id`` that a ``doc`` of :func:`identity` stands for."""
+    return F.nullif(doc, F.lit(_LAST_ID))
+
+
 def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
@@ -64,6 +69,13 @@ def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return _join_findings(docs, findings.select(*IDENTITY), private_name("finding"), "left_anti")
 
 
+def one_row_each(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """One of the rows of each document about which ``findings`` has a row; the same one in every run."""
+    rows = _join_findings(docs, findings.select(*IDENTITY), private_name("finding"), "left_semi")
+    whole = rows.select(*identity(), F.struct("*").alias("row"))
+    return whole.groupBy(*IDENTITY).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
+
+
 def private_name(purpose: str) -> str:
     """A name for a working column that cannot clash with one of the caller's."""
     return f"{purpose}_{uuid.uuid5(uuid.NAMESPACE_OID, purpose).hex}"
@@ -84,6 +96,7 @@ def working_steps(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def _join_findings(docs: DataFrame, findings: DataFrame, name: str, how: str) -> DataFrame:
-    doc, variant = identity()
-    is_about = (doc == F.col(name)["doc"]) & (variant == F.col(name)["variant"])
-    return docs.join(findings.select(F.struct("*").alias(name)), is_about, how)
+    # With the keys as columns of their own, a text that is not needed afterwards is not shuffled.
+    keys = [private_name(key) for key in IDENTITY]
+    keyed = findings.select(*IDENTITY, F.struct("*")).toDF(*keys, name)
+    return docs.withColumns(dict(zip(keys, identity()))).join(keyed, keys, how).drop(*keys)

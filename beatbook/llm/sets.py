@@ -1,19 +1,29 @@
-"""Sets of hashed tokens, and the bounds that a Jaccard threshold puts on two similar sets."""
+"""Sets of hashed tokens, and the bounds that a Jaccard threshold puts on two similar sets.
+
+Tokens and whole sets are told apart by 64-bit hashes, so two given ones are confused with a chance of 2^-64.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import GOLDEN, hash_order, opens_run, owners, scramble
+from beatbook.llm.arrays import hash_order, opens_run, owners, ranges, scramble
+from beatbook.llm.corpus import IDENTITY, texts
+from beatbook.llm.frequent import summed
+from beatbook.llm.packing import Records, concatenate
+from beatbook.llm.words import chunks
+from beatbook.runtime.scratch import Scratch
 
-# The two halves of the 128-bit digest by which equal sets are recognised.
-DIGEST = ("digest", "digest_rest")
+_SET_COLUMNS = (*IDENTITY, "number", "digest", "size")
+_COUNT_COLUMNS = ("token", "count")
+_COUNTS_HELD = 2 << 20
 
 
 class TokenSets(NamedTuple):
@@ -29,11 +39,11 @@ class TokenSets(NamedTuple):
 
     @property
     def digests(self) -> np.ndarray:
-        return np.add.reduceat(self.tokens, self.starts)
+        return scramble(np.add.reduceat(self.tokens, self.starts))
 
-    def digest_columns(self) -> dict[str, np.ndarray]:
-        rest = np.add.reduceat(scramble(self.tokens + GOLDEN), self.starts)
-        return dict(zip(DIGEST, (self.digests.view(np.int64), rest.view(np.int64))))
+    def take(self, chosen: np.ndarray) -> TokenSets:
+        sizes = self.sizes[chosen]
+        return self._make((self.tokens[ranges(self.starts[chosen], sizes)], sizes, self.rows[chosen]))
 
     def without_copies(self) -> TokenSets:
         """The first of each group of equal sets."""
@@ -46,6 +56,11 @@ class TokenSets(NamedTuple):
         return pa.ListArray.from_arrays(bounds, self.tokens.view(np.int64))
 
 
+def from_lists(lists: pa.Array) -> TokenSets:
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    return TokenSets(lists.flatten().to_numpy().view(np.uint64), sizes, np.arange(len(sizes)))
+
+
 def token_sets(tokens: np.ndarray, counts: np.ndarray) -> TokenSets:
     """The distinct tokens of rows that hold ``counts`` consecutive tokens each. A row without any has no set."""
     row = owners(counts)
@@ -55,6 +70,36 @@ def token_sets(tokens: np.ndarray, counts: np.ndarray) -> TokenSets:
     return TokenSets(np.delete(tokens, repeats), sizes[sizes > 0], np.flatnonzero(sizes))
 
 
+# Makes the sets of some texts, and says for each set which text it is from and what its number is within that text.
+Splitter = Callable[[pa.Array], tuple[TokenSets, np.ndarray, np.ndarray]]
+
+
+def take_census(docs: DataFrame, split: Splitter, scratch: Scratch, least: int = 1) -> tuple[DataFrame, DataFrame]:
+    """In one pass, list every set as ``doc, variant, number, digest, size``, and count tokens as ``token, count``.
+
+    The counts are partial, and are of sets that differ within their chunk of text. A chunk reports the tokens that
+    at least ``least`` of its sets hold.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for chunk in chunks(batches):
+            sets, text, number = split(chunk.column("text"))
+            places = {name: chunk.column(name).to_numpy()[text] for name in IDENTITY}
+            yield _census_rows({**places, "number": number, "digest": sets.digests, "size": sets.sizes})
+            tokens, counts = np.unique(sets.without_copies().tokens, return_counts=True)
+            held.append({"token": tokens[counts >= least], "count": counts[counts >= least]})
+            if sum(len(piece["token"]) for piece in held) >= _COUNTS_HELD:
+                yield _census_rows(summed(concatenate(held)))
+                held = []
+        if held:
+            yield _census_rows(summed(concatenate(held)))
+
+    schema = ", ".join(f"{name} bigint" for name in (*_SET_COLUMNS, *_COUNT_COLUMNS))
+    both = scratch.materialise(texts(docs).mapInArrow(count, schema))
+    return both.select(*_SET_COLUMNS).where("size > 0"), both.select(*_COUNT_COLUMNS).where("count > 0")
+
+
 class Threshold:
     """A least Jaccard similarity, as a fraction, so that no rounding can lose a pair that lies exactly on it.
 
@@ -74,18 +119,19 @@ class Threshold:
         """The most tokens of a set that a similar set can lack."""
         return _quotient(size * (self.whole - self.part), self.whole)
 
-    def spare_against_larger(self, size):
-        """The most tokens of a set that a similar set of at least its size can lack."""
-        return _quotient(size * (self.whole - self.part), self.whole + self.part)
+    def allows_difference(self, difference, total_size):
+        """Whether two sets of this size together are similar if ``difference`` tokens lie in only one of them."""
+        return difference * (self.whole + self.part) <= total_size * (self.whole - self.part)
 
     def largest_partner(self, size, overlap):
         """The size of the largest set that is similar to one of ``size`` by sharing ``overlap`` tokens."""
         return _quotient(overlap * (self.whole + self.part), self.part) - size
 
-    def holds_between(self, tokens: str, other_tokens: str) -> Column:
-        """The exact test, on two columns of distinct tokens."""
-        arrays = (F.array_intersect(tokens, other_tokens), tokens, other_tokens)
-        return self.is_met(*[F.size(array).cast("bigint") for array in arrays])
+
+def _census_rows(known: Records) -> pa.RecordBatch:
+    absent = pa.nulls(len(next(iter(known.values()))), pa.int64())
+    names = (*_SET_COLUMNS, *_COUNT_COLUMNS)
+    return pa.record_batch({name: known[name].view(np.int64) if name in known else absent for name in names})
 
 
 def _quotient(dividend, divisor: int):

@@ -20,6 +20,8 @@ from beatbook.runtime.scratch import Scratch, materialise
 # Adds a ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame, Scratch], DataFrame]
 
+_SHARE = private_name("share")
+
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
     """Weigh sources by name."""
@@ -68,15 +70,8 @@ def allot_copies(
     of its source; a source without any words has no copies. Repeated rows each count, and get the same draw. An
     empty table gives an empty result.
     """
-    size = F.size(words_of(whole_text())).cast("bigint")
-    targets = source_targets(docs.select("source", size.alias("size")), weighting, budget, max_repeats)
-    name = private_name("share")
-    share = F.col(name)
-    shares = targets.select("source", F.struct("source_size", "target").alias(name))
-    rate = F.coalesce(F.try_divide(share.target, share.source_size), F.lit(0.0))
-    copies = F.floor(rate) + (_uniform(seed) < rate - F.floor(rate)).cast("bigint")
-    allotted = {"size": size, "source_size": share.source_size, "target": share.target, "copies": copies}
-    return join_lookup(docs, shares, ["source"], nullable=["source"]).withColumns(allotted).drop(name)
+    joined, allotted = _allotment(docs, weighting, budget, max_repeats, seed)
+    return joined.withColumns(allotted).drop(_SHARE)
 
 
 def emit_copies(allotted: DataFrame, *, keep_unused: bool = False) -> DataFrame:
@@ -84,15 +79,33 @@ def emit_copies(allotted: DataFrame, *, keep_unused: bool = False) -> DataFrame:
 
     With ``keep_unused``, a document without copies has one row too, whose ``copy`` is null.
     """
-    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies").cast("int") - 1))
+    numbers = _copy_numbers(F.col("copies"))
     return allotted.withColumn("copy", F.explode_outer(numbers) if keep_unused else F.explode(numbers))
 
 
 def mix_sources(
     docs: DataFrame, weighting: Weighting, *, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The mixed corpus: each document as often as :func:`allot_copies` decides."""
-    return emit_copies(allot_copies(docs, weighting, budget=budget, max_repeats=max_repeats, seed=seed))
+    """The mixed corpus: each row of ``docs`` as often as :func:`allot_copies` decides, numbered as ``copy``."""
+    joined, allotted = _allotment(docs, weighting, budget, max_repeats, seed)
+    return joined.withColumn("copy", F.explode(_copy_numbers(allotted["copies"]))).drop(_SHARE)
+
+
+def _allotment(
+    docs: DataFrame, weighting: Weighting, budget: float, max_repeats: int, seed: int
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The documents joined to their source's share, and the expressions for what follows from that share."""
+    size, share = F.size(words_of(whole_text())).cast("bigint"), F.col(_SHARE)
+    targets = source_targets(docs.select("source", size.alias("size")), weighting, budget, max_repeats)
+    shares = targets.select("source", F.struct("source_size", "target").alias(_SHARE))
+    rate = F.coalesce(F.try_divide(share.target, share.source_size), F.lit(0.0))
+    copies = F.floor(rate) + (_uniform(seed) < rate - F.floor(rate)).cast("bigint")
+    allotted = {"size": size, "source_size": share.source_size, "target": share.target, "copies": copies}
+    return join_lookup(docs, shares, ["source"], nullable=["source"]), allotted
+
+
+def _copy_numbers(copies: Column) -> Column:
+    return F.when(copies > 0, F.sequence(F.lit(0), copies.cast("int") - 1))
 
 
 def _words_per_weight(sources: DataFrame, budget: float) -> float:

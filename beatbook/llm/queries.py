@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.llm import decontamination, mixing, search, secrets, warc
+from beatbook.llm import decontamination, extraction, jaccard, lines, mixing, search, secrets, substrings, toxicity, warc
+from beatbook.llm.classifier import WindowClassifier
+from beatbook.llm.corpus import whole_text
+from beatbook.llm.spans import words_of
 from beatbook.runtime.scratch import fresh_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -20,6 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, sf_dir: str) -> WindowClassifier:
+    """The model that the labelled documents outside the held-out fold teach."""
+    labels = read_table(spark, sf_dir, "labels").where(~toxicity.is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The text of every web page, without its markup, its furniture and its site's template."""
+    return extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, and list what the archives hold: each payload's size and digest, and who revisits whom."""
     archives = fresh_path(spark, "archives")
@@ -63,6 +77,19 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether it lies in the fold whose labels the model has not seen."""
+    scored = toxicity.score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group, under links at a Jaccard similarity of 0.75 between five-word shingles."""
+    marked = jaccard.mark_near_duplicates(read_table(spark, sf_dir, "documents"))
+    return marked.select("doc_id", "n_shingles", "component_id")
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word passage of the benchmark, and a digest of the items."""
     marked = decontamination.mark_contamination(
@@ -75,3 +102,16 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the lines that are similar to an earlier one, and how many those were."""
+    kept = lines.remove_similar_lines(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def deduplicated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in a repeated passage of twenty or more, and a digest of the others."""
+    kept = substrings.remove_repeats(read_table(spark, sf_dir, "documents"))
+    digest = F.sha2(F.array_join(words_of(whole_text()), " "), 256)
+    return kept.select("doc_id", "n_words", F.col("n_repeated").alias("n_removed"), digest.alias("kept_sha256"))

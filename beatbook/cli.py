@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,12 @@ from beatbook.errors import BeatbookError
 from beatbook.functions.dates import register_sql_functions
 from beatbook.plans import audits, dashboards, reports
 from beatbook.plans.deliveries import merge_deliveries
-from beatbook.plans.mart import LAYERS, Mart
+from beatbook.plans.mart import Mart, load_mart, load_mart_from_catalog
+from beatbook.plans.refresh import LAYERS
 from beatbook.queries import analysis, auditing, changes, cleaning, learning, loading, reporting, streams
 from beatbook.runtime.session import build_session
 from beatbook.sources.exports import Exports
+from beatbook.sources.schemas import EXPORT_TABLES
 from beatbook.storage.extract import FORMATS, write_extract
 from beatbook.storage.tables import Warehouse
 from beatbook.streaming.intake import CurrentCrimes, MartUpdates, PrcsStaging, QualityRouting
@@ -71,8 +74,12 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the exports into a mart, or finish a load that stopped."""
-    mart = Mart.open(spark, args.mart, seed=args.seed, core_only=args.core_only)
-    _list_written(mart.load(Exports(spark, args.sources), through=args.through))
+    options = {name: getattr(args, name) for name in ("as_of", "through", "seed", "core_only", "hot_columns")}
+    if args.catalog:
+        names = {table: f"{args.sources}.{table}" for table in EXPORT_TABLES}
+        _list_written(load_mart_from_catalog(spark, names, args.mart, **options))
+    else:
+        _list_written(load_mart(spark, args.sources, args.mart, prefix=args.prefix, **options))
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -104,6 +111,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run(star, tuple(args.years)) if run is reports.resolution_by_region else run(star.between(*args.years))
 
 
+def stations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the dated versions of a mart's stations, with the crimes reported under each."""
+    return Mart.open(spark, args.mart).station_versions()
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over a mart's fact, dimensions and reporting_view."""
     Mart.open(spark, args.mart).star().register_views()
@@ -153,9 +165,13 @@ def build_parser() -> argparse.ArgumentParser:
         return arguments
 
     arguments = add(load, "sources", "mart")
+    arguments.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="overrule updates up to this time")
+    arguments.add_argument("--prefix", default="", help="what the names of this export's case tables start with")
+    arguments.add_argument("--catalog", action="store_true", help="take the sources as a database in Spark's catalog")
+    arguments.add_argument("--hot-columns", nargs="+", metavar="COLUMN", help="the columns of the hot table")
     arguments.add_argument("--seed", type=int, help="seed for filling missing dates and types")
     arguments.add_argument(
-        "--core-only", action=argparse.BooleanOptionalAction, help="do not store the good, bad and transform tables"
+        "--core-only", action=argparse.BooleanOptionalAction, help="do not store the tables that copy others"
     )
     arguments.add_argument("--through", choices=LAYERS, default=LAYERS[-1], help="stop after this layer")
 
@@ -178,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     arguments.add_argument("--format", choices=FORMATS, default="csv", help="the kind of files to write")
 
     add(sql, "mart", "statement", rows=True)
+    add(stations, "mart", rows=True)
     add(reconcile, "sources", "mart", rows=True)
     add(compact, "mart")
     return parser

@@ -1,4 +1,4 @@
-"""Surrogate keys, assigned in parallel. Neither method sorts, shuffles or funnels rows through one task."""
+"""Surrogate keys, assigned in parallel. No row is sorted, shuffled or funnelled through one task."""
 
 from __future__ import annotations
 
@@ -14,14 +14,6 @@ from beatbook.runtime.scratch import Scratch
 _PLACE_BITS = 33
 
 
-def with_sparse_keys(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
-    """Add unique keys above ``after``, with gaps, at no cost.
-
-    Write the result out before anything else uses the keys: they are only settled once they are stored.
-    """
-    return rows.withColumn(key, F.monotonically_increasing_id() + (after + 1))
-
-
 def with_dense_keys(rows: DataFrame, key: str, scratch: Scratch, after: int = 0) -> DataFrame:
     """Add the keys ``after + 1``, ``after + 2`` and so on, without gaps.
 

@@ -11,11 +11,14 @@ from beatbook.operators.joins import fits_broadcast, join_on
 
 ACTION = "action"
 IDENTICAL = "identical"
+TO_REMOVE = "to_remove"
+SIGN = "sign"
 
 INSERTED = "inserted"
 CHANGED = "changed"
 UNCHANGED = "unchanged"
 STALE = "stale"
+REMOVED = "removed"
 KEPT = "kept"
 
 
@@ -54,12 +57,14 @@ def merge_outcomes(
     A row whose key is new is ``inserted``. If the target's row is greater in the ``newer_by`` columns, the offer
     is ``stale``. Otherwise it is ``changed``, or ``unchanged`` if it differs at most in ``newer_by``. A null in
     the source replaces a value; a column that the source lacks keeps the target's value. ``identical`` marks the
-    rows that the target already holds in every column.
+    rows that the target already holds in every column. If the source has a column ``to_remove``, the rows that it
+    marks are ``removed``, or left out if the target lacks them.
 
     Of the target's other columns only a 64-bit digest is shuffled, so its wide rows stay where they are. A source
     that is small enough is broadcast, and then only the matching rows of the target are shuffled at all.
     """
-    content = [name for name in source.columns if name not in (*on, *newer_by)]
+    content = [name for name in source.columns if name not in (*on, *newer_by, TO_REMOVE)]
+    to_remove = TO_REMOVE if TO_REMOVE in source.columns else "false"
     # A hash skips nulls, so each value is paired with whether it is null.
     digest = f"xxhash64({', '.join(['0', *(f'`{name}`, `{name}` IS NULL' for name in content)])})"
     recency = _struct(newer_by) if newer_by else "0"
@@ -71,28 +76,25 @@ def merge_outcomes(
 
     held = target.selectExpr(*on, *retained, f"{digest} AS _digest", f"{recency} AS _recency")
     action = f"""CASE WHEN _digest IS NULL THEN '{INSERTED}' WHEN _recency > {recency} THEN '{STALE}'
-        WHEN _digest = {digest} THEN '{UNCHANGED}' ELSE '{CHANGED}' END AS {ACTION}"""
-    identical = f"_digest <=> {digest} AND _recency <=> {recency} AS {IDENTICAL}"
-    return join_on(source, held, on, "left", nullable=nullable).selectExpr(*target.columns, action, identical)
+        WHEN {to_remove} THEN '{REMOVED}' WHEN _digest = {digest} THEN '{UNCHANGED}' ELSE '{CHANGED}' END AS {ACTION}"""
+    identical = f"NOT {to_remove} AND _digest <=> {digest} AND _recency <=> {recency} AS {IDENTICAL}"
+    matched = join_on(source, held, on, "left", nullable=nullable).where(f"_digest IS NOT NULL OR NOT {to_remove}")
+    return matched.selectExpr(*target.columns, action, identical)
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, on: Sequence[str], *, newer_by: Sequence[str] = ()) -> DataFrame:
-    """The target after the upsert of a source with one row per key. Null keys match, and nothing is deleted."""
-    outcomes = merge_outcomes(target, source, on, nullable=on, newer_by=newer_by)
-    return overlay(target, outcomes.where(F.col(ACTION) != STALE).drop(ACTION, IDENTICAL), on)
-
-
-def overlay(rows: DataFrame, replacements: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The replacements, and those of ``rows`` that no replacement equals in the ``on`` columns."""
-    return absent_rows(replacements, rows, on, nullable=on).unionByName(replacements, allowMissingColumns=True)
+def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two tables with keys has, with a ``sign``: -1 if it is gone, and 1 if it is new."""
+    both = before.withColumn(SIGN, F.lit(-1)).unionByName(after.withColumn(SIGN, F.lit(1)))
+    return both.groupBy(*before.columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
 
 
 def tally(outcomes: DataFrame, *by: str) -> DataFrame:
-    """The numbers of rows that a merge ``inserted``, ``updated`` (even to equal values) and found ``stale``."""
+    """How many rows a merge ``inserted``, ``updated`` (even to equal values), found ``stale`` or ``removed``."""
     return outcomes.groupBy(*by).agg(
         F.expr(f"count_if({ACTION} = '{INSERTED}') AS inserted"),
         F.expr(f"count_if({ACTION} IN ('{CHANGED}', '{UNCHANGED}')) AS updated"),
         F.expr(f"count_if({ACTION} = '{STALE}') AS stale"),
+        F.expr(f"count_if({ACTION} = '{REMOVED}') AS removed"),
     )
 
 

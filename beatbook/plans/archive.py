@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from beatbook.errors import SchemaMismatch
+from beatbook.operators.merge import ACTION, KEPT, UNCHANGED
 from beatbook.operators.reshape import split_vertically
 from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY
-from beatbook.runtime.session import together
+from beatbook.runtime.session import concurrently
+from beatbook.storage.keyed import KeyedTable, Layout
+from beatbook.storage.ranges import ID_RANGE
 from beatbook.storage.tables import Warehouse
 
 HOT_TABLE = "crimes_hot"
@@ -26,13 +31,36 @@ HOT_COLUMNS = (
 )
 
 
-def store_split(warehouse: Warehouse, crimes: DataFrame, hot_columns: Sequence[str] = HOT_COLUMNS) -> None:
-    """Write both tables. Each has a row for every crime, and only the crime's key is in both."""
-    hot, rest = split_vertically(crimes, CRIME_KEY, hot_columns)
-    together(warehouse.spark, lambda: warehouse.store(HOT_TABLE, hot), lambda: warehouse.store(ARCHIVE_TABLE, rest))
+def split_layouts(hot_columns: Sequence[str]) -> tuple[Layout, Layout]:
+    """The hot table and the archive. Each has a row for every crime, and only the crime's key is in both."""
+    if unknown := sorted(set(hot_columns) - set(CONSOLIDATED.schema.names)):
+        raise SchemaMismatch(f"A crime has no column {', '.join(unknown)}")
 
+    def layout(name: str, is_hot: bool) -> Layout:
+        columns = [f for f in CONSOLIDATED.schema if f.name in CRIME_KEY or (f.name in hot_columns) == is_hot]
+        return Layout(name, StructType(columns), CRIME_KEY, mandatory=CRIME_KEY, partition_by=ID_RANGE)
 
-def restore(warehouse: Warehouse) -> DataFrame:
-    """The whole crimes again, from the two stored tables."""
-    joined = warehouse.read(HOT_TABLE).join(warehouse.read(ARCHIVE_TABLE), list(CRIME_KEY))
-    return joined.select(*CONSOLIDATED.schema.names)
+    return layout(HOT_TABLE, True), layout(ARCHIVE_TABLE, False)
+
+
+class SplitCrimes:
+    """The two tables in a warehouse."""
+
+    def __init__(self, warehouse: Warehouse, hot_columns: Sequence[str] = HOT_COLUMNS):
+        self._hot_columns = hot_columns
+        self.hot, self.archive = (KeyedTable(warehouse, layout) for layout in split_layouts(hot_columns))
+
+    def store(self, crimes: DataFrame) -> None:
+        """Merge consolidated crimes into both tables."""
+        parts = dict(zip((self.hot, self.archive), split_vertically(crimes, CRIME_KEY, self._hot_columns)))
+        concurrently(crimes.sparkSession, lambda table: table.upsert(parts[table]), parts)
+
+    def restore(self) -> DataFrame:
+        """The whole crimes again."""
+        return self.restore_with_actions().select(*CONSOLIDATED.schema.names)
+
+    def restore_with_actions(self) -> DataFrame:
+        """The whole crimes, with what the last merge did to each as ``hot_action`` and ``archive_action``."""
+        actions = {"hot_action": self.hot, "archive_action": self.archive}
+        hot, rest = (table.read_with_actions({KEPT: UNCHANGED}).withColumnRenamed(ACTION, name) for name, table in actions.items())
+        return hot.join(rest, list(CRIME_KEY)).select(*CONSOLIDATED.schema.names, *actions)

@@ -18,18 +18,24 @@ POINTS_PER_PANEL = 20
 
 
 def hotspot_panels(star: Star, points: int = POINTS_PER_PANEL) -> DataFrame:
-    """The first rows of the four hotspot reports, as ``panel, position, label, series`` and the two counts."""
+    """The first rows of the four hotspot reports, as ``panel, position, label, series`` and the two counts.
+
+    The fact is scanned once for all four.
+    """
 
     def panel(name: str, report: DataFrame, label: str, series: str, grouped_by: str) -> DataFrame:
         shown = (f"'{name}' AS panel", f"{label} AS label", f"{series} AS series", f"string({grouped_by}) AS section")
         return report.limit(points).selectExpr(*shown, "crime_count", "incidents")
 
-    ranking = reports.top_stations(star).withColumnRenamed("total_crime", "crime_count")
+    regions, areas, months = star.summaries(
+        ("region_name", "station_name"), ("area", "crime_type_name"), ("station_name", "year", "month")
+    )
+    ranking = reports.top_stations(months).withColumnRenamed("total_crime", "crime_count")
     panels = [
-        panel("region_station", reports.distribution_by_region_station(star), "region", "station", "region"),
+        panel("region_station", reports.distribution_by_region_station(regions), "region", "station", "region"),
         panel("top_stations", ranking, "station", "station", "NULL"),
-        panel("type_by_area", reports.type_concentration_by_area(star), "area", "crime_type", "area"),
-        panel("station_period", reports.frequency_by_station_period(star), "time_period", "station", "time_period"),
+        panel("type_by_area", reports.type_concentration_by_area(areas), "area", "crime_type", "area"),
+        panel("station_period", reports.frequency_by_station_period(months), "time_period", "station", "time_period"),
     ]
     numbered = top_k_per_group(union_all(panels), ["panel"], ["section", "-incidents", "series"], points, "position")
     return numbered.select("panel", "position", "label", "series", "crime_count", "incidents")

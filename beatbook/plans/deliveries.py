@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.merge import tally
-from beatbook.plans.layouts import STAGING, UPDATE_ORDER
-from beatbook.plans.staging import updated_crimes
+from beatbook.plans.layouts import STAGING
+from beatbook.plans.staging import update_outcomes
+from beatbook.plans.stations import StationHistory
 from beatbook.runtime.scratch import Scratch
 from beatbook.runtime.session import local_rows
-from beatbook.sources.exports import Tables
-from beatbook.sources.schemas import BIGINT, INT, TEXT, UPDATES, schema
+from beatbook.sources.exports import Exports, Tables
+from beatbook.sources.schemas import BIGINT, FEED_TABLES, INT, TEXT, UPDATES, schema
 from beatbook.storage.keyed import KeyedTable
 from beatbook.storage.tables import Warehouse
 
@@ -32,6 +33,8 @@ def merge_deliveries(warehouse: Warehouse, tables: Tables) -> DataFrame:
 
     A delivery is applied and counted exactly once, even if a run stops between the merge and its audit.
     """
+    if isinstance(tables, Exports):
+        tables.verify(FEED_TABLES)
     spark, updates, offences = warehouse.spark, tables[UPDATES], tables["wales_offence"]
     staging, audit = KeyedTable(warehouse, STAGING), warehouse.table(DELIVERY_AUDIT)
     audit.create_if_absent(_AUDIT_SCHEMA)
@@ -46,11 +49,13 @@ def merge_deliveries(warehouse: Warehouse, tables: Tables) -> DataFrame:
     record_last_delivery()
     waiting = updates.groupBy("batch_no", "source_system").count().join(audit.read(), "batch_no", "left_anti")
     received = {(batch_no, system): rows for batch_no, system, rows in waiting.collect()}
+    deliveries = sorted({batch_no for batch_no, _ in received})
+    if deliveries:
+        StationHistory(warehouse).observe(updates.where(F.col("batch_no").isin(deliveries)))
 
-    for batch_no in sorted({batch_no for batch_no, _ in received}):
-        offers = updated_crimes(updates.where(F.col("batch_no") == batch_no), offences)
+    for batch_no in deliveries:
         with Scratch(spark) as scratch:
-            outcomes = scratch.materialise(staging.outcomes(offers, UPDATE_ORDER))
+            outcomes = update_outcomes(staging, updates.where(F.col("batch_no") == batch_no), offences, scratch)
             counts = [
                 {
                     **row.asDict(),

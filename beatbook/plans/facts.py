@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.measures import any_flag, is_selected, threshold_flag
 from beatbook.operators.constraints import dangling_keys, refuse
-from beatbook.operators.joins import union_all
+from beatbook.operators.merge import SIGN, TO_REMOVE
 from beatbook.plans.dimensions import (
     Members,
     crimes_without_members,
@@ -19,9 +19,10 @@ from beatbook.plans.dimensions import (
     read_dimensions,
     resolve_dimension_keys,
 )
-from beatbook.plans.layouts import CLOSURE_FACT, DIMENSIONS, FACT, STATUS_FACT, VOLUME_FACT
+from beatbook.plans.layouts import CLOSURE_FACT, DIMENSIONS, FACT, MEASURES, STATUS_FACT, VOLUME_FACT
 from beatbook.plans.transforms import CLOSED, DATE_ROLES, REPORTED
 from beatbook.plans.vocabulary import HIGHEST_SCORE, is_closed, severity_score
+from beatbook.runtime.scratch import Scratch
 from beatbook.storage.keyed import KeyedTable, Layout
 from beatbook.storage.tables import Notes, Warehouse
 
@@ -58,15 +59,17 @@ class Fact:
     layout: Layout
     measures: Callable[[], Mapping[str, Column]]
     date_role: str = REPORTED
+    counts: tuple[str, ...] = ("total_crime", "resolved_crime", "unresolved_crime")
+    """The measures that add up over a group's crimes. Empty if any other depends on more than the group's keys."""
 
-    def rows(self, crimes: DataFrame, members: Members) -> DataFrame:
-        """Consolidated crimes grouped by their foreign keys, with their measures and ``year``."""
+    def rows(self, crimes: DataFrame, members: Members, *by: str) -> DataFrame:
+        """Consolidated crimes grouped by their foreign keys, and ``by`` more columns, with measures and ``year``."""
         measures = {
             "total_crime": F.count("*"),
             **self.measures(),
             "crime_severity": F.max(severity_score("severity_level")),
         }
-        groups = resolve_dimension_keys(crimes, members, self.date_role).groupBy(*self.layout.natural_key, "year")
+        groups = resolve_dimension_keys(crimes, members, self.date_role).groupBy(*self.layout.natural_key, "year", *by)
         return groups.agg(*[value.alias(name) for name, value in measures.items()])
 
     def of_years(self, crimes: DataFrame, years: Years) -> DataFrame:
@@ -83,8 +86,7 @@ class Fact:
         members = read_dimensions(warehouse, self.layout.natural_key)
         rows = self.rows(crimes if years is None else self.of_years(crimes, years), members)
         table = self._table(warehouse, members)
-        # Rebalancing gives each year well-sized files, and splits a year that is too large for one task.
-        table.reload(rows.hint("rebalance", "year"), partitions=years, notes=notes)
+        table.reload(rows, partitions=years, notes=notes)
         return table
 
     def reload_years(self, warehouse: Warehouse, crimes: DataFrame, years: Years) -> KeyedTable:
@@ -108,21 +110,29 @@ class Fact:
         table.upsert(self.rows(crimes, members), drop_unmatched=True)
         return table
 
-    def outdated_years(self, stored: DataFrame, crimes: DataFrame, changed: DataFrame) -> list[int | None]:
-        """The partitions of the ``stored`` fact that no longer match ``crimes``, given those that ``changed``.
+    def adjust(self, warehouse: Warehouse, changes: DataFrame, *, notes: Notes | None = None) -> KeyedTable:
+        """Follow signed changes of the consolidated crimes, without reading any other crime.
 
-        A year is outdated if a changed crime lies in it now, or if its total shows that one has left it.
+        Only the groups that a crime left or entered change, and only their years are rewritten. A group keeps its
+        surrogate key until its last crime leaves.
         """
-        year = F.year(DATE_ROLES[self.date_role]).alias("year")
-        ledger = union_all(
-            [
-                stored.selectExpr("year", "-total_crime AS balance"),
-                crimes.select(year, F.lit(1).alias("balance")),
-                changed.select(year, F.lit(True).alias("changed")),
-            ]
-        )
-        verdicts = ledger.groupBy("year").agg(F.expr("bool_or(changed) OR sum(balance) != 0 AS outdated"))
-        return [row.year for row in verdicts.where("outdated").collect()]
+        if not self.counts:
+            raise ValueError(f"The measures of {self.layout.name} do not add up, so it can only be loaded or merged")
+        members = read_dimensions(warehouse, self.layout.natural_key)
+        table, key = self._table(warehouse, members), list(self.layout.natural_key)
+
+        def combined(groups: DataFrame, weight: Column) -> DataFrame:
+            measures = [F.sum(weight * F.col(name)) if name in self.counts else F.max(name) for name in MEASURES]
+            return groups.groupBy(*key, "year").agg(*measures).toDF(*key, "year", *MEASURES)
+
+        with Scratch(warehouse.spark) as scratch:
+            differences = combined(self.rows(changes, members, SIGN), F.col(SIGN))
+            differences = scratch.materialise(differences.where(" OR ".join(f"{name} != 0" for name in self.counts)))
+            years = {year for (year,) in differences.select("year").distinct().collect()}
+            held = table.read(years).join(differences, key, "left_semi").select(*differences.columns)
+            groups = combined(held.union(differences), F.lit(1)).withColumn(TO_REMOVE, F.col("total_crime") == 0)
+            table.upsert(groups, within=years, notes=notes)
+        return table
 
     def _table(self, warehouse: Warehouse, members: Members) -> KeyedTable:
         parents = {key: rows.select(DIMENSIONS[key].surrogate_key) for key, rows in members.items()}
@@ -135,12 +145,12 @@ class Fact:
 
 CRIME_FACT = Fact(FACT, closure_measures)
 CRIMES_BY_CLOSE_DATE = Fact(CLOSURE_FACT, closure_measures, date_role=CLOSED)
-CRIMES_BY_STATUS_WORD = Fact(STATUS_FACT, status_measures)
+CRIMES_BY_STATUS_WORD = Fact(STATUS_FACT, status_measures, counts=(*Fact.counts, "escalated_flag"))
 
 
 def crimes_by_volume(threshold: int = DEFAULT_VOLUME_THRESHOLD) -> Fact:
     """The fact without the location dimension that flags busy combinations of day, station, type and status."""
-    return Fact(VOLUME_FACT, partial(volume_measures, threshold))
+    return Fact(VOLUME_FACT, partial(volume_measures, threshold), counts=())
 
 
 def partition_totals(fact: DataFrame) -> DataFrame:

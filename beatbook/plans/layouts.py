@@ -6,8 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql.types import DataType
 
-from beatbook.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, schema
+from beatbook.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, schema
 from beatbook.storage.keyed import Layout
+from beatbook.storage.ranges import ID_RANGE
 
 # Each system numbers its crimes on its own, so an id means nothing without its system.
 CRIME_KEY = ("source_system", "crime_id")
@@ -35,25 +36,39 @@ CRIME_COLUMNS = {
 
 STAGED_COLUMNS = ("staging_crime_id", *CRIME_COLUMNS)
 
-# Staging also remembers the last update applied to each crime, so that an older one that arrives later is stale.
+# What makes one state of a crime newer than another. An export includes the updates of its own instant.
+STATE_ORDER = ("changed_at", "exported", "update_id")
+
+# Staging also remembers where each crime's state comes from, so that an older one that arrives later is stale, and
+# the ``fallback``: what the mart shows of the crime while that state is unclassified.
 STAGING = Layout(
     "staging",
-    schema(staging_crime_id=BIGINT, **CRIME_COLUMNS, changed_at=TIMESTAMP, update_id=BIGINT),
+    schema(
+        staging_crime_id=BIGINT,
+        **CRIME_COLUMNS,
+        changed_at=TIMESTAMP,
+        exported=BOOLEAN,
+        update_id=BIGINT,
+        fallback=schema(**CRIME_COLUMNS),
+    ),
     natural_key=CRIME_KEY,
     surrogate_key="staging_crime_id",
     mandatory=CRIME_KEY,
+    partition_by=ID_RANGE,
 )
 
 # Date-window extracts lack the columns that the quality rules need, so they are staged apart from the mart.
-WINDOW_STAGING = replace(STAGING, name="window_staging")
+WINDOW_STAGING = replace(
+    STAGING, name="window_staging", schema=schema(staging_crime_id=BIGINT, **CRIME_COLUMNS), partition_by=None
+)
 
 CONSOLIDATED = Layout(
     "consolidated",
     schema(gb_id=BIGINT, **CRIME_COLUMNS),
     natural_key=CRIME_KEY,
     surrogate_key="gb_id",
-    gapless=True,
     mandatory=CRIME_KEY,
+    partition_by=ID_RANGE,
 )
 
 DIM_LOCATION = Layout(
@@ -61,7 +76,6 @@ DIM_LOCATION = Layout(
     schema(region_key=BIGINT, region_id=BIGINT, region_name=TEXT, area=TEXT, city=TEXT, data_source=TEXT),
     natural_key=("data_source", "region_id", "region_name", "area", "city"),
     surrogate_key="region_key",
-    gapless=True,
     mandatory=("data_source",),
 )
 
@@ -70,7 +84,6 @@ DIM_TIME = Layout(
     schema(time_key=BIGINT, year=INT, month=INT, day=INT, quarter=INT),
     natural_key=("year", "month", "day"),
     surrogate_key="time_key",
-    gapless=True,
 )
 
 DIM_CRIME_TYPE = Layout(
@@ -78,7 +91,6 @@ DIM_CRIME_TYPE = Layout(
     schema(crime_type_key=BIGINT, crime_type_name=TEXT, crime_category=TEXT, severity_level=TEXT, data_source=TEXT),
     natural_key=("data_source", "crime_type_name", "severity_level"),
     surrogate_key="crime_type_key",
-    gapless=True,
     mandatory=("data_source",),
 )
 
@@ -87,7 +99,6 @@ DIM_STATION = Layout(
     schema(police_station_key=BIGINT, station_id=BIGINT, station_name=TEXT, data_source=TEXT),
     natural_key=("data_source", "station_id", "station_name"),
     surrogate_key="police_station_key",
-    gapless=True,
     mandatory=("data_source",),
 )
 
@@ -96,7 +107,6 @@ DIM_STATUS = Layout(
     schema(crime_status_key=BIGINT, crime_status=TEXT, data_source=TEXT),
     natural_key=("data_source", "crime_status"),
     surrogate_key="crime_status_key",
-    gapless=True,
     mandatory=("data_source",),
 )
 

@@ -1,74 +1,86 @@
 """The whole load, from the source systems' exports to a stored star schema.
 
-Each table is published together with a note of the inputs that it was built from, and is built again only when
-those have changed. A first load, a restart after a failure, a repeated run and an incremental load are
-therefore all the same procedure.
+Exports and updates are merged into staging, and every other table then follows (see :mod:`beatbook.plans.refresh`).
+A first load, a restart after a failure, a repeated run and an incremental load are all the same procedure.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampType
 
 from beatbook.operators.joins import union_all
-from beatbook.operators.merge import absent_rows
 from beatbook.plans import quality
-from beatbook.plans.dimensions import load_dimension, transform_of
-from beatbook.plans.facts import CRIME_FACT
-from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, DIMENSIONS, FACT, STAGED_COLUMNS, STAGING
-from beatbook.plans.staging import merge_into_staging, prcs_crimes, updated_crimes, wales_crimes
+from beatbook.plans.archive import ARCHIVE_TABLE, HOT_TABLE, SplitCrimes, split_layouts
+from beatbook.plans.layouts import CONSOLIDATED, DIMENSIONS, FACT, STAGED_COLUMNS, STAGING
+from beatbook.plans.refresh import LAYERS, WIDTH_REPORT, Refresh, Settings
+from beatbook.plans.staging import exported_crimes, merge_export, merge_updates
 from beatbook.plans.star import Star
-from beatbook.plans.transforms import TRANSFORMS
-from beatbook.plans.widths import overlong_text, summarise_widths
-from beatbook.runtime.session import concurrently, local_rows
+from beatbook.plans.stations import OBSERVATIONS, STATION_HISTORY, StationHistory, versions_with_crimes
+from beatbook.plans.transforms import MEMBER_CRIMES, TRANSFORMS
+from beatbook.plans.widths import combine_summaries, overlong_text, summarise_widths
+from beatbook.runtime.scratch import Scratch
+from beatbook.runtime.session import concurrently, local_rows, together
+from beatbook.sources.catalog import catalog_tables
 from beatbook.sources.exports import Exports, Tables
-from beatbook.sources.schemas import BIGINT, EXPORT_TABLES, INT, TEXT, UPDATES, schema
-from beatbook.storage.keyed import KeyedTable, Layout
-from beatbook.storage.tables import Notes, Table, Warehouse, count_rows
-
-log = logging.getLogger(__name__)
+from beatbook.sources.schemas import BIGINT, EXPORT_TABLES, FEED_TABLES, INT, TEXT, UPDATES, schema
+from beatbook.storage.keyed import KeyedTable
+from beatbook.storage.ranges import ID_RANGE
+from beatbook.storage.tables import Notes, Warehouse
 
 DIMENSION_TABLES = tuple(dimension.name for dimension in DIMENSIONS.values())
-TABLES = (STAGING.name, *quality.ROUTES, CONSOLIDATED.name, *TRANSFORMS, *DIMENSION_TABLES, FACT.name)
 
-LAYERS = ("staging", "consolidated", "transforms", "dimensions", "fact")
-
-WIDTH_REPORT = "width_report"
-_DERIVABLE = (quality.GOOD, quality.BAD, *TRANSFORMS, WIDTH_REPORT)
+# The tables on the way from the sources to the fact, and those that the mart keeps beside them.
+TABLES = (STAGING.name, *quality.ROUTES, CONSOLIDATED.name, *TRANSFORMS, *DIMENSION_TABLES, FACT.name)
+SIDE_TABLES = (WIDTH_REPORT, HOT_TABLE, ARCHIVE_TABLE, STATION_HISTORY.name)
 
 AUDIT_TABLE = "load_steps"
 _AUDIT_SCHEMA = schema(
     table_name=TEXT,
     version=INT,
     published_at=TimestampType(),
-    rows_written=BIGINT,
-    inserted=BIGINT,
-    updated=BIGINT,
-    stale=BIGINT,
+    **dict.fromkeys(("rows_written", "inserted", "updated", "stale", "removed"), BIGINT),
 )
 
+_SETTINGS = "settings"
+
 
 def load_mart(
     spark: SparkSession,
     source_dir: str,
     mart_dir: str,
     *,
-    seed: int | None = None,
-    core_only: bool | None = None,
+    as_of: datetime | None = None,
+    prefix: str = "",
     through: str = "fact",
+    **settings: Any,
 ) -> list[str]:
     """Load the exports in ``source_dir`` into the mart in ``mart_dir``, and return the tables that were written.
 
-    It is always safe to call this again: finished tables are kept, and no row is doubled and no key changed.
+    See :meth:`Mart.load` for ``as_of``, :class:`Exports` for ``prefix``, and :class:`Settings` for the rest. It is
+    always safe to call this again: finished tables are kept, and no row is doubled and no key changed.
     """
-    mart = Mart.open(spark, mart_dir, seed=seed, core_only=core_only)
-    return mart.load(Exports(spark, source_dir), through=through)
+    return Mart.open(spark, mart_dir, **settings).load(Exports(spark, source_dir, prefix), as_of=as_of, through=through)
+
+
+def load_mart_from_catalog(
+    spark: SparkSession,
+    names: Mapping[str, str],
+    mart_dir: str,
+    *,
+    as_of: datetime | None = None,
+    through: str = "fact",
+    **settings: Any,
+) -> list[str]:
+    """:func:`load_mart` from catalog tables or views. A source that ``names`` lacks goes by its own name."""
+    sources = catalog_tables(spark, {table: names.get(table, table) for table in EXPORT_TABLES})
+    return Mart.open(spark, mart_dir, **settings).load(sources, as_of=as_of, through=through)
 
 
 def update_mart(spark: SparkSession, source_dir: str, mart_dir: str) -> list[str]:
@@ -76,71 +88,46 @@ def update_mart(spark: SparkSession, source_dir: str, mart_dir: str) -> list[str
     return Mart.open(spark, mart_dir).update(Exports(spark, source_dir))
 
 
-@dataclass(frozen=True)
-class _Step:
-    table: str
-    reads: str
-    """The keyed table whose version decides whether ``table`` is up to date."""
-    build: Callable[[Notes], object]
-    """Builds and publishes ``table`` with the notes that it is given."""
-
-
 @dataclass(frozen=True)
 class Mart:
     """The crime mart in a warehouse."""
 
     warehouse: Warehouse
-    seed: int = quality.DEFAULT_SEED
-    """The seed of the draws that fill missing close dates and types."""
-    core_only: bool = False
-    """Do not store the good, bad and transform tables and the width report. They are then computed when read."""
+    settings: Settings = field(default_factory=Settings)
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, mart_dir: str, *, seed: int | None = None, core_only: bool | None = None
-    ) -> Mart:
+    def open(cls, spark: SparkSession, mart_dir: str, **settings: Any) -> Mart:
         """The mart in a folder, which may be empty. A setting that is not given stays as the last load had it."""
-        given = {name: value for name, value in {"seed": seed, "core_only": core_only}.items() if value is not None}
-        return replace(cls.stored_in(Warehouse(spark, mart_dir)), **given)
+        given = {name: value for name, value in settings.items() if value is not None}
+        warehouse = Warehouse(spark, mart_dir)
+        return cls(warehouse, Settings(**{**warehouse.table(_SETTINGS).note(_SETTINGS, {}), **given}))
 
-    @classmethod
-    def stored_in(cls, warehouse: Warehouse) -> Mart:
-        """The mart in a warehouse, with the settings of its last load."""
-        return cls(warehouse, **warehouse.table(CONSOLIDATED.name).note("settings", {}))
-
-    def load(self, exports: Exports, *, through: str = "fact") -> list[str]:
-        """Stage both systems' exports, unless these very files were staged last, and refresh the mart."""
-        staged = self._take(exports, "exports", list(EXPORT_TABLES), self.stage_exports)
-        return staged + self.refresh(through=through)
+    def load(self, sources: Tables, *, as_of: datetime | None = None, through: str = "fact") -> list[str]:
+        """Stage both systems' exports, unless these very files were staged last, and refresh the mart.
 
-    def update(self, exports: Exports, *, through: str = "fact") -> list[str]:
-        """Stage the feed of updates, unless these very files were staged last, and refresh the mart."""
-        self.staging.table.require()
-        staged = self._take(exports, "updates", [UPDATES, "wales_offence"], self.stage_updates)
-        return staged + self.refresh(through=through)
+        An export replaces what is known of a crime up to its time ``as_of``. Without a time, it counts as older
+        than any update and than any export with one. Crimes that it lacks stay.
+        """
+        stage = partial(self._stage_exports, as_of=as_of)
+        return self._take(sources, "exports", list(EXPORT_TABLES), stage, str(as_of)) + self.refresh(through=through)
 
-    def stage_exports(self, tables: Tables, notes: Notes | None = None) -> None:
-        """Merge the crimes of both systems into staging, except those that an update has overtaken."""
-        merge_into_staging(self.warehouse, prcs_crimes(tables).unionByName(wales_crimes(tables)), notes)
+    def update(self, sources: Tables, *, through: str = "fact") -> list[str]:
+        """Stage a feed of updates, unless these very files were staged last, and refresh the mart.
 
-    def stage_updates(self, tables: Tables, notes: Notes | None = None) -> None:
-        """Merge each crime's newest update into staging, unless a newer one has been applied before."""
-        merge_into_staging(self.warehouse, updated_crimes(tables[UPDATES], tables["wales_offence"]), notes)
+        Apart from surrogate keys, the mart ends the same however the updates are ordered, repeated or split.
+        """
+        self.staging.table.require()
+        return self._take(sources, "updates", list(FEED_TABLES), self._stage_updates) + self.refresh(through=through)
 
     def refresh(self, *, through: str = "fact") -> list[str]:
-        """Bring the layers after staging up to date, as far as ``through``, and return the tables written.
-
-        The tables of one layer do not depend on each other, and are built side by side.
-        """
-        steps, written = self._steps(), []
+        """Bring the layers after staging up to date, as far as ``through``, and return the tables written."""
+        self._remember_settings()
         try:
-            for layer in LAYERS[1 : LAYERS.index(through) + 1]:
-                due = [step for step in steps[layer] if not self._is_current(step)]
-                concurrently(self.warehouse.spark, self._run, due)
-                written += [step.table for step in due]
+            with Scratch(self.warehouse.spark) as scratch:
+                refresh = Refresh(self.warehouse, self.settings, scratch)
+                return [table for layer in LAYERS[1 : LAYERS.index(through) + 1] for table in refresh.run(layer)]
         finally:
             self._record_steps()
-        return written
 
     @property
     def staging(self) -> KeyedTable:
@@ -150,27 +137,46 @@ class Mart:
     def consolidated(self) -> KeyedTable:
         return KeyedTable(self.warehouse, CONSOLIDATED)
 
+    @property
+    def split(self) -> SplitCrimes:
+        """The hot table and the archive."""
+        return SplitCrimes(self.warehouse, self.settings.hot_columns)
+
     def read(self, table: str) -> DataFrame:
         """The rows of one of the mart's tables, without the columns that only the load needs."""
+        keyed = {layout.name: layout for layout in (CONSOLIDATED, FACT, *split_layouts(self.settings.hot_columns))}
+        is_stored = self.settings.stores(table)
         if table == STAGING.name:
-            return self.warehouse.read(table).select(*STAGED_COLUMNS)
-        if table == CONSOLIDATED.name:
-            return self.consolidated.read()
-        return self.warehouse.read(table) if self._stores(table) else self._derive(table)
+            return self.staging.read().select(*STAGED_COLUMNS)
+        if table in keyed:
+            return self.warehouse.read(table if is_stored else CONSOLIDATED.name).selectExpr(*keyed[table].schema.names)
+        if not is_stored:
+            return self._derive(table)
+        rows = self.warehouse.read(table).drop(ID_RANGE, MEMBER_CRIMES)
+        return combine_summaries(rows) if table == WIDTH_REPORT else rows
 
     def star(self) -> Star:
         """The fact and its dimensions as they are now."""
         return Star.read(self.warehouse)
 
-    def branch(self, path: str) -> Mart:
+    def station_versions(self) -> DataFrame:
+        """Every dated version of every station, with the crimes that were reported while it was valid."""
+        return versions_with_crimes(self.consolidated.read(), self.read(STATION_HISTORY.name))
+
+    def shallow_copy(self, path: str) -> Mart:
         """A mart at ``path`` that starts as this one, for loads that must not change it."""
-        return replace(self, warehouse=self.warehouse.branch(path))
+        return replace(self, warehouse=self.warehouse.shallow_copy(path))
 
     def compact(self) -> list[str]:
-        """Rewrite the tables that updates have left in pieces, and return the folders that no table uses any more."""
-        tables = [self.warehouse.table(name) for name in (*TABLES, WIDTH_REPORT, AUDIT_TABLE) if self._stores(name)]
-        concurrently(self.warehouse.spark, Table.compact, tables)
-        return [folder for table in tables for folder in table.unused_folders()]
+        """Rewrite the dimensions, which grow by a small file per load, and return the folders that no table uses.
+
+        A load that stopped is finished first, because it still needs the rows that it is replacing.
+        """
+        self.refresh()
+        dimensions = [KeyedTable(self.warehouse, dimension) for dimension in DIMENSIONS.values()]
+        concurrently(self.warehouse.spark, KeyedTable.rewrite, dimensions)
+        tables = (*TABLES, *SIDE_TABLES, OBSERVATIONS, AUDIT_TABLE)
+        return [folder for table in tables for folder in self.warehouse.table(table).unused_folders()]
 
     def inventory(self) -> DataFrame:
         """Each table's ``row_count``, and for the fact its ``total_crime``, counted from the stored rows."""
@@ -180,50 +186,31 @@ class Mart:
             crimes = "coalesce(sum(total_crime), 0)" if table == FACT.name else "bigint(NULL)"
             return self.read(table).selectExpr(f"'{table}'", "count(*)", crimes).toDF(*columns)
 
-        return union_all([counted(table) for table in TABLES])
+        return union_all(concurrently(self.warehouse.spark, counted, TABLES))
 
-    def _take(self, exports: Exports, note: str, tables: list[str], stage: Callable) -> list[str]:
-        fingerprint = exports.fingerprint(tables)
-        if self.staging.table.note(note) == fingerprint:
-            return []
-        exports.verify(tables)
-        stage(exports, {note: fingerprint})
+    def _take(self, sources: Tables, note: str, tables: list[str], stage: Callable, *details: str) -> list[str]:
+        """Only files show whether they have changed, so other sources are always staged."""
+        identity = [sources.fingerprint(tables), *details] if isinstance(sources, Exports) else None
+        if identity:
+            if all(self.warehouse.table(name).note(note) == identity for name in (STAGING.name, OBSERVATIONS)):
+                return []
+            sources.verify(tables)
+        stage(sources, {note: identity})
         return [STAGING.name]
 
-    def _steps(self) -> dict[str, list[_Step]]:
-        def derived(tables: tuple[str, ...], reads: Layout) -> list[_Step]:
-            return [_Step(name, reads.name, partial(self._store, name)) for name in tables if self._stores(name)]
-
-        return {
-            "consolidated": [
-                *derived(quality.ROUTES, STAGING),
-                _Step(CONSOLIDATED.name, STAGING.name, self._consolidate),
-            ],
-            "transforms": derived((*TRANSFORMS, WIDTH_REPORT), CONSOLIDATED),
-            "dimensions": [
-                _Step(dimension.name, CONSOLIDATED.name, partial(self._extend, dimension))
-                for dimension in DIMENSIONS.values()
-            ],
-            "fact": [_Step(FACT.name, CONSOLIDATED.name, self._load_fact)],
-        }
-
-    def _stores(self, table: str) -> bool:
-        return not (self.core_only and table in _DERIVABLE)
-
-    def _inputs(self, step: _Step) -> dict:
-        return {"version": self.warehouse.table(step.reads).require().rows_as_of, "seed": self.seed}
-
-    def _is_current(self, step: _Step) -> bool:
-        return self.warehouse.table(step.table).note("inputs") == self._inputs(step)
-
-    def _run(self, step: _Step) -> None:
-        log.info("Building %s", step.table)
-        step.build({"inputs": self._inputs(step), "settings": {"seed": self.seed, "core_only": self.core_only}})
-
-    def _built_from(self, table: str) -> int:
-        """The version of its input that a table reflects; 0 if all of the input has to be read."""
-        inputs = self.warehouse.table(table).note("inputs")
-        return inputs["version"] if inputs and inputs["seed"] == self.seed else 0
+    def _stage_exports(self, tables: Tables, notes: Notes, as_of: datetime | None) -> None:
+        together(
+            self.warehouse.spark,
+            lambda: merge_export(self.warehouse, exported_crimes(tables), as_of, notes),
+            lambda: StationHistory(self.warehouse).enlist(tables, notes),
+        )
+
+    def _stage_updates(self, tables: Tables, notes: Notes) -> None:
+        together(
+            self.warehouse.spark,
+            lambda: merge_updates(self.warehouse, tables, notes),
+            lambda: StationHistory(self.warehouse).observe(tables[UPDATES], notes),
+        )
 
     def _derive(self, table: str) -> DataFrame:
         if table in quality.ROUTES:
@@ -232,32 +219,10 @@ class Mart:
             return TRANSFORMS[table](self.consolidated.read())
         return summarise_widths(overlong_text(self.staging.read(), self.consolidated.read()))
 
-    def _store(self, table: str, notes: Notes) -> None:
-        since = self._built_from(table)
-        rows = self._rerouted(table, since) if since and table in quality.ROUTES else self._derive(table)
-        version = self.warehouse.table(table).replace(rows, audit=count_rows, notes=notes)
-        if table == WIDTH_REPORT and version.metrics["rows_written"]:
-            log.warning("Some text is wider than its column allows. It was loaded whole; see %s", WIDTH_REPORT)
-
-    def _rerouted(self, route: str, since: int) -> DataFrame:
-        """A stored quality table without the crimes that have changed, but with those of them that now belong."""
-        changed = self.staging.merged_since(since).select(*STAGED_COLUMNS)
-        return quality.routed(changed, route).unionByName(absent_rows(changed, self.read(route), CRIME_KEY))
-
-    def _consolidate(self, notes: Notes) -> None:
-        changed = self.staging.merged_since(self._built_from(CONSOLIDATED.name))
-        self.consolidated.upsert(quality.clean(changed, self.seed), notes=notes)
-
-    def _extend(self, dimension: Layout, notes: Notes) -> None:
-        since, transform = self._built_from(dimension.name), transform_of(dimension)
-        candidates = TRANSFORMS[transform](self.consolidated.merged_since(since)) if since else self.read(transform)
-        load_dimension(self.warehouse, dimension, candidates, notes=notes)
-
-    def _load_fact(self, notes: Notes) -> None:
-        crimes, since, years = self.consolidated.read(), self._built_from(FACT.name), None
-        if since:
-            years = CRIME_FACT.outdated_years(self.read(FACT.name), crimes, self.consolidated.merged_since(since))
-        CRIME_FACT.load(self.warehouse, crimes, years=years, notes=notes)
+    def _remember_settings(self) -> None:
+        table = self.warehouse.table(_SETTINGS)
+        if table.note(_SETTINGS) != asdict(self.settings):
+            table.create(schema(), {_SETTINGS: asdict(self.settings)})
 
     def _record_steps(self) -> None:
         """Add to the audit table every write that it lacks, including those of a run that was killed."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.draws import draw, weighted_choice, whole_number
 from beatbook.functions.measures import holds
 from beatbook.functions.text import plain, title_case, without
-from beatbook.operators.merge import update_where
+from beatbook.operators.merge import TO_REMOVE, update_where
 from beatbook.plans.layouts import CRIME_COLUMNS, CRIME_KEY
 from beatbook.plans.vocabulary import is_closed
 
@@ -125,3 +125,15 @@ def title_case_names(crimes: DataFrame) -> DataFrame:
 def clean(staged: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The rows that staged crimes offer to the consolidated table: good and repaired bad ones, formatted."""
     return title_case_names(repair(routed(staged, GOOD, BAD), seed)).select(*CRIME_COLUMNS)
+
+
+def usable_state() -> Column:
+    """A row of the staging table as a struct, or its ``fallback`` if it is unclassified; null if it has neither."""
+    return F.when(route() != UNCLASSIFIED, F.struct(*CRIME_COLUMNS)).otherwise(F.col("fallback"))
+
+
+def offers(staging: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The cleaned :func:`usable_state` of each row of the staging table. A crime without one is marked ``to_remove``."""
+    states = staging.select(*CRIME_KEY, usable_state().alias("state"))
+    attributes = [f"state.{name}" for name in CRIME_COLUMNS if name not in CRIME_KEY]
+    return title_case_names(repair(states.selectExpr(*CRIME_KEY, *attributes, f"state IS NULL AS {TO_REMOVE}"), seed))

@@ -10,13 +10,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from beatbook.functions.dates import timestamp
 from beatbook.functions.text import empty_to_null, full_name
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.merge import newest_per_key
-from beatbook.plans.layouts import CRIME_COLUMNS, CRIME_KEY, STAGING, UPDATE_ORDER
+from beatbook.plans import quality
+from beatbook.plans.layouts import CRIME_COLUMNS, CRIME_KEY, STAGING, STATE_ORDER, UPDATE_ORDER
 from beatbook.plans.vocabulary import (
     PRCS,
     SEVERITY_BY_OFFENCE,
@@ -26,10 +26,11 @@ from beatbook.plans.vocabulary import (
     severity_by_offences,
     severity_by_type,
 )
+from beatbook.runtime.scratch import Scratch
 from beatbook.sources.exports import Tables
-from beatbook.sources.schemas import SCHEMAS, TEXT, UPDATES
+from beatbook.sources.schemas import BIGINT, SCHEMAS, TEXT, TIMESTAMP, UPDATES
 from beatbook.storage.keyed import KeyedTable
-from beatbook.storage.tables import Notes, Warehouse, fit_to
+from beatbook.storage.tables import Notes, Warehouse
 
 # The staging name of each source column that has another name in its own system.
 STAGING_NAMES = {
@@ -125,6 +126,11 @@ def wales_crimes(tables: Tables) -> DataFrame:
     ).select(*CRIME_COLUMNS)
 
 
+def exported_crimes(tables: Tables) -> DataFrame:
+    """The crimes of both systems."""
+    return prcs_crimes(tables).unionByName(wales_crimes(tables))
+
+
 def updated_crimes(updates: DataFrame, wales_offences: DataFrame) -> DataFrame:
     """The newest update of each crime as a staging row, graded by the rules of its own system."""
     newest = newest_per_key(conform(UPDATES, updates), CRIME_KEY, UPDATE_ORDER)
@@ -141,18 +147,45 @@ def updated_crimes(updates: DataFrame, wales_offences: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_staging(warehouse: Warehouse, crimes: DataFrame, notes: Notes | None = None) -> KeyedTable:
-    """Merge exported or updated crimes into the stored staging table.
+def merge_export(
+    warehouse: Warehouse, crimes: DataFrame, as_of: datetime | None = None, notes: Notes | None = None
+) -> KeyedTable:
+    """Merge exported crimes into the stored staging table, except those with a state from after ``as_of``.
 
-    An export has no time of change, so it counts as older than any update. The feed carries every change to the
-    crimes in it, and exports and updates can therefore be merged in any order, with the same result.
+    An export without a time is older than any state that has one. A crime that the export leaves unclassified
+    falls back on what the mart showed of it before.
     """
     table = KeyedTable(warehouse, STAGING)
-    offered = StructType([column for column in STAGING.schema if column.name != STAGING.surrogate_key])
-    table.upsert(fit_to(crimes, offered), newer_by=UPDATE_ORDER, notes=notes)
+    changed_at = timestamp(as_of) if as_of else F.lit(None).cast(TIMESTAMP)
+    offers = crimes.withColumns({"changed_at": changed_at, "exported": F.lit(True), "update_id": F.lit(None).cast(BIGINT)})
+    if table.is_empty():
+        table.upsert(offers, notes=notes)
+        return table
+    with Scratch(warehouse.spark) as scratch:
+        outcomes = table.outcomes(offers, scratch, newer_by=STATE_ORDER, retaining={"fallback": quality.usable_state()})
+        where_needed = F.when(quality.route() == quality.UNCLASSIFIED, F.col("fallback"))
+        table.apply(scratch.materialise(outcomes.withColumn("fallback", where_needed)), notes=notes)
     return table
 
 
+def update_outcomes(staging: KeyedTable, updates: DataFrame, wales_offences: DataFrame, scratch: Scratch) -> DataFrame:
+    """What merging each crime's newest update would do to the staging table, ready for :meth:`KeyedTable.apply`.
+
+    An unclassified update falls back on the crime's last export, and never on another update. Which of those the
+    mart has seen depends on how the feed was split into runs, and the result must not.
+    """
+    offers = updated_crimes(updates, wales_offences).withColumn("exported", F.lit(False))
+    as_exported = F.when(F.col("exported"), quality.usable_state()).otherwise(F.col("fallback"))
+    return scratch.materialise(staging.outcomes(offers, scratch, newer_by=STATE_ORDER, retaining={"fallback": as_exported}))
+
+
+def merge_updates(warehouse: Warehouse, tables: Tables, notes: Notes | None = None) -> None:
+    """Merge each crime's newest update into the stored staging table, unless it holds a newer state."""
+    table = KeyedTable(warehouse, STAGING)
+    with Scratch(warehouse.spark) as scratch:
+        table.apply(update_outcomes(table, tables[UPDATES], tables["wales_offence"], scratch), notes=notes)
+
+
 def prcs_window(tables: Tables, start: datetime, end: datetime, source_tag: str = PRCS) -> DataFrame:
     """The reduced extract of crimes reported from ``start`` to ``end``, from any system laid out like PRCS.
 

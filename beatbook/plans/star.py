@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.measures import is_selected, percentage
@@ -15,7 +15,7 @@ from beatbook.plans.layouts import DIMENSIONS, FACT
 from beatbook.plans.vocabulary import HIGHEST_SCORE
 from beatbook.runtime.scratch import materialise
 from beatbook.sources.schemas import BIGINT, INT, TEXT, schema
-from beatbook.storage.keyed import Layout
+from beatbook.storage.keyed import KeyedTable, Layout
 from beatbook.storage.tables import Warehouse
 
 REPORTING_VIEW = "reporting_view"
@@ -63,7 +63,7 @@ class Star:
     @classmethod
     def read(cls, warehouse: Warehouse, fact: Layout = FACT) -> Star:
         """The stored star. The fact is read first: dimensions only grow, so later ones hold all of its keys."""
-        return cls(warehouse.read(fact.name), read_dimensions(warehouse, fact.natural_key))
+        return cls(KeyedTable(warehouse, fact).read(), read_dimensions(warehouse, fact.natural_key))
 
     def between(self, first_year: int, last_year: int) -> Star:
         """Keep a range of years, both included. The files of other years are never opened."""
@@ -90,22 +90,39 @@ class Star:
         Small dimensions are broadcast to the fact scan. The fact is then summed by the keys of the large ones
         before it meets them, so only the sums are shuffled for the join.
         """
-        lookups = self._lookups(labels)
-        large = {key: lookup for key, lookup in lookups.items() if not fits_broadcast(lookup)}
-        rows = self._measured()
-        for key, lookup in lookups.items():
-            if key not in large:
-                rows = rows.join(lookup, key)
-        if large:
-            rows = _summed(rows, [*large, *(label for label in labels if label in rows.columns)])
+        rows, large = self._with_small_dimensions(labels)
+        if not large:
+            return _summed(rows, labels)
+        by = [*large, *(label for label in labels if label in rows.columns)]
+        rows = _summed(rows, by)
+        if len(by) == 1:
+            # With one row for each key, no key can be hot.
+            return _summed(rows.join(large[by[0]], by), labels)
+        rows = sums = materialise(rows)
         for key, lookup in large.items():
-            rows = join_lookup(rows, lookup, [key], keys_from=self.fact)
+            rows = join_lookup(rows, lookup, [key], keys_from=sums)
         return _summed(rows, labels)
 
     def summarised(self, *labels: str) -> Star:
         """A much smaller star that gives the same totals by any of these labels, computed in one pass."""
         return Star(materialise(self.totals(*labels)))
 
+    def summaries(self, *label_sets: Sequence[str]) -> list[Star]:
+        """For each set of labels, a much smaller star that gives the same totals by them; all from one pass."""
+        rows, large = self._with_small_dimensions([label for labels in label_sets for label in labels])
+        needed = [{*labels, *large.keys() & self._lookups(labels).keys()} for labels in label_sets]
+        columns = [name for name in rows.columns if any(name in names for names in needed)]
+        sets = [tuple(name for name in columns if name in names) for names in needed]
+        sums = materialise(rows.groupingSets(list(dict.fromkeys(sets)), *columns).agg(*_sums(), F.grouping_id().alias("_set")))
+
+        def summary(by: Sequence[str]) -> Star:
+            number = sum(1 << place for place, name in enumerate(reversed(columns)) if name not in by)
+            dimensions = {key: self.dimensions[key] for key in large if key in by}
+            fact = sums.where(F.col("_set") == number).select(*by, *ADDITIVE_MEASURES)
+            return Star(fact, dimensions, self.filtered & dimensions.keys())
+
+        return [summary(by) for by in sets]
+
     def reporting_view(self) -> DataFrame:
         """The flat view that reporting tools read: the five measures with their labels."""
         return self.labelled(*REPORTING_VIEW_SCHEMA.names)
@@ -125,6 +142,16 @@ class Star:
         narrowed = {**self.dimensions, key: self.dimensions[key].where(condition)}
         return replace(self, dimensions=narrowed, filtered=self.filtered | {key})
 
+    def _with_small_dimensions(self, labels: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The measures joined to those of the needed dimensions that can be broadcast, and the other dimensions."""
+        rows, large = self._measured(), {}
+        for key, lookup in self._lookups(labels).items():
+            if fits_broadcast(lookup):
+                rows = rows.join(lookup, key)
+            else:
+                large[key] = lookup
+        return rows, large
+
     def _lookups(self, columns: Sequence[str]) -> dict[str, DataFrame]:
         """The dimensions to join, each reduced to its foreign key and the labels that it contributes."""
         owners = {name: self._owner(name) for name in columns if name not in self.fact.columns}
@@ -155,4 +182,8 @@ class Star:
 
 
 def _summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*by).agg(*[F.expr(f"sum({name}) AS {name}") for name in ADDITIVE_MEASURES])
+    return rows.groupBy(*by).agg(*_sums())
+
+
+def _sums() -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in ADDITIVE_MEASURES]

@@ -10,25 +10,28 @@ from pyspark.sql import functions as F
 from beatbook.functions.dates import MICROSECOND, timestamp
 from beatbook.functions.text import title_case
 from beatbook.operators.history import dated_versions, with_version_as_of
-from beatbook.operators.joins import join_lookup
-from beatbook.operators.merge import newest_per_key
+from beatbook.operators.joins import join_lookup, union_all
+from beatbook.operators.merge import absent_rows, newest_per_key
 from beatbook.plans.layouts import UPDATE_ORDER
 from beatbook.plans.staging import conform, conformed
 from beatbook.plans.vocabulary import PRCS, WALES
 from beatbook.runtime.scratch import Scratch
 from beatbook.sources.exports import Tables
 from beatbook.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, TIMESTAMP, UPDATES, schema
+from beatbook.storage.appending import append_unseen
 from beatbook.storage.keyed import KeyedTable, Layout
-from beatbook.storage.tables import Warehouse, fit_to
+from beatbook.storage.ranges import ID_RANGE
+from beatbook.storage.tables import Notes, Warehouse, fit_to
 
 STATION_KEY = ("source_system", "station_id")
 TRACKED = ("station_name", "region_id")
 
+OBSERVATIONS = "station_observations"
 _OBSERVATION = schema(
     source_system=TEXT, station_id=BIGINT, station_name=TEXT, region_id=BIGINT, changed_at=TIMESTAMP, update_id=BIGINT
 )
 
-CURRENT_STATIONS = Layout("station_current", _OBSERVATION, natural_key=STATION_KEY, mandatory=STATION_KEY)
+CURRENT_STATIONS = Layout("station_current", _OBSERVATION, STATION_KEY, mandatory=STATION_KEY, partition_by=ID_RANGE)
 
 STATION_HISTORY = Layout(
     "station_history",
@@ -83,24 +86,45 @@ class StationHistory:
 
     def __init__(self, warehouse: Warehouse):
         self.table = KeyedTable(warehouse, STATION_HISTORY)
-        self._observations = warehouse.table("station_observations")
+        self._observations = warehouse.table(OBSERVATIONS)
 
     def start(self, tables: Tables) -> None:
-        """Begin the history anew, with a first version of each listed station that has always been valid."""
-        self._observations.replace(listed_stations(tables))
-        first = self._observations.read().selectExpr(*STATION_KEY, "1 AS version", *TRACKED, "true AS is_current")
-        self.table.reload(first)
+        """Give each listed station a first version that has always been valid."""
+        self.enlist(tables)
+        self._catch_up()
 
     def apply(self, updates: DataFrame) -> None:
         """Work out the versions of the observed stations again, and keep those of all others."""
-        observed = observed_stations(updates)
-        self._observations.append(observed, audit=None)
-        with Scratch(updates.sparkSession) as scratch:
-            key = list(STATION_KEY)
-            touched = scratch.materialise(observed.select(*key).distinct())
+        self.observe(updates)
+        self._catch_up()
+
+    def enlist(self, tables: Tables, notes: Notes | None = None) -> None:
+        """Store the starting state of each listed station that has none yet."""
+        stored = self._observations.read(self._observations.create_if_absent(_OBSERVATION))
+        listed = absent_rows(stored.where("update_id IS NULL"), listed_stations(tables), STATION_KEY)
+        self._observations.append(listed, notes=notes)
+
+    def observe(self, updates: DataFrame, notes: Notes | None = None) -> None:
+        """Store what the updates say about their stations, each update once."""
+        self._observations.create_if_absent(_OBSERVATION)
+        append_unseen(self._observations, observed_stations(updates).distinct(), "update_id", notes=notes)
+
+    def revise(self, since: int, notes: Notes) -> None:
+        """Work out the versions of the stations that have been observed after that version of the observations."""
+        key, news = list(STATION_KEY), self._observations.written_since(since)
+        if not since and news.where("update_id IS NOT NULL").isEmpty():
+            self.table.reload(news.selectExpr(*key, "1 AS version", *TRACKED, "true AS is_current"), notes=notes)
+            return
+        with Scratch(news.sparkSession) as scratch:
+            touched = scratch.materialise(news.select(*key).distinct())
             evidence = join_lookup(self._observations.read(), touched, key)
-            revised = dated_versions(evidence, key, TRACKED, *UPDATE_ORDER, scratch)
-            self.table.reload(self.table.read().join(touched, key, "left_anti").unionByName(revised))
+            versions = dated_versions(evidence, key, TRACKED, *UPDATE_ORDER, scratch)
+            if since:
+                versions = versions.unionByName(self.table.read().join(touched, key, "left_anti"))
+            self.table.reload(versions, notes=notes)
+
+    def _catch_up(self) -> None:
+        self.revise(self.table.table.note(OBSERVATIONS, 0), {OBSERVATIONS: self._observations.require().number})
 
 
 def crimes_by_station_version(crimes: DataFrame, history: DataFrame) -> DataFrame:
@@ -117,5 +141,13 @@ def crimes_by_station_version(crimes: DataFrame, history: DataFrame) -> DataFram
     return matched.groupBy(*STATION_KEY, "version", *TRACKED).agg(F.sum("count").alias("total_crime"))
 
 
+def versions_with_crimes(crimes: DataFrame, history: DataFrame) -> DataFrame:
+    """Every version with its ``total_crime``, even if 0, and a row for each station's crimes that match none."""
+    key = (*STATION_KEY, "version")
+    counts = crimes_by_station_version(crimes, history).select(*key, "total_crime")
+    details = [F.max(name).alias(name) for name in history.columns if name not in key]
+    return union_all([history, counts]).groupBy(*key).agg(*details, F.expr("coalesce(sum(total_crime), 0) AS total_crime"))
+
+
 def _formatted(stations: DataFrame) -> DataFrame:
     return stations.withColumn("station_name", title_case(F.col("station_name")))

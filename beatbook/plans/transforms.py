@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatbook.functions.dates import date_parts
+from beatbook.operators.merge import SIGN
 from beatbook.plans.layouts import CRIME_KEY
 
 REPORTED = "Reported"
 CLOSED = "Closed"
 DATE_ROLES = {REPORTED: "report_date", CLOSED: "close_date"}
 
+# The transform tables with rows for each crime, and the column that holds the crime's id.
+CRIME_IDS = {"transform_time": "crime_id", "transform_crime_type": "crime_id", "transform_status": "crime_status_id"}
+
+# The transform tables that list distinct members, and their columns.
+MEMBER_COLUMNS = {
+    "transform_location": ("source_system", "region_id", "region_name", "crime_location AS area", "station_name AS city"),
+    "transform_station": ("source_system", "station_id", "station_name", "region_id"),
+}
+MEMBER_CRIMES = "member_crimes"
+
 
 def places(crimes: DataFrame) -> DataFrame:
     """The distinct places of crime. The mart calls a postcode an area, and takes the station's name as the city."""
-    return crimes.selectExpr(
-        "source_system", "region_id", "region_name", "crime_location AS area", "station_name AS city"
-    ).distinct()
+    return crimes.selectExpr(*MEMBER_COLUMNS["transform_location"]).distinct()
 
 
 def dates(crimes: DataFrame) -> DataFrame:
@@ -38,7 +48,7 @@ def crime_types(crimes: DataFrame) -> DataFrame:
 
 def stations(crimes: DataFrame) -> DataFrame:
     """The distinct stations. One that was renamed or moved has a row for each state that a crime records."""
-    return crimes.select("source_system", "station_id", "station_name", "region_id").distinct()
+    return crimes.selectExpr(*MEMBER_COLUMNS["transform_station"]).distinct()
 
 
 def statuses(crimes: DataFrame) -> DataFrame:
@@ -46,6 +56,13 @@ def statuses(crimes: DataFrame) -> DataFrame:
     return crimes.selectExpr("source_system", "crime_id AS crime_status_id", "crime_status")
 
 
+def counted_members(table: str, changes: DataFrame, before: DataFrame | None) -> DataFrame:
+    """The places or stations after signed changes of crimes. Each counts its crimes, and goes when the last does."""
+    entries = changes.selectExpr(*MEMBER_COLUMNS[table], f"{SIGN} AS {MEMBER_CRIMES}")
+    members = (entries if before is None else entries.unionByName(before)).groupBy(*entries.columns[:-1])
+    return members.agg(F.sum(MEMBER_CRIMES).alias(MEMBER_CRIMES)).where(F.col(MEMBER_CRIMES) > 0)
+
+
 TRANSFORMS = {
     "transform_location": places,
     "transform_time": dates,

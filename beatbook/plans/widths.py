@@ -34,8 +34,12 @@ def overlong_text(staged: DataFrame, consolidated: DataFrame) -> DataFrame:
     return before_cleaning.unionByName(overlong_values(consolidated, CRIME_KEY, CLEANED_WIDTHS))
 
 
-def summarise_widths(overlong: DataFrame) -> DataFrame:
+def summarise_widths(overlong: DataFrame, *by: str) -> DataFrame:
     """For each layer and column, how many crimes exceed its width and the width that would hold them all."""
-    return overlong.groupBy("layer", "column_name", "max_width").agg(
-        F.count("*").alias("crimes"), F.max("value_length").alias("longest")
-    )
+    return combine_summaries(overlong.selectExpr("*", "1 AS crimes", "value_length AS longest"), *by)
+
+
+def combine_summaries(summaries: DataFrame, *by: str) -> DataFrame:
+    """One summary from those of several sets of crimes."""
+    columns = summaries.groupBy("layer", "column_name", "max_width", *by)
+    return columns.agg(F.sum("crimes").alias("crimes"), F.max("longest").alias("longest"))

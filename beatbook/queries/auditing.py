@@ -119,8 +119,8 @@ CHECK_WIDTHS_SQL = over_layers("""
 
 
 def probe_closed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The two audits of closed cases that follow the quality split."""
-    mart = loaded_mart(spark, source_dir, "staging")
+    """The two audits of closed cases that follow the quality split, on the stored staging and good tables."""
+    mart = loaded_mart(spark, source_dir, "consolidated")
     return audits.closed_case_probes(mart.staging.read(), mart.read(quality.GOOD))
 
 

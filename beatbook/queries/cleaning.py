@@ -12,6 +12,7 @@ from beatbook.operators.joins import union_all
 from beatbook.operators.merge import CHANGED, KEPT, UNCHANGED
 from beatbook.plans import archive, quality, staging
 from beatbook.plans.layouts import CONSOLIDATED, CRIME_KEY, STAGED_COLUMNS, WINDOW_STAGING
+from beatbook.plans.mart import Mart
 from beatbook.queries.layers_sql import over_layers
 from beatbook.queries.workspace import consolidated_crimes, own_mart, staged_crimes, warehouse_at
 from beatbook.runtime.session import concurrently
@@ -152,14 +153,39 @@ def split_hot_archive(
     spark: SparkSession, source_dir: str, *, hot_columns: Sequence[str] = archive.HOT_COLUMNS, into: str | None = None
 ) -> DataFrame:
     """Store the consolidated crimes as a narrow table and an archive, and restore them from the two."""
-    warehouse = warehouse_at(spark, into)
-    archive.store_split(warehouse, consolidated_crimes(spark, source_dir), hot_columns)
-    return archive.restore(warehouse)
+    tables = archive.SplitCrimes(warehouse_at(spark, into), hot_columns)
+    tables.store(consolidated_crimes(spark, source_dir))
+    return tables.restore()
 
 
 SPLIT_HOT_ARCHIVE_SQL = CONSOLIDATE_CRIMES_SQL
 
 
+def mart_hot_archive_updates(
+    spark: SparkSession, source_dir: str, *, hot_columns: Sequence[str] = archive.HOT_COLUMNS
+) -> DataFrame:
+    """Update a loaded mart, and restore the crimes from its hot table and archive, with what changed in each."""
+    mart = Mart.open(spark, own_mart(spark, source_dir).warehouse.path, hot_columns=list(hot_columns))
+    mart.refresh()
+    mart.update(Exports(spark, source_dir))
+    return mart.split.restore_with_actions()
+
+
+def _action_on(columns: str) -> str:
+    now, before = (", ".join(f"{side}.{name}" for name in columns.split()) for side in ("latest", "held"))
+    return f"""CASE WHEN held.crime_id IS NULL THEN 'inserted'
+        WHEN ({now}) IS DISTINCT FROM ({before}) THEN 'changed' ELSE 'unchanged' END"""
+
+
+MART_HOT_ARCHIVE_UPDATES_SQL = over_layers(f"""
+    SELECT latest.* EXCLUDE (action),
+        {_action_on("report_date crime_type station_id region_id crime_location crime_status crime_severity")}
+            AS hot_action,
+        {_action_on("station_name region_name lead_officer_id officer_name close_date escalated_flag")} AS archive_action
+    FROM recleaned_rows AS latest
+    LEFT JOIN clean_rows AS held ON latest.source_system = held.source_system AND latest.crime_id = held.crime_id""")
+
+
 def _staged(
     spark: SparkSession,
     source_dir: str,
@@ -169,7 +195,7 @@ def _staged(
 ) -> DataFrame:
     exports = Exports(spark, source_dir)
     exports.verify(tables)
-    return staging.merge_into_staging(warehouse_at(spark, into), extract(exports)).read().select(*STAGED_COLUMNS)
+    return staging.merge_export(warehouse_at(spark, into), extract(exports)).read().select(*STAGED_COLUMNS)
 
 
 def _stored_by_route(warehouse: Warehouse, tables: Mapping[str, DataFrame], prefix: str = "") -> DataFrame:

@@ -180,6 +180,28 @@ LAYERS_SQL = {
 }
 
 
+def _of_later_export(layer: str) -> str:
+    exported_again = "pl_reported_crime|pl_work_allocation|wales_crime_register|wales_offence|prcs_rows|wales_rows"
+    return re.sub(rf"\b({exported_again})\b", r"later_\1", LAYERS_SQL[layer])
+
+
+# The second export, as of 1 October 2025, and the mart that has taken it after the whole feed.
+LAYERS_SQL |= {
+    **{f"later_{layer}": _of_later_export(layer) for layer in ("prcs_rows", "wales_rows", "staged_rows")},
+    "accepted_rows": """
+        FROM later_staged_rows
+        ANTI JOIN (FROM crime_updates WHERE changed_at > TIMESTAMP '2025-10-01') USING (source_system, crime_id)""",
+    "judged_accepted": _judged("accepted_rows"),
+    "repaired_accepted": _repaired("judged_accepted"),
+    "clean_accepted": f"SELECT {CRIME_FIELDS} FROM ({_formatted('repaired_accepted')})",
+    "reloaded_rows": f"""
+        FROM clean_accepted
+        UNION ALL SELECT {CRIME_FIELDS} FROM recleaned_rows ANTI JOIN clean_accepted USING (source_system, crime_id)""",
+    "labelled_reloaded": _labelled("reloaded_rows"),
+    "reloaded_fact_groups": _grouped("labelled_reloaded"),
+}
+
+
 def over_layers(select: str) -> str:
     """Turn a SELECT over any of the layers into a statement over the source tables alone."""
     needed, text = [], select

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.merge import CHANGED, UNCHANGED
 from beatbook.plans import facts, layouts, transforms
 from beatbook.plans.dimensions import load_dimension, load_dimensions, read_dimensions, transform_of
-from beatbook.plans.mart import Mart, load_mart
+from beatbook.plans.mart import Mart, load_mart, load_mart_from_catalog, update_mart
 from beatbook.plans.star import Star
 from beatbook.queries.layers_sql import PLAIN_STATUS, SEVERITY_SCORE, over_layers
 from beatbook.queries.workspace import consolidated_crimes, crimes_after_updates, own_mart, warehouse_at
 from beatbook.sources.exports import Exports
+from beatbook.sources.schemas import EXPORT_TABLES
 from beatbook.storage.keyed import KeyedTable, Layout
 
+# The second export lies beside the first, under names with this prefix. None of its columns gives its time.
+LATER_PREFIX = "later_"
+LATER_AS_OF = datetime(2025, 10, 1)
+
 _LOCATION_LABELS = ("region_id", "region_name", "area")
 _TIME_LABELS = ("year", "month", "day")
 _OTHER_LABELS = ("station_id", "station_name", *_TIME_LABELS, "crime_type_name", "severity_level", "crime_status")
@@ -265,13 +273,43 @@ MART_RESUME_AFTER_STOP_SQL = f"SELECT *, table_name != 'fact' AS reused FROM ({M
 def mart_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring a loaded mart up to date with the feed of updates, and show its fact with labels."""
     mart = own_mart(spark, source_dir)
-    mart.update(Exports(spark, source_dir))
+    update_mart(spark, source_dir, mart.warehouse.path)
     return mart.star().labelled(*_FACT_ROW)
 
 
 MART_INCREMENTAL_LOAD_SQL = over_layers("FROM updated_fact_groups")
 
 
+def mart_new_export_load(
+    spark: SparkSession, source_dir: str, *, prefix: str = LATER_PREFIX, as_of: datetime = LATER_AS_OF
+) -> DataFrame:
+    """Load a later export into a mart that has taken the feed, so that each crime's newest state wins; show the fact."""
+    mart = own_mart(spark, source_dir)
+    update_mart(spark, source_dir, mart.warehouse.path)
+    load_mart(spark, source_dir, mart.warehouse.path, prefix=prefix, as_of=as_of)
+    return mart.star().labelled(*_FACT_ROW)
+
+
+MART_NEW_EXPORT_LOAD_SQL = over_layers("FROM reloaded_fact_groups")
+
+
+def mart_catalog_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
+    """Make the exports known as views, load a mart from nothing but the views' names, and show its fact with labels."""
+    exports, warehouse = Exports(spark, source_dir), warehouse_at(spark, into)
+    names = {table: f"{table}_{uuid.uuid4().hex}" for table in EXPORT_TABLES}
+    try:
+        for table, name in names.items():
+            spark.read.parquet(exports.path(table)).createTempView(name)
+        load_mart_from_catalog(spark, names, warehouse.path)
+    finally:
+        for name in names.values():
+            spark.catalog.dropTempView(name)
+    return Star.read(warehouse).labelled(*_FACT_ROW)
+
+
+MART_CATALOG_LOAD_SQL = FACT_LOAD_SQL
+
+
 def _transformed(spark: SparkSession, source_dir: str, table: str, into: str | None) -> DataFrame:
     return warehouse_at(spark, into).store(table, transforms.TRANSFORMS[table](consolidated_crimes(spark, source_dir)))
 

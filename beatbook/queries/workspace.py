@@ -1,6 +1,6 @@
 """Where queries keep their tables: in the application's part of the shared folder, until it exits.
 
-A mart is loaded once and then asked many questions, so the queries of one application share one mart per set
+A mart is loaded once and then asked many questions, so the queries of one application share one whole mart per set
 of exports. The first query that needs a layer pays for loading it. A query that is itself a load step takes
 only its inputs from that mart, and always does its own writes in a folder of its own. Where a query takes
 ``into``, that names the folder, so that its tables outlast the application and a later run continues from them.
@@ -9,18 +9,21 @@ only its inputs from that mart, and always does its own writes in a folder of it
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.plans.layouts import CONSOLIDATED, STAGING
 from beatbook.plans.mart import Mart
+from beatbook.plans.refresh import LAYERS
 from beatbook.plans.star import Star
 from beatbook.runtime.scratch import application_folder, fresh_path
 from beatbook.sources.exports import Exports
-from beatbook.sources.schemas import EXPORT_TABLES, UPDATES
+from beatbook.sources.schemas import EXPORT_TABLES, SCHEMAS
 from beatbook.storage.tables import Warehouse
 
-_one_loader = threading.Lock()
+_one_loader = threading.RLock()
+_finished_layers: dict[str, tuple[str, ...]] = {}
 
 
 def warehouse_at(spark: SparkSession, into: str | None) -> Warehouse:
@@ -31,25 +34,25 @@ def warehouse_at(spark: SparkSession, into: str | None) -> Warehouse:
 def loaded_mart(spark: SparkSession, source_dir: str, through: str = "fact") -> Mart:
     """The mart of the exports as they are now, loaded at least as far as the layer ``through``. Do not write to it."""
     exports = Exports(spark, source_dir)
-    folder = f"{application_folder(spark)}/mart-{exports.fingerprint(EXPORT_TABLES)}"
-    mart = Mart(Warehouse(spark, folder), core_only=True)
-    with _one_loader:
-        mart.load(exports, through=through)
-    return mart
+    return _shared(spark, exports.fingerprint(EXPORT_TABLES), through, lambda mart: mart.load(exports, through=through))
 
 
 def updated_mart(spark: SparkSession, source_dir: str, through: str = "fact") -> Mart:
-    """A branch of the :func:`loaded_mart` that has taken the whole feed of updates. Do not write to it."""
-    exports, base = Exports(spark, source_dir), loaded_mart(spark, source_dir, through)
-    mart = base.branch(f"{base.warehouse.path}-{exports.fingerprint([UPDATES])}")
-    with _one_loader:
+    """A copy of the :func:`loaded_mart` that has taken the whole feed of updates. Do not write to it."""
+    exports = Exports(spark, source_dir)
+
+    def update(mart: Mart) -> None:
+        if not mart.staging.table.current():
+            loaded_mart(spark, source_dir, through).shallow_copy(mart.warehouse.path)
         mart.update(exports, through=through)
-    return mart
+
+    return _shared(spark, f"{exports.fingerprint(SCHEMAS)}-updated", through, update)
 
 
 def own_mart(spark: SparkSession, source_dir: str, through: str = "fact") -> Mart:
-    """A branch of the :func:`loaded_mart` that the caller may change."""
-    return loaded_mart(spark, source_dir, through).branch(fresh_path(spark, "branch"))
+    """A copy of the :func:`loaded_mart` that the caller may change."""
+    with _one_loader:
+        return loaded_mart(spark, source_dir, through).shallow_copy(fresh_path(spark, "mart"))
 
 
 def staged_crimes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,3 +73,12 @@ def crimes_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 def loaded_star(spark: SparkSession, source_dir: str) -> Star:
     """The fact and its dimensions."""
     return loaded_mart(spark, source_dir).star()
+
+
+def _shared(spark: SparkSession, name: str, through: str, load: Callable[[Mart], object]) -> Mart:
+    mart = Mart(Warehouse(spark, f"{application_folder(spark)}/mart-{name}"))
+    with _one_loader:
+        if through not in _finished_layers.get(mart.warehouse.path, ()):
+            load(mart)
+            _finished_layers[mart.warehouse.path] = LAYERS[: LAYERS.index(through) + 1]
+    return mart

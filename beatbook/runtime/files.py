@@ -7,21 +7,11 @@ is local, on HDFS or in an object store.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileStamp(NamedTuple):
-    """What identifies one state of a file."""
-
-    path: str
-    size: int
-    modified: int
-
-
 class FileSystem:
     """The file system that holds a given path."""
 
@@ -35,10 +25,6 @@ class FileSystem:
         """The given path in absolute form, with its scheme."""
         return self._hadoop.makeQualified(self._given).toString()
 
-    def size(self, path: str) -> int:
-        """The bytes at and below a path."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
-
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -56,16 +42,9 @@ class FileSystem:
         in_order = self._hadoop.globStatus(self._path(pattern))
         return in_order[-1].getPath().getName() if in_order else None
 
-    def stamps(self, path: str) -> Iterator[FileStamp]:
-        """The data files at or below a path. Names that Spark's readers skip are skipped too."""
-        for status in self._hadoop.listStatus(self._path(path)):
-            found = status.getPath().toString()
-            if found.rsplit("/", 1)[-1].startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from self.stamps(found)
-            else:
-                yield FileStamp(found, status.getLen(), status.getModificationTime())
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob, sorted."""
+        return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ()]
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

@@ -8,23 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.errors import SchemaMismatch
-from beatbook.sources.exports import Tables
+from beatbook.sources.exports import Tables, require_columns
 from beatbook.sources.schemas import SCHEMAS
 
 
-def catalog_tables(spark: SparkSession, names: Mapping[str, str]) -> Tables:
-    """Source tables from catalog tables or views, such as ``{"wales_offence": "police.wales.OFFENCE"}``.
+def catalog_tables(spark: SparkSession, names: Mapping[str, str], *, convert: bool = False) -> Tables:
+    """Source tables from catalog tables or views, such as ``{"wales_offence": "police.wales.OFFENCE"}``, as they are now.
 
-    Databases tend to have names in upper case and ids as decimals, so columns are matched in any case and cast
-    to their declared types. Other columns are never read.
+    Columns are matched in any case, and others are never read. One that is absent or has another type raises
+    :class:`SchemaMismatch`. Set ``convert`` to cast instead, for a database that holds ids as decimals.
     """
 
     def read(table: str, name: str) -> DataFrame:
-        rows = spark.table(name)
-        found = {column.lower(): column for column in rows.columns}
-        absent = [column for column in SCHEMAS[table].names if column not in found]
-        if absent:
-            raise SchemaMismatch(f"{name}.{absent[0]} is absent")
-        return rows.select(*[F.col(found[f.name]).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]])
+        if not spark.catalog.tableExists(name):
+            raise SchemaMismatch(f"The catalog has no table {name}")
+        spark.catalog.refreshTable(name)
+        rows, declared = spark.table(name), SCHEMAS[table]
+        rows = rows.toDF(*map(str.lower, rows.columns))
+        if convert:
+            rows = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in declared if f.name in rows.columns})
+        require_columns(name, rows.schema, declared)
+        return rows.select(*declared.names)
 
     return {table: read(table, name) for table, name in names.items()}

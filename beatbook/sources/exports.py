@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from beatbook.errors import SchemaMismatch
 from beatbook.runtime.files import FileSystem
 from beatbook.runtime.session import concurrently
-from beatbook.sources.schemas import SCHEMAS
+from beatbook.sources.schemas import BIGINT, CASE_TABLES, INT, SCHEMAS, TEXT, TIMESTAMP
 
 Tables = Mapping[str, DataFrame]
 """Source tables by name. Jobs that take this accept DataFrames from any reader, such as a catalog or JDBC."""
 
+# Spark reads a column that one file lacks as null, unless the schema gives it a default. These defaults, which no
+# source can hold, tell such a column from one whose values are null.
+_ABSENT = {
+    BIGINT: "-9223372036854775783L",
+    INT: "-2147483629",
+    TEXT: r"'\U0010FFFFabsent'",
+    TIMESTAMP: "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
+}
+
 
 class Exports(Mapping[str, DataFrame]):
     """Source tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files.
 
-    Tables are read with their declared schemas, never with inferred ones.
+    A further export of the cases may lie in the same folder, with a ``prefix`` before its tables' names. It shares
+    the lookup tables. Tables are read with their declared schemas, never with inferred ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._prefix = prefix
         self._files = FileSystem(spark, self.folder)
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -38,39 +51,65 @@ class Exports(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{self._stored_name(table)}.parquet"
 
     def stream(self, table: str, *, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in it, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        """The table as a stream of the files that arrive in it, oldest first.
+
+        A file that lacks a declared column, or has it with another type, fails its batch as soon as it is read.
+        """
+        reader = self.spark.readStream.schema(_marking_absence(SCHEMAS[table]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._files.is_file(self.path(table)):
-            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
-        return reader.parquet(self.path(table))
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        pattern = f"{self.folder}/{{{self._stored_name(table)}.parquet}}"
+        rows = reader.parquet(pattern if self._files.is_file(self.path(table)) else self.path(table))
+        complaint = self._complaint(table, SCHEMAS[table])
+        checked = rows.where(F.assert_true(~_any_absent(SCHEMAS[table]), complaint).isNull())
+        return checked.select(*[F.col(name).alias(name, metadata={"checked": True}) for name in SCHEMAS[table].names])
 
     def verify(self, tables: Iterable[str]) -> None:
-        """Raise :class:`SchemaMismatch` unless the stored tables have their declared columns.
+        """Raise :class:`SchemaMismatch` unless every file of these tables has the declared columns.
 
         Without this check, Spark would read a column that was dropped or renamed upstream as all null.
         """
-
-        def verify_one(table: str) -> None:
-            require_columns(table, self.spark.read.parquet(self._existing_path(table)).schema, SCHEMAS[table])
-
-        concurrently(self.spark, verify_one, tables)
+        concurrently(self.spark, self._verify, tables)
 
     def fingerprint(self, tables: Iterable[str]) -> str:
-        """A token that changes whenever a file of these tables is added, removed or rewritten."""
-        digest = hashlib.sha256()
-        for table in tables:
-            digest.update(repr(sorted(self._files.stamps(self._existing_path(table)))).encode())
-        return digest.hexdigest()[:16]
+        """A token that changes whenever a file of these tables is added, removed or rewritten. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self._existing_path(table) for table in tables])
+        spread = files.coalesce(self.spark.sparkContext.defaultParallelism)
+        return spread.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+    def _verify(self, table: str) -> None:
+        path, name, declared = self._existing_path(table), self._stored_name(table), SCHEMAS[table]
+        try:
+            in_any_file = self.spark.read.parquet(path, mergeSchema=True).schema
+        except (Py4JJavaError, PySparkException) as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            raise SchemaMismatch(f"The files of {name} disagree on the type of a column") from error
+        require_columns(name, in_any_file, declared)
+        if self._files.is_file(path):
+            return
+        # Parquet's statistics rule out the marks in all columns but timestamps, so only those have to be read.
+        rows = self.spark.read.schema(_marking_absence(declared)).parquet(path)
+        for are_timestamps in (False, True):
+            if columns := [column for column in declared if (column.dataType == TIMESTAMP) == are_timestamps]:
+                if complaint := rows.where(_any_absent(columns)).agg(F.min(self._complaint(table, columns))).first()[0]:
+                    raise SchemaMismatch(complaint)
+
+    def _complaint(self, table: str, columns: Iterable[StructField]) -> Column:
+        absent = F.coalesce(*[F.when(_any_absent([column]), column.name) for column in columns])
+        return F.format_string("%s.%s is absent from %s", F.lit(self._stored_name(table)), absent, "_metadata.file_name")
+
+    def _stored_name(self, table: str) -> str:
+        return self._prefix + table if table in CASE_TABLES else table
 
     def _existing_path(self, table: str) -> str:
         if not self._files.exists(self.path(table)):
-            raise SchemaMismatch(f"{self.folder} has no table {table}")
+            raise SchemaMismatch(f"{self.folder} has no table {self._stored_name(table)}")
         return self.path(table)
 
 
@@ -84,3 +123,11 @@ def require_columns(table: str, found: StructType, declared: StructType) -> None
             raise SchemaMismatch(
                 f"{table}.{field.name} is {types[field.name].simpleString()}, not {field.dataType.simpleString()}"
             )
+
+
+def _marking_absence(declared: StructType) -> StructType:
+    return StructType([StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in declared])
+
+
+def _any_absent(columns: Sequence[StructField] | StructType) -> Column:
+    return F.expr(" OR ".join(f"{column.name} <=> {_ABSENT[column.dataType]}" for column in columns))

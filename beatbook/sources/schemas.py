@@ -64,8 +64,14 @@ WALES_TABLES = {
 
 EXPORT_TABLES = {**PRCS_TABLES, **WALES_TABLES}
 
+# The tables that every export delivers anew. The others are lookups, which all exports share.
+CASE_TABLES = ("pl_reported_crime", "pl_work_allocation", "wales_crime_register", "wales_offence")
+
 UPDATES = "crime_updates"
 
+# What applying updates reads: a Wales crime is graded by its offences.
+FEED_TABLES = (UPDATES, "wales_offence")
+
 SCHEMAS = {
     **EXPORT_TABLES,
     UPDATES: schema(

@@ -1,4 +1,4 @@
-"""Appending to a stored table from a stream that may deliver a row any number of times."""
+"""Appending to a stored table from a feed that may deliver a row any number of times."""
 
 from __future__ import annotations
 
@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.merge import absent_rows
-from beatbook.storage.tables import Table
+from beatbook.storage.tables import Notes, Table
 
 
-def id_range(rows: DataFrame, key: str) -> tuple[int | None, int | None]:
+def id_bounds(rows: DataFrame, key: str) -> tuple[int | None, int | None]:
     """The lowest and highest id. As ids rise over time, a filter on this range skips nearly all stored files."""
     return tuple(rows.agg(F.min(key), F.max(key)).first())
 
 
-def append_unseen(table: Table, rows: DataFrame, key: str, ids: tuple[int | None, int | None] | None = None) -> None:
+def append_unseen(
+    table: Table, rows: DataFrame, key: str, ids: tuple[int | None, int | None] | None = None, notes: Notes | None = None
+) -> None:
     """Append those of the rows, which are distinct in ``key``, that the table does not hold yet.
 
     The table itself is the memory of what has been seen, so a repeat is caught however late it comes, and
-    nothing grows in the executors. Pass the rows' :func:`id_range` if it is known.
+    nothing grows in the executors. Pass the rows' :func:`id_bounds` if it is known.
     """
     stored = table.require()
     if stored.folders:
-        nearby = table.read(stored).where(F.col(key).between(*(ids or id_range(rows, key))))
+        nearby = table.read(stored).where(F.col(key).between(*(ids or id_bounds(rows, key))))
         rows = absent_rows(nearby, rows, [key])
-    table.append(rows)
+    table.append(rows, notes=notes)

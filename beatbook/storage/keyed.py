@@ -1,33 +1,41 @@
-"""Merging into stored tables that have keys, and refusing to publish them when a key is broken."""
+"""Merging into stored tables that have keys, and refusing to publish them when a key is broken.
+
+A merge rewrites the partitions that hold a changed key, and leaves the files of all others alone.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from beatbook.operators.constraints import require_sound_keys, require_unique
-from beatbook.operators.keys import with_dense_keys, with_sparse_keys
+from beatbook.operators.joins import union_all
+from beatbook.operators.keys import with_dense_keys
 from beatbook.operators.merge import (
     ACTION,
     CHANGED,
     IDENTICAL,
     INSERTED,
     KEPT,
+    STALE,
+    TO_REMOVE,
     UNCHANGED,
     absent_rows,
     merge_outcomes,
+    net_changes,
     tally,
 )
 from beatbook.runtime.scratch import Scratch
 from beatbook.runtime.session import together
 from beatbook.sources.schemas import INT, TEXT
-from beatbook.storage.tables import Audit, Notes, Version, Warehouse, fit_to
+from beatbook.storage.ranges import ID_RANGE, IdRanges
+from beatbook.storage.tables import Audit, Notes, Partitions, Version, Warehouse, fit_to
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +55,10 @@ class Layout:
     natural_key: Sequence[str]
     """The columns that identify a row. In those that are not mandatory, null matches null."""
     surrogate_key: str | None = None
-    gapless: bool = False
-    """Whether surrogate keys run from 1 without gaps, which costs one more write of the inserted rows."""
+    """A column that numbers the rows from 1 as they are inserted."""
     mandatory: Sequence[str] = ()
     partition_by: str | None = None
+    """A column that the natural key determines, or ``ID_RANGE`` for ranges of the natural key's last column."""
 
     @property
     def nullable_key(self) -> list[str]:
@@ -61,80 +69,120 @@ class KeyedTable:
     """A stored table that is only ever published with sound keys.
 
     Writing methods return the version that they published. Its metrics hold the number of rows ``inserted`` and,
-    after an upsert into stored rows, the numbers ``updated`` and ``stale``.
+    after an upsert into stored rows, the numbers ``updated``, ``stale`` and ``removed``.
+
+    A table that is partitioned by id range takes the given ``ranges``, or else those that suit its first rows.
     """
 
-    def __init__(self, warehouse: Warehouse, layout: Layout, checks: Sequence[Check] = ()):
+    def __init__(
+        self, warehouse: Warehouse, layout: Layout, checks: Sequence[Check] = (), ranges: IdRanges | None = None
+    ):
         self.layout = layout
         self.table = warehouse.table(layout.name, partition_by=layout.partition_by)
         self._checks = checks
+        self._ranges = ranges
 
-    def read(self) -> DataFrame:
-        """The stored rows, with the declared columns."""
-        return self.table.read().selectExpr(*self.layout.schema.names)
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The stored rows, or those of some partitions, with the declared columns."""
+        return self._declared(self.table.read(partitions=partitions))
 
     def read_with_actions(self, renamed: Mapping[str, str]) -> DataFrame:
         """The stored rows with the ``action`` of the last upsert, in the caller's words.
 
-        A row that the upsert did not write counts as kept.
+        A row that the upsert did not change counts as kept.
         """
         version = self.table.require()
-        action = f"if({_MERGED_IN} = {version.rows_as_of}, {ACTION}, '{KEPT}') AS {ACTION}"
+        action = f"if({_MERGED_IN} = {version.number}, {ACTION}, '{KEPT}') AS {ACTION}"
         rows = self.table.read(version).selectExpr(*self.layout.schema.names, action)
         return rows.replace(dict(renamed), subset=[ACTION])
 
     def merged_since(self, version: int) -> DataFrame:
-        """The rows that upserts have written after that version."""
-        recent = self.table.written_since(version).where(F.col(_MERGED_IN) > version)
-        return recent.selectExpr(*self.layout.schema.names)
+        """The rows that upserts have inserted or updated after that version."""
+        return self._declared(self.table.written_since(version).where(F.col(_MERGED_IN) > version))
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The :func:`net_changes` after that version, from the partitions that have been rewritten."""
+        partitions = self.table.replaced_since(version)
+        before = self._declared(self.table.read(self.table.version(version), partitions))
+        return net_changes(before, self.read(partitions))
+
+    def is_empty(self) -> bool:
+        return not (self.table.current() or Version()).folders
 
     def last_key(self) -> int:
         """The greatest surrogate key given out so far."""
         return (self.table.current() or Version()).metrics.get("last_key", 0)
 
+    def ranges(self) -> IdRanges:
+        """The id ranges of a table that is partitioned by them, and has been written."""
+        return IdRanges(*self.table.note(ID_RANGE))
+
     def upsert(
         self,
         source: DataFrame,
         *,
         newer_by: Sequence[str] = (),
         drop_unmatched: bool = False,
+        within: Partitions | None = None,
         notes: Notes | None = None,
     ) -> Version:
         """Update the rows whose natural key is in ``source`` and insert the others; see :func:`merge_outcomes`.
 
         Stored rows keep their surrogate keys, and inserted rows get greater ones. Rows that the source lacks stay,
-        unless ``drop_unmatched`` is set. A source with two rows for one key is refused.
+        unless ``drop_unmatched`` is set. A source with two rows for one key is refused. Naming the partitions that
+        the source lies ``within`` saves a pass to find them.
         """
-        stored = self.table.current() or Version()
         with Scratch(self.table.spark) as scratch:
-            if stored.folders:
-                outcomes = scratch.materialise(self.outcomes(source, newer_by))
-                version = self.apply(outcomes, drop_unmatched=drop_unmatched, notes=notes)
+            if self.is_empty():
+                version = self._fill(source, scratch, notes)
             else:
-                rows = self._stamped(self._with_keys(source, scratch).withColumn(ACTION, F.lit(INSERTED)), stored)
-                version = self.table.replace(rows, audit=self._audit(self._require_natural_key), notes=notes)
+                outcomes = scratch.materialise(self.outcomes(source, scratch, newer_by=newer_by, within=within))
+                version = self.apply(outcomes, drop_unmatched=drop_unmatched, notes=notes)
         log.info("Merged %d rows into %s", rows_merged(version), self.layout.name)
         return version
 
-    def outcomes(self, source: DataFrame, newer_by: Sequence[str] = ()) -> DataFrame:
-        """The first half of :meth:`upsert`: what it would do with each source row."""
+    def outcomes(
+        self,
+        source: DataFrame,
+        scratch: Scratch,
+        *,
+        newer_by: Sequence[str] = (),
+        within: Partitions | None = None,
+        retaining: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """The first half of :meth:`upsert`: what it would do with each source row.
+
+        ``retaining`` computes, from a stored row, columns that the source lacks for the row that replaces it.
+        """
         layout = self.layout
-        return merge_outcomes(self.read(), source, layout.natural_key, nullable=layout.nullable_key, newer_by=newer_by)
+        if within is None and layout.partition_by == ID_RANGE and not self.is_empty():
+            source = scratch.materialise(source)
+            within = {value for (value,) in self._placed(source).select(ID_RANGE).distinct().collect()}
+        target = self.read(within).withColumns(dict(retaining or {}))
+        return merge_outcomes(target, source, layout.natural_key, nullable=layout.nullable_key, newer_by=newer_by)
 
     def apply(self, outcomes: DataFrame, *, drop_unmatched: bool = False, notes: Notes | None = None) -> Version:
         """The second half of :meth:`upsert`. The outcomes are read several times, so they should be materialised."""
         layout, stored, action = self.layout, self.table.require(), F.col(ACTION)
-        news = (outcomes if drop_unmatched else outcomes.where(~F.col(IDENTICAL))).drop(IDENTICAL)
-        updated, inserted = news.where(action.isin(CHANGED, UNCHANGED)), news.where(action == INSERTED)
-        audit = self._audit(lambda _: self._require_natural_key(outcomes), lambda _: tally(outcomes).first().asDict())
-
+        is_news = F.lit(True) if drop_unmatched else ~F.col(IDENTICAL) & (action != STALE)
+        news = outcomes.where(is_news).drop(IDENTICAL)
         with Scratch(self.table.spark) as scratch:
-            rows = self._stamped(updated.union(self._with_keys(inserted, scratch)), stored)
-            if layout.partition_by:
-                rows = rows.hint("rebalance", layout.partition_by)
-            if drop_unmatched:
-                return self.table.replace(rows, audit=audit, notes=notes)
-            return self.table.amend(rows, layout.natural_key, audit=audit, notes=notes)
+            if not stored.folders:
+                return self._fill(news.where(action == INSERTED), scratch, notes)
+            (counts, touched), inserted, _ = together(
+                self.table.spark,
+                lambda: self._summary(outcomes, is_news),
+                lambda: self._with_keys(news.where(action == INSERTED), scratch),
+                lambda: self._require_natural_key(outcomes),
+            )
+            rows = self._stamped(news.where(action.isin(CHANGED, UNCHANGED)).union(inserted), stored)
+            if drop_unmatched or not layout.partition_by:
+                touched = None
+            if not drop_unmatched:
+                held = self.table.read(stored, touched).drop(ID_RANGE)
+                rows = union_all([rows, absent_rows(news, held, layout.natural_key, nullable=layout.nullable_key)])
+            rows = self._clustered(self._placed(rows))
+            return self.table.replace_partitions(rows, touched, audit=self._audit(lambda _: counts), notes=notes)
 
     def insert_absent(self, candidates: DataFrame, *, notes: Notes | None = None) -> Version:
         """Add each distinct candidate whose natural key is not stored yet. Stored rows are not rewritten."""
@@ -148,33 +196,62 @@ class KeyedTable:
         stored = self.table.read(self.table.create_if_absent(self.layout.schema))
         return self._append(rows, lambda written: self._require_natural_key(written.union(stored)), notes)
 
-    def reload(
-        self, rows: DataFrame, *, partitions: Collection[int | None] | None = None, notes: Notes | None = None
-    ) -> Version:
+    def reload(self, rows: DataFrame, *, partitions: Partitions | None = None, notes: Notes | None = None) -> Version:
         """Replace the whole table, or only the named partitions, by rows that are grouped by the natural key."""
         with Scratch(self.table.spark) as scratch:
-            keyed = fit_to(self._with_keys(rows, scratch), self.layout.schema)
-            if partitions is None:
-                return self.table.replace(keyed, audit=self._audit(), notes=notes)
+            keyed = self._clustered(fit_to(self._with_keys(rows, scratch), self.layout.schema))
             return self.table.replace_partitions(keyed, partitions, audit=self._audit(), notes=notes)
 
+    def rewrite(self) -> Version:
+        """Store the same rows again in well-sized files, after many small inserts."""
+        return self.table.replace(self.table.read().hint("rebalance"), audit=self._audit(lambda _: {"inserted": 0}))
+
+    def _fill(self, source: DataFrame, scratch: Scratch, notes: Notes | None) -> Version:
+        """An upsert into a table without rows."""
+        layout, stored = self.layout, self.table.current() or Version()
+        if TO_REMOVE in source.columns:
+            source = source.where(~F.col(TO_REMOVE)).drop(TO_REMOVE)
+        rows = self._stamped(self._with_keys(source, scratch).withColumn(ACTION, F.lit(INSERTED)), stored)
+        if layout.partition_by == ID_RANGE:
+            ranges = self._ranges or IdRanges.suiting(rows, layout.natural_key[-1])
+            rows, notes = rows.withColumn(ID_RANGE, ranges.of(layout.natural_key)), {**(notes or {}), ID_RANGE: ranges}
+        # Rows that come with their ranges are read from a table that is partitioned alike, and need no shuffle.
+        rows = rows if self._ranges else self._clustered(rows)
+        return self.table.replace(rows, audit=self._audit(self._require_natural_key), notes=notes)
+
+    def _summary(self, outcomes: DataFrame, is_news: Column) -> tuple[dict[str, int], set[int | None]]:
+        """The :func:`tally` of the outcomes, and the partitions that they change."""
+        partition = F.col(self.layout.partition_by) if self.layout.partition_by else F.lit(0)
+        placed = self._placed(outcomes).withColumns({"_partition": partition, "_is_news": is_news})
+        parts = tally(placed, "_partition", "_is_news").collect()
+        counts = {name: sum(part[name] for part in parts) for name in ("inserted", "updated", "stale", "removed")}
+        return counts, {part["_partition"] for part in parts if part["_is_news"]}
+
     def _append(self, rows: DataFrame, check: Check, notes: Notes | None) -> Version:
         with Scratch(self.table.spark) as scratch:
             keyed = fit_to(self._with_keys(rows, scratch), self.layout.schema)
             return self.table.append(keyed, audit=self._audit(check), notes=notes)
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.layout.schema.names)
+
     def _with_keys(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         key = self.layout.surrogate_key
-        if key is None:
-            return rows
-        if self.layout.gapless:
-            return with_dense_keys(rows, key, scratch, self.last_key())
-        return with_sparse_keys(rows, key, self.last_key())
+        return with_dense_keys(rows, key, scratch, self.last_key()) if key else rows
 
     def _stamped(self, rows: DataFrame, stored: Version) -> DataFrame:
         stamped = rows.withColumn(_MERGED_IN, F.lit(stored.number + 1))
         return fit_to(stamped, StructType([*self.layout.schema, *_MERGE_STAMP]))
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if self.layout.partition_by != ID_RANGE:
+            return rows
+        return rows.withColumn(ID_RANGE, self.ranges().of(self.layout.natural_key))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each partition well-sized files, and splits one that is too large for one task."""
+        return rows.hint("rebalance", self.layout.partition_by) if self.layout.partition_by else rows
+
     def _require_natural_key(self, rows: DataFrame) -> None:
         require_unique(self.layout.name, rows, self.layout.natural_key)
 

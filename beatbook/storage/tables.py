@@ -1,9 +1,9 @@
 """Parquet tables that are published whole or not at all.
 
-Every write follows write, audit, publish: Spark writes the rows to a new folder, the caller's checks run on
-what was written, and only then does a small version file name that folder as part of the table. Readers follow
-the newest version file, so they never see the output of a stopped or refused job, and a job can read the very
-table that it replaces. Nothing is overwritten or deleted; see :meth:`Table.unused_folders`.
+Every write follows write, audit, publish: Spark writes the rows to new folders, the caller's checks run on what
+was written, and only then does a small version file name those folders as part of the table. Readers follow the
+newest version file and scan plain Parquet, so they never see the output of a stopped or refused job, and a job can
+read the very table that it replaces. Nothing is overwritten or deleted; see :meth:`Table.unused_folders`.
 
 A table takes one writer at a time.
 """
@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +25,14 @@ from pyspark.sql.types import StructType
 
 from beatbook.errors import ConcurrentWrite, SchemaMismatch, TableNotPublished
 from beatbook.functions.measures import is_selected
-from beatbook.operators.merge import overlay
 from beatbook.runtime.files import FileSystem
 from beatbook.runtime.session import local_rows
 
 _VERSIONS = "_versions"
-_DATA_PREFIX = "data-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Amendments are folded into the table once they take this share of its bytes.
-_MAX_AMENDED_SHARE = 0.25
-
-# Once appends have left more folders than this, the smaller half of them are rewritten as one.
-_MAX_APPENDED_FOLDERS = 32
+# Rows lie in data/<write>, or in data/<column>=<value>/write_id=<write> if the table is partitioned.
+_DATA, _WRITE = "data", "write_id"
 
 Audit = Callable[[DataFrame], Mapping[str, int]]
 """A check of newly written rows. It refuses them by raising, or returns figures to publish with them."""
@@ -45,6 +40,9 @@ Audit = Callable[[DataFrame], Mapping[str, int]]
 Notes = Mapping[str, Any]
 """A writer's record of its progress. It is published in the same step as the rows, so the two never disagree."""
 
+Partitions = Collection[int | None]
+"""Values of the column that a table is partitioned by."""
+
 
 def count_rows(written: DataFrame) -> dict[str, int]:
     """The simplest audit."""
@@ -56,37 +54,29 @@ class Version:
     """One published state of a table."""
 
     number: int = 0
-    rows_as_of: int = 0
-    """The number of the last version that was more than a compaction."""
     published_at: str = ""
     schema: dict = field(default_factory=dict)
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    amendments: list[str] = field(default_factory=list)
-    """Folders of rows that take the place of those in ``folders`` with the same ``amended_on`` columns."""
-    amended_on: list[str] = field(default_factory=list)
     metrics: dict[str, int] = field(default_factory=dict)
-    """The figures from the audit of the last write that was more than a compaction."""
+    """The figures from the audit of the write that made this version."""
     notes: dict[str, Any] = field(default_factory=dict)
     """A note lasts until a later version replaces it."""
 
 
 class Table:
-    """A table in a folder. With a ``base``, it starts out as that table and then goes its own way."""
+    """A table in a folder."""
 
-    def __init__(self, spark: SparkSession, path: str, *, partition_by: str | None = None, base: Table | None = None):
+    def __init__(self, spark: SparkSession, path: str, *, partition_by: str | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._base = base
         self._files = FileSystem(spark, path)
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
         newest = self._files.last_match(f"{self.path}/{_VERSIONS}/*.json")
-        if newest:
-            return self._load(newest)
-        return self._base.current() if self._base else None
+        return self._load(newest) if newest else None
 
     def require(self) -> Version:
         """The newest published version. Raises :class:`TableNotPublished` if there is none."""
@@ -95,33 +85,37 @@ class Table:
             raise TableNotPublished(f"No table has been published at {self.path}")
         return version
 
+    def version(self, number: int) -> Version:
+        """An earlier version. Its rows can be read until its folders are expired."""
+        return self._load(_version_name(number))
+
     def history(self, after: int = 0) -> list[Version]:
-        """The versions after that number that changed the rows in this folder, oldest first."""
+        """The versions after that number, oldest first."""
         names = self._files.names(f"{self.path}/{_VERSIONS}")
-        versions = [self._load(name) for name in names if name > _version_name(after)]
-        return [version for version in versions if version.rows_as_of == version.number]
+        return [self._load(name) for name in names if name > _version_name(after)]
 
     def note(self, name: str, default: Any = None) -> Any:
         """A note of the newest version."""
         return (self.current() or Version()).notes.get(name, default)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not affect the returned DataFrame."""
+    def read(self, version: Version | None = None, partitions: Partitions | None = None) -> DataFrame:
+        """The rows of a version, by default the newest, or of some of its partitions. Later writes do not affect them."""
         version = version or self.require()
-        rows = self._scan(version, version.folders)
-        if not version.amendments:
-            return rows
-        return overlay(rows, self._scan(version, version.amendments), version.amended_on)
+        return self._scan(version, [path for path in version.folders if partitions is None or _value(path) in partitions])
 
     def written_since(self, number: int) -> DataFrame:
-        """Those of the current rows that are amendments, or lie in folders which that version did not have."""
-        version, earlier = self.require(), self._version(number).folders
-        return self.read(replace(version, folders=[folder for folder in version.folders if folder not in earlier]))
+        """Those of the current rows that lie in folders which that version did not have."""
+        version, earlier = self.require(), set(self.version(number).folders if number else ())
+        return self._scan(version, [folder for folder in version.folders if folder not in earlier])
+
+    def replaced_since(self, number: int) -> set[int | None]:
+        """The partitions that have been added, rewritten or removed after that version."""
+        return {_value(folder) for folder in set(self.require().folders) ^ set(self.version(number).folders)}
 
-    def create(self, schema: StructType) -> Version:
+    def create(self, schema: StructType, notes: Notes | None = None) -> Version:
         """Publish the table empty, with these columns. Pass another table's schema to clone its layout."""
-        number = (self.current() or Version()).number
-        return self._publish(Version(number, schema=schema.jsonValue(), partition_by=self.partition_by))
+        empty = Version(schema=schema.jsonValue(), partition_by=self.partition_by, notes=dict(notes or {}))
+        return self._publish(replace(empty, number=(self.current() or Version()).number))
 
     def create_if_absent(self, schema: StructType) -> Version:
         """Publish the table empty, unless it exists."""
@@ -130,82 +124,57 @@ class Table:
     def replace(self, rows: DataFrame, *, audit: Audit | None = None, notes: Notes | None = None) -> Version:
         """Publish ``rows`` as the whole table."""
         version, written = self._write(self.current(), rows, audit, notes)
-        return self._publish(replace(version, folders=written, amendments=[]))
+        return self._publish(replace(version, folders=written))
 
     def append(self, rows: DataFrame, *, audit: Audit | None = count_rows, notes: Notes | None = None) -> Version:
         """Add rows without rewriting the stored ones. Columns of the table that ``rows`` lacks become null."""
         stored = self.current()
         fitted = fit_to(rows, StructType.fromJson(stored.schema)) if stored else rows
         version, written = self._write(stored, fitted, audit, notes)
-        folders = version.folders + written
-        if len(folders) > _MAX_APPENDED_FOLDERS and not version.partition_by:
-            small = sorted(folders, key=self._files.size)[: len(folders) // 2]
-            _, merged = self._write(stored, self._scan(version, small), None, None)
-            folders = [folder for folder in folders if folder not in small] + merged
-        return self._publish(replace(version, folders=folders))
-
-    def amend(
-        self, rows: DataFrame, on: Sequence[str], *, audit: Audit = count_rows, notes: Notes | None = None
-    ) -> Version:
-        """Replace the stored rows that equal these in the ``on`` columns, and add the others.
-
-        Only amendments are written, so a delivery that touches a few rows of every file does not rewrite them all.
-        A column that is new to the table reads as null in the stored rows.
-        """
-        stored = self.require()
-        if stored.amendments:
-            rows = overlay(self._scan(stored, stored.amendments), rows, on)
-        version, written = self._write(stored, rows, audit, notes)
-        version = replace(version, amendments=written, amended_on=list(on))
-        if self._size(written) > _MAX_AMENDED_SHARE * self._size(version.folders):
-            _, rewritten = self._write(stored, self.read(version), None, None)
-            version = replace(version, folders=rewritten, amendments=[])
-        return self._publish(version)
+        return self._publish(replace(version, folders=version.folders + written))
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection[int | None], *, audit: Audit | None = None, notes: Notes | None = None
+        self, rows: DataFrame, values: Partitions | None, *, audit: Audit | None = None, notes: Notes | None = None
     ) -> Version:
-        """Replace the partitions with these values by the rows that belong to them.
+        """Replace the partitions with these values by the rows that belong to them; with ``None``, the whole table.
 
         Other partitions keep their files, and rows that belong to those are ignored. A named partition for
         which there are no rows disappears.
         """
+        if values is None:
+            return self.replace(rows, audit=audit, notes=notes)
         belonging = rows.where(is_selected(F.col(self.partition_by), values))
-        # An amendment may have moved a row between partitions, so any are folded in first.
-        version, written = self._write(self.current() and self.compact(), belonging, audit, notes)
-        replaced = tuple(f"/{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
-        kept = [folder for folder in version.folders if not folder.endswith(replaced)]
+        version, written = self._write(self.current(), belonging, audit, notes)
+        kept = [folder for folder in version.folders if _value(folder) not in values]
         return self._publish(replace(version, folders=kept + written))
 
-    def compact(self) -> Version:
-        """Rewrite a table that appends and amendments have left in pieces, which makes it cheapest to read."""
-        stored = self.require()
-        if not stored.amendments and (stored.partition_by or len(stored.folders) <= 1):
-            return stored
-        rows = self.read(stored).hint("rebalance", *filter(None, [stored.partition_by]))
-        _, rewritten = self._write(stored, rows, None, None)
-        return self._publish(replace(stored, folders=rewritten, amendments=[]), same_rows=True)
-
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of unfinished or refused writes.
 
-        They can be expired once no reader, writer or branch of the table is using them.
+        They can be expired once no reader, writer or shallow copy of the table is using them.
         """
-        version = self.current() or Version()
-        used = {part for folder in version.folders + version.amendments for part in folder.split("/")}
-        names = self._files.names(self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX) and name not in used]
+        version = self.current() or Version(partition_by=self.partition_by)
+        folders = self._files.matches(f"{self._files.qualified}/{_DATA}/{'*=*/*' if version.partition_by else '*'}")
+        return sorted(set(folders) - set(version.folders))
+
+    def shallow_copy(self, path: str) -> None:
+        """Start a table at ``path`` whose versions name this one's folders."""
+        copy = Table(self.spark, path)
+        for version in self.history():
+            copy._record(version)
 
     def _write(
         self, stored: Version | None, rows: DataFrame, audit: Audit | None, notes: Notes | None
     ) -> tuple[Version, list[str]]:
         """Write and audit rows. Returns the stored version with the new figures and notes, and the new folders."""
-        folder = f"{self._files.qualified}/{_DATA_PREFIX}{uuid.uuid4().hex[:12]}"
-        partition_by = stored.partition_by if stored else self.partition_by
-        rows.write.parquet(folder, partitionBy=partition_by)
-        written = [folder]
+        root, name = f"{self._files.qualified}/{_DATA}", f"w{uuid.uuid4().hex[:12]}"
+        partition_by = self.partition_by or (stored and stored.partition_by)
         if partition_by:
-            written = [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
+            rows.withColumn(_WRITE, F.lit(name)).write.parquet(root, "append", [partition_by, _WRITE])
+            written = self._files.matches(f"{root}/{partition_by}=*/{_WRITE}={name}")
+        else:
+            rows.write.parquet(f"{root}/{name}")
+            written = [f"{root}/{name}"]
 
         version = replace(stored or Version(), schema=rows.schema.jsonValue(), partition_by=partition_by)
         metrics = dict(audit(self._scan(version, written))) if audit else {}
@@ -218,48 +187,38 @@ class Table:
             return local_rows(self.spark, [], schema)
         if not version.partition_by:
             return self.spark.read.schema(schema).parquet(*folders)
-        by_write = defaultdict(list)
-        for folder in folders:
-            by_write[folder.rsplit("/", 1)[0]].append(folder)
-        scans = [self.spark.read.schema(schema).option("basePath", root).parquet(*by_write[root]) for root in by_write]
-        return reduce(DataFrame.unionByName, scans)
+        # There is one root, and so one scan, except in a shallow copy.
+        by_root = groupby(sorted(folders), lambda folder: folder.rsplit("/", 2)[0])
+        scans = [self.spark.read.schema(schema).option("basePath", root).parquet(*paths) for root, paths in by_root]
+        return reduce(DataFrame.union, scans).drop(_WRITE)
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(map(self._files.size, folders))
-
-    def _publish(self, changed: Version, *, same_rows: bool = False) -> Version:
+    def _publish(self, changed: Version) -> Version:
         """Publish the successor of the version that ``changed`` was derived from."""
-        number = changed.number + 1
-        rows_as_of = changed.rows_as_of if same_rows else number
-        version = replace(changed, number=number, rows_as_of=rows_as_of, published_at=datetime.now(UTC).isoformat())
-        # Own folders are recorded relative to the table, so that a copy of it is a table of its own.
-        stored = _with_folders(version, lambda folder: folder.removeprefix(f"{self._files.qualified}/"))
-        if not self._files.create_text(f"{self.path}/{_VERSIONS}/{_version_name(number)}", json.dumps(asdict(stored))):
+        return self._record(replace(changed, number=changed.number + 1, published_at=datetime.now(UTC).isoformat()))
+
+    def _record(self, version: Version) -> Version:
+        # Own folders are recorded relative to the table, so that a copy of its files is a table of its own.
+        stored = replace(version, folders=[path.removeprefix(f"{self._files.qualified}/") for path in version.folders])
+        path = f"{self.path}/{_VERSIONS}/{_version_name(version.number)}"
+        if not self._files.create_text(path, json.dumps(asdict(stored))):
             raise ConcurrentWrite(f"Version {version.number} of {self.path} was published by another writer")
         return version
 
-    def _version(self, number: int) -> Version:
-        if self._files.exists(f"{self.path}/{_VERSIONS}/{_version_name(number)}"):
-            return self._load(_version_name(number))
-        return self._base._version(number) if self._base else Version()
-
     def _load(self, name: str) -> Version:
         stored = Version(**json.loads(self._files.read_text(f"{self.path}/{_VERSIONS}/{name}")))
-        root = self._files.qualified
-        return _with_folders(stored, lambda folder: f"{root}/{folder}" if folder.startswith(_DATA_PREFIX) else folder)
+        folders = [f"{self._files.qualified}/{path}" if path.startswith(f"{_DATA}/") else path for path in stored.folders]
+        return replace(stored, folders=folders)
 
 
 class Warehouse:
     """A folder of tables."""
 
-    def __init__(self, spark: SparkSession, path: str, *, base: Warehouse | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._base = base
 
     def table(self, name: str, *, partition_by: str | None = None) -> Table:
-        base = self._base.table(name) if self._base else None
-        return Table(self.spark, f"{self.path}/{name}", partition_by=partition_by, base=base)
+        return Table(self.spark, f"{self.path}/{name}", partition_by=partition_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -269,13 +228,12 @@ class Warehouse:
         table = self.table(name)
         return table.read(table.replace(rows, notes=notes))
 
-    def branch(self, path: str) -> Warehouse:
-        """A warehouse at ``path`` that starts with this one's tables, without copying them.
-
-        Writes go to the branch alone, so a load can be tried against live data without changing it. A table
-        that the branch has not written keeps following this warehouse, so a branch should not outlive its next load.
-        """
-        return Warehouse(self.spark, path, base=self)
+    def shallow_copy(self, path: str) -> Warehouse:
+        """A new warehouse at ``path`` that starts with this one's rows, by copying only the version files."""
+        copy = Warehouse(self.spark, path)
+        for name in FileSystem(self.spark, self.path).names(self.path):
+            self.table(name).shallow_copy(f"{copy.path}/{name}")
+        return copy
 
 
 def fit_to(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -290,6 +248,7 @@ def _version_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _with_folders(version: Version, convert: Callable[[str], str]) -> Version:
-    folders, amendments = (list(map(convert, paths)) for paths in (version.folders, version.amendments))
-    return replace(version, folders=folders, amendments=amendments)
+def _value(folder: str) -> int | None:
+    """The partition that a folder belongs to."""
+    value = folder.rsplit("/", 2)[1].partition("=")[2]
+    return None if value == _NULL_PARTITION else int(value)

@@ -18,9 +18,10 @@ from beatbook.plans.vocabulary import SEVERITY_BY_OFFENCE, is_closed
 from beatbook.runtime.scratch import Scratch
 from beatbook.runtime.session import local_rows, together
 from beatbook.sources.schemas import BIGINT, BOOLEAN, DATE, INT, SCHEMAS, TEXT, TIMESTAMP, UPDATES, schema
+from beatbook.storage.appending import append_unseen
 from beatbook.storage.keyed import KeyedTable, Layout
+from beatbook.storage.ranges import ID_RANGE
 from beatbook.streaming.job import StreamJob
-from beatbook.streaming.sinks import append_unseen
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,7 +68,8 @@ class StationTotals(StreamJob):
 
     @property
     def _standings(self) -> KeyedTable:
-        return KeyedTable(self.warehouse, Layout("crime_standings", self._STANDING, CRIME_KEY, mandatory=CRIME_KEY))
+        layout = Layout("crime_standings", self._STANDING, CRIME_KEY, mandatory=CRIME_KEY, partition_by=ID_RANGE)
+        return KeyedTable(self.warehouse, layout)
 
     @staticmethod
     def _contribution(crimes: DataFrame, sign: int) -> DataFrame:

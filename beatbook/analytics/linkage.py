@@ -11,7 +11,6 @@ from beatbook.functions.dates import MICROS_PER_SECOND
 from beatbook.functions.text import plain, without
 from beatbook.operators.components import connected_components
 from beatbook.operators.joins import join_lookup
-from beatbook.operators.keys import with_sparse_keys
 from beatbook.operators.spelling import one_edit_links
 from beatbook.operators.temporal import with_chain, with_nearest
 from beatbook.plans.layouts import CRIME_KEY
@@ -90,7 +89,7 @@ def standard_city_names(locations: DataFrame) -> DataFrame:
     """
     named = locations.select("region_id", plain("city_name").alias("spelling")).where("spelling IS NOT NULL")
     counted = named.groupBy("region_id", "spelling").agg(F.count("*").alias("locations"))
-    spellings = materialise(with_sparse_keys(counted, "node"))
+    spellings = materialise(counted.withColumn("node", F.monotonically_increasing_id()))
     labels = connected_components(one_edit_links(spellings, ["region_id"], "spelling", "node"))
 
     members = materialise(spellings.join(labels, "node", "left").withColumn("component", F.nvl("component", "node")))

@@ -1,8 +1,8 @@
 """A scan for places and periods whose excess of crime is too large to be chance.
 
 A place is expected to spread its crime over the months as all places do, as in the space-time permutation scan
-(Kulldorff and others, 2005). Its own total allows for its size, and the common spread for trend and season. Every
-run of up to ``max_months`` months is tested against a Poisson distribution, and the p-value is corrected for the
+(Kulldorff and others, 2005). Its own total allows for its size, and the common spread for trend and season. Runs
+from one month up to the whole span are tested against a Poisson distribution, and the p-value is corrected for the
 number of runs that could have been tested, so no simulation over the data is needed.
 
 With enough data the smallest departure from a model is significant, so a run is tested against somewhat more than
@@ -26,26 +26,28 @@ from beatbook.sources.schemas import DOUBLE, INT, schema
 
 PLACE_LEVELS = {"station": ("source_system", "station_id", "station_name"), "area": ("area",)}
 
-# An excess of up to this share of the expected count is never a hotspot, however certain it is.
+# By default a hotspot has to exceed its expected count by more than this share. With 0, any sure excess is one.
 TOLERATED_EXCESS = 0.2
 
 _FINDING = ("first_month", "last_month", "observed", "expected", "relative_risk", "log_likelihood_ratio", "p_value")
 
 
-def significant_hotspots(crimes: DataFrame, max_months: int = 6, alpha: float = 0.05) -> DataFrame:
+def significant_hotspots(crimes: DataFrame, alpha: float = 0.05, tolerated_excess: float = TOLERATED_EXCESS) -> DataFrame:
     """The significant periods of each station and each postcode, told apart by ``level``."""
     located = crimes.withColumnRenamed("crime_location", "area")
     known = {"station": located.where("station_id IS NOT NULL"), "area": located.where("area IS NOT NULL")}
 
     def scan_level(level: str) -> DataFrame:
-        found = scan(known[level], PLACE_LEVELS[level], "report_date", max_months, alpha)
+        found = scan(known[level], PLACE_LEVELS[level], "report_date", alpha, tolerated_excess)
         return found.withColumn("level", F.lit(level))
 
     findings = union_all(concurrently(crimes.sparkSession, scan_level, PLACE_LEVELS))
     return findings.select("level", *[name for place in PLACE_LEVELS.values() for name in place], *_FINDING)
 
 
-def scan(events: DataFrame, place: Sequence[str], at: str, max_months: int, alpha: float) -> DataFrame:
+def scan(
+    events: DataFrame, place: Sequence[str], at: str, alpha: float, tolerated_excess: float = TOLERATED_EXCESS
+) -> DataFrame:
     """The strongest periods of each place that do not overlap, and are significant at ``alpha``.
 
     If no place has a real excess, the chance of any finding at all is at most about ``alpha``.
@@ -53,16 +55,18 @@ def scan(events: DataFrame, place: Sequence[str], at: str, max_months: int, alph
     monthly = events.dropna(subset=[at]).groupBy(*place, month_number(at).alias("month")).count()
     cells = materialise(monthly.withColumn("size", F.sum("count").over(Window.partitionBy(*place))))
     calendar = _calendar_shares(cells)
-    tests = max(1, cells.select(*place).distinct().count() * len(calendar) * max_months)
+    tests = max(1, cells.select(*place).distinct().count() * math.comb(len(calendar) + 1, 2))
     one_per_month = local_rows(events.sparkSession, calendar, schema(month=INT, before=DOUBLE, through=DOUBLE))
 
-    # The strongest run begins and ends with a month that has events, so months without any need no rows.
     in_order = Window.partitionBy(*place).orderBy("month")
     counted = cells.join(F.broadcast(one_per_month), "month").withColumn("so_far", F.sum("count").over(in_order))
-    start = F.struct("month", "before", F.expr("so_far - count AS earlier"))
+    # A run gets stronger by losing a quiet month at either end, so only busy months begin and end one.
+    busy = counted.where(F.col("count") > F.expr("size * (through - before)") * (1 + tolerated_excess))
+    starts = [F.lag("start", length - 1).over(in_order) for length in _run_lengths(len(calendar))]
     runs = (
-        counted.withColumn("starts", F.collect_list(start).over(in_order.rangeBetween(1 - max_months, 0)))
-        .withColumn("start", F.explode("starts"))
+        busy.withColumn("start", F.struct("month", "before", F.expr("so_far - count AS earlier")))
+        .withColumn("starts", F.array(*starts, F.first("start").over(in_order)))
+        .withColumn("start", F.explode(F.array_distinct(F.array_compact("starts"))))
         .selectExpr(
             *place,
             "start.month AS first",
@@ -70,7 +74,7 @@ def scan(events: DataFrame, place: Sequence[str], at: str, max_months: int, alph
             "so_far - start.earlier AS observed",
             "size * (through - start.before) AS expected",
         )
-        .withColumn("tolerated", F.col("expected") * (1 + TOLERATED_EXCESS))
+        .withColumn("tolerated", F.col("expected") * (1 + tolerated_excess))
         .where("observed > tolerated")
     )
 
@@ -89,6 +93,14 @@ def scan(events: DataFrame, place: Sequence[str], at: str, max_months: int, alph
     )
 
 
+def _run_lengths(longest: int) -> list[int]:
+    """The numbers of busy months in a run: each up to twelve, then a sixth more at a time, so they stay few."""
+    lengths = [1]
+    while lengths[-1] < longest:
+        lengths.append(lengths[-1] + max(lengths[-1] // 6, 1))
+    return lengths
+
+
 def _calendar_shares(cells: DataFrame) -> list[dict]:
     """For each month with events, the usual share of a place's events ``before`` it and ``through`` its end.
 

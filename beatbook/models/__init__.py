@@ -1 +1,4 @@
 """Models learnt from the mart. Each predictive one is tested on later crimes than it has seen."""
+
+# Spark's estimators need a number of iterations. With this one, only their tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1

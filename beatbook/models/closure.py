@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.measures import holds
+from beatbook.models import UNTIL_CONVERGED
 from beatbook.models.evaluation import Predictions
 from beatbook.plans.layouts import CRIME_KEY
 from beatbook.runtime.scratch import materialise
@@ -33,7 +34,9 @@ _WEIGHTS = 1 << 16
 
 # The strength, in crimes, of the pull of each weight towards zero. It keeps rare stations from being overfitted.
 _RIDGE = 5.0
-_MAX_ITERATIONS = 20
+
+# The fit has converged once the loss improves by less than this share.
+_TOLERANCE = 1e-4
 
 
 def predict_closure(crimes: DataFrame, test_year: int) -> Predictions:
@@ -57,7 +60,7 @@ def predict_closure(crimes: DataFrame, test_year: int) -> Predictions:
     if size and 0 < closed < size:
         hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_WEIGHTS)
         regression = LogisticRegression(
-            weightCol="count", regParam=_RIDGE / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+            weightCol="count", regParam=_RIDGE / size, standardization=False, maxIter=UNTIL_CONVERGED, tol=_TOLERANCE
         )
         scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(tested))
         tested = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])

@@ -1,86 +1,106 @@
 """Forecasting each region's monthly crime for a year ahead.
 
 One region's months are too noisy to show a trend or a season, so both are fitted to all regions together. A
-region then only needs its own share of that common curve. Medians and capped counts keep a past surge from being
-projected into the future.
+region then only needs its own share of that common curve. All history counts, with weights that fade with age.
+Both fits are robust, which keeps a past surge from being projected into the future.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import month_number
 from beatbook.functions.literals import array_literal
 from beatbook.models.evaluation import Predictions
-from beatbook.operators.joins import union_all
-from beatbook.operators.reshape import missing_points
 from beatbook.runtime.scratch import materialise
+from beatbook.runtime.session import local_rows
+from beatbook.sources.schemas import DOUBLE, INT, schema
 
-_HISTORY_MONTHS = 96
-
-# A month counts half as much towards a region's share as the month this much later.
+# A month counts half as much as the month this much later.
 _HALF_LIFE_MONTHS = 24
 
-# A month is capped at this many Poisson standard deviations above what a first fit expects.
+# Growth is steady near the present and levels off this far back, so the curve is finite at any placeholder date.
+_TREND_YEARS = 20
+
+# A month this many Poisson standard deviations above a first fit counts half towards a region's share.
 _SURGE_DEVIATIONS = 3
 
+# The pull of growth and season towards none. A short history therefore gives a flatter curve.
+_RIDGE = 2.0
+
+# Relative errors well below this are fitted by their squares, and larger ones by their size.
+_SMALL_ERROR = 0.05
+_TOLERANCE = 1e-7
+
 
 def forecast_regions(crimes: DataFrame, year: int) -> Predictions:
-    """Forecast the twelve months of ``year`` for each region with earlier crime, from those earlier years alone.
+    """Forecast the twelve months of ``year`` for each region with earlier crime, from all earlier years and no other.
 
     The baseline repeats the same month of the year before.
     """
-    start = year * 12
     dated = crimes.dropna(subset=["region_name", "report_date"]).where(F.year("report_date") <= year)
     # Steps count months from January of the forecast year, so only negative ones are learnt from.
-    monthly = materialise(dated.groupBy("region_name", (month_number("report_date") - start).alias("step")).count())
-
-    steps = range(-_HISTORY_MONTHS, 12)
-    step, count = F.col("step"), F.col("count")
-    totals = dict(monthly.where(step.between(steps[0], -1)).groupBy("step").sum("count").collect())
-    history = np.array([totals.get(past, 0) for past in range(min(totals, default=0), 0)], dtype=float)
-    curve = _common_curve(history)
-
-    region = Window.partitionBy("region_name")
-    series = (
-        union_all([monthly, missing_points(monthly, ["region_name"], "step", steps)])
-        .fillna({"count": 0})
-        .withColumn("has_history", F.bool_or((step < 0) & (count > 0)).over(region))
-        .where(F.col("has_history") & (step >= steps[0]))
-        .withColumn("curve", F.get(array_literal(curve.tolist(), "double"), step + len(history)))
-    )
-
-    def fitted(observed: Column) -> Column:
-        weight = F.when(step.between(-len(history), -1), F.pow(2.0, step / _HALF_LIFE_MONTHS))
-        share = F.try_divide(F.sum(weight * observed).over(region), F.sum(weight * F.col("curve")).over(region))
-        return F.coalesce(share * F.col("curve"), F.lit(0.0))
-
-    cap = F.col("first_fit") + _SURGE_DEVIATIONS * F.sqrt("first_fit") + 1
+    step = F.col("step")
+    monthly = materialise(dated.groupBy("region_name", (month_number("report_date") - year * 12).alias("step")).count())
+    totals = dict(monthly.where(step < 0).groupBy("step").sum("count").collect())
+
+    past = np.arange(min(totals, default=-1), 0)
+    weights = 2.0 ** (past / _HALF_LIFE_MONTHS)
+    curve, ahead = np.split(_common_curve(np.array([totals.get(month, 0) for month in past]), weights), [-12])
+    calendar = [{"step": month, "weight": weights[month], "curve": curve[month]} for month in totals]
+    one_per_month = local_rows(crimes.sparkSession, calendar, schema(step=INT, weight=DOUBLE, curve=DOUBLE))
+    shares = _region_shares(monthly.join(F.broadcast(one_per_month), "step"), float(weights @ curve))
+
+    counts = F.map_from_entries(F.collect_list(F.struct("step", "count"))).alias("counts")
+    recent = monthly.where(step >= -12).groupBy("region_name").agg(counts)
+    each_month = F.posexplode(array_literal(ahead.tolist(), "double")).alias("step", "curve")
     forecasts = (
-        series.withColumn("first_fit", fitted(count))
-        .select(
+        shares.join(recent, "region_name", "left")
+        .select("*", each_month)
+        .selectExpr(
             "region_name",
-            (step + 1).alias("month"),
-            count.alias("actual_crime"),
-            F.lag(count, 12).over(region.orderBy("step")).alias("previous_crime"),
-            fitted(F.least(count, cap)).alias("forecast_crime"),
+            "step + 1 AS month",
+            "coalesce(counts[step], 0) AS actual_crime",
+            "coalesce(counts[step - 12], 0) AS previous_crime",
+            "share * curve AS forecast_crime",
         )
-        .where("month >= 1")
     )
     errors = [F.abs(F.col(guess) - F.col("actual_crime")) for guess in ("forecast_crime", "previous_crime")]
     return Predictions(forecasts, "mean absolute error", *errors)
 
 
-def _common_curve(history: np.ndarray) -> np.ndarray:
-    """Steady growth times a season, fitted to consecutive monthly totals and continued for twelve more months."""
-    if len(history) < 12:
-        return np.ones(len(history) + 12)
-    level = np.log(history + 0.5)
-    same_month_slopes = [(level[lag:] - level[:-lag]) / lag for lag in range(12, len(level), 12)]
-    growth = np.median(np.concatenate(same_month_slopes)) if same_month_slopes else 0.0
-    months = np.arange(len(level) + 12)
-    detrended = level - growth * months[: len(level)]
-    season = np.array([np.median(detrended[month::12]) for month in range(12)])
-    return np.exp(season[months % 12] + growth * months)
+def _region_shares(months: DataFrame, whole_curve: float) -> DataFrame:
+    """Each region's ``share`` of the curve, by a fit in which the months far above a first fit count for little.
+
+    Months without crime have no rows. They make up the rest of ``whole_curve``, the curve's weighted sum.
+    """
+    weight, count, curve = F.col("weight"), F.col("count"), F.col("curve")
+    first_fit = F.sum(weight * count).over(Window.partitionBy("region_name")) / whole_curve * curve
+    surge = F.greatest(count - first_fit, F.lit(0.0)) / F.sqrt(first_fit + 1) / _SURGE_DEVIATIONS
+    trust = F.col("trust")
+    without_crime = F.greatest(whole_curve - F.sum(weight * curve), F.lit(0.0))
+    share = F.sum(trust * count) / (F.sum(trust * curve) + without_crime)
+    # Summing in the order of the months makes every run round alike.
+    in_order = months.repartition("region_name").sortWithinPartitions("region_name", "step")
+    return in_order.withColumn("trust", weight / (1 + surge**4)).groupBy("region_name").agg(share.alias("share"))
+
+
+def _common_curve(history: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Growth times a season, fitted to consecutive monthly totals and continued for twelve more months.
+
+    This is a smoothed median regression on the logarithms, solved by reweighted least squares.
+    """
+    months = np.arange(-len(history), 12)
+    trend = _TREND_YEARS * np.tanh(months / 12 / _TREND_YEARS)
+    terms = np.column_stack([np.ones(len(months)), trend, np.eye(12)[months % 12]])
+    known, penalty = terms[:-12], np.diag([0.0] + [_RIDGE] * 13)
+    level = np.log((history + 0.5) / (history[-1] + 0.5))
+
+    fit, change = np.zeros(terms.shape[1]), np.inf
+    while change > _TOLERANCE:
+        weighted = known.T * (weights / np.hypot(level - known @ fit, _SMALL_ERROR))
+        refit = np.linalg.solve(weighted @ known + penalty, weighted @ level)
+        fit, change = refit, np.abs(refit - fit).max()
+    return np.exp(terms[:, 1:] @ fit[1:])

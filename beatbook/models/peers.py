@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from beatbook.errors import BeatbookError
 from beatbook.functions.literals import array_literal
+from beatbook.models import UNTIL_CONVERGED
 from beatbook.operators.ranking import top_k
 from beatbook.runtime.scratch import materialise
 
 _ATTEMPTS = 20
-_MAX_ITERATIONS = 500
 
 # Clustering has settled once no centre moves further than this in an iteration.
 _TOLERANCE = 1e-6
@@ -55,7 +55,7 @@ def _profiles(crimes: DataFrame, types: int, min_crimes: int) -> DataFrame:
 def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     """Now and then k-means leaves a cluster empty, and is started again from more carefully chosen centres."""
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    k_means = KMeans(k=clusters, maxIter=UNTIL_CONVERGED, tol=_TOLERANCE)
     for attempt in range(_ATTEMPTS):
         model = k_means.setSeed(attempt).setInitSteps(2 + attempt).fit(points)
         if all(model.summary.clusterSizes):

@@ -69,9 +69,14 @@ HOTSPOT_SURGES_SQL = over_layers("""
         AND (12 * total_crime - total) * (12 * total_crime - total) > 9 * (12 * squares - total * total)""")
 
 
-def hotspot_significance_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The periods in which a station or postcode has more crime than its size, the trend and the season explain."""
-    return significance.significant_hotspots(consolidated_crimes(spark, source_dir))
+def hotspot_significance_scan(
+    spark: SparkSession, source_dir: str, *, alpha: float = 0.05, tolerated_excess: float = significance.TOLERATED_EXCESS
+) -> DataFrame:
+    """The periods, of any length, in which a station or postcode has more crime than size, trend and season explain.
+
+    A period is tested against its expected count plus the share ``tolerated_excess`` of it.
+    """
+    return significance.significant_hotspots(consolidated_crimes(spark, source_dir), alpha, tolerated_excess)
 
 
 def hotspot_concentration(spark: SparkSession, source_dir: str) -> DataFrame:

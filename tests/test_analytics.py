@@ -129,12 +129,12 @@ def simulated_events(spark, excess: dict[tuple[int, int], float]):
 
 
 def test_size_trend_and_season_alone_are_not_significant(spark):
-    assert scan(simulated_events(spark, {}), ["place"], "at", max_months=6, alpha=0.05).collect() == []
+    assert scan(simulated_events(spark, {}), ["place"], "at", alpha=0.05).collect() == []
 
 
 def test_planted_surges_are_found_with_their_periods(spark):
     excess = {(20, 5): 4, (20, 6): 4, (20, 7): 4, (20, 30): 5, (12, 47): 9}
-    found = scan(simulated_events(spark, excess), ["place"], "at", max_months=6, alpha=0.05)
+    found = scan(simulated_events(spark, excess), ["place"], "at", alpha=0.05)
     assert bag(found.select("place", "first_month", "last_month")) == bag(
         [
             (20, date(2020, 6, 1), date(2020, 8, 1)),
@@ -144,8 +144,15 @@ def test_planted_surges_are_found_with_their_periods(spark):
     )
 
 
+def test_an_excess_that_lasts_a_year_is_one_finding_unless_it_is_tolerated(spark):
+    events = simulated_events(spark, {(25, month): 3 for month in range(14, 26)})
+    found = scan(events, ["place"], "at", alpha=0.05)
+    assert bag(found.select("place", "first_month", "last_month")) == bag([(25, date(2021, 3, 1), date(2022, 2, 1))])
+    assert scan(events, ["place"], "at", alpha=0.05, tolerated_excess=2).collect() == []
+
+
 def test_one_vast_surge_does_not_make_other_places_look_busy(spark):
-    found = scan(simulated_events(spark, {(29, 20): 400}), ["place"], "at", max_months=6, alpha=0.05)
+    found = scan(simulated_events(spark, {(29, 20): 400}), ["place"], "at", alpha=0.05)
     assert bag(found.select("place", "first_month")) == bag([(29, date(2021, 9, 1))])
 
 
@@ -154,7 +161,7 @@ def test_findings_in_the_exports_have_the_right_counts_and_safe_p_values(spark,
         SELECT source_system, station_id, date_trunc('month', report_date)::DATE, count(*) FROM clean_rows
         WHERE report_date IS NOT NULL AND station_id IS NOT NULL GROUP BY ALL ORDER BY count(*) DESC"""
     cells = [(row[:2], *row[2:]) for row in select(sample_exports, monthly)]
-    tests = len({station for station, _, _ in cells}) * len({month for _, month, _ in cells}) * 6
+    tests = len({station for station, _, _ in cells}) * math.comb(len({month for _, month, _ in cells}) + 1, 2)
     findings = analysis.hotspot_significance_scan(spark, sample_exports).collect()
     of_stations = [row for row in findings if row.level == "station"]
     stations = {((row.source_system, row.station_id), row.first_month): row for row in of_stations}

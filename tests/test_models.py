@@ -8,6 +8,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from beatbook.models.closure import predict_closure
@@ -116,6 +117,32 @@ def test_one_earlier_crime_is_enough_for_a_forecast(spark, reported):
     assert all(0 <= row.forecast_crime <= 1 for row in rows)
 
 
+def forecast_total(spark, crimes_by_month: dict[tuple[int, int], int]) -> float:
+    reports = [("a", datetime(*month, 1)) for month, crimes in crimes_by_month.items() for _ in range(crimes)]
+    crimes = frame(spark, "region_name string, report_date timestamp_ntz", reports)
+    return sum(row.forecast_crime for row in forecast_regions(crimes, 2024).rows.collect())
+
+
+def test_all_history_counts_but_a_surge_and_a_placeholder_date_hardly_do(spark):
+    steady = {(year, month): 20 for year in range(2011, 2024) for month in range(1, 13)}
+    assert forecast_total(spark, steady) == pytest.approx(240)
+    assert forecast_total(spark, {**steady, (2012, 5): 25}) != pytest.approx(240)
+    assert forecast_total(spark, {**steady, (2023, 11): 900, (1970, 1): 50}) == pytest.approx(240, rel=0.03)
+
+
+def test_the_closure_model_is_fitted_until_its_loss_has_settled(spark, awkward_exports, monkeypatch):
+    fit, fitted = LogisticRegression.fit, []
+
+    def fit_and_remember(regression, cases):
+        fitted.append(fit(regression, cases))
+        return fitted[-1]
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit_and_remember)
+    predict_closure(consolidated_crimes(spark, awkward_exports), 2024)
+    *_, before, last = fitted[0].summary.objectiveHistory
+    assert last == pytest.approx(before, rel=1e-4)
+
+
 def test_every_station_is_in_the_cluster_with_the_nearest_mean(spark, sample_exports):
     crimes = select(sample_exports, "SELECT station_name, crime_type FROM clean_rows")
     overall, by_station = Counter(kind for _, kind in crimes), defaultdict(Counter)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from beatbook.sources.schemas import SCHEMAS
+from tests.helpers import STORED
 
 HUGE = 2**62
 
@@ -61,6 +61,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return rng.sample(copies, len(copies))
 
     crimes = [*range(-3, 240), HUGE]
+    still_held = [*crimes[::3], *range(510, 530)]
     people = [*range(1, 60), HUGE + 1]
     places = [*range(1, 30), HUGE + 2]
     types, regions = list(range(len(TYPES))), list(range(len(REGIONS)))
@@ -93,5 +94,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ),
         "wales_offence": repeated([(pick([*crimes, *range(500, 520), None]), pick(offences)) for _ in range(400)]),
         "crime_updates": repeated([update(update_id) for update_id in range(240)]),
+        "later_pl_reported_crime": repeated(
+            [(crime, *dates(), pick(STATUSES), pick(POSTCODES), link(types), link(places)) for crime in still_held]
+        ),
+        "later_pl_work_allocation": repeated([(pick([*still_held, None]), link(people)) for _ in range(80)]),
+        "later_wales_crime_register": repeated(
+            [(crime, *dates(), pick(TYPES), pick(STATUSES), link(places), link(people)) for crime in still_held]
+        ),
+        "later_wales_offence": repeated([(pick([*still_held, None]), pick(offences)) for _ in range(120)]),
     }
-    return {table: [dict(zip(SCHEMAS[table].names, row, strict=True)) for row in rows[table]] for table in rows}
+    return {table: [dict(zip(STORED[table].names, row, strict=True)) for row in rows[table]] for table in rows}

@@ -15,7 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatbook.runtime.session import local_rows
-from beatbook.sources.schemas import SCHEMAS
+from beatbook.sources.schemas import CASE_TABLES, SCHEMAS
+
+# The tables of a source folder that holds a later export too.
+STORED = {**SCHEMAS, **{f"later_{table}": SCHEMAS[table] for table in CASE_TABLES}}
 
 
 def frame(spark, columns: str, rows) -> DataFrame:
@@ -34,13 +37,13 @@ def deliver(folder, table: str, rows) -> None:
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     # The file gets its name only when it is complete, so that a running stream never sees a part of it.
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), path / ".arriving")
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(STORED[table])), path / ".arriving")
     (path / ".arriving").rename(path / f"{uuid.uuid4()}.parquet")
 
 
 def write_exports(folder, tables) -> str:
     """Write all source tables. Those that are not given are empty."""
-    for table in SCHEMAS:
+    for table in STORED:
         deliver(folder, table, tables.get(table, []))
     return str(folder)
 
@@ -48,7 +51,7 @@ def write_exports(folder, tables) -> str:
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the source tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in STORED:
             path = Path(source_dir) / f"{table}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(sql).to_arrow_table()

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import random
-from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
-from beatbook import Exports, Mart, Warehouse, load_mart, update_mart
+from beatbook import Exports, Mart, load_mart
 from beatbook.errors import ConstraintViolation, UnbalancedLoad
-from beatbook.plans import audits, facts, quality
+from beatbook.plans import facts, quality, reports
 from beatbook.plans.deliveries import DELIVERY_AUDIT, merge_deliveries
-from beatbook.plans.mart import AUDIT_TABLE, DIMENSION_TABLES, TABLES, WIDTH_REPORT
+from beatbook.plans.mart import AUDIT_TABLE, DIMENSION_TABLES, SIDE_TABLES, TABLES
+from beatbook.plans.refresh import WIDTH_REPORT, Settings
 from beatbook.plans.staging import prcs_window
-from beatbook.queries import auditing, cleaning, loading
+from beatbook.plans.stations import OBSERVATIONS
+from beatbook.queries import auditing, changes, cleaning, loading, reporting
 from beatbook.sources.schemas import UPDATES
 from beatbook.storage.tables import Table
 from tests.awkward import awkward_tables
@@ -28,13 +29,13 @@ class PowerCut(Exception):
 @pytest.fixture(scope="module")
 def loaded(spark, awkward_exports, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("mart"))
-    assert set(load_mart(spark, awkward_exports, folder)) == {*TABLES, WIDTH_REPORT}
+    assert set(load_mart(spark, awkward_exports, folder)) == {*TABLES, *SIDE_TABLES}
     return Mart.open(spark, folder)
 
 
 @pytest.fixture
 def mart(loaded, tmp_path):
-    return loaded.branch(tmp_path / "branch")
+    return loaded.shallow_copy(tmp_path / "copy")
 
 
 def assert_fact_matches(mart: Mart, source_dir: str, sql: str) -> None:
@@ -103,33 +104,69 @@ def test_updates_keep_old_keys_and_reach_every_layer(spark, loaded, mart, awkwar
 def test_updates_and_exports_may_arrive_in_any_order(spark, mart, awkward_exports, tmp_path):
     tables = awkward_tables()
     updates = random.Random(1).sample(tables[UPDATES], len(tables[UPDATES]))
-    for run in range(3):
+    for run, through in enumerate(["fact", "staging", "consolidated"]):
         feed = write_exports(tmp_path / f"feed-{run}", {**tables, UPDATES: updates[run::3]})
-        mart.update(Exports(spark, feed), through="staging")
-    assert mart.load(Exports(spark, feed), through="staging") == ["staging"]
+        mart.update(Exports(spark, feed), through=through)
+    assert "staging" in mart.load(Exports(spark, feed))
+
     expected = f"SELECT * EXCLUDE (action) FROM ({cleaning.STAGING_MERGE_UPDATES_SQL})"
     assert_matches_sql(mart.read("staging"), awkward_exports, expected)
+    assert_fact_matches(mart, awkward_exports, loading.MART_INCREMENTAL_LOAD_SQL)
+    assert_matches_sql(mart.station_versions(), awkward_exports, changes.MART_STATION_HISTORY_SQL)
+    assert bag(mart.split.restore()) == bag(mart.read("consolidated"))
+    assert set(bag(mart.read(OBSERVATIONS)).values()) == {1}
+
+
+def feed_of(spark, folder, *updates: dict) -> Exports:
+    """Exports with these updates, each of which is made on the day of January 2030 that its id gives."""
+    dated = [{**update, "batch_no": 1, "changed_at": datetime(2030, 1, update["update_id"])} for update in updates]
+    return Exports(spark, write_exports(folder, {**awkward_tables(), UPDATES: dated}))
+
+
+def test_an_unclassified_update_undoes_a_good_one_that_was_merged_before(spark, loaded, mart, tmp_path):
+    exported = mart.read("good").where("crime_status = 'OPEN'").first().asDict()
+    crimes = [exported, {**exported, "crime_id": 7000}]
+    good = [{**crime, "update_id": 1 + n, "crime_location": "ZZ9 9ZZ"} for n, crime in enumerate(crimes)]
+    unclassified = [{**crime, "update_id": 3 + n, "region_name": None} for n, crime in enumerate(crimes)]
+
+    mart.update(feed_of(spark, tmp_path / "good", *good))
+    assert mart.read("consolidated").where("crime_location = 'ZZ9 9ZZ'").count() == 2
+    mart.update(feed_of(spark, tmp_path / "unclassified", *unclassified))
 
+    assert mart.read("unclassified").count() == loaded.read("unclassified").count() + 2
+    for table in ("consolidated", "transform_location"):
+        assert bag(mart.read(table)) == bag(loaded.read(table))
+    assert bag(mart.star().reporting_view()) == bag(loaded.star().reporting_view())
 
-def test_an_update_rebuilds_only_the_years_that_a_crime_left_and_entered(spark, tmp_path):
-    sources = write_exports(tmp_path / "sources", {**awkward_tables(), UPDATES: []})
-    folder = str(tmp_path / "mart")
-    load_mart(spark, sources, folder, core_only=True)
-    mart = Mart.open(spark, folder)
-    before = set(mart.warehouse.table("fact").require().folders)
 
+def test_a_later_export_replaces_older_updates_but_not_newer_ones(spark, loaded, mart, tmp_path):
+    older, newer = (row.asDict() for row in mart.read("good").take(2))
+    moved = [{**crime, "update_id": day, "crime_location": "ZZ9 9ZZ"} for crime, day in ((older, 2), (newer, 3))]
+    sources = feed_of(spark, tmp_path / "sources", *moved)
+    mart.update(sources, through="staging")
+    mart.load(sources, as_of=datetime(2030, 1, 2), through="staging")
+
+    differing = mart.read("staging").exceptAll(loaded.read("staging"))
+    assert bag(differing.select("staging_crime_id", "crime_location")) == bag([(newer["staging_crime_id"], "ZZ9 9ZZ")])
+
+
+def test_an_update_rewrites_only_the_partitions_that_a_crime_left_and_entered(spark, loaded, mart, tmp_path):
     crime = mart.read("good").where("year(report_date) = 2016").first().asDict()
     moved = {"report_date": datetime(2030, 1, 1), "close_date": None, "crime_status": "OPEN"}
-    deliver(sources, UPDATES, [{**crime, **moved, "update_id": 1, "batch_no": 1, "changed_at": datetime(2030, 1, 2)}])
-    assert "good" not in update_mart(spark, sources, folder)
+    sources = feed_of(spark, tmp_path / "sources", {**crime, **moved, "update_id": 2})
+    mart.update(sources)
 
-    written = set(mart.warehouse.table("fact").require().folders) - before
-    assert {path.rsplit("/", 1)[1] for path in written} == {"year=2016", "year=2030"}
-    assert_fact_matches(mart, sources, loading.MART_INCREMENTAL_LOAD_SQL)
+    def rewritten(table: str) -> set:
+        return mart.warehouse.table(table).replaced_since(loaded.warehouse.table(table).require().number)
+
+    assert rewritten("fact") == {2016, 2030}
+    assert {len(rewritten(table)) for table in ("staging", "good", "consolidated", "transform_time")} == {1}
+    assert (bag(loaded.read("fact")) - bag(mart.read("fact"))).total() == 1
+    assert_fact_matches(mart, sources.folder, loading.MART_INCREMENTAL_LOAD_SQL)
 
 
 def test_another_seed_draws_the_missing_values_again(loaded, mart):
-    replace(mart, seed=1, core_only=True).refresh(through="consolidated")
+    Mart(mart.warehouse, Settings(seed=1, core_only=True)).refresh(through="consolidated")
     redrawn = mart.read("consolidated").exceptAll(loaded.read("consolidated"))
     assert redrawn.count() > 0
     assert redrawn.join(loaded.read("bad"), ["source_system", "crime_id"], "left_anti").count() == 0
@@ -154,10 +191,15 @@ def test_a_reloaded_year_without_crimes_disappears(mart):
     assert bag(before) > bag(after) == bag(before.where("NOT year <=> 2016"))
 
 
-def test_reconciliation_fails_when_a_layer_has_lost_rows(spark, mart, awkward_exports):
-    mart.warehouse.store("good", mart.read("good").where("crime_id % 7 != 0"))
+def test_both_audits_notice_damage_to_the_stored_good_table(spark, mart, awkward_exports, monkeypatch):
+    monkeypatch.setattr(auditing, "loaded_mart", lambda *_: mart)
+    damaged = mart.warehouse.read("good").where("crime_id % 7 != 0").replace("OPEN", "CLOSED", "crime_status")
+    undated = mart.warehouse.store("good", damaged).where("crime_status = 'CLOSED' AND close_date IS NULL")
+
+    found = auditing.probe_closed(spark, awkward_exports).where("audit = 'good_closed_undated'")
+    assert found.count() == undated.count() > 0
     with pytest.raises(UnbalancedLoad, match="staged is not good"):
-        audits.reconcile(Exports(spark, awkward_exports), mart)
+        auditing.load_reconciliation(spark, awkward_exports)
 
 
 def test_a_delivery_is_applied_and_counted_once_despite_a_stop(spark, mart, awkward_exports, monkeypatch):
@@ -178,10 +220,14 @@ def test_a_delivery_is_applied_and_counted_once_despite_a_stop(spark, mart, awkw
     assert_matches_sql(mart.read("staging"), awkward_exports, expected)
 
 
-def test_the_fact_is_the_same_when_nothing_can_be_broadcast(spark, awkward_exports, tmp_path, nothing_broadcast):
-    mart = Mart(Warehouse(spark, tmp_path), core_only=True)
-    mart.load(Exports(spark, awkward_exports))
-    assert_fact_matches(mart, awkward_exports, loading.FACT_LOAD_SQL)
+def test_a_core_mart_is_the_same_with_generated_code_and_no_broadcast(
+    spark, settings, awkward_exports, tmp_path, nothing_broadcast
+):
+    with settings({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}):
+        assert "good" not in load_mart(spark, awkward_exports, str(tmp_path), core_only=True)
+        mart = Mart.open(spark, str(tmp_path))
+        assert_fact_matches(mart, awkward_exports, loading.FACT_LOAD_SQL)
+        assert_matches_sql(reports.top_stations(mart.star()), awkward_exports, reporting.REPORT_TOP_STATIONS_SQL)
 
 
 def test_a_date_window_is_pushed_down_to_the_scan(spark, awkward_exports):

@@ -11,13 +11,14 @@ from beatbook import Warehouse
 from beatbook.errors import ConstraintViolation
 from beatbook.operators import constraints
 from beatbook.operators.keys import with_dense_keys
-from beatbook.operators.merge import merge_outcomes, merge_upsert, newest_per_key, update_where
+from beatbook.operators.merge import merge_outcomes, newest_per_key, update_where
 from beatbook.runtime.scratch import Scratch
 from beatbook.sources.schemas import BIGINT, TEXT, schema
 from beatbook.storage.keyed import KeyedTable, Layout, rows_merged
+from beatbook.storage.ranges import ID_RANGE, IdRanges
 from tests.helpers import bag, frame, plan_of
 
-ITEMS = Layout("items", schema(key=BIGINT, code=TEXT, label=TEXT), ["code"], surrogate_key="key", gapless=True)
+ITEMS = Layout("items", schema(key=BIGINT, code=TEXT, label=TEXT), ["code"], surrogate_key="key")
 
 
 @pytest.fixture
@@ -45,10 +46,22 @@ def test_the_newest_row_is_kept_whole(spark):
     assert bag(newest_per_key(rows, ["id"], ["day", "serial"])) == bag([(1, 2, 2, None)])
 
 
-def test_an_upsert_replaces_with_null_and_keeps_columns_that_the_source_lacks(spark, items):
-    target = frame(spark, "code string, label string, note int", [("a", "old", 1), (None, "old", 2), ("c", "old", 3)])
-    merged = merge_upsert(target, items(("a", None), (None, "new"), ("b", "new")), ["code"])
-    assert bag(merged) == bag([("a", None, 1), (None, "new", 2), ("c", "old", 3), ("b", "new", None)])
+def test_an_upsert_replaces_with_null_and_keeps_columns_that_the_source_lacks(spark, tmp_path, items):
+    table = KeyedTable(Warehouse(spark, tmp_path), Layout("notes", schema(code=TEXT, label=TEXT, note=BIGINT), ["code"]))
+    table.upsert(frame(spark, "code string, label string, note bigint", [("a", "old", 1), (None, "old", 2), ("c", "old", 3)]))
+    table.upsert(items(("a", None), (None, "new"), ("b", "new")))
+    assert bag(table.read()) == bag([("a", None, 1), (None, "new", 2), ("c", "old", 3), ("b", "new", None)])
+
+
+def test_a_merge_rewrites_only_its_range_and_leaves_a_plain_scan(spark, tmp_path, nothing_broadcast):
+    layout = Layout("digits", schema(id=BIGINT, digit=BIGINT), ["id"], mandatory=["id"], partition_by=ID_RANGE)
+    table = KeyedTable(Warehouse(spark, tmp_path), layout, ranges=IdRanges(width=10, count=8))
+    first = table.upsert(spark.range(50).selectExpr("id", "id % 10 AS digit"))
+    second = table.upsert(frame(spark, "id bigint, digit bigint", [(12, 0), (33, 3)]))
+
+    assert (len(first.folders), len(set(first.folders) & set(second.folders))) == (5, 4)
+    assert not any(operator in plan_of(table.read()) for operator in ("Join", "Exchange"))
+    assert bag(table.read()) == bag((number, 0 if number == 12 else number % 10) for number in range(50))
 
 
 def test_each_offer_gets_its_outcome(spark):
@@ -75,9 +88,7 @@ def test_dense_keys_have_no_gaps_even_across_empty_partitions(spark, partitions)
         assert sorted(row.key for row in with_dense_keys(rows, "key", scratch, 40).collect()) == list(range(41, 241))
 
 
-@pytest.mark.parametrize("gapless", [True, False])
-def test_stored_rows_keep_their_keys_and_new_ones_get_greater_keys(spark, tmp_path, items, gapless):
-    table = KeyedTable(Warehouse(spark, tmp_path), replace(ITEMS, gapless=gapless))
+def test_stored_rows_keep_their_keys_and_new_ones_get_the_next_keys(table, items):
     first = table.upsert(items(("a", "one"), (None, "two"), ("b", "three")))
     before = keys_of(table)
 
@@ -85,7 +96,7 @@ def test_stored_rows_keep_their_keys_and_new_ones_get_greater_keys(spark, tmp_pa
     second = table.upsert(offers)
     after = keys_of(table)
     assert (rows_merged(first), second.metrics["inserted"], second.metrics["updated"]) == (3, 1, 2)
-    assert before.items() < after.items() and after["c"] > max(before.values())
+    assert before.items() < after.items() and after["c"] == max(before.values()) + 1
     assert bag(table.merged_since(first.number).drop("key")) == bag([(None, None), ("c", "four")])
 
     stored = bag(table.read())

@@ -25,9 +25,19 @@ def test_an_export_with_the_wrong_columns_is_named(spark, tmp_path, columns, com
         Exports(spark, tmp_path).verify(["pl_area"])
 
 
+def test_a_column_that_only_a_later_file_lacks_is_named(spark, tmp_path):
+    deliver(tmp_path, "pl_area", [{"area_id": 1, "area_name": None}])
+    Exports(spark, tmp_path).verify(["pl_area"])
+    pq.write_table(pa.table({"area_id": [2]}), tmp_path / "pl_area.parquet" / "later.parquet")
+    with pytest.raises(SchemaMismatch, match="pl_area.area_name is absent from later.parquet"):
+        Exports(spark, tmp_path).verify(["pl_area"])
+
+
 def test_catalog_tables_are_given_their_declared_names_and_types(spark):
     spark.sql("SELECT 'north' AS AREA_NAME, 7BD AS AREA_ID, 0 AS UNUSED").createOrReplaceTempView("AREAS")
-    areas = catalog_tables(spark, {"pl_area": "AREAS"})["pl_area"]
+    with pytest.raises(SchemaMismatch, match="AREAS.area_id is decimal"):
+        catalog_tables(spark, {"pl_area": "AREAS"})
+    areas = catalog_tables(spark, {"pl_area": "AREAS"}, convert=True)["pl_area"]
     assert areas.dtypes == [("area_id", "bigint"), ("area_name", "string")]
     assert bag(areas) == bag([(7, "north")])
     with pytest.raises(SchemaMismatch, match="AREAS.region_id is absent"):

@@ -79,52 +79,20 @@ def test_replacing_partitions_touches_no_other_file(warehouse, pairs):
     assert untouched <= set(table.read().inputFiles())
 
 
-def test_amendments_rewrite_the_table_only_once_they_are_many(spark, warehouse):
-    def rows(first: int, last: int, seed: int):
-        return spark.range(first, last, numPartitions=1).selectExpr("id", f"xxhash64(id, {seed}) AS value")
-
-    table = warehouse.table("t")
-    original = table.replace(rows(0, 5000, 0)).folders
-    table.amend(rows(0, 10, 1), ["id"])
-    assert table.amend(rows(5, 20, 2).union(rows(5000, 5001, 2)), ["id"]).folders == original
-    expected = bag(rows(0, 5, 1)) + bag(rows(5, 20, 2)) + bag(rows(5000, 5001, 2))
-    assert bag(table.read()) == expected + bag(rows(20, 5000, 0))
-
-    assert table.amend(rows(20, 5000, 3), ["id"]).amendments == []
-    assert bag(table.read()) == expected + bag(rows(20, 5000, 3))
-
-
-def test_a_row_that_an_amendment_moved_does_not_return_when_its_partition_is_replaced(warehouse, pairs):
+def test_a_table_tells_which_partitions_and_rows_are_newer_than_a_version(warehouse, pairs):
     table = warehouse.table("t", partition_by="year")
-    table.replace(pairs(*[(number, 2000 + number) for number in range(8)]))
-    assert table.amend(pairs((0, 2024)), ["id"]).amendments
-    table.replace_partitions(pairs(), [2024])
-    assert bag(table.read()) == bag((number, 2000 + number) for number in range(1, 8))
-
-
-def test_compacting_keeps_rows_and_notes(warehouse, pairs):
-    table = warehouse.table("t")
-    for number in range(3):
-        appended = table.append(pairs((number, 1)), notes={"step": number})
-    compacted = table.compact()
-    assert (len(compacted.folders), compacted.rows_as_of, compacted.notes) == (1, appended.number, {"step": 2})
-    assert bag(table.read()) == bag([(0, 1), (1, 1), (2, 1)])
-    assert len(table.unused_folders()) == 3
-
-
-def test_many_appends_do_not_leave_as_many_folders(warehouse, pairs):
-    table = warehouse.table("t")
-    for number in range(34):
-        version = table.append(pairs((number, 1)), audit=None)
-    assert len(version.folders) < 20
-    assert bag(table.read()) == bag((number, 1) for number in range(34))
+    first = table.replace(pairs((1, 2023), (2, 2024), (3, None)))
+    table.replace_partitions(pairs((4, 2024)), [2024, None])
+    assert table.replaced_since(first.number) == {2024, None}
+    assert bag(table.written_since(first.number)) == bag([(4, 2024)])
+    assert len(table.unused_folders()) == 2
 
 
-def test_a_branch_starts_as_its_base_and_never_changes_it(warehouse, pairs, tmp_path):
+def test_a_shallow_copy_starts_as_its_base_and_never_changes_it(warehouse, pairs, tmp_path):
     warehouse.store("t", pairs((1, 1)))
-    branch = warehouse.branch(tmp_path / "branch")
-    branch.table("t").append(pairs((2, 2)))
-    assert (bag(warehouse.read("t")), bag(branch.read("t"))) == (bag([(1, 1)]), bag([(1, 1), (2, 2)]))
+    copy = warehouse.shallow_copy(tmp_path / "copy")
+    copy.table("t").append(pairs((2, 2)))
+    assert (bag(warehouse.read("t")), bag(copy.read("t"))) == (bag([(1, 1)]), bag([(1, 1), (2, 2)]))
 
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, pairs, tmp_path):

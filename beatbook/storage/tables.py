@@ -153,9 +153,9 @@ class Table:
 
         They can be expired once no reader, writer or shallow copy of the table is using them.
         """
-        version = self.current() or Version(partition_by=self.partition_by)
-        folders = self._files.matches(f"{self._files.qualified}/{_DATA}/{'*=*/*' if version.partition_by else '*'}")
-        return sorted(set(folders) - set(version.folders))
+        root = f"{self._files.qualified}/{_DATA}"
+        writes = [*self._files.matches(f"{root}/w{'[0-9a-f]' * 12}"), *self._files.matches(f"{root}/*=*/{_WRITE}=*")]
+        return sorted(set(writes) - set((self.current() or Version()).folders))
 
     def shallow_copy(self, path: str) -> None:
         """Start a table at ``path`` whose versions name this one's folders."""

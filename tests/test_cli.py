@@ -60,7 +60,7 @@ def test_sql_can_use_the_view_and_the_calendar_functions(run, mart):
 def test_a_mart_is_reconciled_updated_and_compacted_with_its_own_settings(spark, run, mart, awkward_exports):
     assert "PS_WALES" in run("reconcile", awkward_exports, mart)
     assert "rows_received" in run("update", awkward_exports, mart, "--by-delivery")
-    assert "/data-" in run("compact", mart)
+    assert "/write_id=" in run("compact", mart)
     assert run("load", awkward_exports, mart) == "The mart is up to date"
     assert (Mart.open(spark, mart).seed, Mart.open(spark, mart).core_only) == (7, True)
 

@@ -73,7 +73,7 @@ def test_a_load_that_dies_after_writing_the_fact_resumes_there(spark, awkward_ex
     mart = Mart.open(spark, str(tmp_path))
     fact = mart.warehouse.table("fact")
     members = {table: bag(mart.read(table)) for table in DIMENSION_TABLES}
-    assert fact.current() is None and len(fact.unused_folders()) == 1
+    assert fact.current() is None and len({path.split("/write_id=")[1] for path in fact.unused_folders()}) == 1
 
     assert load_mart(spark, awkward_exports, str(tmp_path)) == ["fact"]
     assert {table: bag(mart.read(table)) for table in DIMENSION_TABLES} == members

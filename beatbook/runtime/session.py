@@ -20,6 +20,8 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark keeps the plans of finished queries in memory even without its web page, and a load runs hundreds.
+    "spark.sql.ui.retainedExecutions": "50",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -13,6 +13,8 @@ from tests.helpers import write_exports
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # One JVM runs all tasks, and a load writes several tables at once.
+    "spark.driver.memory": "6g",
     # A zone with daylight saving time shows up any calculation that depends on the session's zone.
     "spark.sql.session.timeZone": "Europe/London",
     # On a few rows, compiling a stage takes far longer than running it.

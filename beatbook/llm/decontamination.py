@@ -20,7 +20,8 @@ from beatbook.operators.joins import join_lookup
 from beatbook.runtime.scratch import materialise
 
 WINDOW = 10
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks single characters up in one table, but tests ranges one after the other, which is far slower.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 # Windows that take more memory than this are not broadcast; the documents' windows are then shuffled to them.
 MAX_BROADCAST_BYTES = 128 << 20

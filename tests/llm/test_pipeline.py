@@ -36,3 +36,11 @@ def test_each_stage_takes_out_its_planted_documents(spark, tmp_path):
 
     taken = dict(mix(spark, docs, folder).groupBy("source").count().collect())
     assert 1.5 < taken["b"] / taken["a"] < 2.7
+
+
+def test_the_sample_corpus_runs_through_to_a_mix(spark, sample_corpus):
+    mixed = corpus_pipeline.run(spark, sample_corpus)
+    rows = mixed.collect()
+    assert mixed.columns == [*read_table(spark, sample_corpus, "documents").columns, "copy"]
+    assert len({(row.doc_id, row["copy"]) for row in rows}) == len(rows) > 500
+    assert all(row["copy"] < 3 and row.n_chars == len(row.text) for row in rows if row.text)

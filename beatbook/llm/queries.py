@@ -69,12 +69,11 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, with sources weighing 1, 2, 3 in turn."""
     allotted = mixing.allot_copies(read_table(spark, sf_dir, "documents"), mixing.cyclic_weights(SOURCE_WEIGHTS))
-    return (
-        mixing.emit_copies(allotted, keep_unused=True)
-        .groupBy("doc_id", "size", "source_size", "target", "source")
-        .agg((F.col("size") * F.count("copy")).alias("taken"), F.count("copy").alias("copies"))
-        .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
-    )
+    emitted = F.coalesce(F.col("copy") + 1, F.lit(0))
+    # A row's last copy tells how many were emitted, so no grouping is needed and repeated rows stay apart.
+    last = mixing.emit_copies(allotted, keep_unused=True).where(emitted == F.col("copies"))
+    taken = (F.col("size") * emitted).alias("taken")
+    return last.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from beatbook.llm.mixing import allot_copies, cyclic_weights, mix_sources, named_weights
+from beatbook.llm.queries import source_mix
 from tests.helpers import bag, frame, plan_of
-from tests.llm.helpers import ODD_TEXTS, spaced_words, with_clashing_columns
+from tests.llm.helpers import ODD_TEXTS, spaced_words, with_clashing_columns, write_tables
 
 DOCUMENTS = "doc_id bigint, source string, text string"
 
@@ -42,3 +43,10 @@ def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(frame(spark, DOCUMENTS, []), cyclic_weights([1])).collect() == []
+
+
+def test_repeated_rows_are_reported_apart_and_without_a_shuffle(spark, tmp_path):
+    texts = ["two words", "two words", "word " * 100]
+    report = source_mix(spark, write_tables(tmp_path, documents={"doc_id": [1, 1, 2], "source": list("aab"), "text": texts}))
+    assert "hashpartitioning" not in plan_of(report)
+    assert bag(report.where("doc_id = 1").select("size", "taken")) == bag([(2, 6), (2, 6)])

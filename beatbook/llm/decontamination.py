@@ -81,8 +81,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_byt
         else:
             candidates = join_lookup(windows, known, ["hash"])
         hits = candidates.where("words = known_words")
+        # As sets, a document's hits take no more room however often its row is repeated.
+        spans = F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))
         leaks = hits.groupBy(*IDENTITY).agg(
-            merged_spans(F.collect_list("start"), F.collect_list(F.col("start") + F.col("length"))).alias("spans"),
+            merged_spans(spans["start"], spans["end"]).alias("spans"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
         return materialise(leaks)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from beatbook.llm import classifier, queries
+from beatbook.llm import classifier, queries, recurrent
 from beatbook.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import bag, frame
 from tests.llm.helpers import ODD_TEXTS, documents, numbered, plain_words, prose, with_clashing_columns
@@ -50,3 +50,18 @@ def test_without_usable_labels_nothing_is_toxic(spark):
     labels = frame(spark, "doc_id bigint, toxic int", [(1, None), (None, 1), (2, 1)])
     untaught = fit_toxicity(documents(spark, [(1, "some words"), (2, None)]), labels)
     assert untaught.scores(pa.array(["some words"]))[0] < 0.5
+
+
+def test_gradients_equal_finite_differences():
+    draw = np.random.default_rng(0)
+    weights = {name: draw.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(3, 4, draw).items()}
+    vectors, windows, by_logit = draw.normal(size=(6, 3)), np.array([[1, 2, 3, 2, 5], [4, 1, 0, 0, 0]]), np.array([1, -2.0])
+
+    def reading() -> recurrent.Reading:
+        return recurrent.read(weights, recurrent.gate_inputs(weights, vectors), windows, for_training=True)
+
+    by_weight, by_vector = recurrent.gradients(weights, vectors, windows, reading(), by_logit)
+    for values, gradient in [*((weights[name], by_weight[name]) for name in weights), (vectors, by_vector)]:
+        nudge, before = draw.normal(0, 1e-7, values.shape), reading().logits
+        values += nudge
+        assert (reading().logits - before) @ by_logit == pytest.approx((gradient * nudge).sum(), rel=1e-3)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -92,6 +93,19 @@ def test_a_report_reads_only_the_dimensions_and_columns_that_it_needs(star):
     assert "TakeOrderedAndProject" in plan and "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("report", [reports.top_stations, dashboards.hotspot_panels])
+def test_the_fact_is_scanned_once_even_when_no_dimension_is_broadcast(spark, star, nothing_broadcast, report):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    report(replace(star, fact=star.fact.mapInArrow(counting, star.fact.schema))).collect()
+    assert scanned.value == star.fact.count()
+
+
 def test_a_range_of_years_prunes_partitions(star):
     plan = plan_of(reports.resolution_by_region(star))
     assert re.search(r"PartitionFilters: .*year#\d+ >= 2012.*year#\d+ <= 2019", plan)

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from beatbook import Exports, Warehouse
-from beatbook.plans.stations import CurrentStations, StationHistory, crimes_by_station_version
+from beatbook.plans.stations import OBSERVATIONS, CurrentStations, StationHistory, crimes_by_station_version
 from beatbook.queries import changes
 from beatbook.runtime.session import local_rows
 from beatbook.sources.schemas import SCHEMAS, UPDATES
@@ -41,6 +41,14 @@ def test_station_history(spark, awkward_exports, tmp_path, arrivals):
     assert_matches_sql(history.table.read(), awkward_exports, changes.SCD2_STATION_SQL)
 
 
+def test_updates_that_come_again_are_not_stored_again(spark, tmp_path, arrivals):
+    warehouse = Warehouse(spark, tmp_path)
+    for updates in [*arrivals, arrivals[0]]:
+        StationHistory(warehouse).observe(updates)
+    with_station = {(row["update_id"],) for row in awkward_tables()[UPDATES] if row["station_id"] is not None}
+    assert bag(warehouse.read(OBSERVATIONS).select("update_id")) == bag(with_station)
+
+
 def test_a_late_observation_splits_a_version_and_crimes_follow_the_new_bounds(spark, empty_exports, tmp_path):
     def observed(*names_by_day):
         station = {"source_system": "PRCS", "station_id": 1}

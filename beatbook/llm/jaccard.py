@@ -146,13 +146,13 @@ def _shared_postings(docs: DataFrame, length: int, common: TokenTable, buckets:
         order = hash_order(postings["token"] * GOLDEN + postings["digest"])
         return select(postings, order[opens_run(postings["token"][order], postings["digest"][order])])
 
-    def gather(pieces: Iterator[Records]) -> Records:
+    def gather(pieces: Iterator[Records]) -> Iterator[Records]:
         postings = combined(pieces, distinct, 2 * _POSTINGS_PER_BUCKET)
         firsts, numbers = distinct_hashes(postings["token"])
         listed = common.of(postings["token"][firsts])
         postings["holders"] = np.where(listed > 0, listed, np.bincount(numbers))[numbers]
         shared = select(postings, np.flatnonzero(postings["holders"] > 1))
-        return {name: values.view(np.int64) for name, values in shared.items()}
+        yield {name: values.view(np.int64) for name, values in shared.items()}
 
     layout, schema = {"token": "u8", "digest": "u8"}, "token bigint, digest bigint, holders bigint"
     return exchange(texts(docs).select("text"), layout, scatter, gather, schema)
@@ -168,14 +168,14 @@ def _rarest_first(postings: DataFrame) -> DataFrame:
             records = {name: batch.column(name).to_numpy() for name in layout}
             yield records["digest"] % buckets, records
 
-    def gather(pieces: Iterator[Records]) -> dict[str, np.ndarray | pa.Array]:
+    def gather(pieces: Iterator[Records]) -> Iterator[dict[str, np.ndarray | pa.Array]]:
         records = concatenate(pieces)
         order = hash_order(records["token"].view(np.uint64))
         order = order[np.argsort(records["holders"][order], kind="stable")]
         records = select(records, order[hash_order(records["digest"][order].view(np.uint64))])
         firsts, sizes = run_lengths(records["digest"])
         tokens, holders = (TokenSets(records[name], sizes, firsts).as_lists() for name in ("token", "holders"))
-        return {"digest": records["digest"][firsts], "tokens": tokens, "holders": holders}
+        yield {"digest": records["digest"][firsts], "tokens": tokens, "holders": holders}
 
     return exchange(postings, layout, scatter, gather, "digest bigint, tokens array<bigint>, holders array<bigint>")
 

@@ -23,11 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import blocks, distinct_hashes, opens_run, owners, ranges, run_lengths
+from beatbook.llm.arrays import GOLDEN, blocks, distinct_hashes, hash_order, opens_run, owners, ranges, run_lengths
 from beatbook.llm.cells import BLOCK_TOKENS, Cells
 from beatbook.llm.corpus import IDENTITY, private_name, texts, with_findings, working_steps
 from beatbook.llm.frequent import TokenTable, most_frequent
-from beatbook.llm.packing import Records, bucket_count, concatenate, exchange, select
+from beatbook.llm.packing import Records, bucket_count, combined, exchange, select
 from beatbook.llm.sets import Threshold, TokenSets, from_lists, take_census, token_sets
 from beatbook.llm.spans import once
 from beatbook.llm.words import NO_PUNCTUATION, chunks, split_words
@@ -216,26 +216,34 @@ def _candidates(docs: DataFrame, frequencies: TokenTable, threshold: Threshold,
             records = {**postings, "word": tokens >> np.uint64(32), "digest": digests, "is_common": is_common}
             yield np.where(is_common, digests, tokens) % buckets, records
 
-    def gather(pieces: Iterator[Records]) -> Records:
-        postings = concatenate(pieces)
+    def gather(pieces: Iterator[Records]) -> Iterator[Records]:
+        postings = combined(pieces, _without_copies, 2 * per_bucket)
         spread = select(postings, np.flatnonzero(postings["is_common"]))
         words, digests = _with_candidates(postings, threshold)
         starts, sizes = run_lengths(words)
         # Named after a member, the cells of all the words that some near copies share are the same cell.
         cells = np.append(np.repeat(np.minimum.reduceat(digests, starts), sizes), spread["word"])
-        return {"cell": cells.view(np.int64), "digest": np.append(digests, spread["digest"]).view(np.int64)}
+        yield {"cell": cells.view(np.int64), "digest": np.append(digests, spread["digest"]).view(np.int64)}
 
     is_common = frequencies.values > per_bucket
     common = TokenTable(frequencies.tokens[is_common], frequencies.values[is_common])
     return exchange(texts(docs).select("text"), _POSTING, scatter, gather, "cell bigint, digest bigint").distinct()
 
 
+def _word_and_size(postings: Records) -> np.ndarray:
+    return postings["word"].astype(np.int64) << 31 | postings["size"]
+
+
+def _without_copies(postings: Records) -> Records:
+    """Drop the postings that came again because their line is in several chunks of text."""
+    order = hash_order(postings["digest"] + _word_and_size(postings).view(np.uint64) * GOLDEN)
+    in_order = select(postings, order)
+    return select(in_order, np.flatnonzero(opens_run(*in_order.values())))
+
+
 def _with_candidates(postings: Records, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
     """The word and digest of each posting that passes the filters together with one of another line; by word."""
-    keys = postings["word"].astype(np.int64) << 31 | postings["size"]
-    order = np.flatnonzero(~postings["is_common"])
-    order = order[np.argsort(postings["digest"][order] + keys[order].view(np.uint64))]
-    order = order[opens_run(*(postings[name][order] for name in ("digest", "reach", "low", "high")), keys[order])]
+    keys, order = _word_and_size(postings), np.flatnonzero(~postings["is_common"])
     order = order[np.argsort(keys[order])]
     postings, keys = select(postings, order), keys[order]
     sizes = postings["size"] = postings["size"].astype(np.int64)

@@ -28,13 +28,13 @@ def exchange(
     rows: DataFrame,
     layout: Mapping[str, str],
     scatter: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, Records]]],
-    gather: Callable[[Iterator[Records]], Mapping[str, np.ndarray | pa.Array]],
+    gather: Callable[[Iterator[Records]], Iterable[Mapping[str, np.ndarray | pa.Array]]],
     schema: str,
 ) -> DataFrame:
     """Bring records together by bucket.
 
     ``scatter`` turns a task's rows into records, with the fields and numpy types of ``layout``, and names the bucket
-    of each. ``gather`` gets one bucket's records piece by piece, and returns the columns of ``schema``.
+    of each. ``gather`` gets one bucket's records piece by piece, and yields batches of the columns of ``schema``.
     """
     types = {name: np.dtype(kind) for name, kind in layout.items()}
 
@@ -43,7 +43,7 @@ def exchange(
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in by_key(batches, "bucket"):
-            yield pa.record_batch(gather(_unpack(batch, types) for batch in bucket))
+            yield from map(pa.record_batch, gather(_unpack(batch, types) for batch in bucket))
 
     packed = rows.mapInArrow(send, ", ".join(["bucket int", *(f"{name} binary" for name in layout)]))
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(receive, schema)
@@ -51,6 +51,8 @@ def exchange(
 
 def concatenate(pieces: Iterable[Records]) -> Records:
     pieces = list(pieces)
+    if len(pieces) == 1:
+        return dict(pieces[0])
     return {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
 
 
@@ -59,16 +61,31 @@ def select(records: Records, rows: np.ndarray) -> Records:
     return {name: np.take(values, rows, axis=0) for name, values in records.items()}
 
 
-def combined(pieces: Iterable[Records], combine: Callable[[Records], Records], every: int) -> Records:
-    """``combine`` of all pieces. It is also applied after ``every`` records, so that copies never pile up in memory."""
-    held, fresh = [], 0
+def instalments(pieces: Iterable[Records], size: int) -> Iterator[Records]:
+    """The pieces put together about ``size`` records at a time, so that a crowded bucket is never held whole."""
+    held, count = [], 0
     for piece in pieces:
-        if fresh >= every:
-            held, fresh = [combine(concatenate(held))], 0
         held.append(piece)
-        fresh += len(next(iter(piece.values())))
-    held = [concatenate(held)]
-    return combine(held.pop())
+        count += len(next(iter(piece.values())))
+        if count >= size:
+            yield _drained(held)
+            count = 0
+    if held:
+        yield _drained(held)
+
+
+def combined(pieces: Iterable[Records], combine: Callable[[Records], Records], every: int) -> Records:
+    """``combine`` of all pieces. It is also applied after ``every`` records, so that copies never pile up in memory."""
+    so_far = []
+    for instalment in instalments(pieces, every):
+        so_far = [combine(concatenate([*so_far, instalment]))]
+    return so_far[0]
+
+
+def _drained(pieces: list[Records]) -> Records:
+    records = concatenate(pieces)
+    pieces.clear()
+    return records
 
 
 def _pack(buckets: np.ndarray, records: Records, types: Mapping[str, np.dtype]) -> pa.RecordBatch:

@@ -9,7 +9,8 @@
 4. **Merge.** Matches of at least a window are kept, and those of neighbouring seeds join into maximal repeats.
 
 A passage that very many documents hold does not crowd one task: each task first extends its own occurrences, and
-a common anchor is lengthened to whole windows, which parts the occurrences whose surroundings differ.
+a common anchor is lengthened to whole windows, which parts the occurrences whose surroundings differ. What is left
+of it is worked off in instalments of bounded size.
 
 Words are runs of other than ASCII white space, as written. They are compared by 64-bit hashes.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from beatbook.llm.arrays import GOLDEN, blocks, distinct_hashes, hash_order, opens_run, owners, ranges, run_lengths, scramble
 from beatbook.llm.corpus import IDENTITY, texts, whole_text, with_findings, working_steps
 from beatbook.llm.frequent import TokenTable, most_frequent
-from beatbook.llm.packing import Records, bucket_count, concatenate, exchange, select
+from beatbook.llm.packing import Records, bucket_count, concatenate, exchange, instalments, select
 from beatbook.llm.spans import covered_words, merged_spans, or_no_spans, without_spans, words_of
 from beatbook.llm.words import AS_WRITTEN, Words, chunks, gram_hashes, split_words
 from beatbook.runtime.scratch import materialise
@@ -120,13 +121,15 @@ def _seeds(documents: DataFrame, window: int) -> DataFrame:
             anchors = {**_places(chunk, text, positions - words.bounds[text]), "token": tokens, "count": counts}
             yield np.where(counts > 0, tokens, _anywhere(anchors)) % buckets, anchors
 
-    def gather(pieces: Iterator[Records]) -> Records:
-        anchors = concatenate(pieces)
-        firsts, numbers = distinct_hashes(anchors["token"])
-        totals = np.bincount(numbers, anchors["count"]).astype(np.int64)[numbers]
-        speaks = firsts[numbers] == np.arange(len(numbers))
-        counted = {**anchors, "token": anchors["token"].view(np.int64) * speaks, "count": totals * speaks}
-        return select(counted, np.flatnonzero(totals != 1))
+    def gather(pieces: Iterator[Records]) -> Iterator[Records]:
+        speakers = []
+        for instalment in instalments(pieces, 2 * _ANCHORS_PER_BUCKET):
+            anchors = concatenate([*speakers, {**instalment, "token": instalment["token"].view(np.int64)}])
+            firsts, numbers = distinct_hashes(anchors["token"].view(np.uint64))
+            speakers = [{**select(anchors, firsts), "count": np.bincount(numbers, anchors["count"]).astype(np.int64)}]
+            others = np.delete(np.arange(len(numbers)), firsts)
+            yield {**select(anchors, others), "token": np.zeros_like(others), "count": np.zeros_like(others)}
+        yield select(speakers[0], np.flatnonzero(speakers[0]["count"] != 1))
 
     schema = "doc bigint, variant bigint, at int, token bigint, count bigint"
     return exchange(documents, {**_PLACE, "token": "u8", "count": "i4"}, scatter, gather, schema)
@@ -140,29 +143,40 @@ def _extended(seeded: DataFrame, window: int, common: TokenTable, seeds: int) ->
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Records]]:
         for chunk in chunks(batches):
             for occurrences in _occurrences(chunk, window, common):
-                matched, fewest, most = extend(occurrences, reach)
-                windows = np.bincount(matched, most - fewest + 1, len(occurrences["at"]))
-                # What matches a settled occurrence also matches an earlier one, so its words need not travel.
-                is_settled = windows == occurrences["most"] - occurrences["fewest"] + 1
+                is_settled = _is_settled(occurrences, *extend(occurrences, reach))
                 occurrences["left"][is_settled] = occurrences["right"][is_settled] = 0
                 keys = np.where(is_settled, _anywhere(occurrences), occurrences["token"])
                 yield keys % buckets, {**occurrences, "is_settled": is_settled}
 
-    def gather(pieces: Iterator[Records]) -> Records:
-        occurrences = concatenate(pieces)
-        settled, unsettled = np.flatnonzero(occurrences["is_settled"]), np.flatnonzero(~occurrences["is_settled"])
-        matched, fewest, most = extend(select(occurrences, unsettled), reach)
-        places = select({name: occurrences[name] for name in _PLACE}, np.append(settled, unsettled[matched]))
+    def spans(occurrences: Records, rows: np.ndarray, fewest: np.ndarray, most: np.ndarray) -> Records:
+        places = select({name: occurrences[name] for name in _PLACE}, rows)
         at = places.pop("at")
-        start = at - np.append(occurrences["most"][settled], most)
-        end = at - np.append(occurrences["fewest"][settled], fewest) + window
-        return {**places, "start": start.astype(np.int32), "end": end.astype(np.int32)}
+        return {**places, "start": (at - most).astype(np.int32), "end": (at - fewest + window).astype(np.int32)}
+
+    def gather(pieces: Iterator[Records]) -> Iterator[Records]:
+        waiting = []
+        for arrived in instalments(pieces, 2 * _SEED_WORDS_PER_BUCKET // window):
+            settled = np.flatnonzero(arrived["is_settled"])
+            yield spans(arrived, settled, arrived["fewest"][settled], arrived["most"][settled])
+            occurrences = concatenate([*waiting, select(arrived, np.flatnonzero(~arrived["is_settled"]))])
+            matches = extend(occurrences, reach)
+            yield spans(occurrences, *matches)
+            waiting = [select(occurrences, np.flatnonzero(~_is_settled(occurrences, *matches)))]
 
     sides = dict.fromkeys(("left", "right"), f"({reach},)u8")
     layout = {**_PLACE, "token": "u8", "fewest": "i4", "most": "i4", **sides, "is_settled": "?"}
     return exchange(seeded, layout, scatter, gather, "doc bigint, variant bigint, start int, end int")
 
 
+def _is_settled(occurrences: Records, matched: np.ndarray, fewest: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Whether all of each occurrence's windows have a match.
+
+    What matches such an occurrence also matches an earlier one, so its words are no longer needed.
+    """
+    windows = np.bincount(matched, most - fewest + 1, len(occurrences["at"]))
+    return windows == occurrences["most"] - occurrences["fewest"] + 1
+
+
 def _occurrences(chunk: pa.RecordBatch, window: int, common: TokenTable) -> Iterator[Records]:
     """The chunk's seeds with the words to their ``left`` and ``right``, nearest first, a bounded number at a time.
 

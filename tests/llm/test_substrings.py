@@ -50,6 +50,15 @@ def test_repeats_equal_those_of_all_windows(spark, window, vocabulary, common_an
     assert marked(documents(spark, rows, 7), window=window, common_anchor=common_anchor) == brute_force(rows, window)
 
 
+def test_buckets_that_take_many_instalments_give_the_same_repeats(spark, settings, monkeypatch):
+    monkeypatch.setattr(substrings, "bucket_count", lambda *_: 2)
+    monkeypatch.setattr(substrings, "_ANCHORS_PER_BUCKET", 20)
+    monkeypatch.setattr(substrings, "_SEED_WORDS_PER_BUCKET", 400)
+    rows = patchwork(3)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert marked(documents(spark, rows), common_anchor=6) == brute_force(rows, 20)
+
+
 def test_a_passage_in_most_documents_and_very_long_texts(spark, nothing_broadcast):
     draw = random.Random(3)
     passage, long = prose(draw, 55), prose(draw, 60_000)

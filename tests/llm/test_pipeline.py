@@ -4,10 +4,38 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from beatbook.llm.queries import read_table
 from beatbook.runtime.scratch import materialise
-from tests.llm.helpers import prose, write_tables
+from tests.helpers import bag, frame
+from tests.llm.helpers import prose, with_clashing_columns, write_tables
+
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+STAGES = dict(corpus_pipeline.STAGES)
+
+LONG = " ".join(prose(random.Random(3), 30_000))
+REPEATED = (5, "the very same row", "en", "a", 17)
+ODD_ROWS = [
+    (1, None, None, None, None),
+    (2, "", "en", "a", 0),
+    (None, "a text without an id", None, None, None),
+    (3, LONG, "en", "a", len(LONG)),
+    REPEATED,
+    REPEATED,
+]
+
+
+@pytest.fixture(scope="module")
+def harmless_tables(tmp_path_factory):
+    """Labels and a benchmark, with nulls of their own, that condemn none of the odd rows."""
+    return write_tables(
+        tmp_path_factory.mktemp("harmless"),
+        documents={"doc_id": [1, 2, None], "text": ["fine words", None, "more"]},
+        labels={"doc_id": [1, 2, None], "toxic": [0, None, 1]},
+        benchmark={"item_id": [1, None], "text": [None, "an unseen question"]},
+    )
 
 
 def test_each_stage_takes_out_its_planted_documents(spark, tmp_path):
@@ -44,3 +72,22 @@ def test_the_sample_corpus_runs_through_to_a_mix(spark, sample_corpus):
     assert mixed.columns == [*read_table(spark, sample_corpus, "documents").columns, "copy"]
     assert len({(row.doc_id, row["copy"]) for row in rows}) == len(rows) > 500
     assert all(row["copy"] < 3 and row.n_chars == len(row.text) for row in rows if row.text)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_keeps_odd_rows_and_further_columns(spark, harmless_tables, name):
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, ODD_ROWS))
+    kept, given = materialise(STAGES[name](spark, docs, harmless_tables)), bag(docs)
+    assert kept.drop("copy").dtypes == docs.dtypes
+    if name == "mix_sources":
+        assert bag(kept.drop("copy")).keys() <= given.keys()
+        assert bag(kept.where("source IS NULL").select("doc_id")) == bag([(1,), (None,)] * 3)
+    else:
+        assert bag(kept) == (bag(given.keys()) if name == "ngram_jaccard_join" else given)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_leaves_an_empty_table_empty(spark, harmless_tables, name):
+    docs = frame(spark, DOCUMENTS, [])
+    kept = materialise(STAGES[name](spark, docs, harmless_tables))
+    assert (kept.drop("copy").dtypes, kept.collect()) == (docs.dtypes, [])

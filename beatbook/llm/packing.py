@@ -35,6 +35,8 @@ def exchange(
 
     ``scatter`` turns a task's rows into records, with the fields and numpy types of ``layout``, and names the bucket
     of each. ``gather`` gets one bucket's records piece by piece, and yields batches of the columns of ``schema``.
+
+    A task that runs again must send each bucket the same records. If they depend on the order of the rows, sort those.
     """
     types = {name: np.dtype(kind) for name, kind in layout.items()}
 

@@ -132,7 +132,9 @@ def _seeds(documents: DataFrame, window: int) -> DataFrame:
         yield select(speakers[0], np.flatnonzero(speakers[0]["count"] != 1))
 
     schema = "doc bigint, variant bigint, at int, token bigint, count bigint"
-    return exchange(documents, {**_PLACE, "token": "u8", "count": "i4"}, scatter, gather, schema)
+    # Which occurrence speaks depends on the order of the rows, so a task that runs again needs the same order.
+    in_order = documents.sortWithinPartitions(*IDENTITY)
+    return exchange(in_order, {**_PLACE, "token": "u8", "count": "i4"}, scatter, gather, schema)
 
 
 def _extended(seeded: DataFrame, window: int, common: TokenTable, seeds: int) -> DataFrame:
@@ -165,7 +167,9 @@ def _extended(seeded: DataFrame, window: int, common: TokenTable, seeds: int) ->
 
     sides = dict.fromkeys(("left", "right"), f"({reach},)u8")
     layout = {**_PLACE, "token": "u8", "fewest": "i4", "most": "i4", **sides, "is_settled": "?"}
-    return exchange(seeded, layout, scatter, gather, "doc bigint, variant bigint, start int, end int")
+    # Which occurrences a task settles by itself depends on their order, so a task that runs again needs the same order.
+    in_order = seeded.withColumn("seeds", F.sort_array("seeds")).sortWithinPartitions(*IDENTITY)
+    return exchange(in_order, layout, scatter, gather, "doc bigint, variant bigint, start int, end int")
 
 
 def _is_settled(occurrences: Records, matched: np.ndarray, fewest: np.ndarray, most: np.ndarray) -> np.ndarray:

@@ -7,7 +7,8 @@ import random
 import pytest
 
 from beatbook.llm import substrings
-from tests.helpers import bag
+from beatbook.llm.packing import exchange
+from tests.helpers import bag, frame
 from tests.llm.helpers import ODD_TEXTS, documents, edited, numbered, prose, spaced_words, with_clashing_columns
 
 
@@ -59,6 +60,19 @@ def test_buckets_that_take_many_instalments_give_the_same_repeats(spark, setting
         assert marked(documents(spark, rows), common_anchor=6) == brute_force(rows, 20)
 
 
+def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_records(spark, monkeypatch):
+    def recording(rows, layout, scatter, *rest):
+        scattered = scatter(rows.toArrow().combine_chunks().to_batches())
+        sent.append(bag(row for buckets, records in scattered for row in zip(buckets, records["doc"], records["at"])))
+        return exchange(rows, layout, scatter, *rest)
+
+    sent, rows = [], patchwork(5000)
+    monkeypatch.setattr(substrings, "exchange", recording)
+    for arrival in (rows, rows[::-1]):
+        substrings.mark_repeats(frame(spark, "doc_id bigint, text string", arrival).coalesce(1))
+    assert sent[:2] == sent[2:]
+
+
 def test_a_passage_in_most_documents_and_very_long_texts(spark, nothing_broadcast):
     draw = random.Random(3)
     passage, long = prose(draw, 55), prose(draw, 60_000)

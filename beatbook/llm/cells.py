@@ -10,7 +10,7 @@ group of near copies, is cut into parts, and settled in two sittings:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from beatbook.runtime.scratch import Scratch
 BLOCK_TOKENS = 1 << 18
 
 # Gets one block: rows of the sets, each with a flag ``asks``. Compares every set that asks with all the others.
-Comparison = Callable[[pa.RecordBatch], Mapping[str, np.ndarray]]
+Comparison = Callable[[pa.RecordBatch], Iterable[Mapping[str, np.ndarray]]]
 
 
 class Cells:
@@ -56,7 +56,8 @@ class Cells:
         """Compare some of the :meth:`crowded_members` with all members of their cells."""
         still_open = self._scratch.materialise(still_open.select("cell", "digest", "weight", "parts"))
         turns = self._scratch.materialise(still_open.groupBy("cell").agg(self._parts().alias("turns")))
-        asking, asked = still_open.withColumn("asks", F.lit(True)), self.crowded_members().withColumn("asks", F.lit(False))
+        asking = still_open.withColumn("asks", F.lit(True))
+        asked = self.crowded_members().withColumn("asks", F.lit(False))
         placed = (
             join_lookup(asking.unionByName(asked), turns, ["cell"])
             .withColumn("part", _own_or_every("parts", F.col("asks")))
@@ -69,7 +70,8 @@ class Cells:
 
     def _meet(self, placed: DataFrame, sets: DataFrame, compare: Comparison, schema: str) -> DataFrame:
         def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(compare(pa.concat_batches(list(block)))) for block in by_key(batches, "block"))
+            for block in by_key(batches, "block"):
+                yield from map(pa.record_batch, compare(pa.concat_batches(list(block))))
 
         tokens = placed.agg(F.sum("weight")).first()[0] or 0
         count = bucket_count(sets.sparkSession, tokens, self._block_tokens)

@@ -12,6 +12,8 @@ verified only if it shares as many prefix shingles as the smaller ``m`` of the t
    are skipped, so a group of near copies yields a tree of links, and not all of its pairs.
 4. The links' connected components are the groups.
 
+:func:`similarity_join` returns the links themselves, and so skips no pair of different sets.
+
 Words are runs of other than ASCII white space, with A to Z in lower case.
 """
 
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ from beatbook.llm.arrays import GOLDEN, distinct_hashes, hash_order, opens_run,
 from beatbook.llm.cells import BLOCK_TOKENS, Cells
 from beatbook.llm.corpus import IDENTITY, given_id, one_row_each, texts, with_findings, without_findings, working_steps
 from beatbook.llm.frequent import TokenTable, most_frequent
-from beatbook.llm.packing import Records, bucket_count, combined, concatenate, exchange, select
+from beatbook.llm.packing import Records, bucket_count, combined, concatenate, exchange, instalments, select
 from beatbook.llm.sets import Threshold, TokenSets, from_lists, take_census, token_sets
 from beatbook.llm.words import LOWER_CASE, chunks, gram_hashes, split_words
 from beatbook.operators.components import connected_components
@@ -46,6 +49,42 @@ _SLICES = 2
 # A shingle is common, and its postings are spread over all buckets, if chunks of text keep seeing it in several sets.
 _COMMON_IN_CHUNK, _COMMON = 4, 256
 _LINKS = "one bigint, other bigint"
+_LINKS_AT_ONCE = 1 << 16
+
+
+class Joined(NamedTuple):
+    """The result of a similarity join. Documents with equal sets are a class, which the earliest represents."""
+
+    members: DataFrame
+    """``doc_id, class_id`` for each document that has words."""
+    links: DataFrame
+    """``class_id, other_class_id, similarity`` for each two similar classes, the earlier first."""
+
+
+def similarity_join(
+    docs: DataFrame, *, words: int = SHINGLE_WORDS, similarity: float = SIMILARITY, block_tokens: int = BLOCK_TOKENS
+) -> Joined:
+    """Every link between different texts, with its exact similarity. Copies are not expanded into pairs.
+
+    Null and empty texts are in no class, and repeated rows are one member. A class whose ids are all null has a
+    null ``class_id``. Other columns are ignored. An empty table gives two empty results.
+    """
+    threshold = Threshold(similarity)
+    with working_steps(docs.sparkSession) as scratch:
+        members, sets = _joinable_sets(docs, words, threshold, scratch)
+        cells = _cells(sets, threshold, scratch, block_tokens)
+        verify, schema = partial(_all_links, threshold), f"{_LINKS}, similarity double"
+        links = cells.first_sitting(sets, verify, schema)
+        links = links.union(cells.second_sitting(cells.crowded_members(), sets, verify, schema)).distinct()
+
+        classes = scratch.materialise(members.groupBy("digest").agg(F.min(F.struct(*IDENTITY)).alias("first")))
+        for end in ("one", "other"):
+            links = join_lookup(scratch.materialise(links), classes.toDF(end, f"{end}_first"), [end])
+        earlier, later = (given_id(pick("one_first", "other_first")["doc"]) for pick in (F.least, F.greatest))
+        classed = join_lookup(members.distinct(), classes, ["digest"])
+        classed = classed.select(given_id(F.col("doc")).alias("doc_id"), given_id(F.col("first.doc")).alias("class_id"))
+        links = links.select(earlier.alias("class_id"), later.alias("other_class_id"), "similarity")
+        return Joined(materialise(classed), materialise(links))
 
 
 def mark_near_duplicates(
@@ -108,6 +147,17 @@ def cheapest_matches(holders: TokenSets, prefixes: np.ndarray) -> np.ndarray:
 
 def _groups(docs: DataFrame, length: int, threshold: Threshold, block_tokens: int) -> DataFrame:
     """Each document that has words, with its ``size``, its number of ``rows``, and the ``first`` of its group."""
+    with working_steps(docs.sparkSession) as scratch:
+        members, sets = _joinable_sets(docs, length, threshold, scratch)
+        labels = _components(sets, threshold, scratch, block_tokens)
+        documents = members.groupBy(*IDENTITY, "digest", "size").agg(F.count("*").alias("rows"))
+        labelled = scratch.materialise(_labelled(documents, labels))
+        firsts = labelled.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("first"))
+        return materialise(join_lookup(labelled, firsts, ["component"]).select(*IDENTITY, "size", "rows", "first"))
+
+
+def _joinable_sets(docs: DataFrame, length: int, threshold: Threshold, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The ``digest`` and ``size`` of each row's set, and the distinct sets that share enough shingles to be similar."""
     if length < 1:
         raise ValueError("A shingle has at least one word")
 
@@ -115,20 +165,13 @@ def _groups(docs: DataFrame, length: int, threshold: Threshold, block_tokens: in
         sets = shingle_sets(text, length)
         return sets, sets.rows, np.zeros_like(sets.rows)
 
-    with working_steps(docs.sparkSession) as scratch:
-        members, counts = take_census(docs, split, scratch, _COMMON_IN_CHUNK)
-        common = most_frequent(counts, _COMMON, scratch)
-        shingles = members.agg(F.sum("size")).first()[0] or 0
-        buckets = bucket_count(docs.sparkSession, shingles / _SLICES, _POSTINGS_PER_BUCKET)
-        slices = [scratch.materialise(_shared_postings(docs, length, common, buckets, part)) for part in range(_SLICES)]
-        sets = _rarest_first(union_all(slices)).join(members.select("digest", "size").distinct(), "digest")
-        sets = scratch.materialise(sets.where(_unshared() <= threshold.spare(F.col("size"))))
-
-        labels = _components(sets, threshold, scratch, block_tokens)
-        documents = members.groupBy(*IDENTITY, "digest", "size").agg(F.count("*").alias("rows"))
-        labelled = scratch.materialise(_labelled(documents, labels))
-        firsts = labelled.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("first"))
-        return materialise(join_lookup(labelled, firsts, ["component"]).select(*IDENTITY, "size", "rows", "first"))
+    members, counts = take_census(docs, split, scratch, _COMMON_IN_CHUNK)
+    common = most_frequent(counts, _COMMON, scratch)
+    shingles = members.agg(F.sum("size")).first()[0] or 0
+    buckets = bucket_count(docs.sparkSession, shingles / _SLICES, _POSTINGS_PER_BUCKET)
+    slices = [scratch.materialise(_shared_postings(docs, length, common, buckets, part)) for part in range(_SLICES)]
+    sets = _rarest_first(union_all(slices)).join(members.select("digest", "size").distinct(), "digest")
+    return members, scratch.materialise(sets.where(_unshared() <= threshold.spare(F.col("size"))))
 
 
 def _shared_postings(docs: DataFrame, length: int, common: TokenTable, buckets: int, part: int) -> DataFrame:
@@ -206,9 +249,13 @@ def _cell_members(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> Da
     return meeting.where("reach >= smallest AND size <= largest").select("cell", "digest").distinct()
 
 
+def _cells(sets: DataFrame, threshold: Threshold, scratch: Scratch, block_tokens: int) -> Cells:
+    return Cells(_cell_members(sets, threshold, scratch), sets, _unshared() / F.col("size"), scratch, block_tokens)
+
+
 def _components(sets: DataFrame, threshold: Threshold, scratch: Scratch, block_tokens: int) -> DataFrame:
     """``node, component`` for each set that is similar to another."""
-    cells = Cells(_cell_members(sets, threshold, scratch), sets, _unshared() / F.col("size"), scratch, block_tokens)
+    cells = _cells(sets, threshold, scratch, block_tokens)
     join = partial(_spanning_links, threshold)
     labels = connected_components(cells.first_sitting(sets.withColumn("component", F.col("digest")), join, _LINKS))
 
@@ -227,7 +274,20 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "digest"))
 
 
-def _spanning_links(threshold: Threshold, block: pa.RecordBatch) -> Records:
+def _all_links(threshold: Threshold, block: pa.RecordBatch) -> Iterator[Records]:
+    """The links from each set that asks to the similar sets with a higher digest."""
+    index, digests = PrefixIndex(block, threshold), block.column("digest").to_numpy()
+
+    def links_of(one: int) -> Records:
+        others = index.candidates(one)
+        others, similarities = index.similar(one, others[digests[others] > digests[one]])
+        return {"one": np.full(len(others), digests[one]), "other": digests[others], "similarity": similarities}
+
+    askers = np.flatnonzero(block.column("asks").to_numpy(zero_copy_only=False))
+    return instalments(map(links_of, askers), _LINKS_AT_ONCE)
+
+
+def _spanning_links(threshold: Threshold, block: pa.RecordBatch) -> Iterator[Records]:
     """Enough verified links to connect what all similar pairs of the block, with a set that asks, would connect."""
     index = PrefixIndex(block, threshold)
     component = block.column("component").to_numpy().copy()
@@ -238,13 +298,13 @@ def _spanning_links(threshold: Threshold, block: pa.RecordBatch) -> Records:
         others, width = index.candidates(one), 1
         others = others[~has_asked[others]]
         while len(others := others[component[others] != component[one]]):
-            for other in index.similar(one, others[:width]):
+            for other in index.similar(one, others[:width])[0]:
                 if component[other] != component[one]:
                     component[component == component[other]] = component[one]
                     links.append((one, other))
             others, width = others[width:], 4 * width
     ends = block.column("digest").to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
-    return {"one": ends[:, 0], "other": ends[:, 1]}
+    yield {"one": ends[:, 0], "other": ends[:, 1]}
 
 
 class PrefixIndex:
@@ -275,14 +335,15 @@ class PrefixIndex:
         others = others[self._threshold.is_met(at_most, self._sizes[others], self._sizes[one])]
         return others[np.argsort(-hits[others], kind="stable")]
 
-    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of the others whose exact similarity to one meets the threshold."""
+    def similar(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the others whose exact similarity to one meets the threshold, and those similarities."""
         lengths = self._shared[others]
         self._is_held[self._tokens_of(one)] = True
         is_shared = self._is_held[self._tokens[ranges(self._starts[others], lengths)]]
         self._is_held[self._tokens_of(one)] = False
         overlaps = np.add.reduceat(is_shared, np.cumsum(lengths) - lengths, dtype=np.int64)
-        return others[self._threshold.is_met(overlaps, self._sizes[others], self._sizes[one])]
+        is_met = self._threshold.is_met(overlaps, self._sizes[others], self._sizes[one])
+        return others[is_met], (overlaps / (self._sizes[others] + self._sizes[one] - overlaps))[is_met]
 
     def _tokens_of(self, one: int) -> np.ndarray:
         return self._tokens[self._starts[one] : self._starts[one] + self._shared[one]]

@@ -291,7 +291,7 @@ def _matched(members: DataFrame, sets: DataFrame, threshold: Threshold, scratch:
     return matched.distinct()
 
 
-def _with_earlier_match(threshold: Threshold, block: pa.RecordBatch) -> Records:
+def _with_earlier_match(threshold: Threshold, block: pa.RecordBatch) -> Iterator[Records]:
     block = block.sort_by([(name, "ascending") for name in _PLACE])
     sets, asks = from_lists(block.column("tokens")), block.column("asks").to_numpy(zero_copy_only=False)
     postings = _postings(sets, threshold)
@@ -307,4 +307,4 @@ def _with_earlier_match(threshold: Threshold, block: pa.RecordBatch) -> Records:
         for some in blocks(totals, BLOCK_TOKENS):
             unions = token_sets(sets.take(pairs[some].ravel()).tokens, totals[some]).sizes
             is_settled[pairs[some][threshold.is_met(totals[some] - unions, *sets.sizes[pairs[some]].T), 0]] = True
-    return {"digest": block.column("digest").to_numpy()[is_settled & asks]}
+    yield {"digest": block.column("digest").to_numpy()[is_settled & asks]}

@@ -14,13 +14,20 @@ from tests.helpers import bag, groups_of
 from tests.llm.helpers import ODD_TEXTS, documents, edited, lowered, numbered, prose, spaced_words, with_clashing_columns
 
 
+def shingles(text, length=5) -> frozenset:
+    words = spaced_words(lowered(text))
+    return frozenset(tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words))))
+
+
+def similarities(sets, percent=75) -> dict:
+    sizes = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)}
+    return {pair: shared / union for pair, (shared, union) in sizes.items() if 100 * shared >= percent * union > 0}
+
+
 def brute_force(rows, length=5, percent=75):
-    sets = {}
-    for doc_id, text in rows:
-        words = spaced_words(lowered(text))
-        sets[doc_id] = {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
-    return bag((doc_id, len(sets[doc_id]), min(group)) for group in groups_of(sets, links) for doc_id in group)
+    sets = {doc_id: shingles(text, length) for doc_id, text in rows}
+    linked = groups_of(sets, similarities(sets, percent))
+    return bag((doc_id, len(sets[doc_id]), min(group)) for group in linked for doc_id in group)
 
 
 def groups(docs, **options):
@@ -60,6 +67,18 @@ def test_crowds_of_copies_and_a_common_passage_lose_no_link(spark, nothing_broad
     assert groups(documents(spark, rows), block_tokens=4000) == brute_force(rows)
 
 
+def test_the_join_returns_every_link_between_different_texts_once(spark):
+    rows = numbered([*families(1, 5000), *ODD_TEXTS, *ODD_TEXTS])
+    classes = {shingles(text): doc_id for doc_id, text in sorted(rows, reverse=True) if shingles(text)}
+    docs = with_clashing_columns(documents(spark, [*rows, rows[0], (None, "one")]))
+    members, links = jaccard.similarity_join(docs, block_tokens=1000)
+
+    with_words = [(doc_id, text) for doc_id, text in [*rows, (None, "one")] if shingles(text)]
+    assert bag(members) == bag((doc_id, classes[shingles(text)]) for doc_id, text in with_words)
+    expected = similarities({class_id: shingle_set for shingle_set, class_id in classes.items()})
+    assert bag(links) == bag((*pair, similarity) for pair, similarity in expected.items())
+
+
 def test_a_similarity_exactly_on_the_threshold_links(spark):
     rows = [(1, "a b c d e f g"), (2, "A b c d e f g h"), (3, "p q r s t u"), (4, "p q r s t u v")]
     assert groups(documents(spark, rows)) == bag([(1, 3, 1), (2, 4, 1), (3, 2, 3), (4, 3, 4)])
@@ -80,5 +99,6 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert groups(docs.where("doc_id IS NULL OR doc_id = 5")) == bag([(5, 1, 5), (5, 1, 5), (None, 1, 5), (None, 1, None)])
 
 
-def test_an_empty_table_has_no_groups(spark):
+def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert not groups(documents(spark, []))
+    assert not any(map(bag, jaccard.similarity_join(documents(spark, []))))

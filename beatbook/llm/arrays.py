@@ -25,7 +25,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of 64-bit hashes. Sorting values with their index in the low bits is several times faster."""
+    """A stable ``argsort`` of 64-bit hashes. Sorting values with their index in the low bits is far faster."""
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
     tagged = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()

@@ -109,12 +109,19 @@ def encode(texts: pa.Array, vocabulary: TokenTable) -> Encoded:
     text = owners(counts)
     starts = np.minimum(ranges(np.zeros_like(counts), counts) * STRIDE, beyond_first[text]) + words.bounds[text]
     places = starts[:, None] + np.arange(WINDOW)
-    windows = np.append(numbers + 1, 0).astype(np.int32).take(places, mode="clip") * (places < words.bounds[text + 1, None])
+    windows = np.append(numbers + 1, 0).astype(np.int32).take(places, mode="clip") * (
+        places < words.bounds[text + 1, None]
+    )
     return Encoded(windows, counts, TokenSets(rows[rows > 0], known, np.arange(len(known))))
 
 
 def _learn(
-    model: WindowClassifier, optimiser: recurrent.Adam, encoded: Encoded, batch: np.ndarray, labels: np.ndarray, pace: float
+    model: WindowClassifier,
+    optimiser: recurrent.Adam,
+    encoded: Encoded,
+    batch: np.ndarray,
+    labels: np.ndarray,
+    pace: float,
 ) -> None:
     """One step of gradient descent on the cross-entropy of each text's highest window."""
     counts = encoded.counts[batch]
@@ -137,7 +144,9 @@ def _features(words: Words, chosen: np.ndarray) -> TokenSets:
     """The hashes of some words, each followed by those of its character n-grams."""
     starts, lengths = words.starts[chosen], words.lengths[chosen]
     beginnings = [scramble(read_bytes(words.data, starts, length)) for length in _BEGINNINGS]
-    endings = [scramble(~read_bytes(words.data, starts + np.maximum(lengths - length, 0), length)) for length in _ENDINGS]
+    endings = [
+        scramble(~read_bytes(words.data, starts + np.maximum(lengths - length, 0), length)) for length in _ENDINGS
+    ]
     fits = lengths[:, None] >= (0, *_BEGINNINGS, *_ENDINGS)
     return TokenSets(np.column_stack([words.hashes[chosen], *beginnings, *endings])[fits], fits.sum(axis=1), chosen)
 
@@ -168,7 +177,9 @@ def _holders(texts: pa.Array) -> Records:
         once_each = np.sort(distinct_hashes(words.hashes + scramble(words.texts.view(np.uint64)))[0])
         features = _features(words, once_each)
         per_text = np.bincount(words.texts[once_each], features.sizes, len(some)).astype(np.int64)
-        return dict(zip(("token", "count"), np.unique(token_sets(features.tokens, per_text).tokens, return_counts=True)))
+        return dict(
+            zip(("token", "count"), np.unique(token_sets(features.tokens, per_text).tokens, return_counts=True))
+        )
 
     return combined(map(counted, _chunks(texts) or [texts]), summed, 1 << 20)
 

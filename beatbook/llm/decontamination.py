@@ -120,4 +120,6 @@ def _windows(rows: DataFrame, keep: Sequence[str], lengths: Sequence[int]) -> Da
     # Hashing and joining both skip nulls, so one list of words serves every length.
     words = [F.when(F.col("length") > step, F.get("piece", F.col("at") + step)) for step in range(max(lengths))]
     start = F.col("offset") + F.col("at")
-    return runs.select(*keep, start.alias("start"), F.xxhash64(*words).alias("hash"), F.concat_ws(" ", *words).alias("words"))
+    return runs.select(
+        *keep, start.alias("start"), F.xxhash64(*words).alias("hash"), F.concat_ws(" ", *words).alias("words")
+    )

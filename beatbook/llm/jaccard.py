@@ -235,7 +235,9 @@ def _cell_members(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> Da
     """
     size = F.col("size")
     prefix = F.slice("tokens", 1, (threshold.spare(size) - _unshared() + 1).cast("int"))
-    postings = sets.select("digest", "size", F.size("tokens").alias("shared"), F.posexplode(prefix).alias("at", "token"))
+    postings = sets.select(
+        "digest", "size", F.size("tokens").alias("shared"), F.posexplode(prefix).alias("at", "token")
+    )
     reach = threshold.largest_partner(size, (F.col("shared") - F.col("at")).cast("bigint"))
     postings = postings.select("token", "digest", "size", reach.alias("reach"))
     can_be_smaller = F.col("reach") >= size

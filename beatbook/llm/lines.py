@@ -113,7 +113,9 @@ def _removals(docs: DataFrame, threshold: Threshold, postings_per_bucket: int, b
         matched = _matched(members, sets, threshold, scratch, block_tokens).withColumn("is_matched", F.lit(True))
 
         repeated = scratch.materialise(distinct.join(matched, "digest", "left").where("times > 1 OR is_matched"))
-        later = join_lookup(lines, repeated, ["digest"]).where(F.col("is_matched") | (F.struct(*_PLACE) != F.col("first")))
+        later = join_lookup(lines, repeated, ["digest"]).where(
+            F.col("is_matched") | (F.struct(*_PLACE) != F.col("first"))
+        )
         return materialise(later.groupBy(*IDENTITY).agg(F.collect_set(F.col("number").cast("int")).alias("numbers")))
 
 
@@ -200,7 +202,9 @@ def _filtered_pairs(
         at, width = at + lengths, min(4 * width, _PAIRS_AT_ONCE)
 
 
-def _candidates(docs: DataFrame, frequencies: TokenTable, threshold: Threshold, total: int, per_bucket: int) -> DataFrame:
+def _candidates(
+    docs: DataFrame, frequencies: TokenTable, threshold: Threshold, total: int, per_bucket: int
+) -> DataFrame:
     """``cell, digest`` rows such that every two similar lines share a cell.
 
     The postings of a word that alone might fill a bucket are spread over all buckets, and all form one cell.
@@ -280,7 +284,9 @@ def _fetched(docs: DataFrame, wanted: DataFrame, frequencies: TokenTable) -> Dat
     return lines.mapInArrow(tokenise, "doc bigint, variant bigint, number bigint, digest bigint, tokens array<bigint>")
 
 
-def _matched(members: DataFrame, sets: DataFrame, threshold: Threshold, scratch: Scratch, block_tokens: int) -> DataFrame:
+def _matched(
+    members: DataFrame, sets: DataFrame, threshold: Threshold, scratch: Scratch, block_tokens: int
+) -> DataFrame:
     """The ``digest`` of each set that is similar to one that first occurs earlier."""
     cells = Cells(members, sets, F.struct(*_PLACE), scratch, block_tokens)
     verify = partial(_with_earlier_match, threshold)

@@ -125,13 +125,16 @@ class PageReader:
 def _opened(parent: _Element, name: str, attributes: str) -> _Element:
     """What an element is, given its start tag and what it inherits."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    labels = "" if name in ("html", "body") else " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    labels = "" if name in ("html", "body") else " ".join(
+        values.get(key, "") for key in ("class", "id", "role", "itemprop")
+    )
     labels = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", labels).lower().split()
     labels = [label for label in labels if not _DESCRIPTIVE_NAME.search(label)]
     words = {word for label in labels for word in re.findall("[a-z]+", label)}
 
     names = (name, *labels)
-    zone = ARTICLE if any(map(_ARTICLE_NAME.fullmatch, names)) else MAIN if any(map(_MAIN_NAME.fullmatch, names)) else PAGE
+    is_article, is_main = (any(map(pattern.fullmatch, names)) for pattern in (_ARTICLE_NAME, _MAIN_NAME))
+    zone = ARTICLE if is_article else MAIN if is_main else PAGE
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     is_furniture = name in _FURNITURE or bool(is_hidden or words & _FURNITURE_WORDS)
     wraps = name == "form" if parent.zone == ARTICLE else name in _WRAPPERS or "header" in words

@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.llm import decontamination, extraction, jaccard, lines, mixing, search, secrets, substrings, toxicity, warc
+from beatbook.llm import (
+    decontamination,
+    extraction,
+    jaccard,
+    lines,
+    mixing,
+    search,
+    secrets,
+    substrings,
+    toxicity,
+    warc,
+)
 from beatbook.llm.classifier import WindowClassifier
 from beatbook.llm.corpus import whole_text
 from beatbook.llm.spans import words_of
@@ -55,7 +66,9 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end)), ",")
+        return F.array_join(
+            F.transform(found, lambda secret: F.concat_ws(":", secret.kind, secret.start, secret.end)), ","
+        )
 
     base_kinds = [rule.kind for rule in secrets.BASE_RULES]
     return scanned.select(

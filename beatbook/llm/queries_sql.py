@@ -45,7 +45,8 @@ shingles AS MATERIALIZED (
     FROM placed QUALIFY place <= greatest(n - 5, 0)),
 sizes AS (SELECT doc_id, count(s) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 overlaps_of AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (s) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT one, other FROM overlaps_of JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 75 * (a.n_shingles + b.n_shingles - shared)),
@@ -67,7 +68,8 @@ ahead AS (
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, place + unnest(range(n)) AS hit
     FROM ahead, (SELECT DISTINCT len(passage) AS n FROM known), known WHERE passage = next[:n] AND len(passage) = n),
-leaks AS (SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item))) AS found FROM hits GROUP BY 1)
+leaks AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item))) AS found FROM hits GROUP BY 1)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
        sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256, leaks.n_hit IS NOT NULL AS contaminated
 FROM split LEFT JOIN leaks USING (doc_id)"""
@@ -93,7 +95,8 @@ WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_NOT_SPACE
 placed AS (SELECT doc_id, len(words) AS n, unnest(range(len(words))) AS place, unnest(words) AS word FROM split),
 windows AS (
     SELECT doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING) AS w
+           string_agg(word, ' ') OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING) AS w
     FROM placed QUALIFY place <= n - 20),
 later AS (SELECT * FROM windows QUALIFY row_number() OVER (PARTITION BY w ORDER BY doc_id, place) > 1),
 kept AS (

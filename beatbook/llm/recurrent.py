@@ -75,7 +75,8 @@ def gradients(
     by_pooled = by_logit[:, None] * weights["output"][:, None]
     by_attention = np.einsum("dwh,dtwh->tw", by_pooled, reading.states)
     by_score = reading.attention * (by_attention - (reading.attention * by_attention).sum(axis=0))
-    by_state = reading.attention[..., None] * by_pooled[:, None] + by_score[..., None] * weights["attention"][:, None, None]
+    by_state = reading.attention[..., None] * by_pooled[:, None]
+    by_state += by_score[..., None] * weights["attention"][:, None, None]
     by_weight = {
         **{name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "gate_bias")},
         "attention": np.einsum("tw,dtwh->dh", by_score, reading.states),

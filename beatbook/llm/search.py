@@ -65,7 +65,9 @@ def top_k(
     with working_steps(spark) as scratch:
         at_home = queries.withColumns({"shard": home, "floor": F.lit(_LOWEST)})
         first = scratch.materialise(_ranked(_search_shards(points, at_home, k, leaf_rows), k))
-        floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+        floors = first.where(F.col("rank") == k).select(
+            F.col("query_id").alias("vec_id"), F.col("score").alias("floor")
+        )
         elsewhere = (
             queries.join(floors, "vec_id", "left")
             .withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))

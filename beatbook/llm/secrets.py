@@ -41,7 +41,9 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -98,7 +100,8 @@ class SecretLedger:
     def entries(self) -> DataFrame:
         """One row for each scan of a ``blob``, with the versions of the ``rules`` applied and their ``findings``."""
         if not FileSystem(self._spark, self._path).exists(self._path):
-            return self._spark.range(0).select(F.lit(None).cast(f"struct<{_LEDGER_SCHEMA}>").alias("row")).select("row.*")
+            no_entry = F.lit(None).cast(f"struct<{_LEDGER_SCHEMA}>")
+            return self._spark.range(0).select(no_entry.alias("row")).select("row.*")
         return self._spark.read.schema(_LEDGER_SCHEMA).parquet(self._path)
 
     def _rule_versions(self) -> Column:
@@ -130,7 +133,9 @@ class SecretLedger:
         current = self.entries().select("blob", F.inline("findings")).withColumn("number", number).where("number > 0")
         kinds = F.array(*[F.lit(rule.kind) for rule in self._rules])
         in_order = F.sort_array(F.collect_set(F.struct("start", "number", "end")))
-        secrets = F.transform(in_order, lambda found: F.struct(F.element_at(kinds, found.number), found.start, found.end))
+        secrets = F.transform(
+            in_order, lambda found: F.struct(F.element_at(kinds, found.number), found.start, found.end)
+        )
         return current.groupBy("blob").agg(secrets.cast(_SECRETS_TYPE).alias("secrets"))
 
 

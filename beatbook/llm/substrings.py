@@ -24,7 +24,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import GOLDEN, blocks, distinct_hashes, hash_order, opens_run, owners, ranges, run_lengths, scramble
+from beatbook.llm.arrays import (
+    GOLDEN,
+    blocks,
+    distinct_hashes,
+    hash_order,
+    opens_run,
+    owners,
+    ranges,
+    run_lengths,
+    scramble,
+)
 from beatbook.llm.corpus import IDENTITY, texts, whole_text, with_findings, working_steps
 from beatbook.llm.frequent import TokenTable, most_frequent
 from beatbook.llm.packing import Records, bucket_count, concatenate, exchange, instalments, select

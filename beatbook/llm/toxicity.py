@@ -44,13 +44,18 @@ def fit_toxicity(
     Null labels, null ids and texts without words teach nothing. Equal texts count once, as toxic if any label says
     so. Without a toxic example the model finds nothing toxic; with only such examples, everything that has words.
     """
-    marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
+    marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(
+        F.max(F.col("toxic").cast("int") > 0).alias("toxic")
+    )
     keyed = docs.select("doc_id", F.xxhash64("text").alias("draw"), "text").where(F.octet_length("text") > 0)
     with working_steps(docs.sparkSession) as scratch:
         labelled = keyed.select("doc_id", "draw", F.octet_length("text").alias("bytes")).join(marks, "doc_id")
         distinct = labelled.groupBy("draw", "bytes").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
         distinct = scratch.materialise(distinct.where(F.col("bytes") <= sample_bytes // 2))
-        halves = [distinct.where(F.col("toxic") == label).orderBy("draw").limit(sample_documents // 2) for label in (False, True)]
+        halves = [
+            distinct.where(F.col("toxic") == label).orderBy("draw").limit(sample_documents // 2)
+            for label in (False, True)
+        ]
         so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
         drawn = union_all(halves).withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes // 2)
         sample = keyed.join(F.broadcast(drawn), ["doc_id", "draw"]).select("draw", "text", "toxic").distinct().toArrow()

@@ -40,7 +40,9 @@ def test_marks_equal_brute_force(spark, max_broadcast_bytes):
 
 def test_either_the_passage_or_its_document_is_removed(spark):
     clean = [(2, "what, six?"), (3, None)]
-    docs, benchmark = documents(spark, [(1, "So: what is SIX? Well."), *clean]), frame(spark, BENCHMARK, [(1, "What is six")])
+    docs, benchmark = documents(spark, [(1, "So: what is SIX? Well."), *clean]), frame(
+        spark, BENCHMARK, [(1, "What is six")]
+    )
     assert bag(cut_contamination(docs, benchmark)) == bag([(1, "So: Well."), *clean])
     assert bag(drop_contaminated(docs, benchmark)) == bag(clean)
     assert bag(drop_contaminated(docs, benchmark.limit(0))) == bag(docs)

@@ -96,7 +96,9 @@ def test_copies_and_quotations_of_an_article_are_no_template(spark):
 
 def test_odd_rows_each_have_a_text(spark):
     long = [f"line {number} 😀" for number in range(30_000)]
-    rows = [(1, None, None), (2, "", ""), (None, "?", "é"), (4, "a", "<p>x"), (4, "a", "<p>x"), (5, "b", "<p>".join(long))]
+    rows = [
+        (1, None, None), (2, "", ""), (None, "?", "é"), (4, "a", "<p>x"), (4, "a", "<p>x"), (5, "b", "<p>".join(long))
+    ]
     assert extracted(spark, rows) == bag([(1, ""), (2, ""), (None, "é"), (4, "x"), (4, "x"), (5, "\n".join(long))])
     assert extracted(spark, rows[:1]) == bag([(1, "")])
     assert not extracted(spark, [])

@@ -11,7 +11,16 @@ import pytest
 from beatbook.llm import jaccard
 from beatbook.llm.sets import TokenSets
 from tests.helpers import bag, groups_of
-from tests.llm.helpers import ODD_TEXTS, documents, edited, lowered, numbered, prose, spaced_words, with_clashing_columns
+from tests.llm.helpers import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    lowered,
+    numbered,
+    prose,
+    spaced_words,
+    with_clashing_columns,
+)
 
 
 def shingles(text, length=5) -> frozenset:
@@ -96,7 +105,9 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert kept.columns == docs.columns
     expected = [(5, "a b"), (None, "alone"), (8, None), (9, None), (10, "c")]
     assert bag(kept.select("doc_id", "text", "digest")) == bag((*row, "digest") for row in expected)
-    assert groups(docs.where("doc_id IS NULL OR doc_id = 5")) == bag([(5, 1, 5), (5, 1, 5), (None, 1, 5), (None, 1, None)])
+    assert groups(docs.where("doc_id IS NULL OR doc_id = 5")) == bag(
+        [(5, 1, 5), (5, 1, 5), (None, 1, 5), (None, 1, None)]
+    )
 
 
 def test_an_empty_table_has_no_groups_and_no_links(spark):

@@ -68,7 +68,9 @@ def test_a_line_goes_even_if_its_only_match_goes_too(spark):
 
 def test_dropping_keeps_the_columns_and_the_lengths_true(spark):
     rows = [(1, "a b\nc"), (1, "a b\nc"), (2, "b a\n..."), (None, "c\nnew"), (4, None), (5, "")]
-    docs = with_clashing_columns(documents(spark, rows)).withColumns({"n_chars": F.length("text"), "n_lines": F.lit(-1)})
+    docs = with_clashing_columns(documents(spark, rows)).withColumns(
+        {"n_chars": F.length("text"), "n_lines": F.lit(-1)}
+    )
     kept = lines.drop_similar_lines(docs)
     assert kept.columns == docs.columns
     expected = [(1, "a b\nc", 5), (1, "a b\nc", 5), (None, "new", 3), (4, None, None), (5, "", 0)]

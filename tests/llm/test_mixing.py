@@ -47,6 +47,8 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 def test_repeated_rows_are_reported_apart_and_without_a_shuffle(spark, tmp_path):
     texts = ["two words", "two words", "word " * 100]
-    report = source_mix(spark, write_tables(tmp_path, documents={"doc_id": [1, 1, 2], "source": list("aab"), "text": texts}))
+    report = source_mix(
+        spark, write_tables(tmp_path, documents={"doc_id": [1, 1, 2], "source": list("aab"), "text": texts})
+    )
     assert "hashpartitioning" not in plan_of(report)
     assert bag(report.where("doc_id = 1").select("size", "taken")) == bag([(2, 6), (2, 6)])

@@ -49,7 +49,9 @@ def test_each_stage_takes_out_its_planted_documents(spark, tmp_path):
     ids = list(range(len(texts)))
     folder = write_tables(
         tmp_path,
-        documents={"doc_id": ids, "text": texts, "source": ["a", "b"] * 102, "n_chars": [len(text or "") for text in texts]},
+        documents={
+            "doc_id": ids, "text": texts, "source": ["a", "b"] * 102, "n_chars": [len(text or "") for text in texts]
+        },
         labels={"doc_id": ids, "toxic": [int(doc_id in toxic) for doc_id in ids]},
         benchmark={"item_id": [1], "text": [" ".join(words[2][30:42])]},
     )

@@ -30,7 +30,9 @@ def test_query_equals_its_sql(spark, settings, sample_corpus, query, sql):
 
 
 def test_deduplicated_lines_equal_their_sql(spark, small_corpus):
-    assert_matches_sql(queries.deduplicated_lines(spark, small_corpus), small_corpus, queries_sql.DEDUPLICATED_LINES_SQL)
+    assert_matches_sql(
+        queries.deduplicated_lines(spark, small_corpus), small_corpus, queries_sql.DEDUPLICATED_LINES_SQL
+    )
 
 
 def test_main_texts_are_the_articles_of_the_sample_pages(spark, large_corpus):

@@ -22,7 +22,9 @@ def brute_force(text) -> tuple:
 
 
 def test_findings_have_the_right_code_points_in_odd_long_and_repeated_rows(spark, tmp_path):
-    secrets = ["😀 PassWord = 'made-up' token=short", f"AKIA{'X' * 15} AKIA{'X' * 16}", f"api_key:{'ab' * 12} {'c' * 23}"]
+    secrets = [
+        "😀 PassWord = 'made-up' token=short", f"AKIA{'X' * 15} AKIA{'X' * 16}", f"api_key:{'ab' * 12} {'c' * 23}"
+    ]
     rows = numbered([*ODD_TEXTS, *secrets, *secrets, "db://nobody:made-up@db.test", "é secret=made-up\n" * 3000])
     rows += [rows[-3], (None, secrets[0]), (rows[0][0], secrets[1])]
     scanned = SecretLedger(spark, str(tmp_path / "ledger")).scan(with_clashing_columns(documents(spark, rows)))

@@ -39,7 +39,9 @@ def patchwork(vocabulary: int):
     texts = [prose(draw, 80, vocabulary), ["la"] * 70, ["tic", "tac", "toe"] * 25]
     for _ in range(250):
         stretches = [draw.choice(texts)[draw.randrange(30) :][: draw.randrange(50)] for _ in range(3)]
-        texts.append(edited(draw, sum(stretches, prose(draw, draw.randrange(9), vocabulary)), draw.randrange(4), vocabulary))
+        texts.append(
+            edited(draw, sum(stretches, prose(draw, draw.randrange(9), vocabulary)), draw.randrange(4), vocabulary)
+        )
     return numbered([*map(" ".join, texts), *ODD_TEXTS])
 
 

@@ -20,7 +20,10 @@ INSULT = ["grobnik", "snarfle"]
 @pytest.fixture(scope="module")
 def model():
     draw, labels = random.Random(0), np.arange(400) % 4 == 0
-    texts = [prose(draw, draw.randrange(60), 200) + INSULT * int(toxic) + prose(draw, draw.randrange(30), 200) for toxic in labels]
+    texts = [
+        prose(draw, draw.randrange(60), 200) + INSULT * int(toxic) + prose(draw, draw.randrange(30), 200)
+        for toxic in labels
+    ]
     return classifier.fit(pa.array(map(" ".join, texts)), labels, steps=150)
 
 
@@ -41,7 +44,9 @@ def test_odd_rows_get_a_score_and_only_toxic_ones_go(spark, model):
     clean = numbered(ODD_TEXTS)
     clean += [clean[4], (None, "w1 w2 w3")]
     docs = with_clashing_columns(documents(spark, [*clean, (1, " ".join(["w1", *INSULT, "w2"]))]))
-    assert all(0 < row.score <= 1 if plain_words(row.text) else row.score == 0 for row in score_toxicity(docs, model).collect())
+    assert all(
+        0 < row.score <= 1 if plain_words(row.text) else row.score == 0 for row in score_toxicity(docs, model).collect()
+    )
     assert bag(drop_toxic(docs, model).select("doc_id", "text")) == bag(clean)
     assert score_toxicity(docs.limit(0), model).collect() == []
 
@@ -54,8 +59,11 @@ def test_without_usable_labels_nothing_is_toxic(spark):
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    weights = {name: draw.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(3, 4, draw).items()}
-    vectors, windows, by_logit = draw.normal(size=(6, 3)), np.array([[1, 2, 3, 2, 5], [4, 1, 0, 0, 0]]), np.array([1, -2.0])
+    weights = {
+        name: draw.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(3, 4, draw).items()
+    }
+    vectors, by_logit = draw.normal(size=(6, 3)), np.array([1, -2.0])
+    windows = np.array([[1, 2, 3, 2, 5], [4, 1, 0, 0, 0]])
 
     def reading() -> recurrent.Reading:
         return recurrent.read(weights, recurrent.gate_inputs(weights, vectors), windows, for_training=True)

@@ -33,7 +33,9 @@ def test_odd_long_and_repeated_pages_come_back_from_segments_in_many_files(spark
     rows = [(number, None if number % 2 else "http://a.test/é\r\n", html) for number, html in enumerate(htmls)]
     rows += [rows[-4], (None, None, "no id")]
     folder = tmp_path / "archives"
-    warc.write_archives(with_clashing_columns(frame(spark, PAGES, rows)), str(folder), segment_bytes=999, file_bytes=30_000)
+    warc.write_archives(
+        with_clashing_columns(frame(spark, PAGES, rows)), str(folder), segment_bytes=999, file_bytes=30_000
+    )
 
     def expected(page_id, _, html) -> tuple:
         payload = (html or "").encode()

@@ -32,7 +32,9 @@ TOLERATED_EXCESS = 0.2
 _FINDING = ("first_month", "last_month", "observed", "expected", "relative_risk", "log_likelihood_ratio", "p_value")
 
 
-def significant_hotspots(crimes: DataFrame, alpha: float = 0.05, tolerated_excess: float = TOLERATED_EXCESS) -> DataFrame:
+def significant_hotspots(
+    crimes: DataFrame, alpha: float = 0.05, tolerated_excess: float = TOLERATED_EXCESS
+) -> DataFrame:
     """The significant periods of each station and each postcode, told apart by ``level``."""
     located = crimes.withColumnRenamed("crime_location", "area")
     known = {"station": located.where("station_id IS NOT NULL"), "area": located.where("area IS NOT NULL")}

@@ -165,7 +165,9 @@ def build_parser() -> argparse.ArgumentParser:
         return arguments
 
     arguments = add(load, "sources", "mart")
-    arguments.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="overrule updates up to this time")
+    arguments.add_argument(
+        "--as-of", type=datetime.fromisoformat, metavar="TIME", help="overrule updates up to this time"
+    )
     arguments.add_argument("--prefix", default="", help="what the names of this export's case tables start with")
     arguments.add_argument("--catalog", action="store_true", help="take the sources as a database in Spark's catalog")
     arguments.add_argument("--hot-columns", nargs="+", metavar="COLUMN", help="the columns of the hot table")

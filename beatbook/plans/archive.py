@@ -62,5 +62,8 @@ class SplitCrimes:
     def restore_with_actions(self) -> DataFrame:
         """The whole crimes, with what the last merge did to each as ``hot_action`` and ``archive_action``."""
         actions = {"hot_action": self.hot, "archive_action": self.archive}
-        hot, rest = (table.read_with_actions({KEPT: UNCHANGED}).withColumnRenamed(ACTION, name) for name, table in actions.items())
+        hot, rest = (
+            table.read_with_actions({KEPT: UNCHANGED}).withColumnRenamed(ACTION, name)
+            for name, table in actions.items()
+        )
         return hot.join(rest, list(CRIME_KEY)).select(*CONSOLIDATED.schema.names, *actions)

@@ -133,7 +133,7 @@ def usable_state() -> Column:
 
 
 def offers(staging: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The cleaned :func:`usable_state` of each row of the staging table. A crime without one is marked ``to_remove``."""
+    """The cleaned :func:`usable_state` of each staged row. A crime without one is marked ``to_remove``."""
     states = staging.select(*CRIME_KEY, usable_state().alias("state"))
     attributes = [f"state.{name}" for name in CRIME_COLUMNS if name not in CRIME_KEY]
     return title_case_names(repair(states.selectExpr(*CRIME_KEY, *attributes, f"state IS NULL AS {TO_REMOVE}"), seed))

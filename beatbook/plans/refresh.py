@@ -91,7 +91,10 @@ class Refresh:
             "transforms": [
                 *[_Step(name, crimes, partial(self._transform, name)) for name in transforms.CRIME_IDS],
                 *[_Step(name, crimes, partial(self._count_members, name)) for name in transforms.MEMBER_COLUMNS],
-                *[_Step(part.name, crimes, partial(self._split, part)) for part in split_layouts(self._settings.hot_columns)],
+                *[
+                    _Step(part.name, crimes, partial(self._split, part))
+                    for part in split_layouts(self._settings.hot_columns)
+                ],
                 _Step(WIDTH_REPORT, staging, self._report_widths),
             ],
             "dimensions": [

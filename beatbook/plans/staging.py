@@ -157,7 +157,9 @@ def merge_export(
     """
     table = KeyedTable(warehouse, STAGING)
     changed_at = timestamp(as_of) if as_of else F.lit(None).cast(TIMESTAMP)
-    offers = crimes.withColumns({"changed_at": changed_at, "exported": F.lit(True), "update_id": F.lit(None).cast(BIGINT)})
+    offers = crimes.withColumns(
+        {"changed_at": changed_at, "exported": F.lit(True), "update_id": F.lit(None).cast(BIGINT)}
+    )
     if table.is_empty():
         table.upsert(offers, notes=notes)
         return table
@@ -176,7 +178,9 @@ def update_outcomes(staging: KeyedTable, updates: DataFrame, wales_offences: Dat
     """
     offers = updated_crimes(updates, wales_offences).withColumn("exported", F.lit(False))
     as_exported = F.when(F.col("exported"), quality.usable_state()).otherwise(F.col("fallback"))
-    return scratch.materialise(staging.outcomes(offers, scratch, newer_by=STATE_ORDER, retaining={"fallback": as_exported}))
+    return scratch.materialise(
+        staging.outcomes(offers, scratch, newer_by=STATE_ORDER, retaining={"fallback": as_exported})
+    )
 
 
 def merge_updates(warehouse: Warehouse, tables: Tables, notes: Notes | None = None) -> None:

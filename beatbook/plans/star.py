@@ -113,7 +113,9 @@ class Star:
         needed = [{*labels, *large.keys() & self._lookups(labels).keys()} for labels in label_sets]
         columns = [name for name in rows.columns if any(name in names for names in needed)]
         sets = [tuple(name for name in columns if name in names) for names in needed]
-        sums = materialise(rows.groupingSets(list(dict.fromkeys(sets)), *columns).agg(*_sums(), F.grouping_id().alias("_set")))
+        sums = materialise(
+            rows.groupingSets(list(dict.fromkeys(sets)), *columns).agg(*_sums(), F.grouping_id().alias("_set"))
+        )
 
         def summary(by: Sequence[str]) -> Star:
             number = sum(1 << place for place, name in enumerate(reversed(columns)) if name not in by)

@@ -146,7 +146,9 @@ def versions_with_crimes(crimes: DataFrame, history: DataFrame) -> DataFrame:
     key = (*STATION_KEY, "version")
     counts = crimes_by_station_version(crimes, history).select(*key, "total_crime")
     details = [F.max(name).alias(name) for name in history.columns if name not in key]
-    return union_all([history, counts]).groupBy(*key).agg(*details, F.expr("coalesce(sum(total_crime), 0) AS total_crime"))
+    return union_all([history, counts]).groupBy(*key).agg(
+        *details, F.expr("coalesce(sum(total_crime), 0) AS total_crime")
+    )
 
 
 def _formatted(stations: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ CRIME_IDS = {"transform_time": "crime_id", "transform_crime_type": "crime_id", "
 
 # The transform tables that list distinct members, and their columns.
 MEMBER_COLUMNS = {
-    "transform_location": ("source_system", "region_id", "region_name", "crime_location AS area", "station_name AS city"),
+    "transform_location": (
+        "source_system", "region_id", "region_name", "crime_location AS area", "station_name AS city"
+    ),
     "transform_station": ("source_system", "station_id", "station_name", "region_id"),
 }
 MEMBER_CRIMES = "member_crimes"

@@ -70,7 +70,11 @@ HOTSPOT_SURGES_SQL = over_layers("""
 
 
 def hotspot_significance_scan(
-    spark: SparkSession, source_dir: str, *, alpha: float = 0.05, tolerated_excess: float = significance.TOLERATED_EXCESS
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    alpha: float = 0.05,
+    tolerated_excess: float = significance.TOLERATED_EXCESS,
 ) -> DataFrame:
     """The periods, of any length, in which a station or postcode has more crime than size, trend and season explain.
 

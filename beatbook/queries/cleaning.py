@@ -181,7 +181,8 @@ MART_HOT_ARCHIVE_UPDATES_SQL = over_layers(f"""
     SELECT latest.* EXCLUDE (action),
         {_action_on("report_date crime_type station_id region_id crime_location crime_status crime_severity")}
             AS hot_action,
-        {_action_on("station_name region_name lead_officer_id officer_name close_date escalated_flag")} AS archive_action
+        {_action_on("station_name region_name lead_officer_id officer_name close_date escalated_flag")}
+            AS archive_action
     FROM recleaned_rows AS latest
     LEFT JOIN clean_rows AS held ON latest.source_system = held.source_system AND latest.crime_id = held.crime_id""")
 

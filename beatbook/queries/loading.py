@@ -283,7 +283,7 @@ MART_INCREMENTAL_LOAD_SQL = over_layers("FROM updated_fact_groups")
 def mart_new_export_load(
     spark: SparkSession, source_dir: str, *, prefix: str = LATER_PREFIX, as_of: datetime = LATER_AS_OF
 ) -> DataFrame:
-    """Load a later export into a mart that has taken the feed, so that each crime's newest state wins; show the fact."""
+    """Load a later export into an updated mart, so that each crime's newest state wins; show the fact."""
     mart = own_mart(spark, source_dir)
     update_mart(spark, source_dir, mart.warehouse.path)
     load_mart(spark, source_dir, mart.warehouse.path, prefix=prefix, as_of=as_of)

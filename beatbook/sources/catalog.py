@@ -13,7 +13,7 @@ from beatbook.sources.schemas import SCHEMAS
 
 
 def catalog_tables(spark: SparkSession, names: Mapping[str, str], *, convert: bool = False) -> Tables:
-    """Source tables from catalog tables or views, such as ``{"wales_offence": "police.wales.OFFENCE"}``, as they are now.
+    """Sources from catalog tables or views, such as ``{"wales_offence": "police.wales.OFFENCE"}``, as they are now.
 
     Columns are matched in any case, and others are never read. One that is absent or has another type raises
     :class:`SchemaMismatch`. Set ``convert`` to cast instead, for a database that holds ids as decimals.
@@ -26,7 +26,9 @@ def catalog_tables(spark: SparkSession, names: Mapping[str, str], *, convert: bo
         rows, declared = spark.table(name), SCHEMAS[table]
         rows = rows.toDF(*map(str.lower, rows.columns))
         if convert:
-            rows = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in declared if f.name in rows.columns})
+            rows = rows.withColumns(
+                {f.name: F.col(f.name).cast(f.dataType) for f in declared if f.name in rows.columns}
+            )
         require_columns(name, rows.schema, declared)
         return rows.select(*declared.names)
 

@@ -102,7 +102,9 @@ class Exports(Mapping[str, DataFrame]):
 
     def _complaint(self, table: str, columns: Iterable[StructField]) -> Column:
         absent = F.coalesce(*[F.when(_any_absent([column]), column.name) for column in columns])
-        return F.format_string("%s.%s is absent from %s", F.lit(self._stored_name(table)), absent, "_metadata.file_name")
+        return F.format_string(
+            "%s.%s is absent from %s", F.lit(self._stored_name(table)), absent, "_metadata.file_name"
+        )
 
     def _stored_name(self, table: str) -> str:
         return self._prefix + table if table in CASE_TABLES else table
@@ -126,7 +128,9 @@ def require_columns(table: str, found: StructType, declared: StructType) -> None
 
 
 def _marking_absence(declared: StructType) -> StructType:
-    return StructType([StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in declared])
+    return StructType(
+        [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in declared]
+    )
 
 
 def _any_absent(columns: Sequence[StructField] | StructType) -> Column:

@@ -15,7 +15,11 @@ def id_bounds(rows: DataFrame, key: str) -> tuple[int | None, int | None]:
 
 
 def append_unseen(
-    table: Table, rows: DataFrame, key: str, ids: tuple[int | None, int | None] | None = None, notes: Notes | None = None
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    ids: tuple[int | None, int | None] | None = None,
+    notes: Notes | None = None,
 ) -> None:
     """Append those of the rows, which are distinct in ``key``, that the table does not hold yet.
 

@@ -99,9 +99,11 @@ class Table:
         return (self.current() or Version()).notes.get(name, default)
 
     def read(self, version: Version | None = None, partitions: Partitions | None = None) -> DataFrame:
-        """The rows of a version, by default the newest, or of some of its partitions. Later writes do not affect them."""
+        """The rows of a version, by default the newest, or of some partitions. Later writes do not affect them."""
         version = version or self.require()
-        return self._scan(version, [path for path in version.folders if partitions is None or _value(path) in partitions])
+        return self._scan(
+            version, [path for path in version.folders if partitions is None or _value(path) in partitions]
+        )
 
     def written_since(self, number: int) -> DataFrame:
         """Those of the current rows that lie in folders which that version did not have."""
@@ -206,7 +208,9 @@ class Table:
 
     def _load(self, name: str) -> Version:
         stored = Version(**json.loads(self._files.read_text(f"{self.path}/{_VERSIONS}/{name}")))
-        folders = [f"{self._files.qualified}/{path}" if path.startswith(f"{_DATA}/") else path for path in stored.folders]
+        folders = [
+            f"{self._files.qualified}/{path}" if path.startswith(f"{_DATA}/") else path for path in stored.folders
+        ]
         return replace(stored, folders=folders)
 
 

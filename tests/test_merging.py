@@ -47,8 +47,12 @@ def test_the_newest_row_is_kept_whole(spark):
 
 
 def test_an_upsert_replaces_with_null_and_keeps_columns_that_the_source_lacks(spark, tmp_path, items):
-    table = KeyedTable(Warehouse(spark, tmp_path), Layout("notes", schema(code=TEXT, label=TEXT, note=BIGINT), ["code"]))
-    table.upsert(frame(spark, "code string, label string, note bigint", [("a", "old", 1), (None, "old", 2), ("c", "old", 3)]))
+    table = KeyedTable(
+        Warehouse(spark, tmp_path), Layout("notes", schema(code=TEXT, label=TEXT, note=BIGINT), ["code"])
+    )
+    table.upsert(
+        frame(spark, "code string, label string, note bigint", [("a", "old", 1), (None, "old", 2), ("c", "old", 3)])
+    )
     table.upsert(items(("a", None), (None, "new"), ("b", "new")))
     assert bag(table.read()) == bag([("a", None, 1), (None, "new", 2), ("c", "old", 3), ("b", "new", None)])
 

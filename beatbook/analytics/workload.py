@@ -1,10 +1,10 @@
-"""How cases flow: backlogs of regions, caseloads of officers, and moves between statuses."""
+"""How cases flow: backlogs of regions, caseloads of officers, and moves between statuses, types and stations."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import SECONDS_PER_DAY, days_between, month_start, seconds_between, timestamp
@@ -115,11 +115,26 @@ def caseloads(tables: Tables) -> DataFrame:
 
 def status_moves(updates: DataFrame) -> DataFrame:
     """How often cases move from one status to another, and how many days they spent in the first on average."""
-    history = updates.select(*CRIME_KEY, *UPDATE_ORDER, plain("crime_status").alias("status")).distinct()
+    return _moves(updates, plain("crime_status"), "status")
+
+
+def type_moves(updates: DataFrame) -> DataFrame:
+    """As :func:`status_moves`, for crimes recorded again under another type. Case and outer spaces do not count."""
+    return _moves(updates, plain("crime_type"), "type")
+
+
+def station_moves(updates: DataFrame) -> DataFrame:
+    """As :func:`status_moves`, for cases that one station hands to another."""
+    return _moves(updates, F.col("station_id"), "station_id")
+
+
+def _moves(updates: DataFrame, value: Column, name: str) -> DataFrame:
+    """One row for each source and each change ``from_<name>, to_<name>`` of a crime's value. Null is a value too."""
+    history = updates.select(*CRIME_KEY, *UPDATE_ORDER, value.alias(name)).distinct()
     timeline, history = SlicedWindow.over_ranges(history, CRIME_KEY, UPDATE_ORDER)
-    spell_starts = materialise(timeline.changes(history, ["status"]))
-    moves = timeline.previous(spell_starts, ["status"], "before").where("before IS NOT NULL")
-    kinds = moves.groupBy("source_system", F.expr("before.status AS from_status"), F.expr("status AS to_status"))
+    spell_starts = materialise(timeline.changes(history, [name]))
+    moves = timeline.previous(spell_starts, [name], "before").where("before IS NOT NULL")
+    kinds = moves.groupBy("source_system", F.col("before")[name].alias(f"from_{name}"), F.col(name).alias(f"to_{name}"))
     seconds = seconds_between(F.col("before.changed_at"), F.col("changed_at"))
     return kinds.agg(
         F.count("*").alias("transitions"),

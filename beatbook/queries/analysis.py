@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.analytics import estimates, hotspots, linkage, significance, workload
+from beatbook.analytics import comparison, estimates, hotspots, linkage, significance, workload
 from beatbook.queries.layers_sql import over_layers
 from beatbook.queries.workspace import consolidated_crimes, loaded_star, staged_crimes, warehouse_at
 from beatbook.sources.exports import Exports
@@ -221,3 +221,20 @@ def approx_days_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_hot_areas(spark: SparkSession, source_dir: str) -> DataFrame:
     """The postcodes with the most crime, estimated straight from the exports without a load."""
     return estimates.hot_areas(Exports(spark, source_dir))
+
+
+def case_mix_adjusted_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare each station's resolved crimes with the number that its mix of crime types and years leads to expect."""
+    return comparison.adjusted_resolution(loaded_star(spark, source_dir))
+
+
+CASE_MIX_ADJUSTED_RESOLUTION_SQL = over_layers("""
+    SELECT * EXCLUDE (spread), resolved_crime / nullif(expected_resolved, 0) AS adjusted_ratio,
+        (resolved_crime - expected_resolved) / nullif(spread, 0) AS z_score
+    FROM (
+        SELECT station_name, sum(total_crime)::BIGINT AS total_crime, sum(resolved_crime)::BIGINT AS resolved_crime,
+            sum(total_crime * rate) AS expected_resolved, sqrt(sum(total_crime * rate * (1 - rate))) AS spread
+        FROM (
+            SELECT *, sum(resolved_crime) OVER kind / sum(total_crime) OVER kind AS rate
+            FROM fact_groups WINDOW kind AS (PARTITION BY crime_type_name, year))
+        GROUP BY station_name)""")

@@ -2,6 +2,7 @@
 
 A site's template is what its pages have in common. The token streams of a host's pages are laid end to end, a suffix
 array finds the long substrings that recur on many distinct pages, and the blocks of text that those cover go.
+The unique runs between them stay, unless they fill a slot of the template, such as that for an advert or a comment.
 
 Repetition cannot show a menu or an advert that differs on every page, so whatever the markup itself declares to be
 furniture is left out first (see :mod:`beatbook.llm.markup`). That also spares shuffling it.
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from beatbook.llm.arrays import by_key, owners, ranges, scramble
-from beatbook.llm.markup import ARTICLE, PageReader
+from beatbook.llm.arrays import by_key, opens_run, owners, ranges, scramble
+from beatbook.llm.markup import ARTICLE, HEADLINE, PageReader
 from beatbook.llm.suffixes import pages_sharing
 from beatbook.llm.words import AS_WRITTEN, split_words
 from beatbook.operators.joins import join_lookup
@@ -56,7 +57,8 @@ def extract_main_text(
     """Each ``page_id, url, html`` row as ``page_id, url, text, n_chars, template_blocks``.
 
     The text is the kept blocks in page order, one to a line, with character references decoded and white space
-    made one space. ``template_blocks`` counts those that went because repeats cover more than half of their words.
+    made one space. ``template_blocks`` counts those that went because repeats cover more than half of their words,
+    or because they fill a slot of the template on a page that marks no article.
 
     A null or empty html gives an empty text. Pages with a null or hostless url count as one host. Pages with equal
     text, repeated rows among them, count as one page, so that copies of an article do not become a template; each
@@ -127,7 +129,8 @@ def _template_blocks(pages: pa.RecordBatch, blocks: pa.Array, page: np.ndarray,
     """
     words = split_words(blocks, AS_WRITTEN)
     lengths = np.maximum(words.counts + 1, rule.tokens)
-    stream = np.repeat(scramble(pages.column("settings").flatten().to_numpy().view(np.uint64)), lengths)
+    settings = pages.column("settings").flatten().to_numpy()
+    stream = np.repeat(scramble(settings.view(np.uint64)), lengths)
     is_word = ranges(np.cumsum(lengths) - words.counts, words.counts)
     stream[is_word] = words.hashes
     sharing = pages_sharing(stream, np.repeat(page, lengths), rule.tokens)[is_word]
@@ -138,4 +141,27 @@ def _template_blocks(pages: pa.RecordBatch, blocks: pa.Array, page: np.ndarray,
     is_covered = 2 * covered > words.counts
     lost, total = (np.bincount(page, counts, len(pages)) for counts in (words.counts * is_covered, words.counts))
     is_near_copy = np.where(is_article, 2 * lost > total, lost == total)
-    return is_covered & ~is_near_copy[page]
+    fills_slot = _slot_blocks(settings, page, words.counts * ~is_covered, needed, rule) & ~is_article[page]
+    return (is_covered | fills_slot) & ~is_near_copy[page]
+
+
+def _slot_blocks(
+    settings: np.ndarray, page: np.ndarray, unique_words: np.ndarray, needed: np.ndarray, rule: TemplateRule
+) -> np.ndarray:
+    """Whether each block stands in a place that the template fills anew for each page.
+
+    Such a place holds unique text on the ``needed`` number of pages, yet on all but a ``share`` of them boilerplate
+    parts it from the page's longest unique run. That run itself, and the headline, are never in a slot.
+    """
+    is_unique = unique_words > 0
+    run = np.cumsum(opens_run(page, is_unique))
+    run_words, longest = np.bincount(run, unique_words)[run], np.zeros(len(needed))
+    np.maximum.at(longest, page, run_words)
+    is_central = is_unique & ((run_words == longest[page]) | (settings == HEADLINE))
+    place = np.unique(settings, return_inverse=True)[1]
+
+    def pages_with(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(np.unique((place << 32 | page)[chosen]) >> 32, minlength=len(place))[place]
+
+    filled = pages_with(is_unique)
+    return ~is_central & (filled >= needed[page]) & (pages_with(is_central) < rule.share * filled)

@@ -13,6 +13,9 @@ from typing import NamedTuple
 # Where a block stands: anywhere on the page, in its main region, or in an article.
 PAGE, MAIN, ARTICLE = range(3)
 
+# The setting of a page's headline, wherever it stands.
+HEADLINE = 1
+
 # Kinds of HTML elements.
 _NOT_TEXT = "iframe noembed noframes noscript script style template textarea title".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,7 +62,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Block(NamedTuple):
     text: str
     zone: int
-    setting: int  # A hash of the name and class of the element that holds the text.
+    setting: int  # A hash of the names and classes of the elements that hold the text.
 
 
 class _Element(NamedTuple):
@@ -141,8 +144,15 @@ def _opened(parent: _Element, name: str, attributes: str) -> _Element:
     return _Element(
         name,
         max(zone, parent.zone),
-        parent.setting if name in _INLINE else zlib.crc32(f"{name} {values.get('class')}".encode()),
+        _setting(parent.setting, name, values.get("class", "")),
         is_furniture or (parent.is_furniture and name != "main"),
         wraps or (parent.is_wrapped and zone == PAGE),
         "href" in values if name == "a" else parent.is_link,
     )
+
+
+def _setting(around: int, name: str, classes: str) -> int:
+    """A name for a place in a site's layout. Numbers and the classes of the whole page differ between its pages."""
+    if name in _INLINE or name in ("html", "body"):
+        return around
+    return HEADLINE if name == "h1" else zlib.crc32(f"{name} {re.sub('[0-9]+', '', classes)}".encode(), around)

@@ -78,6 +78,18 @@ def test_an_unmarked_template_is_found_by_its_repeats(spark, nothing_broadcast,
     assert extracted(spark, rows, shard_pages=shard_pages) == bag(expected)
 
 
+def test_unmarked_adverts_and_comments_go_although_they_never_repeat(spark):
+    draw, rows, expected = random.Random(6), [], []
+    for number in range(20):
+        title, advert, comment, *story = (" ".join(prose(draw, length)) for length in (4, 9, 25, 80, 30))
+        html = f"""<body class=n{number}><div class=a>{advert}</div><div>Paid message</div><h1>{title}</h1>
+            <div>By our staff</div><div class=b{number}><p>{story[0]}<div>Read on below</div><p>{story[1]}</div>
+            <h3>Your views</h3><div class=c><p>{comment}</div>"""
+        rows.append((number, f"//site/{number}", html))
+        expected.append((number, "\n".join([title, *story])))
+    assert extracted(spark, rows) == bag(expected)
+
+
 def test_copies_and_quotations_of_an_article_are_no_template(spark):
     draw = random.Random(5)
     story, quotation, plea = (" ".join(prose(draw, length)) for length in (60, 15, 12))

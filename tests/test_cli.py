@@ -62,7 +62,8 @@ def test_a_mart_is_reconciled_updated_and_compacted_with_its_own_settings(spark,
     assert "rows_received" in run("update", awkward_exports, mart, "--by-delivery")
     assert "/write_id=" in run("compact", mart)
     assert run("load", awkward_exports, mart) == "The mart is up to date"
-    assert (Mart.open(spark, mart).seed, Mart.open(spark, mart).core_only) == (7, True)
+    remembered = Mart.open(spark, mart).settings
+    assert (remembered.seed, remembered.core_only) == (7, True)
 
 
 def test_streams_and_single_queries_run(spark, run, awkward_exports, tmp_path):

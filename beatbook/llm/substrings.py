@@ -40,6 +40,7 @@ from beatbook.llm.frequent import TokenTable, most_frequent
 from beatbook.llm.packing import Records, bucket_count, concatenate, exchange, instalments, select
 from beatbook.llm.spans import covered_words, merged_spans, or_no_spans, without_spans, words_of
 from beatbook.llm.words import AS_WRITTEN, Words, chunks, gram_hashes, split_words
+from beatbook.operators.joins import union_all
 from beatbook.runtime.scratch import materialise
 
 WINDOW = 20
@@ -48,6 +49,8 @@ COMMON_ANCHOR = 1024
 _BYTES_PER_WORD = 5
 _ANCHORS_PER_BUCKET = 1 << 20
 _SEED_WORDS_PER_BUCKET = 1 << 21
+# Seeds are extended in this many slices of their anchors, one after the other, which divides the disk needed.
+_SLICES = 2
 _PLACE = {"doc": "i8", "variant": "i8", "at": "i4"}
 
 
@@ -74,9 +77,11 @@ def mark_repeats(docs: DataFrame, *, window: int = WINDOW, common_anchor: int =
     with working_steps(docs.sparkSession) as scratch:
         seeds = scratch.materialise(_seeds(texts(docs), window))
         common = most_frequent(seeds.where(F.col("count") >= common_anchor), common_anchor, scratch)
-        by_document = seeds.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.collect_set("at").alias("seeds"))
-        seeded = texts(docs).join(by_document, list(IDENTITY))
-        matches = _extended(seeded, window, common, seeds.count()).repartition(*IDENTITY).distinct()
+        slices = [
+            scratch.materialise(_extended(_seeded(docs, seeds, part), window, common, seeds.count() // _SLICES))
+            for part in range(_SLICES)
+        ]
+        matches = union_all(slices).repartition(*IDENTITY).distinct()
         spans = merged_spans(F.collect_list("start"), F.collect_list("end")).alias("spans")
         return with_findings(docs, materialise(matches.groupBy(*IDENTITY).agg(spans)), marks)
 
@@ -134,19 +139,26 @@ def _seeds(documents: DataFrame, window: int) -> DataFrame:
     def gather(pieces: Iterator[Records]) -> Iterator[Records]:
         speakers = []
         for instalment in instalments(pieces, 2 * _ANCHORS_PER_BUCKET):
-            anchors = concatenate([*speakers, {**instalment, "token": instalment["token"].view(np.int64)}])
+            tokens = instalment["token"].view(np.int64)
+            anchors = concatenate([*speakers, {**instalment, "token": tokens, "part": (tokens >> 32) % _SLICES}])
             firsts, numbers = distinct_hashes(anchors["token"].view(np.uint64))
             speakers = [{**select(anchors, firsts), "count": np.bincount(numbers, anchors["count"]).astype(np.int64)}]
             others = np.delete(np.arange(len(numbers)), firsts)
             yield {**select(anchors, others), "token": np.zeros_like(others), "count": np.zeros_like(others)}
         yield select(speakers[0], np.flatnonzero(speakers[0]["count"] != 1))
 
-    schema = "doc bigint, variant bigint, at int, token bigint, count bigint"
+    schema = "doc bigint, variant bigint, at int, token bigint, count bigint, part bigint"
     # Which occurrence speaks depends on the order of the rows, so a task that runs again needs the same order.
     in_order = documents.sortWithinPartitions(*IDENTITY)
     return exchange(in_order, {**_PLACE, "token": "u8", "count": "i4"}, scatter, gather, schema)
 
 
+def _seeded(docs: DataFrame, seeds: DataFrame, part: int) -> DataFrame:
+    """The texts that have ``seeds`` in one slice, with the positions of those."""
+    in_slice = seeds.where(F.col("part") == part).repartition(*IDENTITY)
+    return texts(docs).join(in_slice.groupBy(*IDENTITY).agg(F.collect_set("at").alias("seeds")), list(IDENTITY))
+
+
 def _extended(seeded: DataFrame, window: int, common: TokenTable, seeds: int) -> DataFrame:
     """Spans ``start, end`` of words around the documents' ``seeds`` that match an earlier passage."""
     reach = _reach(window)

@@ -72,7 +72,7 @@ def test_a_task_that_gets_its_rows_in_another_order_sends_the_same_records(spark
     monkeypatch.setattr(substrings, "exchange", recording)
     for arrival in (rows, rows[::-1]):
         substrings.mark_repeats(frame(spark, "doc_id bigint, text string", arrival).coalesce(1))
-    assert sent[:2] == sent[2:]
+    assert sent and sent[: len(sent) // 2] == sent[len(sent) // 2 :]
 
 
 def test_a_passage_in_most_documents_and_very_long_texts(spark, nothing_broadcast):

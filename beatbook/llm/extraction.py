@@ -7,35 +7,42 @@ The unique runs between them stay, unless they fill a slot of the template, such
 Repetition cannot show a menu or an advert that differs on every page, so whatever the markup itself declares to be
 furniture is left out first (see :mod:`beatbook.llm.markup`). That also spares shuffling it.
 
-A large host is dealt by hash into shards of bounded size. Each shard is a fair draw of the host's pages, so a
-template has about the same share of the pages in all of them.
+A large host is dealt by hash into shards, only to bound memory. The shards count, Spark sums their counts over the
+host, and every decision rests on those sums, so a text does not depend on how its host was dealt.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from beatbook.llm.arrays import by_key, opens_run, owners, ranges, scramble
+from beatbook.llm.arrays import by_key, distinct_hashes, opens_run, owners, ranges, scramble
+from beatbook.llm.frequent import TokenTable, summed
 from beatbook.llm.markup import ARTICLE, HEADLINE, PageReader
-from beatbook.llm.suffixes import pages_sharing
-from beatbook.llm.words import AS_WRITTEN, split_words
+from beatbook.llm.packing import bucket_count
+from beatbook.llm.suffixes import covering, distinct_pages, fits_page, substring_intervals
+from beatbook.llm.totals import BUCKET_RECORDS, COUNTS, count_rows, shortened, token_table, totals
+from beatbook.llm.words import AS_WRITTEN, gram_hashes, split_words
 from beatbook.operators.joins import join_lookup
 from beatbook.runtime.scratch import materialise
 
 SHARD_PAGES = 256
 SHARD_BYTES = 8 << 20
 
+_ANCHOR_BITS = 32
+_BYTES_PER_TOKEN = 8
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _CONTENT = pa.schema([("blocks", pa.binary()), ("settings", pa.list_(pa.int64())), ("is_article", pa.bool_())])
+_TEXTS = "page_id bigint, url string, text string, n_chars bigint, template_blocks bigint"
 
 
 @dataclass(frozen=True)
@@ -65,27 +72,48 @@ def extract_main_text(
     row is returned. A marked article that is mostly repeats is a near copy of others and stays whole, as does any
     page of which nothing else would be left. Other columns are ignored. An empty table gives an empty result.
     """
+    shards, html_bytes = _sharded(pages, shard_pages)
+    buckets = bucket_count(pages.sparkSession, html_bytes / _BYTES_PER_TOKEN, BUCKET_RECORDS)
+
+    def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in by_key(batches, "shard"):
+            yield pa.record_batch(_Shard(pa.Table.from_batches(shard), rule).count_anchors())
+
+    def each_shard(step: Callable[[_Shard, TokenTable], dict], known: DataFrame, schema: str = COUNTS) -> DataFrame:
+        def run(rows: pa.Table, counts: pa.Table) -> pa.Table:
+            return pa.table(step(_Shard(rows, rule), token_table(counts)))
+
+        return shards.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(run, schema)
+
+    copies = _further_copies(shards)
+    anchors = totals(shards.mapInArrow(count_anchors, COUNTS), buckets, rule.pages, _ANCHOR_BITS)
+    repeats = totals(each_shard(_Shard.count_substrings, anchors.union(copies)), buckets, rule.pages)
+    places = totals(each_shard(_Shard.count_places, repeats.union(copies)), buckets, 1)
+    return each_shard(_Shard.texts, repeats.union(places), _TEXTS)
+
+
+def _sharded(pages: DataFrame, shard_pages: int) -> tuple[DataFrame, int]:
+    """The parsed pages, shard by shard, and the size of all their html. Every step reads the same shuffle of them."""
 
     @F.arrow_udf(from_arrow_schema(_CONTENT))
     def content(html: pa.Array) -> pa.Array:
         reader = PageReader()
         return pa.array([_content(reader, page.as_py() or "") for page in html], pa.struct(_CONTENT))
 
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_without_template(pa.concat_batches(list(shard)), rule) for shard in by_key(batches, "shard"))
-
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))).alias("host")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", F.col("html").cast("string"), host)
-    load = F.sum(F.greatest(F.octet_length("html"), F.lit(SHARD_BYTES // shard_pages)))
-    hosts = materialise(rows.groupBy("host").agg(F.ceil(load / SHARD_BYTES).alias("shards")).where("shards > 1"))
+    size = F.octet_length("html")
+    load = F.sum(F.greatest(size, F.lit(SHARD_BYTES // shard_pages)))
+    hosts = materialise(rows.groupBy("host").agg(F.ceil(load / SHARD_BYTES).alias("shards"), F.sum(size).alias("size")))
 
     parsed = rows.select("page_id", "url", "host", content("html").alias("content"))
     spread = F.pmod(F.xxhash64("page_id", "url", "content.blocks"), "shards")
-    sharded = join_lookup(parsed, hosts, ["host"], "left", keys_from=rows).select(
-        "page_id", "url", "content.*", F.xxhash64("host", spread).alias("shard")
+    sharded = join_lookup(parsed, hosts.where("shards > 1").drop("size"), ["host"], "left", keys_from=rows).select(
+        "page_id", "url", "host", "content.*", F.xxhash64("host", spread).alias("shard")
     )
-    schema = "page_id bigint, url string, text string, n_chars bigint, template_blocks bigint"
-    return sharded.repartition("shard").sortWithinPartitions("shard").mapInArrow(strip, schema)
+    digests = {"wording": F.xxhash64("host", "blocks"), "variant": F.xxhash64("host", *_CONTENT.names)}
+    shards = sharded.repartition("shard").sortWithinPartitions("shard").withColumns(digests)
+    return shards, hosts.agg(F.sum("size")).first()[0] or 0
 
 
 def _content(reader: PageReader, html: str) -> dict:
@@ -98,70 +126,157 @@ def _content(reader: PageReader, html: str) -> dict:
     }
 
 
-def _without_template(shard: pa.RecordBatch, rule: TemplateRule) -> pa.RecordBatch:
-    shard = shard.sort_by([("page_id", "ascending"), ("url", "ascending")])
-    copy_of = shard.column("blocks").dictionary_encode().indices.to_numpy()
-    distinct = shard.take(np.unique(copy_of, return_index=True)[1])
-    lines = [zlib.decompress(page).decode().split("\n")[:-1] for page in distinct.column("blocks").to_pylist()]
-    blocks = pa.array(lines, pa.list_(pa.string()))
-    page = blocks.value_parent_indices().to_numpy()
-
-    is_template = _template_blocks(distinct, blocks.flatten(), page, rule)
-    kept = np.bincount(page[~is_template], minlength=len(blocks))
-    kept_blocks = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept)), blocks.flatten().filter(~is_template))
-    text = pc.binary_join(kept_blocks, "\n").take(copy_of)
-    return pa.record_batch(
-        {
-            "page_id": shard.column("page_id"),
-            "url": shard.column("url"),
-            "text": text,
-            "n_chars": pc.utf8_length(text).cast(pa.int64()),
-            "template_blocks": (blocks.value_lengths().to_numpy() - kept)[copy_of],
-        }
+def _further_copies(shards: DataFrame) -> DataFrame:
+    """For each shard, the variants that it must not count, because another one with the same text is counted."""
+    # For a plain select of fewer columns, Spark would parse and shuffle the pages again.
+    variants = shards.mapInArrow(
+        lambda batches: (batch.select(["shard", "wording", "variant"]) for batch in batches),
+        "shard bigint, wording bigint, variant bigint",
     )
+    rank = F.row_number().over(Window.partitionBy("wording").orderBy("variant", "shard"))
+    further = variants.distinct().withColumn("rank", rank).where("rank > 1")
+    return further.selectExpr("shard", "array(variant) AS token", "array(1L) AS count")
 
 
-def _template_blocks(pages: pa.RecordBatch, blocks: pa.Array, page: np.ndarray, rule: TemplateRule) -> np.ndarray:
-    """Whether each block is boilerplate.
+class _Shard:
+    """Some pages of one host: each variant of text and markup once, as blocks and as one stream of tokens.
 
     In the stream, a block's words follow a token for its element. A short block is filled up with that token, so
-    that even a two-word notice is a long substring where it recurs whole in the same kind of element.
+    that even a two-word notice is a long substring where it recurs whole in the same kind of element. The host is
+    mixed into every token, so that the counts of different hosts stay apart.
     """
-    words = split_words(blocks, AS_WRITTEN)
-    lengths = np.maximum(words.counts + 1, rule.tokens)
-    settings = pages.column("settings").flatten().to_numpy()
-    stream = np.repeat(scramble(settings.view(np.uint64)), lengths)
-    is_word = ranges(np.cumsum(lengths) - words.counts, words.counts)
-    stream[is_word] = words.hashes
-    sharing = pages_sharing(stream, np.repeat(page, lengths), rule.tokens)[is_word]
-
-    is_article = pages.column("is_article").to_numpy(zero_copy_only=False)
-    needed = np.maximum(np.where(is_article, rule.article_share, rule.share) * len(pages), rule.pages)
-    covered = np.bincount(words.texts, sharing >= np.repeat(needed[page], words.counts), len(blocks))
-    is_covered = 2 * covered > words.counts
-    lost, total = (np.bincount(page, counts, len(pages)) for counts in (words.counts * is_covered, words.counts))
-    is_near_copy = np.where(is_article, 2 * lost > total, lost == total)
-    fills_slot = _slot_blocks(settings, page, words.counts * ~is_covered, needed, rule) & ~is_article[page]
-    return (is_covered | fills_slot) & ~is_near_copy[page]
-
-
-def _slot_blocks(
-    settings: np.ndarray, page: np.ndarray, unique_words: np.ndarray, needed: np.ndarray, rule: TemplateRule
-) -> np.ndarray:
-    """Whether each block stands in a place that the template fills anew for each page.
-
-    Such a place holds unique text on the ``needed`` number of pages, yet on all but a ``share`` of them boilerplate
-    parts it from the page's longest unique run. That run itself, and the headline, are never in a slot.
-    """
-    is_unique = unique_words > 0
-    run = np.cumsum(opens_run(page, is_unique))
-    run_words, longest = np.bincount(run, unique_words)[run], np.zeros(len(needed))
-    np.maximum.at(longest, page, run_words)
-    is_central = is_unique & ((run_words == longest[page]) | (settings == HEADLINE))
-    place = np.unique(settings, return_inverse=True)[1]
-
-    def pages_with(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(np.unique((place << 32 | page)[chosen]) >> 32, minlength=len(place))[place]
-
-    filled = pages_with(is_unique)
-    return ~is_central & (filled >= needed[page]) & (pages_with(is_central) < rule.share * filled)
+
+    def __init__(self, rows: pa.Table, rule: TemplateRule):
+        self.rows, self.rule = rows, rule
+        self.host = rows["host"].to_numpy()[:1].view(np.uint64)
+        firsts, self.copy_of = distinct_hashes(rows["variant"].to_numpy().view(np.uint64))
+        self.pages = rows.take(firsts)
+        lines = [zlib.decompress(page).decode().split("\n")[:-1] for page in self.pages["blocks"].to_pylist()]
+        self.blocks = pa.array(lines, pa.list_(pa.string()))
+        self.page = self.blocks.value_parent_indices().to_numpy()
+        self.settings = pc.list_flatten(self.pages["settings"]).to_numpy().view(np.uint64)
+
+        words = split_words(self.blocks.flatten(), AS_WRITTEN)
+        self.words = words.counts
+        self.lengths = np.maximum(self.words + 1, rule.tokens)
+        self.word_at = ranges(np.cumsum(self.lengths) - self.words, self.words)
+        self.stream = np.repeat(scramble(self.settings), self.lengths)
+        self.stream[self.word_at] = words.hashes
+        self.stream ^= self.host
+
+    def count_anchors(self) -> dict:
+        """For each anchor, at least the number of pages that have it."""
+        page = np.repeat(self.page, self.lengths)
+        anchors = self._anchors()
+        anchors = anchors[opens_run(page, anchors) & fits_page(page, self.rule.tokens)]
+        return self._counts(**summed({"token": anchors, "count": np.ones(len(anchors), np.int64)}))
+
+    def count_substrings(self, known: TokenTable) -> dict:
+        """The distinct pages of each interval of the suffix array, unless its anchor is too rare on the whole host.
+
+        A further copy counts for nothing, but still names its substrings in order to be told their sums.
+        """
+        page, is_counted = np.repeat(self.page, self.lengths), self._is_counted(known)
+        starts, intervals = substring_intervals(self.stream, page, self.rule.tokens)
+        firsts, counted = starts[opens_run(intervals)], is_counted[page[starts]]
+        holders = distinct_pages(intervals[counted], page[starts[counted]], len(firsts))
+        may_recur = known.of(shortened(self._anchors()[firsts], _ANCHOR_BITS)) > 0
+        tokens = gram_hashes(self.stream, self.rule.tokens)[firsts[may_recur]]
+        return self._counts(np.append(tokens, self.host), np.append(holders[may_recur], is_counted.sum()))
+
+    def count_places(self, known: TokenTable) -> dict:
+        """For each place in the layout, the pages on which it holds unique text, and central text."""
+        is_unique = ~self._is_covered(self._sharing(known), self._needed(known))
+        kinds = {"filled": is_unique, "central": self._is_central(is_unique)}
+        firsts, place = distinct_hashes(scramble(self.settings))
+        counted = [chosen & self._is_counted(known)[self.page] for chosen in kinds.values()]
+        return self._counts(
+            np.concatenate([self._places(kind)[firsts] for kind in kinds]),
+            np.concatenate([distinct_pages(place[chosen], self.page[chosen], len(firsts)) for chosen in counted]),
+        )
+
+    def texts(self, known: TokenTable) -> dict:
+        """The result for each row."""
+        is_template = self._is_template(known)
+        kept = np.bincount(self.page[~is_template], minlength=len(self.pages))
+        lines = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept)), self.blocks.flatten().filter(~is_template))
+        text = pc.binary_join(lines, "\n").take(self.copy_of)
+        return {
+            "page_id": self.rows["page_id"],
+            "url": self.rows["url"],
+            "text": text,
+            "n_chars": pc.utf8_length(text).cast(pa.int64()),
+            "template_blocks": (self.blocks.value_lengths().to_numpy() - kept)[self.copy_of],
+        }
+
+    def _is_template(self, known: TokenTable) -> np.ndarray:
+        """Whether each block is boilerplate."""
+        is_article, needed = self.pages["is_article"].to_numpy()[self.page], self._needed(known)
+        is_covered = self._is_covered(self._sharing(known), needed)
+        lost, total = self._page_words(is_covered), self._page_words(True)
+        is_near_copy = np.where(is_article, 2 * lost > total, lost == total)
+        fills_slot = self._is_slot(known, needed) & ~self._is_central(~is_covered) & ~is_article
+        return (is_covered | fills_slot) & ~is_near_copy
+
+    def _needed(self, known: TokenTable) -> np.ndarray:
+        share = np.where(self.pages["is_article"].to_numpy(), self.rule.article_share, self.rule.share)
+        return np.maximum(share * known.of(self.host), self.rule.pages)[self.page]
+
+    def _is_slot(self, known: TokenTable, needed: np.ndarray) -> np.ndarray:
+        """Whether each block stands in a place that the template fills anew for each page.
+
+        Such a place holds unique text on the ``needed`` number of pages, yet central text on less than a ``share``
+        of those.
+        """
+        filled, central = (known.of(self._places(kind)) for kind in ("filled", "central"))
+        return (filled >= needed) & (central < self.rule.share * filled)
+
+    def _is_central(self, is_unique: np.ndarray) -> np.ndarray:
+        """Whether each block lies in its page's longest unique run, or is a unique headline."""
+        run = np.cumsum(opens_run(self.page, is_unique))
+        run_words = np.bincount(run, self.words * is_unique)[run]
+        return is_unique & ((run_words == self._page_maximum(run_words)) | (self.settings == HEADLINE))
+
+    def _sharing(self, known: TokenTable) -> np.ndarray:
+        """For each word, the most pages of the host that share a substring around it, or 0 if they are too few."""
+        length = self.rule.tokens
+        from_here = known.of(gram_hashes(self.stream, length)) * fits_page(np.repeat(self.page, self.lengths), length)
+        return covering(from_here, length)[self.word_at]
+
+    def _is_covered(self, sharing: np.ndarray, needed: np.ndarray | int) -> np.ndarray:
+        """Whether more than half of each block's words are shared by the number of pages ``needed`` for it."""
+        block = owners(self.words)
+        is_shared = sharing >= np.broadcast_to(needed, len(self.words))[block]
+        return 2 * np.bincount(block[is_shared], minlength=len(self.words)) > self.words
+
+    def _anchors(self) -> np.ndarray:
+        """For the substring from each token on, the least hash among its parts of half the length.
+
+        Equal substrings have equal anchors, so none is on more pages than its anchor is. Neighbours mostly share
+        theirs, which makes anchors a far cheaper way to rule out the substrings that cannot recur often enough.
+        """
+        half = (self.rule.tokens + 1) // 2
+        parts = gram_hashes(self.stream, half)
+        least = parts.copy()
+        for step in range(1, self.rule.tokens - half + 1):
+            np.minimum(least[:-step], parts[step:], out=least[:-step])
+        return scramble(least)
+
+    def _places(self, kind: str) -> np.ndarray:
+        """The token under which a kind of pages is counted for each block's place."""
+        return scramble(scramble(self.settings ^ self.host) + np.uint64(zlib.crc32(kind.encode())))
+
+    def _is_counted(self, known: TokenTable) -> np.ndarray:
+        return known.of(self.pages["variant"].to_numpy().view(np.uint64)) == 0
+
+    def _page_words(self, chosen: np.ndarray | bool) -> np.ndarray:
+        """For each block, the words in the chosen blocks of its page."""
+        return np.bincount(self.page, self.words * chosen)[self.page]
+
+    def _page_maximum(self, values: np.ndarray) -> np.ndarray:
+        greatest = np.zeros(len(self.pages), values.dtype)
+        np.maximum.at(greatest, self.page, values)
+        return greatest[self.page]
+
+    def _counts(self, token: np.ndarray, count: np.ndarray) -> dict:
+        return count_rows({"shard": np.full(len(token), self.rows["shard"][0].as_py()), "token": token, "count": count})

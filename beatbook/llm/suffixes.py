@@ -27,27 +27,44 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct pages that share a substring of at least ``length`` tokens around it.
+def substring_intervals(tokens: np.ndarray, pages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all substrings of ``length`` tokens in sorted order, and a rising number that equal ones share.
 
     ``pages`` numbers the page of each token, in rising order. No substring runs from one page into the next.
     """
-    if len(tokens) < length:
-        return np.zeros(len(tokens), np.int64)
     suffixes = suffix_array(tokens)
-    suffixes = suffixes[np.append(pages, np.full(length, -1))[suffixes + length - 1] == pages[suffixes]]
+    suffixes = suffixes[fits_page(pages, length)[suffixes]]
     # Suffixes with a long common prefix are neighbours, so each shared substring is one interval of the array.
     continues = np.arange(1, len(suffixes))
     for step in reversed(range(length)):
         continues = continues[tokens[suffixes[continues] + step] == tokens[suffixes[continues - 1] + step]]
     opens = np.ones(len(suffixes), bool)
     opens[continues] = False
-    intervals = np.cumsum(opens)
-    holders = np.sort(intervals << 32 | pages[suffixes])
+    return suffixes, np.cumsum(opens) - 1
 
-    from_here = np.zeros(len(tokens), np.int64)
-    from_here[suffixes] = np.bincount(holders[opens_run(holders)] >> 32)[intervals]
-    covering = from_here.copy()
+
+def fits_page(pages: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` tokens from each token on lie on one page."""
+    return np.append(pages, np.full(length - 1, -1))[length - 1 :] == pages
+
+
+def distinct_pages(groups: np.ndarray, pages: np.ndarray, count: int) -> np.ndarray:
+    """The number of distinct pages in each of ``count`` groups, given the group and the page of every member."""
+    holders = np.sort(groups << 32 | pages)
+    return np.bincount(holders[opens_run(holders)] >> 32, minlength=count)
+
+
+def covering(from_here: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest count of the substrings of ``length`` tokens that it lies in."""
+    greatest = from_here.copy()
     for step in range(1, length):
-        np.maximum(covering[step:], from_here[:-step], out=covering[step:])
-    return covering
+        np.maximum(greatest[step:], from_here[:-step], out=greatest[step:])
+    return greatest
+
+
+def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the most of these pages that share a substring of at least ``length`` tokens around it."""
+    starts, intervals = substring_intervals(tokens, pages, length)
+    from_here = np.zeros(len(tokens), np.int64)
+    from_here[starts] = distinct_pages(intervals, pages[starts], len(starts))[intervals]
+    return covering(from_here, length)

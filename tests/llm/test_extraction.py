@@ -78,6 +78,31 @@ def test_an_unmarked_template_is_found_by_its_repeats(spark, nothing_broadcast,
     assert extracted(spark, rows, shard_pages=shard_pages) == bag(expected)
 
 
+@pytest.mark.parametrize("shard_pages", [256, 8, 1])
+def test_repeats_are_counted_over_the_whole_host_however_it_is_dealt(spark, shard_pages):
+    draw, pages = random.Random(7), []
+    notice, rare = (" ".join(prose(draw, 12)) for _ in range(2))
+    for number in range(40):
+        advert, story = (" ".join(prose(draw, length)) for length in (9, 50))
+        html = f"<div class=a>{advert}</div><div>Paid message</div><p>{story}" + f"<div>{notice}</div>" * (number < 11)
+        pages.append(("site", html, story))
+    # Neither copies, in whatever markup, nor the pages of another host add to the two pages that have this line.
+    for site in ("small", "small", "other", "other"):
+        story = " ".join(prose(draw, 50))
+        pages += [(site, f"<p class={name}>{story}<div>{rare}</div>", f"{story}\n{rare}") for name in "aaabc"]
+    rows = [(number, f"//{site}/{number}", html) for number, (site, html, _) in enumerate(pages)]
+    assert extracted(spark, rows, shard_pages=shard_pages) == bag(enumerate(text for *_, text in pages))
+
+
+def test_a_huge_page_changes_no_other_text(spark):
+    draw = random.Random(8)
+    stories = [[" ".join(prose(draw, 30)) for _ in range(2)] for _ in range(15)]
+    rows = [(at, f"//site/{at}", BARE_TEMPLATE.format(*story, site="a", number=at)) for at, story in enumerate(stories)]
+    huge = spark.range(15, 16).selectExpr("id", "'//site/huge'", "concat('huge<!--', repeat(string(id), 25000000))")
+    found = extract_main_text(frame(spark, "page_id bigint, url string, html string", rows).union(huge))
+    assert bag(found.select("page_id", "text")) == bag(enumerate([*map("\n".join, stories), "huge"]))
+
+
 def test_unmarked_adverts_and_comments_go_although_they_never_repeat(spark):
     draw, rows, expected = random.Random(6), [], []
     for number in range(20):

@@ -1,7 +1,7 @@
 """Extracting the main text of web pages, with a suffix array for each host.
 
 A site's template is what its pages have in common. The token streams of a host's pages are laid end to end, a suffix
-array finds the long substrings that recur on many distinct pages, and the blocks of text that those cover go.
+array finds the long substrings that recur on several distinct pages, and the blocks of text that those cover go.
 The unique runs between them stay, unless they fill a slot of the template, such as that for an advert or a comment.
 
 Repetition cannot show a menu or an advert that differs on every page, so whatever the markup itself declares to be
@@ -47,15 +47,22 @@ _TEXTS = "page_id bigint, url string, text string, n_chars bigint, template_bloc
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """When a repeat is boilerplate: it has ``tokens`` tokens, and recurs on ``pages`` pages and a ``share`` of them.
+    """When a repeat is boilerplate: it has ``tokens`` tokens, and recurs on ``pages`` pages of a host of any size.
 
-    Articles quote each other, so inside a marked article the bar is the higher ``article_share``.
+    Stories quote each other, so the bar is higher within a story or a marked article. There a repeat needs
+    ``quoting_pages`` pages and, if it is set like the story's own text, a ``share`` of the pages that have such an
+    element. A ``share`` of the whole host, or in a marked article an ``article_share``, is always enough.
+
+    Repeats that stand where the host puts its stories may be a story that several pages carry. They are taken for
+    one if the page has no unique text there, or if they outweigh that text and have ``story_words`` words.
     """
 
     tokens: int = 8
     pages: int = 3
     share: float = 0.25
     article_share: float = 0.6
+    quoting_pages: int = 20
+    story_words: int = 40
 
 
 def extract_main_text(
@@ -185,9 +192,13 @@ class _Shard:
         return self._counts(np.append(tokens, self.host), np.append(holders[may_recur], is_counted.sum()))
 
     def count_places(self, known: TokenTable) -> dict:
-        """For each place in the layout, the pages on which it holds unique text, and central text."""
-        is_unique = ~self._is_covered(self._sharing(known), self._needed(known))
-        kinds = {"filled": is_unique, "central": self._is_central(is_unique)}
+        """For each place in the layout, the pages on which it holds any text, the most, their own, and central text."""
+        rule, sharing = self.rule, self._sharing(known)
+        is_rare = ~self._is_covered(sharing, np.minimum(rule.share * known.of(self.host), rule.quoting_pages))
+        weight = self._place_words(is_rare)
+        is_main = is_rare & (weight == self._page_maximum(weight))
+        is_own = is_main | ~self._is_covered(sharing, rule.pages)
+        kinds = {"present": True, "main": is_main, "filled": is_own, "central": self._is_central(is_own)}
         firsts, place = distinct_hashes(scramble(self.settings))
         counted = [chosen & self._is_counted(known)[self.page] for chosen in kinds.values()]
         return self._counts(
@@ -211,31 +222,57 @@ class _Shard:
 
     def _is_template(self, known: TokenTable) -> np.ndarray:
         """Whether each block is boilerplate."""
-        is_article, needed = self.pages["is_article"].to_numpy()[self.page], self._needed(known)
-        is_covered = self._is_covered(self._sharing(known), needed)
-        lost, total = self._page_words(is_covered), self._page_words(True)
-        is_near_copy = np.where(is_article, 2 * lost > total, lost == total)
-        fills_slot = self._is_slot(known, needed) & ~self._is_central(~is_covered) & ~is_article
-        return (is_covered | fills_slot) & ~is_near_copy
-
-    def _needed(self, known: TokenTable) -> np.ndarray:
-        share = np.where(self.pages["is_article"].to_numpy(), self.rule.article_share, self.rule.share)
-        return np.maximum(share * known.of(self.host), self.rule.pages)[self.page]
-
-    def _is_slot(self, known: TokenTable, needed: np.ndarray) -> np.ndarray:
+        rule, sharing = self.rule, self._sharing(known)
+        is_article, is_headline = self.pages["is_article"].to_numpy()[self.page], self.settings == HEADLINE
+        present, main = (known.of(self._places(kind)) for kind in ("present", "main"))
+        host_share = np.where(is_article, rule.article_share, rule.share)
+        is_host_wide = self._is_covered(sharing, host_share * known.of(self.host))
+        is_repeat, is_common = (self._is_covered(sharing, needed) for needed in (rule.pages, rule.quoting_pages))
+
+        holds_stories = main >= rule.share * present
+        is_own = ~is_repeat | self._is_copied(holds_stories & is_repeat & ~is_host_wide, holds_stories & ~is_repeat)
+        is_central = self._is_central(is_own)
+        is_story = is_own & (self._place_words(is_central & ~is_headline) > 0)
+        fills_slot = self._is_slot(known, self._page_maximum(present * is_story)) & ~is_central & ~is_article
+
+        is_set_as_story = self._place_words(np.where(is_article, ~is_common | is_headline, is_story)) > 0
+        is_inserted = is_common & self._is_covered(sharing, rule.share * present * is_set_as_story)
+        is_around = is_repeat & ~(is_article | is_headline | self._is_amid(is_story))
+
+        def unless_near_copy(goes: np.ndarray) -> np.ndarray:
+            lost, total = self._page_words(goes), self._page_words(True)
+            return goes & ~np.where(is_article, 2 * lost > total, lost == total)
+
+        is_furniture = fills_slot | ((is_inserted | is_around) & (is_article | ~is_own))
+        return unless_near_copy(is_host_wide) | unless_near_copy(is_host_wide | is_furniture)
+
+    def _is_copied(self, is_repeat: np.ndarray, is_unique: np.ndarray) -> np.ndarray:
+        """Which of these repeats are their page's story, when weighed against these unique blocks."""
+        passage, unique = self._place_words(is_repeat), self._page_words(is_unique)
+        return is_repeat & ((unique == 0) | ((passage > unique) & (passage >= self.rule.story_words)))
+
+    def _is_slot(self, known: TokenTable, layout_pages: np.ndarray) -> np.ndarray:
         """Whether each block stands in a place that the template fills anew for each page.
 
-        Such a place holds unique text on the ``needed`` number of pages, yet central text on less than a ``share``
-        of those.
+        Such a place holds text of their own on ``quoting_pages`` pages, or on a ``share`` of the ``layout_pages``
+        that set their story as this page does. Yet it holds central text on less than a ``share`` of those.
         """
+        rule = self.rule
         filled, central = (known.of(self._places(kind)) for kind in ("filled", "central"))
-        return (filled >= needed) & (central < self.rule.share * filled)
+        needed = np.maximum(np.minimum(rule.share * layout_pages, rule.quoting_pages), rule.pages)
+        return (filled >= needed) & (central < rule.share * filled)
+
+    def _is_central(self, is_own: np.ndarray) -> np.ndarray:
+        """Whether each block lies in the longest run of its page's own text, or is a headline of its own."""
+        run = np.cumsum(opens_run(self.page, is_own))
+        run_words = np.bincount(run, self.words * is_own)[run]
+        return is_own & ((run_words == self._page_maximum(run_words)) | (self.settings == HEADLINE))
 
-    def _is_central(self, is_unique: np.ndarray) -> np.ndarray:
-        """Whether each block lies in its page's longest unique run, or is a unique headline."""
-        run = np.cumsum(opens_run(self.page, is_unique))
-        run_words = np.bincount(run, self.words * is_unique)[run]
-        return is_unique & ((run_words == self._page_maximum(run_words)) | (self.settings == HEADLINE))
+    def _is_amid(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each block lies between the first and the last chosen block of its page."""
+        rising = np.arange(1, len(chosen) + 1)
+        falling = rising[::-1]
+        return (rising <= self._page_maximum(rising * chosen)) & (falling <= self._page_maximum(falling * chosen))
 
     def _sharing(self, known: TokenTable) -> np.ndarray:
         """For each word, the most pages of the host that share a substring around it, or 0 if they are too few."""
@@ -244,9 +281,9 @@ class _Shard:
         return covering(from_here, length)[self.word_at]
 
     def _is_covered(self, sharing: np.ndarray, needed: np.ndarray | int) -> np.ndarray:
-        """Whether more than half of each block's words are shared by the number of pages ``needed`` for it."""
+        """Whether more than half of each block's words are shared by the ``needed`` pages, and by the rule's least."""
         block = owners(self.words)
-        is_shared = sharing >= np.broadcast_to(needed, len(self.words))[block]
+        is_shared = sharing >= np.broadcast_to(np.maximum(needed, self.rule.pages), len(self.words))[block]
         return 2 * np.bincount(block[is_shared], minlength=len(self.words)) > self.words
 
     def _anchors(self) -> np.ndarray:
@@ -273,6 +310,11 @@ class _Shard:
         """For each block, the words in the chosen blocks of its page."""
         return np.bincount(self.page, self.words * chosen)[self.page]
 
+    def _place_words(self, chosen: np.ndarray) -> np.ndarray:
+        """For each block, the words in the chosen blocks that stand in the same place on its page."""
+        place = distinct_hashes(scramble(scramble(self.settings) + self.page.astype(np.uint64)))[1]
+        return np.bincount(place, self.words * chosen)[place]
+
     def _page_maximum(self, values: np.ndarray) -> np.ndarray:
         greatest = np.zeros(len(self.pages), values.dtype)
         np.maximum.at(greatest, self.page, values)

@@ -131,6 +131,49 @@ def test_copies_and_quotations_of_an_article_are_no_template(spark):
     assert extracted(spark, rows) == bag((number, "\n".join(blocks)) for number, (_, blocks) in enumerate(pages))
 
 
+def assert_texts_of_one_host(spark, pages):
+    rows = [(number, f"//site/{number}", html) for number, (html, _) in enumerate(pages)]
+    assert extracted(spark, rows) == bag(enumerate("\n".join(blocks) for _, blocks in pages))
+
+
+@pytest.mark.parametrize("sections", [6, 50])
+def test_every_unmarked_template_of_a_large_host_goes(spark, sections):
+    draw, pages = random.Random(9), []
+    menus, footers, offers = ([" ".join(prose(draw, 12)) for _ in range(200)] for _ in range(3))
+    teaser, notice = (" ".join(prose(draw, 10)) for _ in range(2))
+    for number in range(600):
+        section = number % sections
+        advert, *story = (" ".join(prose(draw, length)) for length in (9, 40, 20))
+        html = f"""<div class=s{chr(97 + section // 26)}{chr(97 + section % 26)}x>
+            <div class=a>{advert}</div><div>{menus[section]}</div><p>{story[0]}
+            {f"<div>{teaser}</div>" * (number < 60)}<p>{story[1]}{f"<p>{notice}" * (number >= 510)}
+            <div>{offers[number // 3]}</div><div>{footers[section]}</div>"""
+        pages.append((html, story))
+    assert_texts_of_one_host(spark, pages)
+
+
+def test_unmarked_notices_in_some_articles_of_a_large_host_go(spark):
+    draw, pages = random.Random(10), []
+    notice, box, quotation = (" ".join(prose(draw, 12)) for _ in range(3))
+    for number in range(300):
+        story, quoted = " ".join(prose(draw, 60)), [quotation] * (number % 60 == 0)
+        html = "<blockquote>".join([f"<article>{f'<div>{box}</div>' * (number % 10 == 0)}<p>{story}", *quoted])
+        pages.append((f"{html}</blockquote>" + f"<p>{notice}" * (number < 120), [story, *quoted]))
+    assert_texts_of_one_host(spark, pages)
+
+
+def test_unmarked_stories_keep_their_quotations_and_survive_being_copied(spark):
+    draw, texts = random.Random(11), []
+    quotation, syndicated = (" ".join(prose(draw, length)) for length in (15, 60))
+    for number in range(100):
+        first, last = (" ".join(prose(draw, 15)) for _ in range(2))
+        texts += [[first, *[quotation] * (number < 5), last]] * (4 if number >= 50 else 1)
+    texts += [[syndicated, f"update {number}"] for number in range(30)]
+    layout = "<div class=a>{}</div><div>Paid message</div><p>{}"
+    pages = [(layout.format(" ".join(prose(draw, 9)), "<p>".join(blocks)), blocks) for blocks in texts]
+    assert_texts_of_one_host(spark, pages)
+
+
 def test_odd_rows_each_have_a_text(spark):
     long = [f"line {number} 😀" for number in range(30_000)]
     rows = [

@@ -82,10 +82,10 @@ def merge_outcomes(
     return matched.selectExpr(*target.columns, action, identical)
 
 
-def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that only one of two tables with keys has, with a ``sign``: -1 if it is gone, and 1 if it is new."""
-    both = before.withColumn(SIGN, F.lit(-1)).unionByName(after.withColumn(SIGN, F.lit(1)))
-    return both.groupBy(*before.columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
+def net_changes(changes: DataFrame) -> DataFrame:
+    """The signed rows that do not cancel out. A row's ``sign`` is -1 if it is gone, and 1 if it is new."""
+    columns = [name for name in changes.columns if name != SIGN]
+    return changes.groupBy(*columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
 
 
 def tally(outcomes: DataFrame, *by: str) -> DataFrame:

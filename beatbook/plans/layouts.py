@@ -55,6 +55,7 @@ STAGING = Layout(
     surrogate_key="staging_crime_id",
     mandatory=CRIME_KEY,
     partition_by=ID_RANGE,
+    logs_changes=True,
 )
 
 # Date-window extracts lack the columns that the quality rules need, so they are staged apart from the mart.
@@ -69,6 +70,7 @@ CONSOLIDATED = Layout(
     surrogate_key="gb_id",
     mandatory=CRIME_KEY,
     partition_by=ID_RANGE,
+    logs_changes=True,
 )
 
 DIM_LOCATION = Layout(

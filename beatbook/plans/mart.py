@@ -163,20 +163,21 @@ class Mart:
         """Every dated version of every station, with the crimes that were reported while it was valid."""
         return versions_with_crimes(self.consolidated.read(), self.read(STATION_HISTORY.name))
 
-    def shallow_copy(self, path: str) -> Mart:
+    def copy(self, path: str) -> Mart:
         """A mart at ``path`` that starts as this one, for loads that must not change it."""
-        return replace(self, warehouse=self.warehouse.shallow_copy(path))
+        return replace(self, warehouse=self.warehouse.copy(path))
 
     def compact(self) -> list[str]:
         """Rewrite the dimensions, which grow by a small file per load, and return the folders that no table uses.
 
-        A load that stopped is finished first, because it still needs the rows that it is replacing.
+        A load that stopped is finished first, because it still needs the changed rows of its merges.
         """
         self.refresh()
         dimensions = [KeyedTable(self.warehouse, dimension) for dimension in DIMENSIONS.values()]
         concurrently(self.warehouse.spark, KeyedTable.rewrite, dimensions)
         tables = (*TABLES, *SIDE_TABLES, OBSERVATIONS, AUDIT_TABLE)
-        return [folder for table in tables for folder in self.warehouse.table(table).unused_folders()]
+        unused = [folder for table in tables for folder in self.warehouse.table(table).unused_folders()]
+        return [*unused, *self.staging.change_folders(), *self.consolidated.change_folders()]
 
     def inventory(self) -> DataFrame:
         """Each table's ``row_count``, and for the fact its ``total_crime``, counted from the stored rows."""

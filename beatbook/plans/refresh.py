@@ -1,7 +1,8 @@
 """Building the tables after staging, each from no more of its input than has changed.
 
 A table is published together with a note of the version of its input that it reflects. Without such a note it is
-built whole. With an older one, it follows the change:
+built whole. With an older one, it follows the changed rows that the merges since then have written, or is built
+whole if any of those are missing:
 
 - All tables with a row per crime share staging's id ranges, and rewrite only the ranges that have changed.
 - Dimensions look only at the changed crimes.
@@ -73,6 +74,7 @@ class Refresh:
         self._warehouse, self._settings, self._scratch = warehouse, settings, scratch
         self._staging, self._crimes = KeyedTable(warehouse, STAGING), KeyedTable(warehouse, CONSOLIDATED)
         self._known_changes: dict[int, DataFrame] = {}
+        self._known_ranges: dict[tuple[str, int], Partitions] = {}
         self._lock = threading.Lock()
 
     def run(self, layer: str) -> list[str]:
@@ -111,20 +113,23 @@ class Refresh:
         since = reflected["version"] if reflected.get("rules") == rules else 0
         if since != version:
             log.info("Building %s", step.table)
-            step.build(since, {"inputs": {"version": version, "rules": rules}})
+            merged = {STAGING.name: self._staging, CONSOLIDATED.name: self._crimes}.get(step.reads)
+            can_follow = since and (merged is None or merged.has_changes_since(since))
+            step.build(since if can_follow else 0, {"inputs": {"version": version, "rules": rules}})
         return since != version
 
     def _route(self, route: str, since: int, notes: Notes) -> None:
-        ranges = _replaced(self._staging, since)
+        ranges = self._changed_ranges(self._staging, since)
         rows = quality.routed(self._staging.read(ranges).select(*STAGED_COLUMNS), route)
         self._replace_ranges(route, rows.withColumn(ID_RANGE, self._ranges.of(CRIME_KEY)), ranges, notes)
 
     def _consolidate(self, since: int, notes: Notes) -> None:
-        offers = quality.offers(self._staging.merged_since(since), self._settings.seed)
-        self._ranged(CONSOLIDATED).upsert(offers, within=_replaced(self._staging, since), notes=notes)
+        ranges = self._changed_ranges(self._staging, since)
+        offers = quality.offers(self._staging.merged_since(since, ranges), self._settings.seed)
+        self._ranged(CONSOLIDATED).upsert(offers, within=ranges, notes=notes)
 
     def _transform(self, table: str, since: int, notes: Notes) -> None:
-        ranges = _replaced(self._crimes, since)
+        ranges = self._changed_ranges(self._crimes, since)
         rows = transforms.TRANSFORMS[table](self._crimes.read(ranges))
         id_range = self._ranges.of(["source_system", transforms.CRIME_IDS[table]])
         self._replace_ranges(table, rows.withColumn(ID_RANGE, id_range), ranges, notes)
@@ -144,10 +149,10 @@ class Refresh:
             offers = self._crimes.read().select(*part.schema.names)
             if not table.is_empty():
                 table.table.create(part.schema)
-        table.upsert(offers, within=_replaced(self._crimes, since), notes=notes)
+        table.upsert(offers, within=self._changed_ranges(self._crimes, since), notes=notes)
 
     def _report_widths(self, since: int, notes: Notes) -> None:
-        ranges = _replaced(self._staging, since)
+        ranges = self._changed_ranges(self._staging, since)
         overlong = overlong_text(self._staging.read(ranges), self._crimes.read(ranges))
         summary = summarise_widths(overlong.withColumn(ID_RANGE, self._ranges.of(CRIME_KEY)), ID_RANGE)
         if self._replace_ranges(WIDTH_REPORT, summary, ranges, notes).metrics["rows_written"]:
@@ -187,6 +192,11 @@ class Refresh:
                 self._known_changes[since] = self._scratch.materialise(self._crimes.changes_since(since))
             return self._known_changes[since]
 
-
-def _replaced(table: KeyedTable, since: int) -> Partitions | None:
-    return table.table.replaced_since(since) if since else None
+    def _changed_ranges(self, table: KeyedTable, since: int) -> Partitions | None:
+        """The id ranges of a table's changed rows, found once for all the steps; ``None`` for the whole table."""
+        if not since:
+            return None
+        with self._lock:
+            if (table.layout.name, since) not in self._known_ranges:
+                self._known_ranges[table.layout.name, since] = table.partitions_changed_since(since)
+            return self._known_ranges[table.layout.name, since]

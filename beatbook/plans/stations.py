@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from beatbook.functions.dates import MICROSECOND, timestamp
 from beatbook.functions.text import title_case
@@ -30,6 +31,8 @@ OBSERVATIONS = "station_observations"
 _OBSERVATION = schema(
     source_system=TEXT, station_id=BIGINT, station_name=TEXT, region_id=BIGINT, changed_at=TIMESTAMP, update_id=BIGINT
 )
+_STORED_IN = "stored_in_version"
+_STORED_OBSERVATION = StructType([*_OBSERVATION, StructField(_STORED_IN, INT)])
 
 CURRENT_STATIONS = Layout("station_current", _OBSERVATION, STATION_KEY, mandatory=STATION_KEY, partition_by=ID_RANGE)
 
@@ -100,29 +103,43 @@ class StationHistory:
 
     def enlist(self, tables: Tables, notes: Notes | None = None) -> None:
         """Store the starting state of each listed station that has none yet."""
-        stored = self._observations.read(self._observations.create_if_absent(_OBSERVATION))
+        stored = self._observations.read(self._observations.create_if_absent(_STORED_OBSERVATION))
         listed = absent_rows(stored.where("update_id IS NULL"), listed_stations(tables), STATION_KEY)
-        self._observations.append(listed, notes=notes)
+        self._observations.append(self._stamped(listed), notes=notes)
 
     def observe(self, updates: DataFrame, notes: Notes | None = None) -> None:
         """Store what the updates say about their stations, each update once."""
-        self._observations.create_if_absent(_OBSERVATION)
-        append_unseen(self._observations, observed_stations(updates).distinct(), "update_id", notes=notes)
+        self._observations.create_if_absent(_STORED_OBSERVATION)
+        observed = self._stamped(observed_stations(updates).distinct())
+        append_unseen(self._observations, observed, "update_id", notes=notes)
 
     def revise(self, since: int, notes: Notes) -> None:
         """Work out the versions of the stations that have been observed after that version of the observations."""
-        key, news = list(STATION_KEY), self._observations.written_since(since)
+        stored = self._stored()
+        key, news = list(STATION_KEY), stored.where(F.col(_STORED_IN) > since)
         if not since and news.where("update_id IS NOT NULL").isEmpty():
             self.table.reload(news.selectExpr(*key, "1 AS version", *TRACKED, "true AS is_current"), notes=notes)
             return
         with Scratch(news.sparkSession) as scratch:
             touched = scratch.materialise(news.select(*key).distinct())
-            evidence = join_lookup(self._observations.read(), touched, key)
+            evidence = join_lookup(stored.drop(_STORED_IN), touched, key)
             versions = dated_versions(evidence, key, TRACKED, *UPDATE_ORDER, scratch)
             if since:
                 versions = versions.unionByName(self.table.read().join(touched, key, "left_anti"))
             self.table.reload(versions, notes=notes)
 
+    def _stored(self) -> DataFrame:
+        """The observations. In a table that does not say when they were stored, they all count as new."""
+        version = self._observations.require()
+        rows = self._observations.read(version)
+        return rows if _STORED_IN in rows.columns else rows.withColumn(_STORED_IN, F.lit(version.number))
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        """The rows with the version that will store them. A table without that column is given it first."""
+        if _STORED_IN not in self._observations.read().columns:
+            self._observations.replace(self._stored())
+        return rows.withColumn(_STORED_IN, F.lit(self._observations.require().number + 1))
+
     def _catch_up(self) -> None:
         self.revise(self.table.table.note(OBSERVATIONS, 0), {OBSERVATIONS: self._observations.require().number})
 

@@ -43,7 +43,7 @@ def updated_mart(spark: SparkSession, source_dir: str, through: str = "fact") ->
 
     def update(mart: Mart) -> None:
         if not mart.staging.table.current():
-            loaded_mart(spark, source_dir, through).shallow_copy(mart.warehouse.path)
+            loaded_mart(spark, source_dir, through).copy(mart.warehouse.path)
         mart.update(exports, through=through)
 
     return _shared(spark, f"{exports.fingerprint(SCHEMAS)}-updated", through, update)
@@ -52,7 +52,7 @@ def updated_mart(spark: SparkSession, source_dir: str, through: str = "fact") ->
 def own_mart(spark: SparkSession, source_dir: str, through: str = "fact") -> Mart:
     """A copy of the :func:`loaded_mart` that the caller may change."""
     with _one_loader:
-        return loaded_mart(spark, source_dir, through).shallow_copy(fresh_path(spark, "mart"))
+        return loaded_mart(spark, source_dir, through).copy(fresh_path(spark, "mart"))
 
 
 def staged_crimes(spark: SparkSession, source_dir: str) -> DataFrame:

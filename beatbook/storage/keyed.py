@@ -1,11 +1,13 @@
 """Merging into stored tables that have keys, and refusing to publish them when a key is broken.
 
-A merge rewrites the partitions that hold a changed key, and leaves the files of all others alone.
+A merge rewrites the partitions that hold a changed key, and leaves the files of all others alone. Where other
+tables follow this one, it also writes the rows that it takes out and puts in as a plain Parquet table.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from beatbook.errors import BeatbookError
 from beatbook.operators.constraints import require_sound_keys, require_unique
-from beatbook.operators.joins import union_all
+from beatbook.operators.joins import join_on, union_all
 from beatbook.operators.keys import with_dense_keys
 from beatbook.operators.merge import (
     ACTION,
@@ -23,6 +26,7 @@ from beatbook.operators.merge import (
     IDENTICAL,
     INSERTED,
     KEPT,
+    SIGN,
     STALE,
     TO_REMOVE,
     UNCHANGED,
@@ -31,8 +35,9 @@ from beatbook.operators.merge import (
     net_changes,
     tally,
 )
+from beatbook.runtime.files import FileSystem
 from beatbook.runtime.scratch import Scratch
-from beatbook.runtime.session import together
+from beatbook.runtime.session import local_rows, together
 from beatbook.sources.schemas import INT, TEXT
 from beatbook.storage.ranges import ID_RANGE, IdRanges
 from beatbook.storage.tables import Audit, Notes, Partitions, Version, Warehouse, fit_to
@@ -42,6 +47,9 @@ log = logging.getLogger(__name__)
 _MERGED_IN = "merged_in_version"
 _MERGE_STAMP = [StructField(ACTION, TEXT), StructField(_MERGED_IN, INT)]
 
+# A merge's signed rows lie in changes/<version>-<attempt>. A note of the same name tells which attempt was published.
+_CHANGES = "changes"
+
 Check = Callable[[DataFrame], Mapping[str, int] | None]
 """One part of an audit. It refuses newly written rows by raising, and may return figures about them."""
 
@@ -59,6 +67,8 @@ class Layout:
     mandatory: Sequence[str] = ()
     partition_by: str | None = None
     """A column that the natural key determines, or ``ID_RANGE`` for ranges of the natural key's last column."""
+    logs_changes: bool = False
+    """Whether each merge also writes its changed rows, for the tables that follow this one."""
 
     @property
     def nullable_key(self) -> list[str]:
@@ -96,15 +106,26 @@ class KeyedTable:
         rows = self.table.read(version).selectExpr(*self.layout.schema.names, action)
         return rows.replace(dict(renamed), subset=[ACTION])
 
-    def merged_since(self, version: int) -> DataFrame:
-        """The rows that upserts have inserted or updated after that version."""
-        return self._declared(self.table.written_since(version).where(F.col(_MERGED_IN) > version))
+    def merged_since(self, version: int, within: Partitions | None = None) -> DataFrame:
+        """The rows that upserts have inserted or updated after that version, in all partitions or ``within`` some."""
+        return self._declared(self.table.read(partitions=within).where(F.col(_MERGED_IN) > version))
+
+    def has_changes_since(self, version: int) -> bool:
+        """Whether every write after that version was a merge whose changed rows are still there."""
+        return None not in self._logs_since(version)
 
     def changes_since(self, version: int) -> DataFrame:
-        """The :func:`net_changes` after that version, from the partitions that have been rewritten."""
-        partitions = self.table.replaced_since(version)
-        before = self._declared(self.table.read(self.table.version(version), partitions))
-        return net_changes(before, self.read(partitions))
+        """The :func:`net_changes` of the merges after that version."""
+        return net_changes(self._logged_since(version))
+
+    def partitions_changed_since(self, version: int) -> set[int | None]:
+        """The partitions in which the merges after that version changed a row."""
+        partitions = self._placed(self._logged_since(version)).select(self.layout.partition_by)
+        return {value for (value,) in partitions.distinct().collect()}
+
+    def change_folders(self) -> list[str]:
+        """The folders of changed rows. They can be expired once the tables that follow this one are up to date."""
+        return FileSystem(self.table.spark, self.table.path).matches(f"{self.table.path}/{_CHANGES}/*")
 
     def is_empty(self) -> bool:
         return not (self.table.current() or Version()).folders
@@ -178,11 +199,16 @@ class KeyedTable:
             rows = self._stamped(news.where(action.isin(CHANGED, UNCHANGED)).union(inserted), stored)
             if drop_unmatched or not layout.partition_by:
                 touched = None
+            held, checks = self.table.read(stored, touched).drop(ID_RANGE), [lambda _: counts]
+            if layout.logs_changes:
+                key, name = layout.natural_key, f"{stored.number + 1}-{uuid.uuid4().hex[:12]}"
+                matched = join_on(held, news.select(*key), key, "left_semi", nullable=layout.nullable_key)
+                write_log = partial(self._write_log, name, held if drop_unmatched else matched, rows)
+                checks, notes = [*checks, lambda _: write_log()], {**(notes or {}), _CHANGES: name}
             if not drop_unmatched:
-                held = self.table.read(stored, touched).drop(ID_RANGE)
                 rows = union_all([rows, absent_rows(news, held, layout.natural_key, nullable=layout.nullable_key)])
             rows = self._clustered(self._placed(rows))
-            return self.table.replace_partitions(rows, touched, audit=self._audit(lambda _: counts), notes=notes)
+            return self.table.replace_partitions(rows, touched, audit=self._audit(*checks), notes=notes)
 
     def insert_absent(self, candidates: DataFrame, *, notes: Notes | None = None) -> Version:
         """Add each distinct candidate whose natural key is not stored yet. Stored rows are not rewritten."""
@@ -219,6 +245,23 @@ class KeyedTable:
         rows = rows if self._ranges else self._clustered(rows)
         return self.table.replace(rows, audit=self._audit(self._require_natural_key), notes=notes)
 
+    def _write_log(self, name: str, old: DataFrame, new: DataFrame) -> None:
+        signed = union_all([self._declared(rows).withColumn(SIGN, F.lit(sign)) for rows, sign in ((old, -1), (new, 1))])
+        signed.write.parquet(f"{self.table.path}/{_CHANGES}/{name}")
+
+    def _logs_since(self, version: int) -> list[str | None]:
+        """The folder of changed rows of each later write, if it has one."""
+        folders = {folder.rsplit("/", 1)[1]: folder for folder in self.change_folders()}
+        names = {later.number: later.notes.get(_CHANGES, "") for later in self.table.history(after=version)}
+        return [folders.get(name) if name.startswith(f"{number}-") else None for number, name in names.items()]
+
+    def _logged_since(self, version: int) -> DataFrame:
+        folders, spark = self._logs_since(version), self.table.spark
+        if None in folders:
+            raise BeatbookError(f"Not all changes of {self.layout.name} after version {version} are stored")
+        signed = StructType([*self.layout.schema, StructField(SIGN, INT)])
+        return spark.read.schema(signed).parquet(*folders) if folders else local_rows(spark, [], signed)
+
     def _summary(self, outcomes: DataFrame, is_news: Column) -> tuple[dict[str, int], set[int | None]]:
         """The :func:`tally` of the outcomes, and the partitions that they change."""
         partition = F.col(self.layout.partition_by) if self.layout.partition_by else F.lit(0)

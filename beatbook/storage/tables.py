@@ -15,8 +15,6 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from functools import reduce
-from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +24,7 @@ from pyspark.sql.types import StructType
 from beatbook.errors import ConcurrentWrite, SchemaMismatch, TableNotPublished
 from beatbook.functions.measures import is_selected
 from beatbook.runtime.files import FileSystem
-from beatbook.runtime.session import local_rows
+from beatbook.runtime.session import concurrently, local_rows
 
 _VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -85,10 +83,6 @@ class Table:
             raise TableNotPublished(f"No table has been published at {self.path}")
         return version
 
-    def version(self, number: int) -> Version:
-        """An earlier version. Its rows can be read until its folders are expired."""
-        return self._load(_version_name(number))
-
     def history(self, after: int = 0) -> list[Version]:
         """The versions after that number, oldest first."""
         names = self._files.names(f"{self.path}/{_VERSIONS}")
@@ -105,15 +99,6 @@ class Table:
             version, [path for path in version.folders if partitions is None or _value(path) in partitions]
         )
 
-    def written_since(self, number: int) -> DataFrame:
-        """Those of the current rows that lie in folders which that version did not have."""
-        version, earlier = self.require(), set(self.version(number).folders if number else ())
-        return self._scan(version, [folder for folder in version.folders if folder not in earlier])
-
-    def replaced_since(self, number: int) -> set[int | None]:
-        """The partitions that have been added, rewritten or removed after that version."""
-        return {_value(folder) for folder in set(self.require().folders) ^ set(self.version(number).folders)}
-
     def create(self, schema: StructType, notes: Notes | None = None) -> Version:
         """Publish the table empty, with these columns. Pass another table's schema to clone its layout."""
         empty = Version(schema=schema.jsonValue(), partition_by=self.partition_by, notes=dict(notes or {}))
@@ -153,17 +138,20 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of unfinished or refused writes.
 
-        They can be expired once no reader, writer or shallow copy of the table is using them.
+        They can be expired once no reader or writer of the table is using them.
         """
         root = f"{self._files.qualified}/{_DATA}"
         writes = [*self._files.matches(f"{root}/w{'[0-9a-f]' * 12}"), *self._files.matches(f"{root}/*=*/{_WRITE}=*")]
         return sorted(set(writes) - set((self.current() or Version()).folders))
 
-    def shallow_copy(self, path: str) -> None:
-        """Start a table at ``path`` whose versions name this one's folders."""
-        copy = Table(self.spark, path)
-        for version in self.history():
-            copy._record(version)
+    def copy(self, path: str) -> None:
+        """Write the current rows to a new table at ``path``, under the same version number, figures and notes."""
+        copy, version = Table(self.spark, path), self.current()
+        if copy.current():
+            raise ConcurrentWrite(f"A table has already been published at {path}")
+        if version:
+            written = copy._write(version, self.read(version), None, None)[1] if version.folders else []
+            copy._record(replace(version, folders=written))
 
     def _write(
         self, stored: Version | None, rows: DataFrame, audit: Audit | None, notes: Notes | None
@@ -189,17 +177,15 @@ class Table:
             return local_rows(self.spark, [], schema)
         if not version.partition_by:
             return self.spark.read.schema(schema).parquet(*folders)
-        # There is one root, and so one scan, except in a shallow copy.
-        by_root = groupby(sorted(folders), lambda folder: folder.rsplit("/", 2)[0])
-        scans = [self.spark.read.schema(schema).option("basePath", root).parquet(*paths) for root, paths in by_root]
-        return reduce(DataFrame.union, scans).drop(_WRITE)
+        root = f"{self._files.qualified}/{_DATA}"
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders).drop(_WRITE)
 
     def _publish(self, changed: Version) -> Version:
         """Publish the successor of the version that ``changed`` was derived from."""
         return self._record(replace(changed, number=changed.number + 1, published_at=datetime.now(UTC).isoformat()))
 
     def _record(self, version: Version) -> Version:
-        # Own folders are recorded relative to the table, so that a copy of its files is a table of its own.
+        # Folders are recorded relative to the table, so that a copy of its files is a table of its own.
         stored = replace(version, folders=[path.removeprefix(f"{self._files.qualified}/") for path in version.folders])
         path = f"{self.path}/{_VERSIONS}/{_version_name(version.number)}"
         if not self._files.create_text(path, json.dumps(asdict(stored))):
@@ -232,11 +218,10 @@ class Warehouse:
         table = self.table(name)
         return table.read(table.replace(rows, notes=notes))
 
-    def shallow_copy(self, path: str) -> Warehouse:
-        """A new warehouse at ``path`` that starts with this one's rows, by copying only the version files."""
-        copy = Warehouse(self.spark, path)
-        for name in FileSystem(self.spark, self.path).names(self.path):
-            self.table(name).shallow_copy(f"{copy.path}/{name}")
+    def copy(self, path: str) -> Warehouse:
+        """A new warehouse at ``path`` that starts with this one's rows, and shares no file with it."""
+        copy, names = Warehouse(self.spark, path), FileSystem(self.spark, self.path).names(self.path)
+        concurrently(self.spark, lambda name: self.table(name).copy(f"{copy.path}/{name}"), names)
         return copy
 
 

@@ -35,7 +35,7 @@ def loaded(spark, awkward_exports, tmp_path_factory):
 
 @pytest.fixture
 def mart(loaded, tmp_path):
-    return loaded.shallow_copy(tmp_path / "copy")
+    return loaded.copy(tmp_path / "copy")
 
 
 def assert_fact_matches(mart: Mart, source_dir: str, sql: str) -> None:
@@ -154,10 +154,12 @@ def test_an_update_rewrites_only_the_partitions_that_a_crime_left_and_entered(sp
     crime = mart.read("good").where("year(report_date) = 2016").first().asDict()
     moved = {"report_date": datetime(2030, 1, 1), "close_date": None, "crime_status": "OPEN"}
     sources = feed_of(spark, tmp_path / "sources", {**crime, **moved, "update_id": 2})
+    before = {table: set(mart.warehouse.read(table).inputFiles()) for table in TABLES}
     mart.update(sources)
 
     def rewritten(table: str) -> set:
-        return mart.warehouse.table(table).replaced_since(loaded.warehouse.table(table).require().number)
+        differing = before[table] ^ set(mart.warehouse.read(table).inputFiles())
+        return {int(path.split("/")[-3].partition("=")[2]) for path in differing}
 
     assert rewritten("fact") == {2016, 2030}
     assert {len(rewritten(table)) for table in ("staging", "good", "consolidated", "transform_time")} == {1}
@@ -165,6 +167,13 @@ def test_an_update_rewrites_only_the_partitions_that_a_crime_left_and_entered(sp
     assert_fact_matches(mart, sources.folder, loading.MART_INCREMENTAL_LOAD_SQL)
 
 
+def test_a_copy_of_a_half_refreshed_mart_catches_up(spark, mart, awkward_exports, tmp_path):
+    mart.update(Exports(spark, awkward_exports), through="consolidated")
+    copy = mart.copy(tmp_path / "second")
+    copy.refresh()
+    assert_fact_matches(copy, awkward_exports, loading.MART_INCREMENTAL_LOAD_SQL)
+
+
 def test_another_seed_draws_the_missing_values_again(loaded, mart):
     Mart(mart.warehouse, Settings(seed=1, core_only=True)).refresh(through="consolidated")
     redrawn = mart.read("consolidated").exceptAll(loaded.read("consolidated"))

@@ -108,6 +108,25 @@ def test_stored_rows_keep_their_keys_and_new_ones_get_the_next_keys(table, items
     assert bag(table.read()) == stored
 
 
+def test_changes_are_read_from_the_signed_rows_of_published_merges(spark, tmp_path, items):
+    def refuse(written):
+        raise RuntimeError("refused")
+
+    warehouse, layout = Warehouse(spark, tmp_path), replace(ITEMS, logs_changes=True)
+    table = KeyedTable(warehouse, layout)
+    first = table.upsert(items(("a", "one"), (None, "two"), ("b", "three")))
+    with pytest.raises(RuntimeError, match="refused"):
+        KeyedTable(warehouse, layout, [refuse]).upsert(items(("a", "never published")))
+    table.upsert(items(("a", "other"), (None, None), ("c", "four")))
+    table.upsert(items(("a", "one"), (None, None), ("c", "four")), drop_unmatched=True)
+
+    changes = table.changes_since(first.number)
+    assert bag(changes.drop("key")) == bag([(None, "two", -1), (None, None, 1), ("b", "three", -1), ("c", "four", 1)])
+    assert {path.split("/")[-3] for path in changes.inputFiles()} == {"changes"}
+    table.insert(items(("d", "five")))
+    assert not table.has_changes_since(first.number)
+
+
 def test_the_key_of_a_dropped_row_is_not_given_out_again(table, items):
     table.upsert(items(("a", "")))
     table.upsert(items(("b", "")))

@@ -79,20 +79,23 @@ def test_replacing_partitions_touches_no_other_file(warehouse, pairs):
     assert untouched <= set(table.read().inputFiles())
 
 
-def test_a_table_tells_which_partitions_and_rows_are_newer_than_a_version(warehouse, pairs):
+def test_only_replaced_partitions_get_new_files(spark, warehouse, pairs):
     table = warehouse.table("t", partition_by="year")
     first = table.replace(pairs((1, 2023), (2, 2024), (3, None)))
-    table.replace_partitions(pairs((4, 2024)), [2024, None])
-    assert table.replaced_since(first.number) == {2024, None}
-    assert bag(table.written_since(first.number)) == bag([(4, 2024)])
+    second = table.replace_partitions(pairs((4, 2024)), [2024, None])
+    differing = {folder.split("/")[-2] for folder in set(first.folders) ^ set(second.folders)}
+    assert differing == {"year=2024", "year=__HIVE_DEFAULT_PARTITION__"}
+    assert bag(spark.read.parquet(*set(second.folders) - set(first.folders))) == bag([(4,)])
+    assert bag(table.read()) == bag([(1, 2023), (4, 2024)])
     assert len(table.unused_folders()) == 2
 
 
-def test_a_shallow_copy_starts_as_its_base_and_never_changes_it(warehouse, pairs, tmp_path):
+def test_a_copy_starts_as_its_base_never_changes_it_and_shares_no_file(warehouse, pairs, tmp_path):
     warehouse.store("t", pairs((1, 1)))
-    copy = warehouse.shallow_copy(tmp_path / "copy")
+    copy = warehouse.copy(tmp_path / "copy")
     copy.table("t").append(pairs((2, 2)))
     assert (bag(warehouse.read("t")), bag(copy.read("t"))) == (bag([(1, 1)]), bag([(1, 1), (2, 2)]))
+    assert all("/copy/" in path for path in copy.read("t").inputFiles())
 
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, pairs, tmp_path):

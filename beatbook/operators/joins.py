@@ -64,7 +64,12 @@ def join_lookup(
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size, which for stored rows goes by their compressed files. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def hot_key_test(keys: DataFrame) -> Column | None:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.joins import fits_broadcast, join_on
+from beatbook.operators.sketches import split_by_keys
 
 ACTION = "action"
 IDENTICAL = "identical"
@@ -44,6 +45,11 @@ def absent_rows(
     return join_on(source, target.select(*on), on, "left_anti", nullable=nullable)
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that have one of the ``keys``, and of a large table few others. The keys should be materialised."""
+    return rows if fits_broadcast(rows) else split_by_keys(rows, keys, keys.count())[0]
+
+
 def merge_outcomes(
     target: DataFrame,
     source: DataFrame,

@@ -1,4 +1,4 @@
-"""Finding frequent values in one pass and bounded memory."""
+"""Finding frequent values, and ruling out absent keys, in one pass and bounded memory."""
 
 from __future__ import annotations
 
@@ -13,6 +13,12 @@ _MERGING_TASKS = 256
 # A sketch that tracks n values miscounts by less than 3.5 / n of all rows.
 _TRACKED_PER_REPORTED = 16
 
+# A key sets three bits in one 64-bit word of a Bloom filter. With four keys to a word, about one absent key in a
+# hundred passes. The filter stops growing at 32 MB, and then lets more of them pass.
+_KEYS_PER_WORD = 4
+_WORDS_PER_BLOCK = 32
+_MOST_BLOCKS = 1 << 17
+
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The non-null values estimated to make up at least ``min_share`` of them all, as ``value, estimate``.
@@ -38,3 +44,28 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
         .where(F.col("estimate") >= F.col("total") * min_share)
         .select("value", "estimate")
     )
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that certainly have none. Null matches null.
+
+    No row is shuffled: a Bloom filter of the keys is broadcast, so that only the first part needs an exact join.
+    ``key_count`` sizes the filter, and never decides a result. The keys are read once for each part.
+    """
+    blocks = min(key_count // (_KEYS_PER_WORD * _WORDS_PER_BLOCK) + 1, _MOST_BLOCKS)
+    digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns])
+    place = {
+        "_block": F.expr(f"pmod(shiftright(_hash, 32), {blocks})"),
+        "_word": F.expr(f"int(pmod(shiftright(_hash, 18), {_WORDS_PER_BLOCK}))"),
+        "_bits": F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12))),
+    }
+    keys, placed = (side.withColumn("_hash", digest).withColumns(place) for side in (keys, rows))
+    bloom = (
+        keys.groupBy("_block", "_word")
+        .agg(F.expr("bit_or(_bits) AS _bits"))
+        .groupBy("_block")
+        .agg(F.expr("map_from_entries(collect_list((_word, _bits))) AS _used"))
+        .selectExpr("_block", f"transform(sequence(0, {_WORDS_PER_BLOCK - 1}), n -> nvl(_used[n], 0L)) AS _words")
+    )
+    tested, passes = placed.join(F.broadcast(bloom), "_block", "left"), F.expr("(_words[_word] & _bits) <=> _bits")
+    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.measures import any_flag, is_selected, threshold_flag
 from beatbook.operators.constraints import dangling_keys, refuse
-from beatbook.operators.merge import SIGN, TO_REMOVE
+from beatbook.operators.merge import SIGN, TO_REMOVE, possible_matches
 from beatbook.plans.dimensions import (
     Members,
     crimes_without_members,
@@ -129,7 +129,8 @@ class Fact:
             differences = combined(self.rows(changes, members, SIGN), F.col(SIGN))
             differences = scratch.materialise(differences.where(" OR ".join(f"{name} != 0" for name in self.counts)))
             years = {year for (year,) in differences.select("year").distinct().collect()}
-            held = table.read(years).join(differences, key, "left_semi").select(*differences.columns)
+            candidates = possible_matches(table.read(years), differences.select(*key))
+            held = candidates.join(differences, key, "left_semi").select(*differences.columns)
             groups = combined(held.union(differences), F.lit(1)).withColumn(TO_REMOVE, F.col("total_crime") == 0)
             table.upsert(groups, within=years, notes=notes)
         return table

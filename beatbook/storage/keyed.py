@@ -1,6 +1,7 @@
 """Merging into stored tables that have keys, and refusing to publish them when a key is broken.
 
-A merge rewrites the partitions that hold a changed key, and leaves the files of all others alone. Where other
+A merge rewrites the partitions that hold a changed key, and leaves the files of all others alone. Of a large table
+it shuffles only the rows whose key may be offered; the rest go straight from the old files to the new. Where other
 tables follow this one, it also writes the rows that it takes out and puts in as a plain Parquet table.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from beatbook.errors import BeatbookError
 from beatbook.operators.constraints import require_sound_keys, require_unique
-from beatbook.operators.joins import join_on, union_all
+from beatbook.operators.joins import estimated_bytes, fits_broadcast, join_on, union_all
 from beatbook.operators.keys import with_dense_keys
 from beatbook.operators.merge import (
     ACTION,
@@ -33,8 +34,10 @@ from beatbook.operators.merge import (
     absent_rows,
     merge_outcomes,
     net_changes,
+    possible_matches,
     tally,
 )
+from beatbook.operators.sketches import split_by_keys
 from beatbook.runtime.files import FileSystem
 from beatbook.runtime.scratch import Scratch
 from beatbook.runtime.session import local_rows, together
@@ -50,6 +53,10 @@ _MERGE_STAMP = [StructField(ACTION, TEXT), StructField(_MERGED_IN, INT)]
 # A merge's signed rows lie in changes/<version>-<attempt>. A note of the same name tells which attempt was published.
 _CHANGES = "changes"
 
+# Each merge adds files to its partitions. Once these are many and small, the next one gathers all their rows anew.
+_SPARE_FILES_PER_PARTITION = 32
+_SMALL_FILE_BYTES = 256 << 10
+
 Check = Callable[[DataFrame], Mapping[str, int] | None]
 """One part of an audit. It refuses newly written rows by raising, and may return figures about them."""
 
@@ -157,8 +164,8 @@ class KeyedTable:
             if self.is_empty():
                 version = self._fill(source, scratch, notes)
             else:
-                outcomes = scratch.materialise(self.outcomes(source, scratch, newer_by=newer_by, within=within))
-                version = self.apply(outcomes, drop_unmatched=drop_unmatched, notes=notes)
+                outcomes = self.outcomes(source, scratch, newer_by=newer_by, within=within, is_whole=drop_unmatched)
+                version = self.apply(scratch.materialise(outcomes), drop_unmatched=drop_unmatched, notes=notes)
         log.info("Merged %d rows into %s", rows_merged(version), self.layout.name)
         return version
 
@@ -170,16 +177,24 @@ class KeyedTable:
         newer_by: Sequence[str] = (),
         within: Partitions | None = None,
         retaining: Mapping[str, Column] | None = None,
+        is_whole: bool = False,
     ) -> DataFrame:
         """The first half of :meth:`upsert`: what it would do with each source row.
 
         ``retaining`` computes, from a stored row, columns that the source lacks for the row that replaces it.
+        A source that ``is_whole`` offers about every stored key, so no stored row is ruled out before the join.
         """
         layout = self.layout
-        if within is None and layout.partition_by == ID_RANGE and not self.is_empty():
+        target, has_rows = self.read(within), not self.is_empty()
+        finds_ranges = has_rows and within is None and layout.partition_by == ID_RANGE
+        rules_out = has_rows and not is_whole and not fits_broadcast(target)
+        if finds_ranges or rules_out:
             source = scratch.materialise(source)
-            within = {value for (value,) in self._placed(source).select(ID_RANGE).distinct().collect()}
-        target = self.read(within).withColumns(dict(retaining or {}))
+        if finds_ranges:
+            target = self.read({value for (value,) in self._placed(source).select(ID_RANGE).distinct().collect()})
+        if rules_out:
+            target = possible_matches(target, source.select(*layout.natural_key))
+        target = target.withColumns(dict(retaining or {}))
         return merge_outcomes(target, source, layout.natural_key, nullable=layout.nullable_key, newer_by=newer_by)
 
     def apply(self, outcomes: DataFrame, *, drop_unmatched: bool = False, notes: Notes | None = None) -> Version:
@@ -200,6 +215,9 @@ class KeyedTable:
             if drop_unmatched or not layout.partition_by:
                 touched = None
             held, checks = self.table.read(stored, touched).drop(ID_RANGE), [lambda _: counts]
+            untouched = []
+            if not drop_unmatched and not fits_broadcast(held) and not self._is_fragmented(held, touched):
+                held, *untouched = split_by_keys(held, news.select(*layout.natural_key), sum(counts.values()))
             if layout.logs_changes:
                 key, name = layout.natural_key, f"{stored.number + 1}-{uuid.uuid4().hex[:12]}"
                 matched = join_on(held, news.select(*key), key, "left_semi", nullable=layout.nullable_key)
@@ -207,7 +225,7 @@ class KeyedTable:
                 checks, notes = [*checks, lambda _: write_log()], {**(notes or {}), _CHANGES: name}
             if not drop_unmatched:
                 rows = union_all([rows, absent_rows(news, held, layout.natural_key, nullable=layout.nullable_key)])
-            rows = self._clustered(self._placed(rows))
+            rows = union_all([self._clustered(self._placed(rows)), *map(self._placed, untouched)])
             return self.table.replace_partitions(rows, touched, audit=self._audit(*checks), notes=notes)
 
     def insert_absent(self, candidates: DataFrame, *, notes: Notes | None = None) -> Version:
@@ -295,6 +313,10 @@ class KeyedTable:
         """Rebalancing gives each partition well-sized files, and splits one that is too large for one task."""
         return rows.hint("rebalance", self.layout.partition_by) if self.layout.partition_by else rows
 
+    def _is_fragmented(self, held: DataFrame, partitions: Partitions | None) -> bool:
+        spare_files = _SPARE_FILES_PER_PARTITION * len(partitions or [None])
+        return len(held.inputFiles()) > spare_files + estimated_bytes(held) // _SMALL_FILE_BYTES
+
     def _require_natural_key(self, rows: DataFrame) -> None:
         require_unique(self.layout.name, rows, self.layout.natural_key)
 

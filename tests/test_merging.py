@@ -12,11 +12,12 @@ from beatbook.errors import ConstraintViolation
 from beatbook.operators import constraints
 from beatbook.operators.keys import with_dense_keys
 from beatbook.operators.merge import merge_outcomes, newest_per_key, update_where
+from beatbook.operators.sketches import split_by_keys
 from beatbook.runtime.scratch import Scratch
 from beatbook.sources.schemas import BIGINT, TEXT, schema
 from beatbook.storage.keyed import KeyedTable, Layout, rows_merged
 from beatbook.storage.ranges import ID_RANGE, IdRanges
-from tests.helpers import bag, frame, plan_of
+from tests.helpers import bag, frame, plan_of, rows_shuffled
 
 ITEMS = Layout("items", schema(key=BIGINT, code=TEXT, label=TEXT), ["code"], surrogate_key="key")
 
@@ -68,6 +69,28 @@ def test_a_merge_rewrites_only_its_range_and_leaves_a_plain_scan(spark, tmp_path
     assert bag(table.read()) == bag((number, 0 if number == 12 else number % 10) for number in range(50))
 
 
+def test_a_merge_into_a_large_table_shuffles_little_more_than_its_offers(spark, tmp_path, nothing_broadcast):
+    columns = schema(id=BIGINT, digit=BIGINT)
+    layout = Layout("digits", columns, ["id"], mandatory=["id"], partition_by=ID_RANGE, logs_changes=True)
+    table = KeyedTable(Warehouse(spark, tmp_path), layout, ranges=IdRanges(width=10_000, count=8))
+    first = table.upsert(spark.range(40_000).selectExpr("id", "id % 10 AS digit"))
+    offers = spark.range(0, 40_001, 200).selectExpr("int(id) AS id", "-1L AS digit")
+
+    assert rows_shuffled(spark, lambda: table.upsert(offers)) < 10_000
+    assert bag(table.read()) == bag((number, number % 10 if number % 200 else -1) for number in range(40_001))
+    gone, new = [(n, 0, -1) for n in range(0, 40_000, 200)], [(n, -1, 1) for n in range(0, 40_001, 200)]
+    assert bag(table.changes_since(first.number)) == bag(gone + new)
+
+
+@pytest.mark.parametrize("key_count", [0, 500, 10**12])
+def test_no_row_with_an_offered_key_is_ruled_out_whatever_the_size_of_the_filter(spark, key_count):
+    rows = spark.range(5_000).selectExpr("nullif(id DIV 2, 0) AS id", "if(id % 3 = 0, NULL, 'a') AS code")
+    keys = rows.where("nvl(id, 0) % 10 = 0")
+    possible, ruled_out = map(bag, split_by_keys(rows, keys, key_count))
+    assert possible + ruled_out == bag(rows)
+    assert bag(keys) <= possible and ruled_out
+
+
 def test_each_offer_gets_its_outcome(spark):
     columns = "id int, a string, b string, serial int"
     target = frame(spark, columns, [(1, "x", None, 5), (2, "x", None, 5), (3, "x", None, 5), (4, "ab", "c", None)])

@@ -6,11 +6,12 @@ from collections import Counter
 
 import pytest
 
-from beatbook.plans.mart import SIDE_TABLES, TABLES
-from beatbook.queries.workspace import own_mart
+from beatbook.plans.mart import SIDE_TABLES, STAR_TABLES, TABLES
+from beatbook.queries import changes, loading
+from beatbook.queries.workspace import loaded_mart, own_mart
 from beatbook.storage.tables import Table
 from tests.awkward import awkward_tables
-from tests.helpers import write_exports
+from tests.helpers import assert_matches_sql, write_exports
 
 
 @pytest.fixture
@@ -34,3 +35,12 @@ def writes(monkeypatch):
 def test_a_mart_to_change_has_every_table_written_once(spark, unseen_exports, writes):
     own_mart(spark, unseen_exports)
     assert {writes[table] for table in (*TABLES, *SIDE_TABLES)} == {1}
+
+
+def test_tables_beside_the_star_are_built_only_once_they_are_asked_for(spark, unseen_exports, writes):
+    assert_matches_sql(changes.restated_totals(spark, unseen_exports), unseen_exports, changes.RESTATED_TOTALS_SQL)
+    assert writes.keys() & {*TABLES, *SIDE_TABLES} == {"staging", *STAR_TABLES}
+
+    writes.clear()
+    assert_matches_sql(loaded_mart(spark, unseen_exports).inventory(), unseen_exports, loading.MART_FULL_LOAD_SQL)
+    assert not writes.keys() & {"staging", *STAR_TABLES}

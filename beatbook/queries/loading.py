@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from beatbook.operators.merge import CHANGED, UNCHANGED
 from beatbook.plans import facts, layouts, transforms
 from beatbook.plans.dimensions import load_dimension, load_dimensions, read_dimensions, transform_of
-from beatbook.plans.mart import Mart, load_mart, load_mart_from_catalog, update_mart
+from beatbook.plans.mart import DIMENSION_TABLES, Mart, load_mart, load_mart_from_catalog, update_mart
 from beatbook.plans.star import Star
 from beatbook.queries.layers_sql import PLAIN_STATUS, SEVERITY_SCORE, over_layers
-from beatbook.queries.workspace import consolidated_crimes, crimes_after_updates, own_mart, warehouse_at
+from beatbook.queries.workspace import consolidated_crimes, crimes_after_updates, own_mart, own_star_tables, warehouse_at
 from beatbook.sources.exports import Exports
 from beatbook.sources.schemas import EXPORT_TABLES
 from beatbook.storage.keyed import KeyedTable, Layout
@@ -219,7 +219,7 @@ PARTITION_BY_YEAR_SQL = over_layers(f"SELECT {_PARTITION_TOTALS} FROM fact_group
 
 def reload_one_year(spark: SparkSession, source_dir: str, *, year: int = 2024) -> DataFrame:
     """Reload one year of the fact after the feed of updates, leave the others alone, and total each partition."""
-    warehouse = own_mart(spark, source_dir).warehouse
+    warehouse = own_star_tables(spark, source_dir, *DIMENSION_TABLES, layouts.FACT.name)
     fact = facts.CRIME_FACT.reload_years(warehouse, crimes_after_updates(spark, source_dir), [year])
     return facts.partition_totals(fact.read()).withColumn("reloaded", F.col("year").eqNullSafe(year))
 

@@ -14,7 +14,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.plans.layouts import CONSOLIDATED, STAGING
+from beatbook.plans.layouts import CONSOLIDATED, FACT, STAGING
 from beatbook.plans.mart import STAR_TABLES, Mart
 from beatbook.plans.refresh import LAYERS
 from beatbook.plans.star import Star
@@ -74,6 +74,13 @@ def own_mart(spark: SparkSession, source_dir: str, through: str = "fact") -> Mar
     return mart
 
 
+def own_star_tables(spark: SparkSession, source_dir: str, *tables: str) -> Warehouse:
+    """A warehouse that the caller may change, with copies of some dimensions or the fact of the :func:`loaded_mart`."""
+    with _one_loader:
+        mart = loaded_mart(spark, source_dir, "fact" if FACT.name in tables else "dimensions", star_only=True)
+        return mart.warehouse.copy(fresh_path(spark, "star"), tables)
+
+
 def staged_crimes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The crimes of both systems, before any cleaning."""
     return loaded_mart(spark, source_dir, "staging").read(STAGING.name)

@@ -126,7 +126,7 @@ DIM_STATUS_LOAD_SQL = f"SELECT DISTINCT crime_status, source_system AS data_sour
 
 def dim_location_add_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Add the places that the feed of updates brings to the loaded location dimension, marked ``is_new``."""
-    warehouse = own_mart(spark, source_dir, "dimensions").warehouse
+    warehouse = own_star_tables(spark, source_dir, layouts.DIM_LOCATION.name)
     last_old_key = KeyedTable(warehouse, layouts.DIM_LOCATION).last_key()
     places = transforms.places(crimes_after_updates(spark, source_dir))
     members = load_dimension(warehouse, layouts.DIM_LOCATION, places).read()

@@ -170,12 +170,12 @@ FACT_BY_CLOSE_DATE_SQL = over_layers(f"""
 
 def fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact that counts status words, then refresh it by a merge after the feed of updates."""
-    mart, updated = own_mart(spark, source_dir, "dimensions"), crimes_after_updates(spark, source_dir)
-    facts.CRIMES_BY_STATUS_WORD.load(mart.warehouse, mart.consolidated.read())
-    load_dimensions(mart.warehouse, updated)
-    merged = facts.CRIMES_BY_STATUS_WORD.merge(mart.warehouse, updated)
+    warehouse, updated = own_star_tables(spark, source_dir, *DIMENSION_TABLES), crimes_after_updates(spark, source_dir)
+    facts.CRIMES_BY_STATUS_WORD.load(warehouse, consolidated_crimes(spark, source_dir))
+    load_dimensions(warehouse, updated)
+    merged = facts.CRIMES_BY_STATUS_WORD.merge(warehouse, updated)
     rows = merged.read_with_actions({CHANGED: "updated", UNCHANGED: "updated"})
-    return Star(rows, read_dimensions(mart.warehouse)).labelled(*_FACT_ROW, "action")
+    return Star(rows, read_dimensions(warehouse)).labelled(*_FACT_ROW, "action")
 
 
 FACT_UPSERT_SQL = over_layers(f"""

@@ -11,9 +11,10 @@ from beatbook.plans import audits, quality, stewardship
 from beatbook.plans.deliveries import merge_deliveries
 from beatbook.plans.facts import CRIME_FACT
 from beatbook.plans.layouts import CRIME_KEY
+from beatbook.plans.mart import DIMENSION_TABLES
 from beatbook.plans.widths import overlong_text
 from beatbook.queries.layers_sql import PLAIN_STATUS, over_layers
-from beatbook.queries.workspace import crimes_after_updates, loaded_mart, own_mart, staged_crimes
+from beatbook.queries.workspace import crimes_after_updates, loaded_mart, own_mart, own_star_tables, staged_crimes
 from beatbook.sources.exports import Exports
 from beatbook.sources.schemas import EXPORT_TABLES, SCHEMAS
 
@@ -73,7 +74,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The fact is loaded from those crimes only if there are none.
     """
-    warehouse = own_mart(spark, source_dir, "dimensions").warehouse
+    warehouse = own_star_tables(spark, source_dir, *DIMENSION_TABLES)
     return CRIME_FACT.load_if_sound(warehouse, crimes_after_updates(spark, source_dir))
 
 

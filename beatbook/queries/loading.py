@@ -152,9 +152,9 @@ FACT_LOAD_SQL = over_layers("FROM fact_groups")
 
 def fact_by_close_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the fact that files each crime under the day on which it was closed. Running cases are undated."""
-    mart = own_mart(spark, source_dir, "dimensions")
-    facts.CRIMES_BY_CLOSE_DATE.load(mart.warehouse, mart.consolidated.read())
-    return Star.read(mart.warehouse, layouts.CLOSURE_FACT).labelled(*_FACT_ROW)
+    warehouse = own_star_tables(spark, source_dir, *DIMENSION_TABLES)
+    facts.CRIMES_BY_CLOSE_DATE.load(warehouse, consolidated_crimes(spark, source_dir))
+    return Star.read(warehouse, layouts.CLOSURE_FACT).labelled(*_FACT_ROW)
 
 
 FACT_BY_CLOSE_DATE_SQL = over_layers(f"""

@@ -192,9 +192,9 @@ def fact_volume_flag(
     spark: SparkSession, source_dir: str, *, threshold: int = facts.DEFAULT_VOLUME_THRESHOLD
 ) -> DataFrame:
     """Load the fact that flags a day, station, type and status with more than ``threshold`` crimes."""
-    mart = own_mart(spark, source_dir, "dimensions")
-    facts.crimes_by_volume(threshold).load(mart.warehouse, mart.consolidated.read())
-    return Star.read(mart.warehouse, layouts.VOLUME_FACT).labelled("data_source", *_OTHER_LABELS, *layouts.MEASURES)
+    warehouse = own_star_tables(spark, source_dir, *DIMENSION_TABLES)
+    facts.crimes_by_volume(threshold).load(warehouse, consolidated_crimes(spark, source_dir))
+    return Star.read(warehouse, layouts.VOLUME_FACT).labelled("data_source", *_OTHER_LABELS, *layouts.MEASURES)
 
 
 FACT_VOLUME_FLAG_SQL = over_layers(f"""
@@ -207,8 +207,8 @@ FACT_VOLUME_FLAG_SQL = over_layers(f"""
 
 def partition_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact in one partition per report year, and total each partition as it is read back."""
-    mart = own_mart(spark, source_dir, "dimensions")
-    return facts.partition_totals(facts.CRIME_FACT.load(mart.warehouse, mart.consolidated.read()).read())
+    warehouse = own_star_tables(spark, source_dir, *DIMENSION_TABLES)
+    return facts.partition_totals(facts.CRIME_FACT.load(warehouse, consolidated_crimes(spark, source_dir)).read())
 
 
 _PARTITION_TOTALS = """year, count(*) AS fact_rows, sum(total_crime)::BIGINT AS total_crime,

@@ -19,6 +19,9 @@ _MAX_SALTS = 1024
 # Salts fall on tasks by chance, so it takes several for each task to get a similar number.
 _SALTS_PER_TASK = 8
 
+# A hash table cannot spill, and takes ten or twenty times the size of the compressed files that it is built from.
+_MOST_HASHED_BYTES_PER_TASK = 8 << 20
+
 
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, nullable: Collection[str] = ()
@@ -44,6 +47,7 @@ def join_lookup(
 
     No broadcast is forced. Spark broadcasts a lookup whose size is within the session's limit. A larger one is
     shuffled, and then the keys that are hot in ``rows`` are salted, so that no task gets all rows of one key.
+    Where a task's share of the lookup is small, the task hashes it, so that ``rows`` is neither sorted nor spilled.
 
     Finding the hot keys takes a pass over the key columns. Where ``rows`` is costly to compute, name a table
     with the same spread of keys as ``keys_from``.
@@ -51,13 +55,17 @@ def join_lookup(
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
     keys = (rows if keys_from is None else keys_from).select(*on)
-    is_hot = None if fits_broadcast(lookup) or fits_broadcast(keys) else hot_key_test(keys)
-    if is_hot is None:
+    if fits_broadcast(lookup) or fits_broadcast(keys):
         return join_on(rows, lookup, on, how, nullable=nullable)
+    is_hashed = estimated_bytes(lookup) <= _MOST_HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    is_hot = hot_key_test(keys)
+    if is_hot is None:
+        return join_on(rows, lookup.hint("shuffle_hash") if is_hashed else lookup, on, how, nullable=nullable)
 
     salts = min(shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK, _MAX_SALTS)
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(_spread(rows, on), F.lit(salts))).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    copies = copies.hint("shuffle_hash") if is_hashed else copies
     return join_on(salted, copies, [*on, "_salt"], how, nullable=nullable).drop("_salt")
 
 

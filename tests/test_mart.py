@@ -14,6 +14,7 @@ from beatbook.plans.deliveries import DELIVERY_AUDIT, merge_deliveries
 from beatbook.plans.mart import AUDIT_TABLE, DIMENSION_TABLES, SIDE_TABLES, TABLES
 from beatbook.plans.refresh import WIDTH_REPORT, Settings
 from beatbook.plans.staging import prcs_window
+from beatbook.plans.star import Star
 from beatbook.plans.stations import OBSERVATIONS
 from beatbook.queries import auditing, changes, cleaning, loading, reporting
 from beatbook.sources.schemas import UPDATES
@@ -239,6 +240,15 @@ def test_a_core_mart_is_the_same_with_generated_code_and_no_broadcast(
         assert_matches_sql(reports.top_stations(mart.star()), awkward_exports, reporting.REPORT_TOP_STATIONS_SQL)
 
 
+def test_the_labels_of_small_dimensions_are_not_shuffled_to_meet_a_large_one(spark, loaded):
+    star = loaded.star()
+    places = spark.range(10**7).selectExpr("id AS region_key", "string(id) AS area")
+    fact = spark.range(2 * 10**6).selectExpr("id AS fk1_region_key", "id % 3 AS fk5_crime_status_key")
+    labelled = Star(fact, {**star.dimensions, "fk1_region_key": places}).labelled("area", "crime_status")
+    shuffles = [step for step in plan_of(labelled).split("\n\n") if "Arguments: hashpartitioning" in step]
+    assert shuffles and not any("crime_status#" in step for step in shuffles)
+
+
 def test_a_date_window_is_pushed_down_to_the_scan(spark, awkward_exports):
     extract = prcs_window(Exports(spark, awkward_exports), datetime(2016, 1, 1), datetime(2016, 12, 31), "other")
     assert {(row.report_date.year, row.source_system) for row in extract.collect()} == {(2016, "other")}

@@ -66,6 +66,13 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, settings, nothing_broadcast,
     assert sum(sizes) == 30_000 and max(sizes) < 3_000
 
 
+@pytest.mark.parametrize("key", ["id", "id % 2"], ids=["even keys", "hot keys"])
+def test_rows_are_sorted_for_a_lookup_only_if_it_is_too_large_to_hash(spark, nothing_broadcast, key):
+    rows = spark.range(1000).selectExpr(f"{key} AS id")
+    assert "Sort" not in plan_of(join_lookup(rows, spark.range(1000), ["id"], "left"))
+    assert "SortMergeJoin" in plan_of(join_lookup(rows, spark.range(10**10), ["id"], "left"))
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark):
     plan = plan_of(join_lookup(spark.range(10**9), spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -29,6 +31,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_default_users: dict[tuple[SparkSession, str], int] = {}
+_defaults_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
@@ -36,6 +41,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value unless the session has its own, until the last thread has left such a block."""
+    key = (spark, name)
+    with _defaults_lock:
+        applies = key in _default_users or spark.conf.get(name, None) is None
+        if applies:
+            spark.conf.set(name, value)
+            _default_users[key] = _default_users.get(key, 0) + 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _defaults_lock:
+                _default_users[key] -= 1
+                if not _default_users[key]:
+                    del _default_users[key]
+                    spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

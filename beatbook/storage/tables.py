@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from beatbook.errors import ConcurrentWrite, SchemaMismatch, TableNotPublished
 from beatbook.functions.measures import is_selected
 from beatbook.runtime.files import FileSystem
-from beatbook.runtime.session import concurrently, local_rows
+from beatbook.runtime.session import concurrently, default_setting, local_rows
 
 _VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -32,6 +32,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Rows lie in data/<write>, or in data/<column>=<value>/write_id=<write> if the table is partitioned.
 _DATA, _WRITE = "data", "write_id"
 
+# A task's rows belong to a few partitions. With a file open for each, it need not sort and spill them before writing.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "16")
+
 Audit = Callable[[DataFrame], Mapping[str, int]]
 """A check of newly written rows. It refuses them by raising, or returns figures to publish with them."""
 
@@ -160,7 +163,8 @@ class Table:
         root, name = f"{self._files.qualified}/{_DATA}", f"w{uuid.uuid4().hex[:12]}"
         partition_by = self.partition_by or (stored and stored.partition_by)
         if partition_by:
-            rows.withColumn(_WRITE, F.lit(name)).write.parquet(root, "append", [partition_by, _WRITE])
+            with default_setting(rows.sparkSession, *_OPEN_FILES):
+                rows.withColumn(_WRITE, F.lit(name)).write.parquet(root, "append", [partition_by, _WRITE])
             written = self._files.matches(f"{root}/{partition_by}=*/{_WRITE}={name}")
         else:
             rows.write.parquet(f"{root}/{name}")

@@ -90,6 +90,17 @@ def test_only_replaced_partitions_get_new_files(spark, warehouse, pairs):
     assert len(table.unused_folders()) == 2
 
 
+def test_rows_are_not_sorted_on_their_way_into_a_few_partitions(spark, warehouse):
+    table = warehouse.table("unsorted_parts", partition_by="part")
+    table.replace(spark.range(100).selectExpr("id", "int(id % 3) AS part"))
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "unsorted_parts" in plan and ") Sort" not in plan
+    assert bag(table.read()) == bag((number, number % 3) for number in range(100))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_a_copy_starts_as_its_base_never_changes_it_and_shares_no_file(warehouse, pairs, tmp_path):
     warehouse.store("t", pairs((1, 1)))
     copy = warehouse.copy(tmp_path / "copy")

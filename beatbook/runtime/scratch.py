@@ -17,6 +17,9 @@ from beatbook.runtime.files import FileSystem, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The Parquet options for whole tables. Zstandard's fastest level gives much smaller files than Spark's default codec.
+COMPACT_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -69,14 +72,14 @@ class Scratch:
         for folder in self._folders:
             folder.remove()
 
-    def materialise(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and read them back."""
+    def materialise(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute the rows once, write them with these Parquet options, and read them back."""
         parent = application_folder(self._spark)
         folder = FileSystem(self._spark, parent).new_folder(parent, "scratch")
         self._folders.append(folder)
-        return _write_and_read(rows, f"{folder.path}/rows")
+        return _write_and_read(rows, f"{folder.path}/rows", **options)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -39,7 +39,7 @@ from beatbook.operators.merge import (
 )
 from beatbook.operators.sketches import split_by_keys
 from beatbook.runtime.files import FileSystem
-from beatbook.runtime.scratch import Scratch
+from beatbook.runtime.scratch import COMPACT_FILES, Scratch
 from beatbook.runtime.session import local_rows, together
 from beatbook.sources.schemas import INT, TEXT
 from beatbook.storage.ranges import ID_RANGE, IdRanges
@@ -265,7 +265,7 @@ class KeyedTable:
 
     def _write_log(self, name: str, old: DataFrame, new: DataFrame) -> None:
         signed = union_all([self._declared(rows).withColumn(SIGN, F.lit(sign)) for rows, sign in ((old, -1), (new, 1))])
-        signed.write.parquet(f"{self.table.path}/{_CHANGES}/{name}")
+        signed.write.options(**COMPACT_FILES).parquet(f"{self.table.path}/{_CHANGES}/{name}")
 
     def _logs_since(self, version: int) -> list[str | None]:
         """The folder of changed rows of each later write, if it has one."""

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from beatbook.errors import ConcurrentWrite, SchemaMismatch, TableNotPublished
 from beatbook.functions.measures import is_selected
 from beatbook.runtime.files import FileSystem
+from beatbook.runtime.scratch import COMPACT_FILES
 from beatbook.runtime.session import concurrently, default_setting, local_rows
 
 _VERSIONS = "_versions"
@@ -164,10 +165,11 @@ class Table:
         partition_by = self.partition_by or (stored and stored.partition_by)
         if partition_by:
             with default_setting(rows.sparkSession, *_OPEN_FILES):
-                rows.withColumn(_WRITE, F.lit(name)).write.parquet(root, "append", [partition_by, _WRITE])
+                writer = rows.withColumn(_WRITE, F.lit(name)).write.options(**COMPACT_FILES)
+                writer.parquet(root, "append", [partition_by, _WRITE])
             written = self._files.matches(f"{root}/{partition_by}=*/{_WRITE}={name}")
         else:
-            rows.write.parquet(f"{root}/{name}")
+            rows.write.options(**COMPACT_FILES).parquet(f"{root}/{name}")
             written = [f"{root}/{name}"]
 
         version = replace(stored or Version(), schema=rows.schema.jsonValue(), partition_by=partition_by)

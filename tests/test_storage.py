@@ -101,6 +101,13 @@ def test_rows_are_not_sorted_on_their_way_into_a_few_partitions(spark, warehouse
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_tables_are_stored_with_the_compact_codec(spark, warehouse, partition_by):
+    table = warehouse.table("t", partition_by=partition_by)
+    table.replace(spark.range(100).selectExpr("id", "int(id % 3) AS part"))
+    assert {path.split(".")[-2] for path in table.read().inputFiles()} == {"zstd"}
+
+
 def test_a_copy_starts_as_its_base_never_changes_it_and_shares_no_file(warehouse, pairs, tmp_path):
     warehouse.store("t", pairs((1, 1)))
     copy = warehouse.copy(tmp_path / "copy")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -184,10 +185,11 @@ def test_another_seed_draws_the_missing_values_again(loaded, mart):
 
 def test_a_fact_whose_dimensions_lack_a_member_is_not_published(loaded, mart):
     crimes = mart.read("consolidated").replace("OPEN", "a status that no dimension has", "crime_status")
+    copied = replace(loaded.warehouse.table("fact").current(), folders=mart.warehouse.table("fact").current().folders)
     with pytest.raises(ConstraintViolation, match="fact"):
         facts.CRIME_FACT.load(mart.warehouse, crimes)
     assert {row.dimension for row in facts.CRIME_FACT.load_if_sound(mart.warehouse, crimes).collect()} == {"status"}
-    assert mart.warehouse.table("fact").current() == loaded.warehouse.table("fact").current()
+    assert mart.warehouse.table("fact").current() == copied
 
 
 def test_merging_a_fact_keeps_the_keys_of_the_groups_that_remain(loaded, mart):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +74,24 @@ def join_lookup(
     return join_on(salted, hinted(copies), [*on, "_salt"], how, nullable=nullable).drop("_salt")
 
 
+def once_with_details(
+    rows: DataFrame, details: DataFrame, key: str, summary: Mapping[str, Column], keys: DataFrame
+) -> DataFrame:
+    """One of the rows of each key, with the ``summary`` of its ``details``. Each task gets a sorted range of keys.
+
+    The rows and the details share one shuffle. The ``summary`` has an aggregate for each other column of the
+    details, which must skip nulls and be applicable to its own results, as ``max`` is. Keys that are hot in ``keys``,
+    a cheap table with the keys of both sides, are reduced beforehand, so that no task gets all rows of one key.
+    """
+    aggregates = [F.first("_row", ignorenulls=True).alias("_row"), *[how.alias(name) for name, how in summary.items()]]
+    both = union_all([rows.select(key, F.struct(*rows.drop(key).columns).alias("_row")), details])
+    is_hot = None if fits_broadcast(keys) else hot_key_test(keys)
+    if is_hot is not None:
+        both = union_all([both.where(~is_hot), both.where(is_hot).groupBy(key).agg(*aggregates)])
+    gathered = both.repartitionByRange(key).groupBy(key).agg(*aggregates)
+    return gathered.where("_row IS NOT NULL").select(key, "_row.*", *summary)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -152,17 +152,18 @@ class KeyedTable:
         newer_by: Sequence[str] = (),
         drop_unmatched: bool = False,
         within: Partitions | None = None,
+        in_id_order: bool = False,
         notes: Notes | None = None,
     ) -> Version:
         """Update the rows whose natural key is in ``source`` and insert the others; see :func:`merge_outcomes`.
 
         Stored rows keep their surrogate keys, and inserted rows get greater ones. Rows that the source lacks stay,
         unless ``drop_unmatched`` is set. A source with two rows for one key is refused. Naming the partitions that
-        the source lies ``within`` saves a pass to find them.
+        the source lies ``within`` saves a pass to find them. A source ``in_id_order`` fills an empty table unshuffled.
         """
         with Scratch(self.table.spark) as scratch:
             if self.is_empty():
-                version = self._fill(source, scratch, notes)
+                version = self._fill(source, scratch, notes, in_id_order)
             else:
                 outcomes = self.outcomes(source, scratch, newer_by=newer_by, within=within, is_whole=drop_unmatched)
                 version = self.apply(scratch.materialise(outcomes), drop_unmatched=drop_unmatched, notes=notes)
@@ -250,7 +251,7 @@ class KeyedTable:
         """Store the same rows again in well-sized files, after many small inserts."""
         return self.table.replace(self.table.read().hint("rebalance"), audit=self._audit(lambda _: {"inserted": 0}))
 
-    def _fill(self, source: DataFrame, scratch: Scratch, notes: Notes | None) -> Version:
+    def _fill(self, source: DataFrame, scratch: Scratch, notes: Notes | None, in_id_order: bool = False) -> Version:
         """An upsert into a table without rows."""
         layout, stored = self.layout, self.table.current() or Version()
         if TO_REMOVE in source.columns:
@@ -260,7 +261,7 @@ class KeyedTable:
             ranges = self._ranges or IdRanges.suiting(rows, layout.natural_key[-1])
             rows, notes = rows.withColumn(ID_RANGE, ranges.of(layout.natural_key)), {**(notes or {}), ID_RANGE: ranges}
         # Rows that come with their ranges are read from a table that is partitioned alike, and need no shuffle.
-        rows = rows if self._ranges else self._clustered(rows)
+        rows = rows if self._ranges or in_id_order else self._clustered(rows)
         return self.table.replace(rows, audit=self._audit(self._require_natural_key), notes=notes)
 
     def _write_log(self, name: str, old: DataFrame, new: DataFrame) -> None:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from beatbook import Warehouse
 from beatbook.operators.constraints import dangling_keys
+from beatbook.operators.joins import once_with_details
+from beatbook.plans import staging
 from beatbook.plans.star import Star
 from beatbook.sources.exports import Exports
 from beatbook.sources.schemas import SCHEMAS
-from tests.helpers import bag, plan_of
+from beatbook.storage.tables import Table
+from tests.helpers import bag, plan_of, rows_shuffled
 
 
 def test_a_dimension_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path):
@@ -24,3 +30,33 @@ def test_a_dimension_that_is_small_only_when_compressed_is_not_broadcast(spark,
 def test_the_plan_of_a_stream_grows_no_faster_than_its_columns(spark, awkward_exports):
     arrivals = Exports(spark, awkward_exports).stream("pl_reported_crime")
     assert arrivals._jdf.queryExecution().analyzed().constraints().size() <= 4 * len(SCHEMAS["pl_reported_crime"])
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the rows that tables write."""
+    plans, write = [], Table._write
+
+    def record(table, stored, rows, *rest):
+        plans.append(plan_of(rows))
+        return write(table, stored, rows, *rest)
+
+    monkeypatch.setattr(Table, "_write", record)
+    return plans
+
+
+def test_exported_crimes_come_in_id_order_and_are_staged_unshuffled(spark, awkward_exports, tmp_path, written_plans):
+    crimes = staging.wales_crimes(Exports(spark, awkward_exports))
+    ids = [row.crime_id for row in crimes.collect()]
+    assert ids == sorted(set(ids))
+    assert staging.merge_export(Warehouse(spark, tmp_path), crimes).read().count() == len(ids)
+    assert len(written_plans) == 1 and "Exchange" not in written_plans[0]
+
+
+def test_the_copies_and_details_of_a_hot_id_are_reduced_before_their_shuffle(spark, nothing_broadcast):
+    rows = spark.range(20_000).selectExpr("least(id, 2) AS key", "least(id, 2) * 10 AS value")
+    details = spark.range(20_000).selectExpr("if(id = 0, 9L, 1L) AS key", "id AS detail")
+    keys = rows.select("key").union(details.select("key"))
+    gathered = once_with_details(rows, details, "key", {"detail": F.max("detail")}, keys)
+    assert rows_shuffled(spark, gathered.collect) < 1000
+    assert bag(gathered) == bag([(0, 0, None), (1, 10, 19_999), (2, 20, None)])

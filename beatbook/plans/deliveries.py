@@ -10,7 +10,7 @@ from beatbook.plans.layouts import STAGING
 from beatbook.plans.staging import update_outcomes
 from beatbook.plans.stations import StationHistory
 from beatbook.runtime.scratch import Scratch
-from beatbook.runtime.session import local_rows
+from beatbook.runtime.session import local_rows, tasks_sized_for
 from beatbook.sources.exports import Exports, Tables
 from beatbook.sources.schemas import BIGINT, FEED_TABLES, INT, TEXT, UPDATES, schema
 from beatbook.storage.keyed import KeyedTable
@@ -54,7 +54,7 @@ def merge_deliveries(warehouse: Warehouse, tables: Tables) -> DataFrame:
         StationHistory(warehouse).observe(updates.where(F.col("batch_no").isin(deliveries)))
 
     for batch_no in deliveries:
-        with Scratch(spark) as scratch:
+        with tasks_sized_for(spark, staging.last_key()), Scratch(spark) as scratch:
             outcomes = update_outcomes(staging, updates.where(F.col("batch_no") == batch_no), offences, scratch)
             counts = [
                 {

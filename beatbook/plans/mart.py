@@ -26,7 +26,7 @@ from beatbook.plans.stations import OBSERVATIONS, STATION_HISTORY, StationHistor
 from beatbook.plans.transforms import MEMBER_CRIMES, TRANSFORMS
 from beatbook.plans.widths import combine_summaries, overlong_text, summarise_widths
 from beatbook.runtime.scratch import Scratch
-from beatbook.runtime.session import concurrently, local_rows, together
+from beatbook.runtime.session import concurrently, local_rows, tasks_sized_for, together
 from beatbook.sources.catalog import catalog_tables
 from beatbook.sources.exports import Exports, Tables
 from beatbook.sources.schemas import BIGINT, EXPORT_TABLES, FEED_TABLES, INT, TEXT, UPDATES, schema
@@ -132,8 +132,9 @@ class Mart:
         With ``star_only``, all but the consolidated crimes, the dimensions and the fact wait for a later refresh.
         """
         self._remember_settings()
+        spark = self.warehouse.spark
         try:
-            with Scratch(self.warehouse.spark) as scratch:
+            with tasks_sized_for(spark, self.staging.last_key()), Scratch(spark) as scratch:
                 refresh = Refresh(self.warehouse, self.settings, scratch, STAR_TABLES if star_only else None)
                 return [table for layer in LAYERS[1 : LAYERS.index(through) + 1] for table in refresh.run(layer)]
         finally:
@@ -210,18 +211,21 @@ class Mart:
         return [STAGING.name]
 
     def _stage_exports(self, tables: Tables, notes: Notes, as_of: datetime | None) -> None:
-        together(
-            self.warehouse.spark,
-            lambda: merge_export(self.warehouse, exported_crimes(tables), as_of, notes),
-            lambda: StationHistory(self.warehouse).enlist(tables, notes),
-        )
+        exported = tables["pl_reported_crime"].select().union(tables["wales_crime_register"].select()).count()
+        with tasks_sized_for(self.warehouse.spark, max(exported, self.staging.last_key())):
+            together(
+                self.warehouse.spark,
+                lambda: merge_export(self.warehouse, exported_crimes(tables), as_of, notes),
+                lambda: StationHistory(self.warehouse).enlist(tables, notes),
+            )
 
     def _stage_updates(self, tables: Tables, notes: Notes) -> None:
-        together(
-            self.warehouse.spark,
-            lambda: merge_updates(self.warehouse, tables, notes),
-            lambda: StationHistory(self.warehouse).observe(tables[UPDATES], notes),
-        )
+        with tasks_sized_for(self.warehouse.spark, self.staging.last_key()):
+            together(
+                self.warehouse.spark,
+                lambda: merge_updates(self.warehouse, tables, notes),
+                lambda: StationHistory(self.warehouse).observe(tables[UPDATES], notes),
+            )
 
     def _derive(self, table: str) -> DataFrame:
         if table in quality.ROUTES:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -31,6 +31,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task sorts or groups this many rows in memory. Compressed, they take the bytes of these settings, roughly.
+_ROWS_PER_TASK = 500_000
+_TASK_BYTES = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+_INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _default_users: dict[tuple[SparkSession, str], int] = {}
 _defaults_lock = threading.Lock()
 
@@ -61,9 +66,23 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
                     spark.conf.unset(name)
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Let the jobs of this block take more tasks for more rows, and not larger ones, which would spill.
+
+    A setting that the session has made itself stays as it is.
+    """
+    with ExitStack() as stack:
+        if rows > _ROWS_PER_TASK:
+            tasks = max(shuffle_partitions(spark), rows // _ROWS_PER_TASK)
+            for name, value in {**_TASK_BYTES, _INITIAL_TASKS: str(tasks)}.items():
+                stack.enter_context(default_setting(spark, name, value))
+        yield
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_INITIAL_TASKS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:

@@ -10,6 +10,7 @@ from beatbook.operators.constraints import dangling_keys
 from beatbook.operators.joins import once_with_details
 from beatbook.plans import staging
 from beatbook.plans.star import Star
+from beatbook.runtime.session import shuffle_partitions, tasks_sized_for
 from beatbook.sources.exports import Exports
 from beatbook.sources.schemas import SCHEMAS
 from beatbook.storage.tables import Table
@@ -60,3 +61,11 @@ def test_the_copies_and_details_of_a_hot_id_are_reduced_before_their_shuffle(spa
     gathered = once_with_details(rows, details, "key", {"detail": F.max("detail")}, keys)
     assert rows_shuffled(spark, gathered.collect) < 1000
     assert bag(gathered) == bag([(0, 0, None), (1, 10, 19_999), (2, 20, None)])
+
+
+def test_shuffles_take_more_tasks_for_more_rows(spark):
+    usual = shuffle_partitions(spark)
+    for rows, tasks in ((1000, usual), (10**8, 200), (10**9, 2000)):
+        with tasks_sized_for(spark, rows):
+            assert f", {tasks}), ENSURE_REQUIREMENTS" in plan_of(spark.range(rows).groupBy(F.col("id") % 7).count())
+    assert shuffle_partitions(spark) == usual

@@ -43,7 +43,7 @@ from beatbook.runtime.scratch import COMPACT_FILES, Scratch
 from beatbook.runtime.session import local_rows, together
 from beatbook.sources.schemas import INT, TEXT
 from beatbook.storage.ranges import ID_RANGE, IdRanges
-from beatbook.storage.tables import Audit, Notes, Partitions, Version, Warehouse, fit_to
+from beatbook.storage.tables import MOST_OPEN_FILES, Audit, Notes, Partitions, Version, Warehouse, fit_to
 
 log = logging.getLogger(__name__)
 
@@ -242,9 +242,13 @@ class KeyedTable:
         return self._append(rows, lambda written: self._require_natural_key(written.union(stored)), notes)
 
     def reload(self, rows: DataFrame, *, partitions: Partitions | None = None, notes: Notes | None = None) -> Version:
-        """Replace the whole table, or only the named partitions, by rows that are grouped by the natural key."""
+        """Replace the whole table, or only the named partitions, by rows that are grouped by the natural key.
+
+        A large table's tasks hold enough rows to fill a file in each of a few partitions, so they are not shuffled.
+        """
         with Scratch(self.table.spark) as scratch:
-            keyed = self._clustered(fit_to(self._with_keys(rows, scratch), self.layout.schema))
+            keyed = fit_to(self._with_keys(rows, scratch), self.layout.schema)
+            keyed = keyed if self._fills_files(keyed) else self._clustered(keyed)
             return self.table.replace_partitions(keyed, partitions, audit=self._audit(), notes=notes)
 
     def rewrite(self) -> Version:
@@ -314,6 +318,12 @@ class KeyedTable:
         """Rebalancing gives each partition well-sized files, and splits one that is too large for one task."""
         return rows.hint("rebalance", self.layout.partition_by) if self.layout.partition_by else rows
 
+    def _fills_files(self, rows: DataFrame) -> bool:
+        """Whether these stored rows are many, and a task can keep a file open for each of their partitions."""
+        if not self.layout.partition_by or fits_broadcast(rows):
+            return False
+        return rows.select(self.layout.partition_by).distinct().count() < MOST_OPEN_FILES
+
     def _is_fragmented(self, held: DataFrame, partitions: Partitions | None) -> bool:
         spare_files = _SPARE_FILES_PER_PARTITION * len(partitions or [None])
         return len(held.inputFiles()) > spare_files + estimated_bytes(held) // _SMALL_FILE_BYTES

@@ -34,7 +34,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DATA, _WRITE = "data", "write_id"
 
 # A task's rows belong to a few partitions. With a file open for each, it need not sort and spill them before writing.
-_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "16")
+MOST_OPEN_FILES = 32
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", str(MOST_OPEN_FILES))
 
 Audit = Callable[[DataFrame], Mapping[str, int]]
 """A check of newly written rows. It refuses them by raising, or returns figures to publish with them."""

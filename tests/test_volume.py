@@ -12,7 +12,8 @@ from beatbook.plans import staging
 from beatbook.plans.star import Star
 from beatbook.runtime.session import shuffle_partitions, tasks_sized_for
 from beatbook.sources.exports import Exports
-from beatbook.sources.schemas import SCHEMAS
+from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, schema
+from beatbook.storage.keyed import KeyedTable, Layout
 from beatbook.storage.tables import Table
 from tests.helpers import bag, plan_of, rows_shuffled
 
@@ -69,3 +70,15 @@ def test_shuffles_take_more_tasks_for_more_rows(spark):
         with tasks_sized_for(spark, rows):
             assert f", {tasks}), ENSURE_REQUIREMENTS" in plan_of(spark.range(rows).groupBy(F.col("id") % 7).count())
     assert shuffle_partitions(spark) == usual
+
+
+@pytest.mark.parametrize(("years", "is_shuffled"), [(3, False), (40, True)])
+def test_a_large_table_is_shuffled_only_for_many_partitions(
+    spark, tmp_path, nothing_broadcast, written_plans, years, is_shuffled
+):
+    layout = Layout("dated", schema(key=BIGINT, id=BIGINT, year=INT), ["id"], "key", partition_by="year")
+    table = KeyedTable(Warehouse(spark, tmp_path), layout)
+    rows = spark.range(80, numPartitions=2).selectExpr("id", f"int(id % {years}) AS year")
+    table.reload(rows)
+    assert ("Exchange" in written_plans[0]) == is_shuffled
+    assert bag(table.read().drop("key")) == bag(rows)

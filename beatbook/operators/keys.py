@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.literals import array_literal
 from beatbook.runtime.scratch import COMPACT_FILES, Scratch
+from beatbook.runtime.session import default_setting
 
 # monotonically_increasing_id() holds the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -21,8 +24,24 @@ def with_dense_keys(rows: DataFrame, key: str, scratch: Scratch, after: int = 0)
     are stored in between, so that a task that runs again cannot put counts and rows out of step.
     """
     placed = scratch.materialise(rows.withColumn(key, F.monotonically_increasing_id()), **COMPACT_FILES)
+    return _numbered(placed, key, after)
+
+
+@contextmanager
+def scan_with_dense_keys(rows: DataFrame, key: str, after: int = 0) -> Iterator[DataFrame]:
+    """:func:`with_dense_keys` without the copy, for rows that come from stored files through no shuffle.
+
+    Such rows fall into the same partitions whenever they are read, as long as the files are split alike. Inside
+    this block they are, even if executors come or go.
+    """
+    spark = rows.sparkSession
+    with default_setting(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
+        yield _numbered(rows.withColumn(key, F.monotonically_increasing_id()), key, after, is_copy=False)
+
+
+def _numbered(placed: DataFrame, key: str, after: int, is_copy: bool = True) -> DataFrame:
     partition, place = F.shiftright(key, _PLACE_BITS).cast("int"), F.col(key) % (1 << _PLACE_BITS)
-    if len(placed.inputFiles()) <= 1:
+    if is_copy and len(placed.inputFiles()) <= 1:
         return placed.withColumn(key, place + (after + 1))
     sizes = dict(placed.groupBy(partition).count().collect())
     first_keys = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)

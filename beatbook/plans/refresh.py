@@ -129,7 +129,7 @@ class Refresh:
     def _consolidate(self, since: int, notes: Notes) -> None:
         ranges = self._changed_ranges(self._staging, since)
         offers = quality.offers(self._staging.merged_since(since, ranges), self._settings.seed)
-        self._ranged(CONSOLIDATED).upsert(offers, within=ranges, notes=notes)
+        self._ranged(CONSOLIDATED).upsert(offers, within=ranges, is_scan=True, notes=notes)
 
     def _transform(self, table: str, since: int, notes: Notes) -> None:
         ranges = self._changed_ranges(self._crimes, since)

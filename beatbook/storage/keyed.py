@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from beatbook.errors import BeatbookError
 from beatbook.operators.constraints import require_sound_keys, require_unique
 from beatbook.operators.joins import estimated_bytes, fits_broadcast, join_on, union_all
-from beatbook.operators.keys import with_dense_keys
+from beatbook.operators.keys import scan_with_dense_keys, with_dense_keys
 from beatbook.operators.merge import (
     ACTION,
     CHANGED,
@@ -153,6 +154,7 @@ class KeyedTable:
         drop_unmatched: bool = False,
         within: Partitions | None = None,
         in_id_order: bool = False,
+        is_scan: bool = False,
         notes: Notes | None = None,
     ) -> Version:
         """Update the rows whose natural key is in ``source`` and insert the others; see :func:`merge_outcomes`.
@@ -160,10 +162,11 @@ class KeyedTable:
         Stored rows keep their surrogate keys, and inserted rows get greater ones. Rows that the source lacks stay,
         unless ``drop_unmatched`` is set. A source with two rows for one key is refused. Naming the partitions that
         the source lies ``within`` saves a pass to find them. A source ``in_id_order`` fills an empty table unshuffled.
+        One that ``is_scan`` of stored files, through no shuffle, is not copied first to be given its keys.
         """
         with Scratch(self.table.spark) as scratch:
             if self.is_empty():
-                version = self._fill(source, scratch, notes, in_id_order)
+                version = self._fill(source, scratch, notes, in_id_order, is_scan)
             else:
                 outcomes = self.outcomes(source, scratch, newer_by=newer_by, within=within, is_whole=drop_unmatched)
                 version = self.apply(scratch.materialise(outcomes), drop_unmatched=drop_unmatched, notes=notes)
@@ -255,12 +258,22 @@ class KeyedTable:
         """Store the same rows again in well-sized files, after many small inserts."""
         return self.table.replace(self.table.read().hint("rebalance"), audit=self._audit(lambda _: {"inserted": 0}))
 
-    def _fill(self, source: DataFrame, scratch: Scratch, notes: Notes | None, in_id_order: bool = False) -> Version:
+    def _fill(
+        self, source: DataFrame, scratch: Scratch, notes: Notes | None, in_id_order: bool = False, is_scan: bool = False
+    ) -> Version:
         """An upsert into a table without rows."""
-        layout, stored = self.layout, self.table.current() or Version()
         if TO_REMOVE in source.columns:
             source = source.where(~F.col(TO_REMOVE)).drop(TO_REMOVE)
-        rows = self._stamped(self._with_keys(source, scratch).withColumn(ACTION, F.lit(INSERTED)), stored)
+        if is_scan and self.layout.surrogate_key:
+            keying = scan_with_dense_keys(source, self.layout.surrogate_key, self.last_key())
+        else:
+            keying = nullcontext(self._with_keys(source, scratch))
+        with keying as keyed:
+            return self._store_first(keyed, notes, in_id_order)
+
+    def _store_first(self, keyed: DataFrame, notes: Notes | None, in_id_order: bool) -> Version:
+        layout, stored = self.layout, self.table.current() or Version()
+        rows = self._stamped(keyed.withColumn(ACTION, F.lit(INSERTED)), stored)
         if layout.partition_by == ID_RANGE:
             ranges = self._ranges or IdRanges.suiting(rows, layout.natural_key[-1])
             rows, notes = rows.withColumn(ID_RANGE, ranges.of(layout.natural_key)), {**(notes or {}), ID_RANGE: ranges}

@@ -10,6 +10,7 @@ from beatbook.operators.constraints import dangling_keys
 from beatbook.operators.joins import once_with_details
 from beatbook.plans import staging
 from beatbook.plans.star import Star
+from beatbook.runtime.scratch import Scratch
 from beatbook.runtime.session import shuffle_partitions, tasks_sized_for
 from beatbook.sources.exports import Exports
 from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, schema
@@ -82,3 +83,14 @@ def test_a_large_table_is_shuffled_only_for_many_partitions(
     table.reload(rows)
     assert ("Exchange" in written_plans[0]) == is_shuffled
     assert bag(table.read().drop("key")) == bag(rows)
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_scanned_rows_get_keys_without_gaps_and_without_a_copy(spark, tmp_path, monkeypatch, settings, files):
+    path = str(tmp_path / "source")
+    spark.range(9000, numPartitions=files).write.option("parquet.block.size", 4096).parquet(path)
+    table = KeyedTable(Warehouse(spark, tmp_path), Layout("numbered", schema(key=BIGINT, id=BIGINT), ["id"], "key"))
+    monkeypatch.delattr(Scratch, "materialise")
+    with settings({"spark.sql.files.maxPartitionBytes": "8k"}):
+        table.upsert(spark.read.parquet(path).where("id >= 3000 AND id % 3 = 0"), is_scan=True)
+    assert sorted(row.key for row in table.read().collect()) == list(range(1, 2001))

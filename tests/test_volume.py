@@ -10,13 +10,15 @@ from beatbook.operators.constraints import dangling_keys
 from beatbook.operators.joins import once_with_details
 from beatbook.plans import staging
 from beatbook.plans.star import Star
+from beatbook.queries import changes
 from beatbook.runtime.scratch import Scratch
 from beatbook.runtime.session import shuffle_partitions, tasks_sized_for
 from beatbook.sources.exports import Exports
 from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, schema
 from beatbook.storage.keyed import KeyedTable, Layout
 from beatbook.storage.tables import Table
-from tests.helpers import bag, plan_of, rows_shuffled
+from tests.awkward import awkward_tables
+from tests.helpers import assert_matches_sql, bag, plan_of, rows_shuffled, write_exports
 
 
 def test_a_dimension_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path):
@@ -94,3 +96,9 @@ def test_scanned_rows_get_keys_without_gaps_and_without_a_copy(spark, tmp_path,
     with settings({"spark.sql.files.maxPartitionBytes": "8k"}):
         table.upsert(spark.read.parquet(path).where("id >= 3000 AND id % 3 = 0"), is_scan=True)
     assert sorted(row.key for row in table.read().collect()) == list(range(1, 2001))
+
+
+def test_a_report_on_the_updated_crimes_alone_copies_no_table(spark, tmp_path, monkeypatch):
+    exports = write_exports(tmp_path, awkward_tables())
+    monkeypatch.delattr(Table, "copy")
+    assert_matches_sql(changes.station_as_of_report(spark, exports), exports, changes.STATION_AS_OF_REPORT_SQL)

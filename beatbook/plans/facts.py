@@ -15,6 +15,7 @@ from beatbook.operators.merge import SIGN, TO_REMOVE, possible_matches
 from beatbook.plans.dimensions import (
     Members,
     crimes_without_members,
+    digest_columns,
     load_dimensions,
     read_dimensions,
     resolve_dimension_keys,
@@ -69,8 +70,11 @@ class Fact:
             **self.measures(),
             "crime_severity": F.max(severity_score("severity_level")),
         }
-        groups = resolve_dimension_keys(crimes, members, self.date_role).groupBy(*self.layout.natural_key, "year", *by)
-        return groups.agg(*[value.alias(name) for name, value in measures.items()])
+        resolved = resolve_dimension_keys(crimes, members, self.date_role)
+        # A digest splits no group. Naming the last one lets Spark group the crimes where that join left them.
+        placed_by = digest_columns(resolved)[-1:]
+        groups = resolved.groupBy(*self.layout.natural_key, "year", *by, *placed_by)
+        return groups.agg(*[value.alias(name) for name, value in measures.items()]).drop(*placed_by)
 
     def of_years(self, crimes: DataFrame, years: Years) -> DataFrame:
         """The crimes that this fact files under these years."""

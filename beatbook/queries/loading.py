@@ -15,6 +15,7 @@ from beatbook.plans.mart import DIMENSION_TABLES, Mart, load_mart, load_mart_fro
 from beatbook.plans.star import Star
 from beatbook.queries.layers_sql import PLAIN_STATUS, SEVERITY_SCORE, over_layers
 from beatbook.queries.workspace import consolidated_crimes, crimes_after_updates, own_mart, own_star_tables, warehouse_at
+from beatbook.runtime.session import tasks_sized_for
 from beatbook.sources.exports import Exports
 from beatbook.sources.schemas import EXPORT_TABLES
 from beatbook.storage.keyed import KeyedTable, Layout
@@ -142,8 +143,9 @@ DIM_LOCATION_ADD_MEMBERS_SQL = over_layers("""
 def fact_load(spark: SparkSession, source_dir: str, *, into: str | None = None) -> DataFrame:
     """Load the five dimensions and then the fact, and show each fact row with the labels that its keys lead to."""
     crimes, warehouse = consolidated_crimes(spark, source_dir), warehouse_at(spark, into)
-    load_dimensions(warehouse, crimes)
-    facts.CRIME_FACT.load(warehouse, crimes)
+    with tasks_sized_for(spark, crimes.count()):
+        load_dimensions(warehouse, crimes)
+        facts.CRIME_FACT.load(warehouse, crimes)
     return Star.read(warehouse).labelled(*_FACT_ROW)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from beatbook import Warehouse
 from beatbook.operators.constraints import dangling_keys
 from beatbook.operators.joins import once_with_details
-from beatbook.plans import staging
+from beatbook.plans import dimensions, staging
+from beatbook.plans.layouts import CONSOLIDATED
 from beatbook.plans.star import Star
 from beatbook.queries import changes
 from beatbook.runtime.scratch import Scratch
@@ -16,9 +17,9 @@ from beatbook.runtime.session import shuffle_partitions, tasks_sized_for
 from beatbook.sources.exports import Exports
 from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, schema
 from beatbook.storage.keyed import KeyedTable, Layout
-from beatbook.storage.tables import Table
+from beatbook.storage.tables import Table, fit_to
 from tests.awkward import awkward_tables
-from tests.helpers import assert_matches_sql, bag, plan_of, rows_shuffled, write_exports
+from tests.helpers import assert_matches_sql, bag, frame, plan_of, rows_shuffled, write_exports
 
 
 def test_a_dimension_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path):
@@ -102,3 +103,20 @@ def test_a_report_on_the_updated_crimes_alone_copies_no_table(spark, tmp_path, m
     exports = write_exports(tmp_path, awkward_tables())
     monkeypatch.delattr(Table, "copy")
     assert_matches_sql(changes.station_as_of_report(spark, exports), exports, changes.STATION_AS_OF_REPORT_SQL)
+
+
+@pytest.mark.parametrize("digests_collide", [False, True])
+def test_the_text_of_a_large_dimension_is_shuffled_only_if_digests_collide(
+    spark, monkeypatch, nothing_broadcast, digests_collide
+):
+    if digests_collide:
+        monkeypatch.setattr(dimensions, "_digest", lambda _: F.length("data_source"))
+    places = [(1, "a", None), (2, None, "a"), (3, None, None), (4, "b", "b")]
+    members = frame(spark, "region_key bigint, area string, city string", places[:3])
+    members = members.selectExpr("*", "'PRCS' AS data_source", "bigint(NULL) AS region_id", "string(NULL) region_name")
+    crimes = frame(spark, "crime_id bigint, crime_location string, station_name string", places)
+    crimes = fit_to(crimes.withColumn("source_system", F.lit("PRCS")), CONSOLIDATED.schema)
+    keys = dimensions.resolve_dimension_keys(crimes, {"fk1_region_key": members}).select("crime_id", "fk1_region_key")
+    shuffles = [step for step in plan_of(keys).split("\n\n") if "Arguments: hashpartitioning" in step]
+    assert any("area#" in step for step in shuffles) == digests_collide
+    assert bag(keys) == bag([(1, 1), (2, 2), (3, 3), (4, None)])

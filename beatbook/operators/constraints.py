@@ -69,7 +69,16 @@ def refuse(table: str, problem: str, violations: DataFrame) -> None:
 
 
 def require_unique(table: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise :class:`ConstraintViolation` if two rows share a key. Nulls count as equal."""
+    """Raise :class:`ConstraintViolation` if two rows share a key. Nulls count as equal.
+
+    Where the key ends in an id, ids are first counted as the bits of 64-bit words, so that runs shuffle few rows.
+    """
+    *others, last = key
+    if dict(rows.dtypes).get(last) == "bigint":
+        words = rows.groupBy(*others, F.shiftright(last, 6))
+        different = f"coalesce(bit_count(bit_or(shiftleft(1L, int(`{last}` & 63)))), 1)"
+        if not words.agg(F.expr(f"count(*) > {different} AS _repeats")).where("_repeats").count():
+            return
     refuse(table, "a key is repeated", rows.groupBy(*key).count().where("count > 1"))
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook import Warehouse
-from beatbook.operators.constraints import dangling_keys
+from beatbook.errors import ConstraintViolation
+from beatbook.operators.constraints import dangling_keys, require_unique
 from beatbook.operators.joins import once_with_details
 from beatbook.plans import dimensions, staging
 from beatbook.plans.layouts import CONSOLIDATED
@@ -120,3 +121,11 @@ def test_the_text_of_a_large_dimension_is_shuffled_only_if_digests_collide(
     shuffles = [step for step in plan_of(keys).split("\n\n") if "Arguments: hashpartitioning" in step]
     assert any("area#" in step for step in shuffles) == digests_collide
     assert bag(keys) == bag([(1, 1), (2, 2), (3, 3), (4, None)])
+
+
+@pytest.mark.parametrize("repeated", [-1, 63, -(2**63), None])
+def test_runs_of_ids_are_checked_for_repeats_without_shuffling_each(spark, repeated):
+    ids = spark.range(-10_000, 10_000).union(frame(spark, "id bigint", [(None,), (-(2**63),), (2**63 - 1,)]))
+    assert rows_shuffled(spark, lambda: require_unique("ids", ids, ["id"])) < 1000
+    with pytest.raises(ConstraintViolation, match=f"repeated.*{repeated}"):
+        require_unique("ids", ids.union(frame(spark, "id bigint", [(repeated,)])), ["id"])

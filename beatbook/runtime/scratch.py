@@ -18,7 +18,8 @@ from beatbook.runtime.files import FileSystem, OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The Parquet options for whole tables. Zstandard's fastest level gives much smaller files than Spark's default codec.
-COMPACT_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# The format's second version stores numbers as differences, so that ids and keys in order take almost no room.
+COMPACT_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatbook import Warehouse
 from beatbook.errors import ConstraintViolation
 from beatbook.operators.constraints import dangling_keys, require_unique
-from beatbook.operators.joins import once_with_details
+from beatbook.operators.joins import estimated_bytes, once_with_details
 from beatbook.plans import dimensions, staging
 from beatbook.plans.layouts import CONSOLIDATED
 from beatbook.plans.star import Star
@@ -129,3 +129,7 @@ def test_runs_of_ids_are_checked_for_repeats_without_shuffling_each(spark, repea
     assert rows_shuffled(spark, lambda: require_unique("ids", ids, ["id"])) < 1000
     with pytest.raises(ConstraintViolation, match=f"repeated.*{repeated}"):
         require_unique("ids", ids.union(frame(spark, "id bigint", [(repeated,)])), ["id"])
+
+
+def test_ids_in_order_take_almost_no_room(spark, tmp_path):
+    assert estimated_bytes(Warehouse(spark, tmp_path).store("ids", spark.range(200_000, numPartitions=1))) < 20_000

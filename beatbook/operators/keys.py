@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.literals import array_literal
-from beatbook.runtime.scratch import COMPACT_FILES, Scratch
+from beatbook.runtime.scratch import Scratch
 from beatbook.runtime.session import default_setting
 
 # monotonically_increasing_id() holds the row's place within its partition in this many low bits.
@@ -23,7 +23,7 @@ def with_dense_keys(rows: DataFrame, key: str, scratch: Scratch, after: int = 0)
     Each partition numbers its own rows, and the sizes of the partitions before it give its offset. The rows
     are stored in between, so that a task that runs again cannot put counts and rows out of step.
     """
-    placed = scratch.materialise(rows.withColumn(key, F.monotonically_increasing_id()), **COMPACT_FILES)
+    placed = scratch.store(rows.withColumn(key, F.monotonically_increasing_id()))
     return _numbered(placed, key, after)
 
 

@@ -73,6 +73,10 @@ class Scratch:
         for folder in self._folders:
             folder.remove()
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:meth:`materialise` in compact files, for rows that are many or wide."""
+        return self.materialise(rows, **COMPACT_FILES)
+
     def materialise(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute the rows once, write them with these Parquet options, and read them back."""
         parent = application_folder(self._spark)

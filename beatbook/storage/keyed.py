@@ -169,7 +169,7 @@ class KeyedTable:
                 version = self._fill(source, scratch, notes, in_id_order, is_scan)
             else:
                 outcomes = self.outcomes(source, scratch, newer_by=newer_by, within=within, is_whole=drop_unmatched)
-                version = self.apply(scratch.materialise(outcomes), drop_unmatched=drop_unmatched, notes=notes)
+                version = self.apply(scratch.store(outcomes), drop_unmatched=drop_unmatched, notes=notes)
         log.info("Merged %d rows into %s", rows_merged(version), self.layout.name)
         return version
 
@@ -193,7 +193,7 @@ class KeyedTable:
         finds_ranges = has_rows and within is None and layout.partition_by == ID_RANGE
         rules_out = has_rows and not is_whole and not fits_broadcast(target)
         if finds_ranges or rules_out:
-            source = scratch.materialise(source)
+            source = scratch.store(source)
         if finds_ranges:
             target = self.read({value for (value,) in self._placed(source).select(ID_RANGE).distinct().collect()})
         if rules_out:

@@ -16,7 +16,7 @@ from beatbook.queries import changes
 from beatbook.runtime.scratch import Scratch
 from beatbook.runtime.session import shuffle_partitions, tasks_sized_for
 from beatbook.sources.exports import Exports
-from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, schema
+from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, UPDATES, schema
 from beatbook.storage.keyed import KeyedTable, Layout
 from beatbook.storage.tables import Table, fit_to
 from tests.awkward import awkward_tables
@@ -133,3 +133,13 @@ def test_runs_of_ids_are_checked_for_repeats_without_shuffling_each(spark, repea
 
 def test_ids_in_order_take_almost_no_room(spark, tmp_path):
     assert estimated_bytes(Warehouse(spark, tmp_path).store("ids", spark.range(200_000, numPartitions=1))) < 20_000
+
+
+def test_prcs_updates_are_not_shuffled_to_the_wales_offences(spark, nothing_broadcast):
+    ids = spark.range(5000).selectExpr("id * 3 AS crime_id")
+    updates = fit_to(ids.selectExpr("*", "if(crime_id = 0, 'WALES', 'PRCS') AS source_system"), SCHEMAS[UPDATES])
+    offences = frame(spark, "crime_id bigint, offence_type string", [(0, "Murder"), (3, "Murder")])
+    graded = staging.updated_crimes(updates, offences)
+    assert rows_shuffled(spark, graded.collect) < 6000
+    severity = {row.crime_id: row.crime_severity for row in graded.collect()}
+    assert len(severity) == 5000 and severity[0] != severity[3] == severity[6]

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import epoch_micros, micros
-from beatbook.operators.joins import join_lookup
+from beatbook.operators.joins import fits_broadcast, join_lookup
+from beatbook.operators.merge import possible_matches
 from beatbook.runtime.scratch import materialise
 
 # A bucket is this many times as long as the time looked across. Only rows near its edge are copied next door.
@@ -53,18 +54,23 @@ def with_nearest(
 
     Adds the ``candidate_id`` of the nearest, the smallest if several tie, and ``micros_apart``, which is
     positive if the event is the later one. Nulls match nothing.
+
+    Of large tables, only the rows that may have a partner in their bucket of time are shuffled.
     """
     span, time = micros(within), F.col("_time")
     width = span * _BUCKET_SPANS
     events, candidates = (
         rows.dropna(subset=[*key, at]).withColumn("_time", epoch_micros(F.col(at))) for rows in (events, candidates)
     )
-    offers = (
-        candidates.groupBy(*key, "_time")
-        .agg(F.min(candidate_id).alias(candidate_id))
-        .withColumn("_bucket", F.explode(F.sequence(_bucket(time - span, width), _bucket(time + span, width))))
-    )
-    questions = events.select(*key, "_time").distinct().withColumn("_bucket", _bucket(time, width))
+    own = _bucket(time, width).alias("_bucket")
+    in_reach = F.explode(F.sequence(_bucket(time - span, width), _bucket(time + span, width))).alias("_bucket")
+    if not fits_broadcast(candidates):
+        wanted = possible_matches(candidates.select(*key, "_time", candidate_id, in_reach), events.select(*key, own))
+        candidates = materialise(wanted.drop("_bucket"))
+        served = possible_matches(events.select("*", own), candidates.select(*key, in_reach))
+        events = materialise(served.drop("_bucket"))
+    offers = candidates.groupBy(*key, "_time").agg(F.min(candidate_id).alias(candidate_id)).select("*", in_reach)
+    questions = events.select(*key, "_time").distinct().select("*", own)
 
     # Each direction is a frame that only grows, which Spark evaluates in linear time.
     offer = F.when(F.isnotnull(candidate_id), F.struct("_time", candidate_id))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from beatbook import Warehouse
 from beatbook.errors import ConstraintViolation
 from beatbook.operators.constraints import dangling_keys, require_unique
 from beatbook.operators.joins import estimated_bytes, once_with_details
+from beatbook.operators.temporal import with_nearest
 from beatbook.plans import dimensions, staging
 from beatbook.plans.layouts import CONSOLIDATED
 from beatbook.plans.star import Star
@@ -143,3 +146,20 @@ def test_prcs_updates_are_not_shuffled_to_the_wales_offences(spark, nothing_broa
     assert rows_shuffled(spark, graded.collect) < 6000
     severity = {row.crime_id: row.crime_severity for row in graded.collect()}
     assert len(severity) == 5000 and severity[0] != severity[3] == severity[6]
+
+
+def test_events_and_candidates_without_a_partner_are_not_shuffled(spark, settings):
+    def at(minutes: str):
+        return F.expr(f"TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, int({minutes})) AS at")
+
+    ids, found = spark.range(40_000, numPartitions=1), []
+    events = ids.select(F.expr("id AS place"), at("id"))
+    candidates = ids.select(F.expr("id AS place"), F.expr("id AS other"), at("id + if(id % 397 = 0, 60, 10000)"))
+
+    def match():
+        nearest = with_nearest(events, candidates, ["place"], "at", "other", timedelta(hours=1))
+        found.extend(row.other for row in nearest.collect())
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert rows_shuffled(spark, match) < 20_000
+    assert sorted(found) == list(range(0, 40_000, 397))

@@ -237,7 +237,7 @@ class KeyedTable:
         new, stored = candidates.distinct(), self.table.current() or Version()
         if stored.folders:
             new = absent_rows(self.table.read(stored), new, self.layout.natural_key, nullable=self.layout.nullable_key)
-        return self._append(new, self._require_natural_key, notes)
+        return self._append(new, self._require_different_members, notes)
 
     def insert(self, rows: DataFrame, *, notes: Notes | None = None) -> Version:
         """Append rows, with null in the declared columns that they lack. A key that is stored already is refused."""
@@ -344,6 +344,12 @@ class KeyedTable:
     def _require_natural_key(self, rows: DataFrame) -> None:
         require_unique(self.layout.name, rows, self.layout.natural_key)
 
+    def _require_different_members(self, rows: DataFrame) -> None:
+        """Keys whose digests differ are different, so their text is shuffled only if a digest is repeated."""
+        digest = F.xxhash64(*[part for name in self.layout.natural_key for part in (F.col(name), F.isnull(name))])
+        if rows.groupBy(digest).count().where("count > 1").count():
+            self._require_natural_key(rows)
+
     def _audit(self, *checks: Check) -> Audit:
         """The check of the declared keys, run side by side with these further ones and the table's own."""
         layout, last_key = self.layout, self.last_key()

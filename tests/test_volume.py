@@ -19,7 +19,7 @@ from beatbook.queries import changes
 from beatbook.runtime.scratch import Scratch
 from beatbook.runtime.session import shuffle_partitions, tasks_sized_for
 from beatbook.sources.exports import Exports
-from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, UPDATES, schema
+from beatbook.sources.schemas import BIGINT, INT, SCHEMAS, TEXT, UPDATES, schema
 from beatbook.storage.keyed import KeyedTable, Layout
 from beatbook.storage.tables import Table, fit_to
 from tests.awkward import awkward_tables
@@ -163,3 +163,13 @@ def test_events_and_candidates_without_a_partner_are_not_shuffled(spark, setting
     with settings({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert rows_shuffled(spark, match) < 20_000
     assert sorted(found) == list(range(0, 40_000, 397))
+
+
+def test_the_text_of_new_members_is_compared_only_if_a_digest_is_repeated(spark, tmp_path, monkeypatch):
+    table = KeyedTable(Warehouse(spark, tmp_path), Layout("members", schema(code=TEXT, label=TEXT), ["code"]))
+    with pytest.raises(ConstraintViolation, match="repeated.*'a'"):
+        table.insert_absent(frame(spark, "code string, label string", [("a", "one"), ("a", "two")]))
+    monkeypatch.delattr(KeyedTable, "_require_natural_key")
+    members = frame(spark, "code string, label string", [("a", "one"), (None, "two")])
+    table.insert_absent(members)
+    assert bag(table.read()) == bag(members)

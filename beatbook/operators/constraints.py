@@ -56,8 +56,17 @@ def dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     """
     used = rows.unpivot([], list(parents), "foreign_key", "value")
     known = union_all([keys.toDF("value").withColumn("foreign_key", F.lit(name)) for name, keys in parents.items()])
-    values = union_all([used, known.dropna().withColumn("is_known", F.lit(True))]).groupBy(*used.columns)
-    return values.agg(F.max("is_known").alias("is_known")).where("is_known IS NULL").drop("is_known")
+    values = union_all([used, known.dropna().withColumn("is_known", F.lit(True))])
+    if dict(values.dtypes)["value"] != "bigint":
+        return values.groupBy(*used.columns).agg(F.expr("count(is_known) AS n")).where("n = 0").drop("n")
+    # Surrogate keys come in runs, so 64 of them share one row, as the bits of a word. Null has a word to itself.
+    bit = "shiftleft(1L, int(nvl(value, 0) & 63))"
+    words = values.groupBy("foreign_key", F.expr("shiftright(value, 6) AS word")).agg(
+        F.expr(f"bit_or({bit}) & ~bit_or(if(is_known, {bit}, 0L)) AS lacking")
+    )
+    places = "explode(filter(sequence(0, 63), n -> bit_get(lacking, n) = 1)) AS place"
+    lacking = words.where("lacking != 0").selectExpr("foreign_key", "word", places)
+    return lacking.selectExpr("foreign_key", "shiftleft(word, 6) + place AS value")
 
 
 def refuse(table: str, problem: str, violations: DataFrame) -> None:

@@ -173,3 +173,11 @@ def test_the_text_of_new_members_is_compared_only_if_a_digest_is_repeated(spark,
     members = frame(spark, "code string, label string", [("a", "one"), (None, "two")])
     table.insert_absent(members)
     assert bag(table.read()) == bag(members)
+
+
+def test_foreign_keys_are_checked_without_shuffling_each(spark, nothing_broadcast):
+    strays = [None, -1, -64, 20_000, 2**63 - 1, -(2**63)]
+    fact = spark.range(20_000).union(frame(spark, "id bigint", [(value,) for value in strays]))
+    dangling = dangling_keys(fact, {"id": spark.range(20_000)})
+    assert rows_shuffled(spark, dangling.collect) < 2000
+    assert bag(dangling) == bag([("id", value) for value in strays])
